@@ -11,11 +11,19 @@ from puddlecast.ml.onnx_model import onnx_prediction, read_onnx_file
 from puddlecast.operators.features import latest_features
 from puddlecast.operators.status import status_reports
 from puddlecast.operators.status_page import status_pages
-from puddlecast.schemas import STATION_DAY
+from puddlecast.schemas import STATION_DAY, TABLES
 from puddlecast.session import checkpointed
 from puddlecast.sources.history import History, read_series
 from puddlecast.sources.pages import write_pages
 from puddlecast.sources.store import Store
+from puddlecast.sources.tables import small_table
+
+# Label, colour and advice for each condition, used where no table of styles is given.
+STYLES = (
+    ("Dry", "#22c55e", "All lanes should be clear."),
+    ("Some puddles", "#f59e0b", "Expect standing water in places."),
+    ("Lots puddles", "#ef4444", "Expect most lanes to be under water."),
+)
 
 
 def saved_prediction(spark: SparkSession, model_path: str, name: str = LIVE) -> Column:
@@ -32,7 +40,12 @@ def predict_conditions(spark: SparkSession, model_path: str, history_path: str,
 
 
 def publish_reports(
-    spark: SparkSession, model_path: str, history_path: str, styles_path: str, output_path: str, run_time: datetime
+    spark: SparkSession,
+    model_path: str,
+    history_path: str,
+    styles_path: str | None,
+    output_path: str,
+    run_time: datetime,
 ) -> DataFrame:
     """Publish one JSON status record per station, and return the records as published."""
     reports = _reports(spark, model_path, history_path, styles_path, run_time)
@@ -40,7 +53,12 @@ def publish_reports(
 
 
 def publish_pages(
-    spark: SparkSession, model_path: str, history_path: str, styles_path: str, output_path: str, run_time: datetime
+    spark: SparkSession,
+    model_path: str,
+    history_path: str,
+    styles_path: str | None,
+    output_path: str,
+    run_time: datetime,
 ) -> DataFrame:
     """Publish a site with one static page per station, and return the pages."""
     pages = status_pages(checkpointed(_reports(spark, model_path, history_path, styles_path, run_time)))
@@ -65,6 +83,8 @@ def morning_run(
     return Store(spark, output_path, file_format="json").replace(after.join(before, "station_id", "left"))
 
 
-def _reports(spark: SparkSession, model_path: str, history_path: str, styles_path: str, run_time: datetime) -> DataFrame:
-    prediction = saved_prediction(spark, model_path)
-    return status_reports(read_series(spark, history_path), prediction, Store(spark, styles_path).read(), run_time)
+def _reports(
+    spark: SparkSession, model_path: str, history_path: str, styles_path: str | None, run_time: datetime
+) -> DataFrame:
+    styles = Store(spark, styles_path).read() if styles_path else small_table(spark, STYLES, TABLES["condition_styles"])
+    return status_reports(read_series(spark, history_path), saved_prediction(spark, model_path), styles, run_time)

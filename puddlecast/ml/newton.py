@@ -5,13 +5,24 @@ it would make fifteen experiments cost fifteen hundred passes. With at most 18 p
 up over any split of the rows, so Spark can sum it for all models together, and about ten passes suffice.
 """
 
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
 
 MAX_ITERATIONS = 1_000
 
-_CONVERGED = 1e-17
-_SUMMATION_NOISE = 1e-12
+# Changes of the objective, relative to its size: one that is lost in the noise of summation, and one that is nothing.
+_NOISE = 1e-9
+_NEGLIGIBLE = 1e-17
+_LEAST_DAMPING = 1e-12
+
+
+class _Point(NamedTuple):
+    position: np.ndarray
+    objective: float
+    gradient: np.ndarray
+    hessian: np.ndarray
 
 
 def as_matrix(rows: pa.Table | pa.RecordBatch, columns: tuple[str, ...]) -> np.ndarray:
@@ -22,7 +33,7 @@ def log_probabilities(parameters: np.ndarray, features: np.ndarray) -> np.ndarra
     """Rows by classes. ``parameters`` has a row per class: its intercept, then its weights."""
     scores = parameters[:, 1:] @ features.T + parameters[:, :1]
     scores -= scores.max(axis=0)
-    return (scores - np.log(np.exp(scores).sum(axis=0))).T
+    return (scores - np.logaddexp.reduce(scores, axis=0)).T
 
 
 def summed_loss(parameters: np.ndarray, features: np.ndarray, votes: np.ndarray) -> float:
@@ -48,36 +59,55 @@ class NewtonSearch:
     """The search for one model. Feed :meth:`advance` the derivatives at ``parameters`` until it is ``done``.
 
     The objective is summed log-loss plus ``penalty / 2`` times the squared weights. Of two classes the lower stays at
-    zero; with more, the intercepts keep summing to zero.
+    zero; with more, the intercepts keep summing to zero. A step that overshoots is retried with damping, in the manner
+    of Levenberg and Marquardt.
     """
 
     def __init__(self, classes: int, features: int, penalty: float = 1.0):
-        self.parameters = self._accepted = np.zeros((classes, 1 + features))
-        self.objective = np.inf
+        self.parameters = np.zeros((classes, 1 + features))
         self.done = False
-        self._iterations = 0
         self._is_intercept = np.tile(np.arange(1 + features) == 0, classes)
         self._ridge = penalty * ~self._is_intercept
         self._free = slice(1 + features if classes == 2 else 0, None)
+        self._start = self._best = None
+        self._damping = 0.0
+        self._last_gain = np.inf
+        self._iterations = 0
+
+    @property
+    def objective(self) -> float:
+        return self._best.objective
 
     def advance(self, derivatives: np.ndarray) -> None:
         self._iterations += 1
         if self._iterations > MAX_ITERATIONS:
             raise ArithmeticError(f"The fit did not converge in {MAX_ITERATIONS} iterations")
-        point = self.parameters.ravel()
-        objective = derivatives[0] + self._ridge @ point**2 / 2
-        if not objective <= self.objective * (1 + _SUMMATION_NOISE):
-            self.parameters = (self.parameters + self._accepted) / 2
-            return
-        self._accepted, self.objective = self.parameters, objective
-
-        gradient = derivatives[1 : 1 + point.size] + self._ridge * point
-        hessian = derivatives[1 + point.size :].reshape(point.size, -1) + np.diag(self._ridge)
+        here = self._penalised(derivatives)
+        self._start = self._start or here
+        if self._best and not here.objective <= self.objective + _NOISE * (1 + self.objective):
+            self._damping = max(self._damping * 10, _LEAST_DAMPING)
+        else:
+            self._best, self._damping = here, self._damping / 3
+            gain = abs(here.gradient @ self._step(0.0)) / (1 + here.objective)
+            self.done = gain <= _NEGLIGIBLE or max(gain, self._last_gain) <= _NOISE
+            self._last_gain = gain
+        if not self.done:
+            self.parameters = (self._best.position - self._step(self._damping)).reshape(self.parameters.shape)
+
+    def _penalised(self, derivatives: np.ndarray) -> _Point:
+        position = self.parameters.ravel()
+        return _Point(
+            position,
+            objective=derivatives[0] + self._ridge @ position**2 / 2,
+            gradient=derivatives[1 : 1 + position.size] + self._ridge * position,
+            hessian=derivatives[1 + position.size :].reshape(position.size, -1) + np.diag(self._ridge),
+        )
+
+    def _step(self, damping: float) -> np.ndarray:
+        hessian = self._best.hessian + damping * self._start.hessian
         if len(self.parameters) > 2:
             # Shifting all intercepts alike changes nothing. Curvature in that direction keeps the step out of it.
             hessian += hessian[0, 0] * np.outer(self._is_intercept, self._is_intercept)
-        step = np.zeros_like(point)
-        step[self._free] = np.linalg.solve(hessian[self._free, self._free], gradient[self._free])
-        self.done = abs(gradient @ step) <= _CONVERGED * (1 + objective)
-        if not self.done:
-            self.parameters = (point - step).reshape(self.parameters.shape)
+        step = np.zeros(self.parameters.size)
+        step[self._free] = np.linalg.solve(hessian[self._free, self._free], self._best.gradient[self._free])
+        return step
