@@ -9,11 +9,14 @@ from pyspark.sql import functions as F
 
 # Accepted layouts: service dates and times, month-first form times, and decimal numbers.
 _YEAR = "(?!0000)[0-9]{4}"
-_DATE = _YEAR + "-[0-9]{2}-[0-9]{2}"
-_SERVICE_TIME = _DATE + "T[0-9]{2}:[0-9]{2}:[0-9]{2}Z"
+_DATE = _YEAR + "-[0-9][0-9]-[0-9][0-9]"
+_SERVICE_TIME = _DATE + "T(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]Z"
 _FORM_TIME = "([0-9]{1,2})/([0-9]{1,2})/(" + _YEAR + ") ([0-9]{1,2}:[0-9]{2}:[0-9]{2})"
 _DECIMAL = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
 
+# What a gauge sends most of the time. Comparing with it first spares most rows the pattern and the cast.
+_NO_RAIN = "0.0"
+
 
 def _is_exactly(text: Column, layout: str) -> Column:
     return text.rlike(rf"\A{layout}\z")
@@ -24,9 +27,19 @@ def iso_date(text: Column) -> Column:
     return F.when(_is_exactly(text, _DATE), text.try_cast("date"))
 
 
-def service_time(text: Column) -> Column:
-    """A real time written exactly ``yyyy-MM-ddTHH:mm:ssZ``."""
-    return F.when(_is_exactly(text, _SERVICE_TIME), F.substring(text, 1, 19).try_cast("timestamp_ntz"))
+def is_service_time(text: Column) -> Column:
+    """Whether ``text`` is a real time written exactly ``yyyy-MM-ddTHH:mm:ssZ``. Never null."""
+    return written_date(text).isNotNull() & _is_exactly(text, _SERVICE_TIME)
+
+
+def written_date(text: Column) -> Column:
+    """The date of a text that passed :func:`is_service_time`."""
+    return text.try_cast("date")
+
+
+def written_time(text: Column) -> Column:
+    """The time of a text that passed :func:`is_service_time`."""
+    return F.substring(text, 1, 19).try_cast("timestamp_ntz")
 
 
 def form_time(text: Column) -> Column:
@@ -35,16 +48,26 @@ def form_time(text: Column) -> Column:
     return F.when(_is_exactly(text, _FORM_TIME), year_first.try_cast("timestamp_ntz"))
 
 
+def _is_finite(number: Column) -> Column:
+    return F.abs(number) < float("inf")
+
+
 def finite(number: Column) -> Column:
     """``number`` unless it is NaN or infinite."""
-    return F.when(F.abs(number) < float("inf"), number)
+    return F.when(_is_finite(number), number)
+
+
+def is_finite_decimal(text: Column) -> Column:
+    """Whether ``text`` is a decimal that fits a double: sign and exponent allowed, white space not. Never null."""
+    well_formed = _is_exactly(text, _DECIMAL) & _is_finite(text.try_cast("double"))
+    return text.isNotNull() & ((text == _NO_RAIN) | well_formed)
 
 
-def decimal_number(text: Column) -> Column:
-    """A decimal with optional sign and exponent and no white space. A huge exponent gives infinity."""
-    return F.when(_is_exactly(text, _DECIMAL), text.try_cast("double"))
+def written_number(text: Column) -> Column:
+    """The value of a text that passed :func:`is_finite_decimal`."""
+    return F.when(text == _NO_RAIN, 0.0).otherwise(text.try_cast("double"))
 
 
 def finite_decimal(text: Column) -> Column:
-    """A decimal that fits a double."""
-    return F.when(_is_exactly(text, _DECIMAL), finite(text.try_cast("double")))
+    """The value of ``text`` if it is a finite decimal."""
+    return F.when(is_finite_decimal(text), written_number(text))

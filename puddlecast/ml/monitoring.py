@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from puddlecast.functions.amounts import SIGNIFICANT_DECIMALS, add_known
 from puddlecast.functions.times import SECONDS_PER_HOUR, month_number, month_text, second_of_day
 from puddlecast.ml.linear_model import LinearModel
-from puddlecast.operators.features import FEATURES, WINDOWS, feature_name
+from puddlecast.operators.features import FEATURES, WINDOWS, feature_name, with_features
 from puddlecast.operators.series import in_date_order
 from puddlecast.schemas import STATION_DAY
 
@@ -32,7 +32,7 @@ def quantiles_by_class(labelled: DataFrame) -> DataFrame:
     )
 
 
-def monthly_drift(features: DataFrame, reports: DataFrame) -> DataFrame:
+def monthly_drift(series: DataFrame, reports: DataFrame) -> DataFrame:
     """The population stability index of each feature and month against the labelled reports.
 
     Both histograms come from one pass: every day counts once for its month, and once per report for the baseline.
@@ -48,14 +48,15 @@ def monthly_drift(features: DataFrame, reports: DataFrame) -> DataFrame:
         return [F.sum(F.when(F.col("bin") == n, weight).otherwise(0)).alias(f"{prefix}_{n}") for n in bins]
 
     def shares(counts: list[Column]) -> list[Column]:
-        return [(count + 1) / (sum(counts) + len(bins)) for count in counts]
+        total = sum(counts) + len(bins)
+        return [(count + 1) / total for count in counts]
 
     complete = sum(map(F.col, FEATURES)).isNotNull()
     monthly = [F.col(f"days_{n}") for n in bins]
     baseline = [F.col(f"reports_{n}") for n in bins]
     drift = sum((a - b) * F.log(a / b) for a, b in zip(shares(monthly), shares(baseline), strict=True))
     return (
-        features.join(reports.groupBy(*STATION_DAY).count(), STATION_DAY, "left")
+        with_features(series.join(reports.groupBy(*STATION_DAY).count(), STATION_DAY, "left"))
         .select(
             month_number(F.col("rain_date")).alias("month"),
             F.coalesce(F.when(complete, F.col("count")), F.lit(0)).alias("reports"),
@@ -89,7 +90,11 @@ def morning_against_full_day(series: DataFrame, valid: DataFrame, model: LinearM
     def rain_before(rows: int) -> Column:
         return F.sum("rainfall_mm").over(in_date_order().rowsBetween(1 - rows, -1)) if rows > 1 else F.lit(0.0)
 
-    days = series.withColumns({f"before_{rows}": rain_before(rows) for rows in WINDOWS}).join(measured, STATION_DAY)
+    days = (
+        series.join(measured, STATION_DAY, "left")
+        .withColumns({f"before_{rows}": rain_before(rows) for rows in WINDOWS})
+        .where(F.col("full_mm").isNotNull())
+    )
     for part in ("morning", "full"):
         features = {feature_name(rows): add_known(F.col(f"before_{rows}"), F.col(f"{part}_mm")) for rows in WINDOWS}
         days = days.withColumns(features).withColumn(f"{part}_prediction", model.prediction())

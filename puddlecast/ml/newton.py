@@ -86,13 +86,18 @@ class NewtonSearch:
         self._start = self._start or here
         if self._best and not here.objective <= self.objective + _NOISE * (1 + self.objective):
             self._damping = max(self._damping * 10, _LEAST_DAMPING)
-        else:
-            self._best, self._damping = here, self._damping / 3
-            gain = abs(here.gradient @ self._step(0.0)) / (1 + here.objective)
-            self.done = gain <= _NEGLIGIBLE or max(gain, self._last_gain) <= _NOISE
-            self._last_gain = gain
+            self._move(self._step(self._damping))
+            return
+        self._best, self._damping = here, self._damping / 3
+        full_step = self._step(0.0)
+        gain = abs(here.gradient @ full_step) / (1 + here.objective)
+        self.done = gain <= _NEGLIGIBLE or max(gain, self._last_gain) <= _NOISE
+        self._last_gain = gain
         if not self.done:
-            self.parameters = (self._best.position - self._step(self._damping)).reshape(self.parameters.shape)
+            self._move(self._step(self._damping) if self._damping else full_step)
+
+    def _move(self, step: np.ndarray) -> None:
+        self.parameters = (self._best.position - step).reshape(self.parameters.shape)
 
     def _penalised(self, derivatives: np.ndarray) -> _Point:
         position = self.parameters.ravel()

@@ -2,13 +2,15 @@
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from puddlecast.ml.newton import NewtonSearch, as_matrix, loss_derivatives
 from puddlecast.operators.features import FEATURES
+from puddlecast.operators.frames import spread
 from puddlecast.operators.observations import VOTES, total_votes
+from puddlecast.schemas import STATION_DAY
 
 _FITS = pa.schema(
     {
@@ -27,7 +29,8 @@ def fit_station_models(days: DataFrame) -> DataFrame:
 
     A station's group has one row per day however many reports it gets, so it always fits into a task.
     """
-    fits = days.drop("rain_date").groupBy("station_id").applyInArrow(_fit_station, from_arrow_schema(_FITS))
+    stations = spread(days.drop("rain_date"), "station_id").groupBy("station_id")
+    fits = stations.applyInArrow(_fit_station, from_arrow_schema(_FITS))
     return fits.withColumn("feature_cols", F.lit(list(FEATURES)))
 
 
@@ -42,6 +45,27 @@ def single_class_stations(days: DataFrame) -> DataFrame:
     )
 
 
+def predict_per_station(features: DataFrame, models: DataFrame, fallback: Column, fewest_reports: int) -> DataFrame:
+    """Score each day with its station's model if that saw ``fewest_reports`` or more, otherwise with ``fallback``.
+
+    There are as many models as stations, so they are joined to the days and never collected.
+    """
+    values = F.create_map(*[entry for name in FEATURES for entry in (F.lit(name), F.col(name))])
+    terms = F.zip_with("feature_cols", "weights", lambda name, weight: values[name] * weight)
+    score = F.aggregate(terms, F.col("intercept"), lambda total, term: total + term)
+    merit = F.when(F.col("score").isNotNull(), F.struct("score", -F.col("class_code")))
+    return (
+        features.withColumn("fallback", fallback)
+        .join(models.where(F.col("training_rows") >= fewest_reports), "station_id", "left")
+        .withColumn("score", score)
+        .groupBy(*STATION_DAY)
+        .agg(
+            F.coalesce(F.max_by("class_code", merit), F.max("fallback")).alias("prediction"),
+            (F.count("class_code") > 0).alias("own_model"),
+        )
+    )
+
+
 def _fit_station(days: pa.Table) -> pa.Table:
     features, votes = as_matrix(days, FEATURES), as_matrix(days, VOTES)
     codes = np.flatnonzero(votes.sum(axis=0))

@@ -18,8 +18,8 @@ from puddlecast.operators.observations import VOTES
 CONDITIONS = {code: (name,) for code, name in enumerate(VOTES)}
 DRY_OR_PUDDLES = {0: VOTES[:1], 1: VOTES[1:]}
 
-# The nested rainfall sums are strongly correlated, and MLlib's default tolerance stops well short of the optimum.
-_TOLERANCE = 1e-9
+# Brings coefficients to about a millionth of the optimum. Anything tighter only chases the noise of summation.
+_TOLERANCE = 1e-7
 
 
 @dataclass(frozen=True)

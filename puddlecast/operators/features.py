@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from puddlecast.operators.series import in_date_order, latest_rows
+from puddlecast.operators.frames import with_computed
+from puddlecast.operators.series import in_date_order, latest_rows, with_missing_dates
 from puddlecast.schemas import SERIES_COLUMNS, STATION_DAY
 
 # Lengths of the trailing windows that the model sees, in series rows.
@@ -65,19 +66,8 @@ def features_reached(context: DataFrame, totals: DataFrame) -> DataFrame:
 
 def calendar_features(series: DataFrame, windows: Sequence[int] = WINDOWS[1:]) -> DataFrame:
     """Trailing sums over calendar days, with a row for every missing date and the count of ``known_days``."""
-    own_date = F.col("rain_date")
-    before_next_row = F.coalesce(F.date_sub(F.lead(own_date).over(in_date_order()), 1), own_date)
-    calendar = (
-        series.withColumn("through", before_next_row)
-        .withColumn("offset", F.explode(F.sequence(F.lit(0), F.datediff("through", own_date))))
-        .select(
-            "station_id",
-            F.date_add(own_date, "offset").alias("rain_date"),
-            F.when(F.col("offset") == 0, F.col("rainfall_mm")).alias("rainfall_mm"),
-        )
-    )
     frames = {days: in_date_order().rowsBetween(1 - days, 0) for days in windows}
-    return calendar.select(
+    return with_missing_dates(series).select(
         *SERIES_COLUMNS,
         *[F.sum("rainfall_mm").over(frame).alias(f"calendar_{days}d") for days, frame in frames.items()],
         F.count("rainfall_mm").over(frames[max(windows)]).cast("int").alias("known_days"),
@@ -101,11 +91,8 @@ def wetness(series: DataFrame, daily_retention: float = 0.8) -> DataFrame:
         return carried + earlier["at_start"] * left_after(F.col("block") - earlier["block"])
 
     offset = F.pmod(F.unix_date("rain_date"), F.lit(_WETNESS_BLOCK_DAYS))
-    days = series.select(
-        *STATION_DAY,
-        (F.unix_date("rain_date") - offset).alias("block"),
-        (F.greatest("rainfall_mm", F.lit(0.0)) / left_after(offset)).alias("at_start"),
-    )
+    rain = F.greatest("rainfall_mm", F.lit(0.0))
+    days = with_computed(series, block=F.unix_date("rain_date") - offset, at_start=rain / left_after(offset))
     earlier_blocks = Window.partitionBy("station_id").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     inherited = (
         days.groupBy("station_id", "block")

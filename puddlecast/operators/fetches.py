@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from puddlecast.functions.amounts import denoised
 from puddlecast.functions.envelopes import READING_ITEMS, envelope_items
-from puddlecast.functions.parsing import finite_decimal, service_time
+from puddlecast.functions.parsing import finite_decimal, is_service_time, written_date
 from puddlecast.functions.times import SECONDS_PER_HOUR, epoch_seconds
 from puddlecast.operators.frames import spread, with_computed
 from puddlecast.schemas import STATION_DAY
@@ -25,7 +25,7 @@ def _items(response: Column) -> Column:
 
 def _fault(status: Column, items: Column) -> Column:
     def has_bad_time(item: Column) -> Column:
-        return item["dateTime"].isNotNull() & service_time(item["dateTime"]).isNull()
+        return item["dateTime"].isNotNull() & ~is_service_time(item["dateTime"])
 
     return (
         F.when(status.isNull(), "no_answer")
@@ -50,7 +50,7 @@ def _responses(fetches: DataFrame) -> DataFrame:
 def unpack_items(fetches: DataFrame) -> DataFrame:
     """One row per item of every readable answer, with its place in the fetch. A fetch delivered twice counts once."""
     return (
-        _responses(fetches.dropDuplicates(["fetch_id"]))
+        _responses(spread(fetches, "fetch_id").dropDuplicates(["fetch_id"]))
         .select("*", F.posexplode("items").alias("index", "item"))
         .select(
             "fetch_id",
@@ -88,8 +88,7 @@ def assess_fetches(fetches: DataFrame) -> DataFrame:
         return F.struct(response["http_status"].alias("status"), _items(response).alias("items"))
 
     def dated_value(item: Column) -> Column:
-        day = item["dateTime"].substr(1, 10).try_cast("date")
-        return F.struct(day.alias("day"), finite_decimal(item["value"]).alias("value"))
+        return F.struct(written_date(item["dateTime"]).alias("day"), finite_decimal(item["value"]).alias("value"))
 
     answered = with_computed(spread(fetches), answers=F.transform("responses", read))
     faults = F.transform("answers", lambda answer: _fault(answer["status"], answer["items"]))
@@ -142,11 +141,9 @@ def total_versions(assessed: DataFrame) -> DataFrame:
     """
     hour_key = [*STATION_DAY, "hour"]
     in_hour = Window.partitionBy(*hour_key).orderBy("fetched_at", "fetch_id")
+    totals = fetch_totals(assessed).withColumn("rainfall_mm", denoised(F.col("rainfall_mm"))).distinct()
     changes = (
-        fetch_totals(assessed)
-        .withColumn("rainfall_mm", denoised(F.col("rainfall_mm")))
-        .distinct()
-        .withColumn("hour", F.floor(epoch_seconds(F.col("fetched_at")) / SECONDS_PER_HOUR))
+        with_computed(totals, hour=F.floor(epoch_seconds(F.col("fetched_at")) / SECONDS_PER_HOUR))
         .withColumn("before", F.lag("rainfall_mm").over(in_hour))
         .where(~F.col("rainfall_mm").eqNullSafe(F.col("before")))
         .withColumns({"place": F.row_number().over(in_hour), "next_at": F.lead("fetched_at").over(in_hour)})

@@ -14,10 +14,10 @@ def with_computed(frame: DataFrame, **columns: Column) -> DataFrame:
     return frame.select("*", F.inline(F.array(values)))
 
 
-def spread(scan: DataFrame) -> DataFrame:
-    """Give every core a share of a scan whose rows are whole documents.
+def spread(scan: DataFrame, *keys: str) -> DataFrame:
+    """Give every core a share of a scan that is small in bytes but large in work, such as compressed documents.
 
-    Documents compress so well that a small file holds much work. A scan with enough splits is not shuffled.
+    Spark sizes tasks by bytes and would leave it to one or two. A scan with more splits than cores is left alone.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+    return scan.repartition(cores, *keys) if scan.rdd.getNumPartitions() <= cores else scan

@@ -1,4 +1,4 @@
-"""Checks on the stored history: gaps, staleness, disagreement with the readings, and blocked gauges."""
+"""Checks on the stored history: gaps, staleness and disagreement with the readings."""
 
 from datetime import date
 
@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from puddlecast.functions.amounts import denoised
 from puddlecast.operators.refresh_windows import LATEST_DAYS
-from puddlecast.operators.series import days_so_far, in_date_order
+from puddlecast.operators.series import in_date_order
 from puddlecast.schemas import STATION_DAY
 
 
@@ -82,32 +82,3 @@ def discrepancies(series: DataFrame, totals: DataFrame) -> DataFrame:
         .select(*STATION_DAY, finding.alias("finding"), "stored_mm", "recomputed_mm", difference.alias("difference_mm"))
         .dropna(subset="finding")
     )
-
-
-def blocked_gauges(series: DataFrame, stations: DataFrame, wet_mm: float = 1.0, shortest_run: int = 3) -> DataFrame:
-    """Runs of days on which a gauge read zero although most other gauges of its area, two at least, were wet.
-
-    A station's neighbours are its area's daily counts less its own share, so stations are never paired.
-    """
-    totals = (
-        series.dropna(subset="rainfall_mm")
-        .join(stations.select("station_id", "area").dropna(subset="area"), "station_id")
-        .withColumn("wet", (F.col("rainfall_mm") >= wet_mm).cast("int"))
-    )
-    areas = totals.groupBy("area", "rain_date").agg(F.count("*").alias("gauges"), F.sum("wet").alias("wet_gauges"))
-    others, wet_others = F.col("gauges") - 1, F.col("wet_gauges") - F.col("wet")
-    zero = F.col("rainfall_mm") == 0
-    return (
-        totals.join(areas, ["area", "rain_date"])
-        .where((others >= 2) & (2 * wet_others > others))
-        .withColumn("run", F.count_if(~zero).over(days_so_far()))
-        .where(zero)
-        .groupBy("station_id", "run")
-        .agg(
-            F.min("rain_date").alias("first_date"),
-            F.max("rain_date").alias("last_date"),
-            F.count("*").cast("int").alias("zero_days"),
-        )
-        .where(F.col("zero_days") >= shortest_run)
-        .drop("run")
-    )

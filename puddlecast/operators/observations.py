@@ -62,10 +62,11 @@ def labelled_days(series: DataFrame, reports: DataFrame) -> DataFrame:
     """One row per observed station and day with complete features, and its votes for each class.
 
     All reports of a day share their features, so this is the training set with repeats folded into weights. A popular
-    track therefore costs no more than any other.
+    track therefore costs no more than any other. Votes join the series before the window, while both sides are still
+    partitioned by station and day.
     """
-    days = with_features(series).dropna(subset=list(FEATURES)).select(*STATION_DAY, *FEATURES)
-    return days.join(daily_votes(reports), STATION_DAY)
+    days = with_features(series.join(daily_votes(reports), STATION_DAY, "left"))
+    return days.select(*STATION_DAY, *FEATURES, *VOTES).dropna()
 
 
 def labelled_reports(series: DataFrame, reports: DataFrame) -> DataFrame:

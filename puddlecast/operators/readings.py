@@ -5,41 +5,56 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from puddlecast.functions.parsing import decimal_number, finite, iso_date, service_time
+from puddlecast.functions.parsing import (
+    finite_decimal,
+    is_finite_decimal,
+    is_service_time,
+    iso_date,
+    written_date,
+    written_number,
+    written_time,
+)
 from puddlecast.operators.frames import with_computed
 from puddlecast.schemas import STATION_DAY, STATION_MEASURE
 
-RAW_COLUMNS = [*STATION_MEASURE, "date_time", "value_text", "received_at"]
-CLEAN_COLUMNS = [*STATION_MEASURE, "reading_at", "rain_date", "rainfall_mm", "received_at"]
 
-
-def parse_readings(readings: DataFrame) -> DataFrame:
-    """Add ``reading_at``, ``rain_date`` and ``rainfall_mm``, null where the text is unusable, and the ``reason``."""
-    typed = with_computed(
-        readings, reading_at=service_time(F.col("date_time")), rainfall_mm=decimal_number(F.col("value_text"))
-    ).withColumns({"rain_date": F.col("reading_at").cast("date"), "rainfall_mm": finite(F.col("rainfall_mm"))})
-    reason = (
+def reading_fault() -> Column:
+    """Why a raw reading is unusable, or null if it is valid."""
+    return (
         F.when(F.col("date_time").isNull(), "missing_time")
-        .when(F.col("reading_at").isNull(), "bad_time")
-        .when(F.col("rainfall_mm").isNull(), "bad_value")
+        .when(~is_service_time(F.col("date_time")), "bad_time")
+        .when(~is_finite_decimal(F.col("value_text")), "bad_value")
     )
-    return typed.withColumn("reason", reason)
+
+
+def parse_readings(readings: DataFrame) -> DataFrame:
+    """Add ``rain_date`` and ``rainfall_mm`` to every raw reading, null where the text is unusable."""
+    time = F.col("date_time")
+    rain_date = F.when(is_service_time(time), written_date(time))
+    return with_computed(readings, rain_date=rain_date, rainfall_mm=finite_decimal(F.col("value_text")))
 
 
 def valid_readings(readings: DataFrame) -> DataFrame:
-    """The typed readings with a real time and a finite value. Negative values and repeats stay."""
-    return parse_readings(readings).where(F.col("reason").isNull()).select(*CLEAN_COLUMNS)
+    """The readings with a real time and a finite value, typed. Negative values and repeats stay."""
+    time, value = F.col("date_time"), F.col("value_text")
+    return readings.where(is_service_time(time) & is_finite_decimal(value)).select(
+        *STATION_MEASURE,
+        written_time(time).alias("reading_at"),
+        written_date(time).alias("rain_date"),
+        written_number(value).alias("rainfall_mm"),
+        "received_at",
+    )
 
 
 def invalid_readings(readings: DataFrame) -> DataFrame:
     """The rows that :func:`valid_readings` leaves out, unchanged, with the ``reason``."""
-    return parse_readings(readings).where(F.col("reason").isNotNull()).select(*RAW_COLUMNS, "reason")
+    return readings.withColumn("reason", reading_fault()).where(F.col("reason").isNotNull())
 
 
 def reading_dates(readings: DataFrame) -> DataFrame:
     """Station, measure and ``rain_date`` of every reading with a real time, whatever its value."""
-    dated = with_computed(readings, rain_date=service_time(F.col("date_time")).cast("date"))
-    return dated.where(F.col("rain_date").isNotNull()).select(*STATION_MEASURE, "rain_date")
+    time = F.col("date_time")
+    return readings.where(is_service_time(time)).select(*STATION_MEASURE, written_date(time).alias("rain_date"))
 
 
 def readings_between(readings: DataFrame, start: date, end: date) -> DataFrame:
@@ -67,7 +82,7 @@ def current_readings(valid: DataFrame) -> DataFrame:
 
     ``deliveries`` and ``delivered_mm`` count and sum everything that was sent for it.
     """
-    return valid.groupBy("reading_at", *STATION_MEASURE).agg(
+    return valid.groupBy("station_id", "reading_at", "measure_id").agg(
         F.col("reading_at").cast("date").alias("rain_date"),
         F.max(F.struct("received_at", "rainfall_mm"))["rainfall_mm"].alias("rainfall_mm"),
         F.count("*").alias("deliveries"),

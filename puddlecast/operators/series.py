@@ -35,6 +35,20 @@ def daily_series(lines: DataFrame) -> DataFrame:
     return compact_lines(lines).select(*SERIES_COLUMNS)
 
 
+def with_missing_dates(series: DataFrame) -> DataFrame:
+    """The series with a null total for every date that is missing between a station's first and last."""
+    days_to_next = F.datediff(F.lead("rain_date").over(in_date_order()), "rain_date")
+    return (
+        series.withColumn("days", F.coalesce(days_to_next, F.lit(1)))
+        .withColumn("offset", F.explode(F.sequence(F.lit(0), F.col("days") - 1)))
+        .select(
+            "station_id",
+            F.date_add("rain_date", "offset").alias("rain_date"),
+            F.when(F.col("offset") == 0, F.col("rainfall_mm")).alias("rainfall_mm"),
+        )
+    )
+
+
 def latest_rows(series: DataFrame, rows: int) -> DataFrame:
     """Each station's newest rows, numbered by ``recency`` from 1. Older rows are dropped before the shuffle."""
     newest_first = Window.partitionBy("station_id").orderBy(F.desc("rain_date"))

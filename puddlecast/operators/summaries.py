@@ -1,11 +1,13 @@
 """Summaries of rainfall and predicted conditions over time and across the network."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from puddlecast.functions.amounts import denoised
+from puddlecast.functions.labels import DRY
 from puddlecast.functions.times import month_number, month_text
-from puddlecast.operators.series import days_so_far, in_date_order
+from puddlecast.operators.features import WINDOWS, with_features
+from puddlecast.operators.series import days_so_far, in_date_order, latest_rows
 from puddlecast.operators.stations import with_area
 
 _CLASS_DAYS = ("dry_days", "some_days", "lots_days")
@@ -32,6 +34,31 @@ def spells(scored: DataFrame) -> DataFrame:
     )
 
 
+def days_until_dry(series: DataFrame, prediction: Column) -> DataFrame:
+    """Each station's newest condition and the number of rainless days after which it is first predicted dry.
+
+    The series is continued with zeros until its rain has left every frame; null if the track is not dry even then.
+    """
+    reach, ahead = max(WINDOWS), F.col("days_ahead")
+    continued = (
+        latest_rows(series, reach)
+        .withColumn("days_ahead", F.explode_outer(F.when(F.col("recency") == 1, F.lit(list(range(reach + 1))))))
+        .withColumn("rain_date", F.coalesce(F.date_add("rain_date", ahead), "rain_date"))
+        .withColumn("rainfall_mm", F.when(ahead > 0, 0.0).otherwise(F.col("rainfall_mm")))
+    )
+    return (
+        with_features(continued)
+        .where(ahead.isNotNull())
+        .withColumn("prediction", prediction)
+        .groupBy("station_id")
+        .agg(
+            F.min("rain_date").alias("rain_date"),
+            F.min_by("prediction", ahead).alias("prediction"),
+            F.min(F.when(F.col("prediction") == DRY, ahead)).alias("days_until_dry"),
+        )
+    )
+
+
 def area_months(scored: DataFrame, stations: DataFrame) -> DataFrame:
     """Rainfall and predicted conditions by area and month, with subtotals for each and for the network.
 

@@ -70,6 +70,12 @@ def condition_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     return summaries.spells(Inputs(spark, data_dir).scored_days())
 
 
+def dry_weather_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many days without rain each track needs before the live model calls it dry."""
+    data = Inputs(spark, data_dir)
+    return summaries.days_until_dry(data.series(), data.live_model().prediction())
+
+
 def monthly_area_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rainfall and predicted conditions by area and month, with subtotals up to the whole network."""
     data = Inputs(spark, data_dir)

@@ -46,6 +46,14 @@ SELECT station_id, min(rain_date) AS spell_start, max(rain_date) AS spell_end, p
 FROM runs GROUP BY station_id, prediction, run
 """
 
+DRY_WEATHER_OUTLOOK = f"""WITH {FEATURES},
+now AS {_CURRENT},
+continued AS (FROM series UNION ALL SELECT station_id, rain_date + unnest(range(1, 8))::INT, 0 FROM now),
+dry AS (SELECT station_id, rain_date AS dry_on FROM {scored(features_of("continued"))} WHERE prediction = 0)
+SELECT station_id, rain_date, prediction, (min(dry_on - rain_date) FILTER (dry_on >= rain_date))::INT AS days_until_dry
+FROM now LEFT JOIN dry USING (station_id) GROUP BY ALL
+"""
+
 MONTHLY_AREA_SUMMARY = f"""WITH {FEATURES},
 days AS (
     SELECT *, coalesce(area, 'unknown') AS place, strftime(rain_date, '%Y-%m') AS period

@@ -1,6 +1,6 @@
 """DuckDB statements of the results in :mod:`puddlecast.plans.features`."""
 
-from puddlecast.plans.inputs_sql import DAYS, FEATURE_LIST, FEATURES, READINGS, REPORTS, SERIES, features_of
+from puddlecast.plans.inputs_sql import CALENDAR, DAYS, FEATURE_LIST, FEATURES, READINGS, REPORTS, SERIES, features_of
 
 ROLLING_FEATURES = f"WITH {FEATURES} SELECT * FROM features"
 
@@ -16,10 +16,7 @@ QUALIFY bool_or(in_batch) OVER (PARTITION BY station_id ORDER BY rain_date ROWS
 
 _CALENDAR_SUMS = ", ".join(f"sum(rainfall_mm) OVER (days ROWS {n - 1} PRECEDING) AS calendar_{n}d" for n in DAYS[1:])
 
-CALENDAR_ROLLING_FEATURES = f"""WITH {SERIES},
-calendar AS (
-    SELECT station_id, unnest(generate_series(min(rain_date), max(rain_date), INTERVAL 1 DAY))::DATE AS rain_date
-    FROM series GROUP BY station_id)
+CALENDAR_ROLLING_FEATURES = f"""WITH {CALENDAR}
 SELECT *, {_CALENDAR_SUMS}, (count(rainfall_mm) OVER (days ROWS 6 PRECEDING))::INT AS known_days
 FROM calendar LEFT JOIN series USING (station_id, rain_date) WINDOW days AS (PARTITION BY station_id ORDER BY rain_date)
 """

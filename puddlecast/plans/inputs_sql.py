@@ -69,6 +69,12 @@ series AS (
     QUALIFY row_number() OVER (PARTITION BY station_id, rain_date ORDER BY line_id DESC) = 1)
 """
 
+CALENDAR = f"""{SERIES},
+calendar AS (
+    SELECT station_id, unnest(generate_series(min(rain_date), max(rain_date), INTERVAL 1 DAY))::DATE AS rain_date
+    FROM series GROUP BY station_id)
+"""
+
 FEATURES = f"{SERIES}, features AS {features_of('series')}"
 
 _FORM_LAYOUT = r"\d\d?/\d\d?/\d{4} ([01]?\d|2[0-3]):[0-5]\d:[0-5]\d"

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from puddlecast.ml import evaluation, monitoring
 from puddlecast.ml.linear_model import load_models
-from puddlecast.operators.features import with_features
 from puddlecast.operators.observations import labelled_reports
 from puddlecast.plans.inputs import Inputs
 
@@ -30,7 +29,7 @@ def probability_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each month's features lie from those that the model is trained on."""
     data = Inputs(spark, data_dir)
-    return monitoring.monthly_drift(with_features(data.series()), data.reports())
+    return monitoring.monthly_drift(data.series(), data.reports())
 
 
 def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

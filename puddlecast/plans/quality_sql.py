@@ -1,6 +1,6 @@
 """DuckDB statements of the results in :mod:`puddlecast.plans.quality`."""
 
-from puddlecast.plans.inputs_sql import FETCHES, MEASURES, READINGS, SERIES, WINDOWS
+from puddlecast.plans.inputs_sql import CALENDAR, FETCHES, MEASURES, READINGS, SERIES, WINDOWS
 
 AVAILABLE_DATE_RANGE = f"""WITH {READINGS}, {MEASURES}
 SELECT station_id, measure_id, min(rain_date) AS earliest_date, max(rain_date) AS latest_date,
@@ -61,10 +61,7 @@ FROM (SELECT station_id, rain_date, measure_id, sum(rainfall_mm) AS mm FROM vali
 GROUP BY ALL HAVING count(*) > 1
 """
 
-HISTORY_GAPS = f"""WITH {SERIES}, {READINGS},
-calendar AS (
-    SELECT station_id, unnest(generate_series(min(rain_date), max(rain_date), INTERVAL 1 DAY))::DATE AS rain_date
-    FROM series GROUP BY station_id),
+HISTORY_GAPS = f"""WITH {CALENDAR}, {READINGS},
 missing AS (
     SELECT station_id, rain_date, readings,
         rain_date - (row_number() OVER (PARTITION BY station_id ORDER BY rain_date))::INT AS run
@@ -107,6 +104,30 @@ SELECT station_id, min(rain_date) AS first_date, max(rain_date) AS last_date, co
 FROM runs WHERE zero GROUP BY station_id, run HAVING count(*) >= 3
 """
 
+_COMPARED = f"""{CALENDAR},
+placed AS (SELECT * FROM calendar LEFT JOIN series USING (station_id, rain_date) JOIN stations USING (station_id)),
+compared AS (
+    SELECT own.station_id, rain_date, own.rainfall_mm AS own_mm, count(*) AS neighbours,
+        avg(other.rainfall_mm) AS their_mm
+    FROM placed own JOIN placed other USING (area, rain_date)
+    WHERE own.station_id <> other.station_id AND other.rainfall_mm IS NOT NULL GROUP BY ALL HAVING count(*) >= 2)
+"""
+
+GAUGE_CATCH_RATIO = f"""WITH {_COMPARED}
+SELECT station_id, strftime(rain_date, '%Y-%m') AS rain_month, count(*) AS compared_days, sum(own_mm) AS rainfall_mm,
+    sum(their_mm) AS neighbours_mm, if(round(neighbours_mm, 6) >= 1, rainfall_mm / neighbours_mm, NULL) AS catch_ratio
+FROM compared WHERE own_mm IS NOT NULL GROUP BY station_id, rain_month
+"""
+
+ESTIMATE_MISSING_TOTALS = f"""WITH {_COMPARED},
+ratios AS (
+    SELECT station_id, sum(own_mm) / sum(their_mm) AS ratio FROM compared WHERE own_mm IS NOT NULL
+    GROUP BY ALL HAVING round(sum(their_mm), 6) >= 1)
+SELECT station_id, rain_date, neighbours, coalesce(ratio, 1) AS catch_ratio,
+    greatest(their_mm * catch_ratio, 0) AS estimated_mm
+FROM compared LEFT JOIN ratios USING (station_id) WHERE own_mm IS NULL
+"""
+
 # Exact figures against which the two estimating queries are tested.
 ARRIVAL_DELAY_BOUNDS = f"""WITH {READINGS}
 SELECT coalesce(area, 'unknown') AS area, count(*) AS readings,

@@ -11,6 +11,7 @@ from puddlecast.jobs import training
 from puddlecast.ml import experiments
 from puddlecast.ml.evaluation import PROBABILITIES, with_probabilities
 from puddlecast.ml.linear_model import load_model
+from puddlecast.ml.station_models import predict_per_station
 from puddlecast.ml.training import DRY_OR_PUDDLES
 from puddlecast.operators.features import WINDOWS, latest_features
 from puddlecast.plans.inputs import LAST_MONTH_START, Inputs
@@ -57,6 +58,13 @@ def train_station_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.select("station_id", "class_code", *_parameters(), "training_rows", "objective")
 
 
+def predict_with_station_models(spark: SparkSession, data_dir: str, fewest_reports: int = 30) -> DataFrame:
+    """Each track's current condition by its own saved model, or by the live model where it has too few reports."""
+    data, folder = Inputs(spark, data_dir), run_folder(spark, "station-models")
+    models = training.train_per_station(spark, *data.training_paths(), f"{folder}/models", f"{folder}/skipped")
+    return predict_per_station(latest_features(data.series()), models, data.live_model().prediction(), fewest_reports)
+
+
 def holdout_evaluation(spark: SparkSession, data_dir: str, test_from: date = LAST_MONTH_START) -> DataFrame:
     """Precision and recall per condition on later reports, of a model trained on the earlier ones."""
     return training.evaluate_holdout(spark, *Inputs(spark, data_dir).training_paths(), test_from)

@@ -15,6 +15,8 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.ui.enabled": "false",
+    # Recording the Python line behind every column makes a plan several times slower to build.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

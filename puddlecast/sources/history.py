@@ -1,12 +1,13 @@
 """The stored daily rainfall history of all stations."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from puddlecast.functions.times import month_number
 from puddlecast.operators.series import daily_series
 from puddlecast.schemas import SERIES_COLUMNS, STATION_DAY
-from puddlecast.session import cached
 from puddlecast.sources.store import Store
 
 # Beside its total, a day remembers which fetch it came from, what it replaced and which version wrote it.
@@ -63,10 +64,7 @@ class History:
         Totals that carry ``fetched_at`` and ``fetch_id`` do not replace those of a later fetch, so fetches may be
         merged in any order.
         """
-        revision = self.store.commit().version + 1
-        with cached(totals):
-            months = self.store.partitions_of(totals)
-            self.store.rewrite(lambda stored: _restate(stored, totals, revision), _SCHEMA, months, tag)
+        self.store.merge(totals, partial(_restate, revision=self.store.commit().version + 1), _SCHEMA, tag)
 
 
 def _restate(stored: DataFrame, totals: DataFrame, revision: int) -> DataFrame:

@@ -72,7 +72,7 @@ class HttpService:
         station = F.replace(F.url_encode("station_id"), F.lit("+"), F.lit("%20"))
         url = F.concat(F.lit(f"{self.root_url}/id/stations/"), station, F.lit("/measures"))
         requests = stations.select("station_id", url.alias("url"))
-        return self._ask(requests, _catalogue, "http_status int, catalogue_json string").drop("url")
+        return self._ask(requests, _catalogue, "http_status int, catalogue_json string")
 
     def answers(self, measures: DataFrame, windows: DataFrame) -> DataFrame:
         """The pages that together hold each measure's readings in its station's windows, once each.
@@ -80,8 +80,12 @@ class HttpService:
         Windows are cut into slices. A slice that overflows a page for any measure is asked for again day by day for
         all measures of the station, which spreads a busy station over the cluster. Only single days are paged.
         """
-        columns = "page_no int, http_status int, body string, item_count int, overflow boolean"
-        ask = partial(self._ask, request=partial(_readings, self.page_size), columns=columns)
+
+        def ask(requests: DataFrame) -> DataFrame:
+            addressed = requests.withColumn("url", F.concat("measure_id", F.lit("/readings")))
+            columns = "page_no int, http_status int, body string, item_count int, overflow boolean"
+            return self._ask(addressed, partial(_readings, self.page_size), columns)
+
         slices = window_slices(windows, ["station_id"], self.slice_days)
         wide = ask(slices.join(measures.select(*STATION_MEASURE), "station_id"))
         crowded = wide.where("overflow").select(*STATION_SLICE)
@@ -101,8 +105,9 @@ class HttpService:
         schema = StructType([*requests.schema, *StructType.fromDDL(columns)])
         send = partial(_send_all, self.connect, request, to_arrow_schema(schema))
         tasks = self.connections or requests.sparkSession.sparkContext.defaultParallelism
+        queues = requests.repartition(tasks, *requests.columns).sortWithinPartitions("url")
         # A second request might be answered differently, so the answers must outlive the executor that got them.
-        return checkpointed(requests.repartition(tasks, *requests.columns).mapInArrow(send, schema))
+        return checkpointed(queues.mapInArrow(send, schema).drop("url"))
 
 
 def _send_all(
@@ -127,7 +132,7 @@ def _readings(page_size: int, get: Transport, row: dict) -> list[dict]:
 
     def page(number: int) -> dict:
         paging = {"_sorted": "", "_limit": page_size, "_offset": number * page_size}
-        status, body = get(f"{row['measure_id']}/readings", dates | paging)
+        status, body = get(row["url"], dates | paging)
         return {"page_no": number, "http_status": status, "body": body, "item_count": _count_items(status, body)}
 
     def all_pages(first: dict) -> list[dict]:

@@ -91,6 +91,10 @@ class Store:
             return None
         return {number for (number,) in rows.select(self.partition).distinct().collect()}
 
+    def partitions_from(self, first: int) -> set[int]:
+        """The stored partitions from ``first`` on."""
+        return {number for number in self.commit().folders.values() if number >= first}
+
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole content, and return them as stored."""
         written = self._write(self.commit(), rows, kept={}, tag=None)
@@ -104,12 +108,12 @@ class Store:
         self._record(Commit(version, {root: None}))
         return f"{self.path}/{root}"
 
-    def append(self, rows: DataFrame, tag: str | None = None) -> None:
-        """Add ``rows`` without reading or rewriting any."""
+    def append(self, rows: DataFrame, tag: str | None = None, keep: Collection[int] | None = None) -> None:
+        """Add ``rows`` without reading or rewriting any. Of the stored partitions, all stay or those in ``keep``."""
         base = self.commit()
         self._refuse_plain_files(base)
         if tag is None or tag != base.tag:
-            self._write(base, rows, base.folders, tag)
+            self._write(base, rows, _folders_of(base, keep), tag)
 
     def rewrite(
         self,
@@ -127,11 +131,19 @@ class Store:
             self._write(base, change(self._scan(touched, schema)), kept, tag)
 
     def merge(
-        self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], tag: str | None = None
+        self,
+        rows: DataFrame,
+        combine: Callable[[DataFrame, DataFrame], DataFrame],
+        schema: str | None = None,
+        tag: str | None = None,
     ) -> None:
         """Rewrite the partitions that ``rows`` fall into as ``combine(stored, rows)``."""
-        with cached(rows):
-            self.rewrite(lambda stored: combine(stored, rows), rows.schema.toDDL(), self.partitions_of(rows), tag)
+        schema = schema or rows.schema.toDDL()
+        if self.commit().folders:
+            with cached(rows):
+                self.rewrite(lambda stored: combine(stored, rows), schema, self.partitions_of(rows), tag)
+        else:
+            self.rewrite(lambda nothing: combine(nothing, rows), schema, tag=tag)
 
     def upsert(self, rows: DataFrame, key: list[str]) -> None:
         """Let ``rows`` replace the stored rows with the same ``key``, which must determine the partition."""
@@ -183,8 +195,8 @@ def _fresh_root(version: int) -> str:
     return f"{_data_prefix(version)}-{uuid.uuid4().hex[:12]}"
 
 
-def _folders_of(commit: Commit, partitions: Collection[int] | None) -> set[str]:
-    return {folder for folder, number in commit.folders.items() if partitions is None or number in partitions}
+def _folders_of(commit: Commit, partitions: Collection[int] | None) -> dict[str, int | None]:
+    return {folder: number for folder, number in commit.folders.items() if partitions is None or number in partitions}
 
 
 def _newest_version(log: Folder) -> int:

@@ -23,10 +23,6 @@ _CONTACTS = f"{_SPAN}, resumed_at timestamp_ntz, alert boolean"
 _NOT_RESUMED = 999_999
 
 
-def _months_from(table: Store, first_month: int) -> set[int]:
-    return {month for month in table.commit().folders.values() if month >= first_month}
-
-
 class RainEventStream(TableStream):
     """Groups timely readings above zero into events. More than six dry hours separate two events."""
 
@@ -43,7 +39,7 @@ class RainEventStream(TableStream):
                 self.table.rewrite(
                     lambda stored: join_spans(stored.unionByName(showers), DRY_HOURS, list(totals)),
                     _EVENTS,
-                    _months_from(self.table, first_month),
+                    self.table.partitions_from(first_month),
                     tag,
                 )
 
@@ -79,7 +75,7 @@ class SilenceStream(TableStream):
                 spans = join_spans(stored.select(*contacts.columns).unionByName(contacts), SILENT_HOURS)
                 return spans.withColumns({"resumed_at": resumed_at, "alert": alert})
 
-            self.table.rewrite(advance, _CONTACTS, _months_from(self.table, first_month), tag)
+            self.table.rewrite(advance, _CONTACTS, self.table.partitions_from(first_month), tag)
 
     def result(self) -> DataFrame:
         alerts = self.table.read_or_empty(_CONTACTS).where("alert")

@@ -1,13 +1,13 @@
 """What the streaming jobs share: their folder layout, starting and stopping, and the rule for late readings."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from puddlecast.operators.readings import RAW_COLUMNS, days_late, parse_readings, valid_readings
+from puddlecast.functions.parsing import written_date
+from puddlecast.operators.readings import days_late, reading_fault, valid_readings
 from puddlecast.sources.store import Store
 
 ALLOWED_DAYS_LATE = 7
@@ -20,8 +20,9 @@ def timely_readings(readings: DataFrame) -> DataFrame:
 
 def refused_readings(readings: DataFrame) -> DataFrame:
     """The rows that :func:`timely_readings` leaves out, unchanged, with the ``reason``."""
-    reason = F.coalesce("reason", F.when(days_late() > ALLOWED_DAYS_LATE, "too_late"))
-    return parse_readings(readings).select(*RAW_COLUMNS, reason.alias("reason")).dropna(subset="reason")
+    reason = F.coalesce(reading_fault(), F.when(days_late() > ALLOWED_DAYS_LATE, "too_late"))
+    dated = readings.withColumn("rain_date", written_date(F.col("date_time")))
+    return dated.select(*readings.columns, reason.alias("reason")).dropna(subset="reason")
 
 
 def summed(*columns: str) -> list[Column]:
@@ -31,15 +32,15 @@ def summed(*columns: str) -> list[Column]:
 class TableStream(ABC):
     """A stream that folds each micro-batch into a stored table.
 
-    The table, the quarantine and Spark's checkpoints live together under ``folder`` and belong together. After a stop
-    Spark repeats at most the last batch; its tag lets the stores recognise it, so nothing is lost or counted twice.
+    The table, the quarantine and Spark's checkpoints live under ``folder`` and belong together. After a stop Spark
+    repeats at most the last batch; its tag lets the store recognise it, so nothing is lost or counted twice.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
+        self.quarantine_path = f"{folder}/quarantine"
         self.table = self.open_table(f"{folder}/table")
-        self.quarantine = Store(spark, f"{folder}/quarantine")
 
     @abstractmethod
     def open_table(self, path: str) -> Store:
@@ -53,9 +54,22 @@ class TableStream(ABC):
     def result(self) -> DataFrame:
         """The table as its readers should see it, as of the last committed batch."""
 
+    def writers(self, feed: DataFrame) -> dict[str, DataStreamWriter]:
+        """The streaming queries to run on ``feed``, by the name of their checkpoint."""
+        updates = feed.writeStream.outputMode("update")
+        return {"table": updates.foreachBatch(lambda batch, number: self.apply_batch(batch, f"batch-{number}"))}
+
+    def quarantine_writer(self, refused: DataFrame) -> dict[str, DataStreamWriter]:
+        """A further entry for :meth:`writers`, which appends each refused row once to a Parquet folder."""
+        return {"quarantine": refused.writeStream.format("parquet").option("path", self.quarantine_path)}
+
     def start(self, feed: DataFrame, every: str | None = None) -> list[StreamingQuery]:
         """Follow ``feed`` with a batch ``every`` so often (``"5 minutes"``), or only until it has caught up."""
-        return [self._run("table", feed, self.apply_batch, every)]
+        trigger = {"processingTime": every} if every else {"availableNow": True}
+        return [
+            writer.trigger(**trigger).start(checkpointLocation=f"{self.folder}/checkpoints/{name}")
+            for name, writer in self.writers(feed).items()
+        ]
 
     def catch_up(self, feed: DataFrame) -> DataFrame:
         """Process whatever has arrived since the last run, stop, and return :meth:`result`."""
@@ -67,15 +81,3 @@ class TableStream(ABC):
             for query in queries:
                 query.stop()
         return self.result()
-
-    def _run(
-        self, name: str, feed: DataFrame, handle: Callable[[DataFrame, str], None], every: str | None
-    ) -> StreamingQuery:
-        trigger = {"processingTime": every} if every else {"availableNow": True}
-        return (
-            feed.writeStream.outputMode("update")
-            .foreachBatch(lambda batch, number: handle(batch, f"batch-{number}"))
-            .option("checkpointLocation", f"{self.folder}/checkpoints/{name}")
-            .trigger(**trigger)
-            .start()
-        )

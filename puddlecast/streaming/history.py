@@ -23,7 +23,7 @@ class HistoryStream(TableStream):
         return self.history.store
 
     def apply_batch(self, batch: DataFrame, tag: str) -> None:
-        merge_fetches(batch, self.table.path, self.quarantine.path)
+        merge_fetches(batch, self.table.path, self.quarantine_path)
 
     def result(self) -> DataFrame:
         return self.history.rows().select(*SERIES_COLUMNS, "fetch_id")

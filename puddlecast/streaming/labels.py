@@ -6,6 +6,7 @@ instead: a batch is reduced to counts and sums, which are added to the months th
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from puddlecast.operators.observations import (
     VOTES,
@@ -18,7 +19,7 @@ from puddlecast.operators.observations import (
 )
 from puddlecast.operators.readings import valid_readings
 from puddlecast.schemas import SERIES_COLUMNS, STATION_DAY
-from puddlecast.session import cached, concurrently
+from puddlecast.session import cached
 from puddlecast.sources.history import daily_store
 from puddlecast.sources.store import Store
 from puddlecast.streaming.base import TableStream, summed
@@ -41,15 +42,10 @@ class AccuracyStream(TableStream):
     def open_table(self, path: str) -> Store:
         return Store(self.spark, path)
 
-    def apply_batch(self, batch: DataFrame, tag: str) -> None:
-        concurrently(
-            self.spark, lambda: self._count(batch, tag), lambda: self.quarantine.append(invalid_reports(batch), tag)
-        )
-
-    def result(self) -> DataFrame:
-        return self.table.read_or_empty(_ACCURACY)
+    def writers(self, feed: DataFrame) -> dict[str, DataStreamWriter]:
+        return super().writers(feed) | self.quarantine_writer(invalid_reports(feed))
 
-    def _count(self, batch: DataFrame, tag: str) -> None:
+    def apply_batch(self, batch: DataFrame, tag: str) -> None:
         with cached(daily_votes(valid_reports(batch))) as votes:
             predictions = self.predictions.read_or_empty(_PREDICTIONS, self.predictions.partitions_of(votes))
             scored = predictions.dropna(subset="prediction").join(votes, STATION_DAY)
@@ -64,6 +60,9 @@ class AccuracyStream(TableStream):
 
             self.table.rewrite(add, _ACCURACY, tag=tag)
 
+    def result(self) -> DataFrame:
+        return self.table.read_or_empty(_ACCURACY)
+
 
 def readings_and_reports(readings: DataFrame, observations: DataFrame) -> DataFrame:
     """The two feeds of :class:`LabelledDayStream` as one. Spark tracks the progress of each on its own."""
@@ -81,7 +80,7 @@ class LabelledDayStream(TableStream):
         def add(stored: DataFrame, new: DataFrame) -> DataFrame:
             return stored.unionByName(new).groupBy(*STATION_DAY).agg(*summed("rainfall_mm", *VOTES))
 
-        self.table.merge(batch.groupBy(*STATION_DAY).agg(*summed("rainfall_mm"), *vote_counts()), add, tag)
+        self.table.merge(batch.groupBy(*STATION_DAY).agg(*summed("rainfall_mm"), *vote_counts()), add, tag=tag)
 
     def result(self) -> DataFrame:
         days = self.table.read_or_empty(_DAYS).dropna(subset="rainfall_mm")

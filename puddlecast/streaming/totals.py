@@ -1,14 +1,18 @@
-"""Daily totals from the live feed of readings."""
+"""Daily totals from the live feed of readings.
 
-from pyspark.sql import DataFrame
+Both streams keep state only for the days that a timely reading can still belong to. That relies on the feed coming in
+order of arrival, give or take ``disorder_days``.
+"""
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter
 
 from puddlecast.functions.amounts import denoised
+from puddlecast.functions.parsing import written_date
 from puddlecast.functions.times import SECONDS_PER_DAY
 from puddlecast.operators.readings import current_readings, total_by_day
 from puddlecast.schemas import STATION_DAY
-from puddlecast.session import cached, concurrently
 from puddlecast.sources.history import daily_store
 from puddlecast.sources.store import Store
 from puddlecast.streaming.base import ALLOWED_DAYS_LATE, TableStream, refused_readings, timely_readings
@@ -16,13 +20,13 @@ from puddlecast.streaming.base import ALLOWED_DAYS_LATE, TableStream, refused_re
 _TOTALS = "station_id string, rain_date date, rainfall_mm double, readings bigint"
 
 
-def running_totals(readings: DataFrame) -> DataFrame:
-    """A streaming aggregation of timely readings per station and day. The feed must come in order of arrival.
+def running_totals(readings: DataFrame, open_days: int) -> DataFrame:
+    """A streaming aggregation of timely readings per station and day.
 
     The watermark only frees state: it passes a day once no timely reading of that day can still arrive. Readings dated
     after their arrival bypass it, or one gauge with a fast clock would close every station's days early.
     """
-    ahead = F.col("date_time").substr(1, 10).try_cast("date") > F.col("received_at").cast("date")
+    ahead = written_date(F.col("date_time")) > F.col("received_at").cast("date")
 
     def with_day(rows: DataFrame) -> DataFrame:
         midnight = F.timestamp_seconds(F.unix_date("rain_date").cast("bigint") * SECONDS_PER_DAY)
@@ -30,7 +34,7 @@ def running_totals(readings: DataFrame) -> DataFrame:
 
     return (
         with_day(readings.where(~ahead))
-        .withWatermark("day", f"{ALLOWED_DAYS_LATE} days")
+        .withWatermark("day", f"{open_days} days")
         .unionByName(with_day(readings.where(ahead)))
         .groupBy(*STATION_DAY, F.window("day", "1 day"))
         .agg(F.sum("rainfall_mm").alias("rainfall_mm"), F.count("*").alias("readings"))
@@ -38,43 +42,48 @@ def running_totals(readings: DataFrame) -> DataFrame:
     )
 
 
-class DailyTotalsStream(TableStream):
-    """Adds up every timely reading, resends included. Spark's state holds the open days; changed ones are upserted."""
+class _TotalsStream(TableStream):
+    def __init__(self, spark: SparkSession, folder: str, disorder_days: int = 1):
+        super().__init__(spark, folder)
+        self.open_days = ALLOWED_DAYS_LATE + disorder_days
 
     def open_table(self, path: str) -> Store:
         return daily_store(self.spark, path)
 
-    def start(self, feed: DataFrame, every: str | None = None) -> list[StreamingQuery]:
-        totals = super().start(running_totals(feed), every)
-        return [*totals, self._run("quarantine", refused_readings(feed), self.quarantine.append, every)]
+    def result(self) -> DataFrame:
+        return self.table.read_or_empty(_TOTALS)
+
+
+class DailyTotalsStream(_TotalsStream):
+    """Adds up every timely reading, resends included. Spark's state holds the open days; changed ones are upserted."""
+
+    def writers(self, feed: DataFrame) -> dict[str, DataStreamWriter]:
+        return super().writers(running_totals(feed, self.open_days)) | self.quarantine_writer(refused_readings(feed))
 
     def apply_batch(self, batch: DataFrame, tag: str) -> None:
         self.table.upsert(batch, STATION_DAY)
 
-    def result(self) -> DataFrame:
-        return self.table.read_or_empty(_TOTALS)
-
 
-class CorrectedTotalsStream(TableStream):
+class CorrectedTotalsStream(_TotalsStream):
     """Counts each timely reading once, at its latest value.
 
-    Deliveries are appended to a ledger that is split by week. A batch recomputes only the station-days that it touches,
-    from the one or two weeks that timely readings can belong to.
+    Spark cannot update a sum over values that are themselves updated. So the deliveries of open days are appended to a
+    ledger, and a batch recomputes the station-days that it touches from there.
     """
 
-    def open_table(self, path: str) -> Store:
-        return daily_store(self.spark, path)
-
     def apply_batch(self, batch: DataFrame, tag: str) -> None:
-        ledger = Store(self.spark, f"{self.folder}/ledger", partition=F.floor(F.unix_date("rain_date") / 7))
-        with cached(timely_readings(batch)) as delivered:
-            earlier = ledger.read_or_empty(delivered.schema.toDDL(), ledger.partitions_of(delivered))
-            same_days = earlier.join(delivered.select(*STATION_DAY).distinct(), STATION_DAY, "left_semi")
-            totals = total_by_day(current_readings(delivered.unionByName(same_days)))
-            changed = totals.withColumn("rainfall_mm", denoised(F.col("rainfall_mm")))
-            concurrently(
-                self.spark, lambda: ledger.append(delivered, tag), lambda: self.table.upsert(changed, STATION_DAY)
-            )
-
-    def result(self) -> DataFrame:
-        return self.table.read_or_empty(_TOTALS)
+        day, arrival = F.unix_date("rain_date"), F.unix_date(F.col("received_at").cast("date"))
+        ledger = Store(self.spark, f"{self.folder}/ledger", partition=day)
+        delivered = timely_readings(batch)
+        first_day, open_from = delivered.select(F.min(day), F.max(arrival) - self.open_days).first()
+        if first_day is None or ledger.commit().tag == tag:
+            return
+        earlier = ledger.read_or_empty(delivered.schema.toDDL())
+        closing_date = F.date_from_unix_date(F.lit(first_day + self.open_days + 1))
+        if not earlier.where(F.col("received_at") >= closing_date).isEmpty():
+            raise ValueError("The feed is so far out of arrival order that it reopens a closed day")
+
+        same_days = earlier.join(delivered.select(*STATION_DAY).distinct(), STATION_DAY, "left_semi")
+        totals = total_by_day(current_readings(delivered.unionByName(same_days)))
+        self.table.upsert(totals.withColumn("rainfall_mm", denoised(F.col("rainfall_mm"))), STATION_DAY)
+        ledger.append(delivered.where(day >= open_from), tag, keep=ledger.partitions_from(open_from))

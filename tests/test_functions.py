@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from puddlecast.functions.envelopes import READING_ITEMS, envelope_items
 from puddlecast.functions.formatting import escape_html, millimetres
 from puddlecast.functions.labels import decode_label, encode_label
-from puddlecast.functions.parsing import finite_decimal, form_time, iso_date, service_time
+from puddlecast.functions.parsing import finite_decimal, form_time, is_service_time, iso_date, written_time
 from puddlecast.functions.times import epoch_seconds, from_epoch_seconds, second_of_day
 from puddlecast.sources.tables import small_table
 from tests.awkward_data import BAD_BODIES, BAD_FORM_TIMES, BAD_TIMES
@@ -27,8 +27,9 @@ def apply(spark):
 
 
 def test_service_times_must_be_exact_and_real(apply):
-    assert apply(service_time, ["2024-02-29T23:59:59Z"]) == [at("02-29 23:59:59")]
-    assert set(apply(service_time, [*BAD_TIMES, "0000-01-01T00:00:00Z", "2024-03-01T10:00:00+01:00"])) == {None}
+    leap_day = ["2024-02-29T23:59:59Z"]
+    assert apply(is_service_time, leap_day) + apply(written_time, leap_day) == [True, at("02-29 23:59:59")]
+    assert set(apply(is_service_time, [*BAD_TIMES, "0000-01-01T00:00:00Z", "2024-03-01T10:00:00+01:00"])) == {False}
 
 
 def test_form_times_are_month_first_with_optional_padding(apply):

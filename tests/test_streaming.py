@@ -1,5 +1,6 @@
 """Streams give the same result however their input is cut into batches and wherever they are stopped."""
 
+from functools import partial
 from itertools import count
 from pathlib import Path
 
@@ -12,6 +13,7 @@ from puddlecast.plans.inputs import Inputs
 from puddlecast.plans.inputs_sql import READINGS, REPORTS
 from puddlecast.schemas import STATION_DAY
 from puddlecast.sources.history import daily_store
+from puddlecast.sources.store import Store
 from puddlecast.sources.tables import stream_table
 from puddlecast.streaming.activity import RainEventStream, SilenceStream
 from puddlecast.streaming.conditions import ConditionStream
@@ -85,14 +87,14 @@ def test_daily_totals_and_their_quarantine_survive_restarts(spark, feed, awkward
     stream = DailyTotalsStream(spark, str(tmp_path))
     assert_matches_sql(replay(stream, feed, awkward_dir), streams_sql.STREAM_DAILY_TOTALS, awkward_dir)
     refused = f"WITH {READINGS} SELECT count(*) - (SELECT count(*) FROM valid WHERE days_late <= 7) FROM typed"
-    assert stream.quarantine.read().count() == count_of(awkward_dir, refused)
+    assert spark.read.parquet(stream.quarantine_path).count() == count_of(awkward_dir, refused)
 
 
 @pytest.mark.parametrize("order", [(0, 1, 2, 3), (2, 0, 3, 1)])
 @pytest.mark.parametrize(
     ("kind", "sql"),
     [
-        (CorrectedTotalsStream, streams_sql.STREAM_CORRECTED_TOTALS),
+        (partial(CorrectedTotalsStream, disorder_days=40), streams_sql.STREAM_CORRECTED_TOTALS),
         (RainEventStream, streams_sql.STREAM_RAIN_EVENTS),
         (SilenceStream, streams_sql.STREAM_SILENT_STATIONS),
     ],
@@ -102,6 +104,14 @@ def test_streams_of_readings_survive_restarts_in_any_order(spark, feed, awkward_
     assert_matches_sql(replay(kind(spark, str(tmp_path)), feed, awkward_dir, order=order), sql, awkward_dir)
 
 
+def test_the_ledger_forgets_closed_days_and_refuses_to_reopen_them(spark, feed, awkward_dir, tmp_path):
+    stream = CorrectedTotalsStream(spark, str(tmp_path), disorder_days=0)
+    assert_matches_sql(replay(stream, feed, awkward_dir), streams_sql.STREAM_CORRECTED_TOTALS, awkward_dir)
+    assert rows(Store(spark, f"{tmp_path}/ledger").read(), "rain_date")[0] == (day(27),)
+    with pytest.raises(StreamingQueryException, match="reopens a closed day"):
+        stream.catch_up(feed.land(reading("busy", at("03-26 12:00"), 1)))
+
+
 def test_conditions_survive_restarts(spark, feed, awkward_dir, tmp_path):
     stream = ConditionStream(spark, str(tmp_path), Inputs(spark, awkward_dir).live_model().prediction())
     result = replay(stream, feed, awkward_dir, order=(0, 3, 1, 2))
@@ -112,7 +122,7 @@ def test_the_history_survives_restarts(spark, feed, awkward_dir, tmp_path):
     stream = HistoryStream(spark, str(tmp_path), Inputs(spark, awkward_dir).history_store(str(tmp_path)))
     result = replay(stream, feed, awkward_dir, "landed_fetches")
     assert_matches_sql(result, streams_sql.STREAM_REFRESH_HISTORY, awkward_dir)
-    quarantined = rows(stream.quarantine.read(), "fetch_id")
+    quarantined = rows(Store(spark, stream.quarantine_path).read(), "fetch_id")
     assert len(quarantined) == len(set(quarantined)) > 0
 
 
@@ -123,7 +133,7 @@ def test_accuracy_survives_restarts(spark, feed, awkward_dir, tmp_path):
     result = replay(stream, feed, awkward_dir, "track_observations")
     assert_matches_sql(result, streams_sql.STREAM_OBSERVATION_ACCURACY, awkward_dir)
     invalid = f"WITH {REPORTS} SELECT count(*) FROM parsed WHERE observed_at IS NULL OR target IS NULL"
-    assert stream.quarantine.read().count() == count_of(awkward_dir, invalid)
+    assert spark.read.parquet(stream.quarantine_path).count() == count_of(awkward_dir, invalid)
 
 
 def test_labelled_days_take_either_side_first(spark, feed, awkward_dir, tmp_path):
@@ -139,7 +149,7 @@ def test_labelled_days_take_either_side_first(spark, feed, awkward_dir, tmp_path
 
 
 def test_a_day_stays_open_for_seven_days_and_then_leaves_the_state(spark, feed, tmp_path):
-    stream = DailyTotalsStream(spark, str(tmp_path))
+    stream = DailyTotalsStream(spark, str(tmp_path), disorder_days=0)
     fast_clock = reading("b", at("12-01 00:00"), 1, at("03-01 00:00"))
     stream.catch_up(feed.land(reading("a", at("03-01 00:00"), 1), fast_clock, reading("a", at("03-08 23:59:58"), 1)))
     stream.catch_up(feed.land(reading("a", at("03-01 00:00"), 2, at("03-08 23:59:59"))))
@@ -148,7 +158,7 @@ def test_a_day_stays_open_for_seven_days_and_then_leaves_the_state(spark, feed,
     totals.awaitTermination()
     quarantine.awaitTermination()
     assert rows(stream.result())[0] == ("a", day(1), 3.0, 2)
-    assert rows(stream.quarantine.read()) == [(*too_late, "too_late")]
+    assert rows(spark.read.parquet(stream.quarantine_path)) == [(*too_late, "too_late")]
     assert totals.lastProgress.stateOperators[0].numRowsTotal == stream.result().count() - 1
 
 

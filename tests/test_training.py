@@ -1,10 +1,13 @@
 """Every fit against a brute-force one."""
 
+from datetime import datetime, timedelta
+
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.ml.classification import RandomForestClassificationModel
 
+from puddlecast.functions.labels import LABELS
 from puddlecast.jobs import training as jobs
 from puddlecast.ml import experiments
 from puddlecast.ml.linear_model import load_model
@@ -17,7 +20,7 @@ from puddlecast.plans.inputs import Inputs
 from puddlecast.session import checkpointed
 from puddlecast.sources.store import Store
 from puddlecast.sources.tables import small_table
-from tests.brute_force_fit import PlainFit, labelled_reports, plain_fit
+from tests.brute_force_fit import labelled_reports, plain_fit
 from tests.helpers import SERIES, at, day, duck, report, rows, sample_data, table
 
 
@@ -75,6 +78,23 @@ def test_each_station_with_two_classes_gets_its_own_optimum(spark, data_dir, rep
         assert model["objective"].to_numpy() == pytest.approx(plain.objective(own), rel=1e-10)
 
 
+def test_a_station_with_enough_reports_is_predicted_by_its_own_model(spark, data_dir, reports):
+    latest = duck(data_dir).sql(conditions_sql.PREDICT_CURRENT_CONDITION).df().set_index("station_id")
+    predicted = rows(training.predict_with_station_models(spark, data_dir))
+    assert len(predicted) == len(latest)
+    assert {own_model for *_, own_model in predicted} == {True, False}
+    for station, _, prediction, own_model in predicted:
+        own = reports[reports["station_id"] == station]
+        assert own_model == (len(own) >= 30 and own["target"].nunique() > 1)
+        if np.isnan(latest["rain_1d"][station]):
+            assert prediction is None
+        elif own_model:
+            plain = plain_fit(own)
+            assert prediction == plain.codes[plain.probabilities(latest.loc[[station]]).argmax()]
+        else:
+            assert prediction == latest["prediction"][station]
+
+
 def test_stations_with_one_class_are_listed(spark, awkward_dir, tmp_path):
     paths = Inputs(spark, awkward_dir).training_paths()
     models = jobs.train_per_station(spark, *paths, f"{tmp_path}/models", f"{tmp_path}/skipped")
@@ -145,6 +165,24 @@ def test_three_days_are_learnt_exactly(spark):
     assert rows(predicted) == [(day(1), 0), (day(9), 1), (day(17), 2)]
 
 
+def test_a_wet_autumn_gives_its_known_coefficients(spark):
+    # Daily totals from 17 October 2025, and the class seen on eleven of those days, by their position.
+    totals = [0, 0, 3.8, 16.2, 0.2, 9.8, 4.4, 0, 0.6, 1.2, 0, 0.2, 7.6]
+    totals += [0.2, 10.4, 5.6, 2.4, 0.4, 0, 0, 0.2, 0.8, 0, 0, 7.6, 0.2]
+    seen = {8: 1, 9: 1, 12: 1, 13: 2, 17: 2, 19: 1, 20: 0, 21: 0, 23: 0, 24: 1, 25: 2}
+    noons = [datetime(2025, 10, 17, 12) + timedelta(days) for days in range(len(totals))]
+    series = small_table(spark, [("a", noon.date(), mm) for noon, mm in zip(noons, totals, strict=True)], SERIES)
+    observations = table(spark, "track_observations", [report("a", noons[n], LABELS[seen[n]]) for n in seen])
+    days = checkpointed(labelled_days(series, valid_reports(observations)))
+    model = fit_classifier(days).model
+    assert [[*entry.weights, entry.intercept] for entry in model.classes] == [
+        pytest.approx([-0.0316, -0.1002, -0.1388, -0.6621, -0.0020, 5.4829], abs=1e-3),
+        pytest.approx([0.4800, -0.0115, -0.2323, 0.1732, 0.1173, -1.5762], abs=1e-3),
+        pytest.approx([-0.4485, 0.1118, 0.3711, 0.4889, -0.1153, -3.9067], abs=1e-3),
+    ]
+    assert [code for _, code in rows(days.select("rain_date", model.prediction()))] == list(seen.values())
+
+
 def test_two_classes_keep_their_codes_and_the_lower_stays_at_zero(spark):
     dry, wet = fit_classifier(three_days(spark, "Dry", "Lots puddles", "Lots puddles")).model.classes
     assert (dry.class_code, dry.intercept, dry.weights, wet.class_code) == (0, 0, [0] * 5, 2)
@@ -191,7 +229,7 @@ def test_newton_steps_cope_with_spikes_copies_and_separable_days(classes):
         for _ in range(20):
             nearby = search.parameters + dice.normal(0, 1e-4, search.parameters.shape)
             nearby[0] *= classes > 2
-            fit = PlainFit(list(range(classes)), list(FEATURES), nearby)
-            chances = fit.probabilities(pd.DataFrame(features, columns=FEATURES))
-            objective = -(votes[votes > 0] * np.log(chances[votes > 0])).sum() + (nearby[:, 1:] ** 2).sum() / 2
+            scores = nearby[:, 0] + features @ nearby[:, 1:].T
+            losses = np.logaddexp.reduce(scores, axis=1, keepdims=True) - scores
+            objective = (votes * losses).sum() + (nearby[:, 1:] ** 2).sum() / 2
             assert search.objective <= objective * (1 + 1e-9)
