@@ -36,8 +36,16 @@ def with_features(series: DataFrame, windows: Sequence[int] = WINDOWS) -> DataFr
 
 
 def newest_features() -> list[Column]:
-    """Aggregates that turn a station's ``latest_rows`` into its newest date and that date's features."""
-    sums = [F.sum(F.when(F.col("recency") <= rows, F.col("rainfall_mm"))).alias(feature_name(rows)) for rows in WINDOWS]
+    """Aggregates that turn a station's ``latest_rows`` into its newest date and that date's features.
+
+    Totals are added oldest first, as in :func:`with_features`, so the two agree to the last bit.
+    """
+    totals = [F.max(F.when(F.col("recency") == age + 1, F.col("rainfall_mm"))) for age in range(max(WINDOWS))]
+    amounts = [F.coalesce(total, F.lit(0.0)) for total in totals]
+    sums = [
+        F.when(F.coalesce(*totals[:rows]).isNotNull(), sum(reversed(amounts[:rows]))).alias(feature_name(rows))
+        for rows in WINDOWS
+    ]
     return [F.max("rain_date").alias("rain_date"), *sums]
 
 

@@ -6,6 +6,7 @@ from puddlecast.jobs.feature_table import build_feature_table, refresh_feature_t
 from puddlecast.operators.features import FEATURES, latest_features, wetness, with_features
 from puddlecast.operators.observations import valid_reports
 from puddlecast.operators.readings import readings_between, total_by_day, valid_readings
+from puddlecast.operators.series import latest_rows
 from puddlecast.operators.trailing import rain_before_reports, trailing_day_peaks
 from puddlecast.plans.inputs import Inputs
 from puddlecast.schemas import STATION_DAY
@@ -28,6 +29,11 @@ def test_frames_count_rows_and_reach_across_gaps(spark):
     assert rows(latest_features(series)) == [("a", day(10), 2, 12, 17, 17, 17)]
 
 
+def test_the_newest_features_equal_those_of_the_whole_series_to_the_last_bit(spark, data_dir):
+    series = Inputs(spark, data_dir).series()
+    assert rows(latest_features(series)) == rows(latest_rows(with_features(series), 1), *STATION_DAY, *FEATURES)
+
+
 def test_a_null_total_takes_a_place_in_the_frame(spark):
     assert rows(latest_features(series_of(spark, {1: 1.0, 2: None, 3: None})), *FEATURES) == [(None, None, 1, 1, 1)]
 
