@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from puddlecast import __version__
+from puddlecast.functions.formatting import millimetres
 from puddlecast.jobs import archive, landing, publishing, training
 from puddlecast.jobs.refresh import merge_fetches, refresh_history
 from puddlecast.operators.features import FEATURES
@@ -21,73 +22,88 @@ from puddlecast.sources.csv_files import write_history_csv
 from puddlecast.sources.history import read_series
 from puddlecast.sources.http_service import HttpService
 from puddlecast.sources.store import Store
-from puddlecast.sources.tables import read_table, small_table
+from puddlecast.sources.tables import read_table, station_table, stream_table
+from puddlecast.streaming.activity import RainEventStream, SilenceStream
+from puddlecast.streaming.totals import CorrectedTotalsStream, DailyTotalsStream
 
 log = logging.getLogger(__name__)
 
+_STREAMS = {
+    "daily-totals": DailyTotalsStream,
+    "corrected-totals": CorrectedTotalsStream,
+    "rain-events": RainEventStream,
+    "silences": SilenceStream,
+}
+
 
-def fetch(spark: SparkSession, service_url, station_ids, landed, history, quarantine, run_time, **window) -> DataFrame:
+def fetch(spark, service_url, stations, station_ids, landed, history, quarantine, run_time, **window):
     """Pull stations' readings from the rainfall service, land the answers and merge them into the history."""
-    if not station_ids:
-        raise SystemExit("fetch needs --station-ids")
-    stations = small_table(spark, [[station] for station in station_ids], "station_id string")
-    windows = landing.windows_to_fetch(stations, *refresh_window(today=run_time.date(), **window))
-    report = landing.land_fetches(HttpService(service_url), windows, landed, run_time)
+    if bool(stations) == bool(station_ids):
+        raise SystemExit("fetch needs either --stations or --station-ids")
+    chosen = Store(spark, stations).read() if stations else station_table(spark, station_ids)
+    windows = landing.windows_to_fetch(chosen, *refresh_window(today=run_time.date(), **window))
+    outcomes = landing.land_fetches(HttpService(service_url), windows, landed, run_time)
     merge_fetches(_landed_since(spark, landed, run_time.date()), history, quarantine)
-    return report
+    return outcomes
 
 
-def refresh(spark: SparkSession, data, station_ids, history, quarantine, run_time, **window) -> DataFrame:
+def refresh(spark, data, station_ids, history, quarantine, run_time, **window):
     """Total a window of a data folder's readings by day and upsert them into the history."""
     tables = read_table(spark, data, "stations"), read_table(spark, data, "gauge_readings")
     stored = refresh_history(*tables, history, quarantine, today=run_time.date(), station_ids=station_ids, **window)
     return stored.groupBy("origin").count()
 
 
-def import_history(spark: SparkSession, files, history, quarantine) -> DataFrame:
+def import_history(spark, files, history, quarantine):
     """Upsert a folder of <station>.csv daily rainfall files into the history."""
     return archive.import_history(spark, files, history, quarantine)
 
 
-def import_observations(spark: SparkSession, files, observations, quarantine) -> DataFrame:
+def import_observations(spark, files, observations, quarantine):
     """Turn a folder of <station>/<name>.csv form exports into the table of observations."""
     return archive.import_observations(spark, files, observations, quarantine)
 
 
-def export_history(spark: SparkSession, history, output) -> None:
+def export_history(spark, history, output):
     """Export the history as CSV files."""
     log.info("Exported to %s", write_history_csv(read_series(spark, history), output))
 
 
-def train(spark: SparkSession, history, observations, model, quarantine, features) -> DataFrame:
+def train(spark, history, observations, model, quarantine, features):
     """Fit the condition classifier and save it."""
     return training.train_model(spark, history, observations, model, quarantine, features=features)
 
 
-def predict(spark: SparkSession, model, history) -> DataFrame:
+def predict(spark, model, history):
     """Show the tracks' current conditions."""
-    return publishing.predict_conditions(spark, model, history)
+    amounts = {name: millimetres(F.col(name), decimals=2) for name in FEATURES}
+    return publishing.predict_conditions(spark, model, history).withColumns(amounts)
 
 
-def report(spark: SparkSession, model, history, styles, output, run_time) -> DataFrame:
+def report(spark, model, history, styles, output, run_time):
     """Publish a JSON status record per track."""
     return publishing.publish_reports(spark, model, history, styles, output, run_time).drop("recent")
 
 
-def site(spark: SparkSession, model, history, styles, output, run_time) -> None:
+def site(spark, model, history, styles, output, run_time):
     """Publish a static status page per track."""
     publishing.publish_pages(spark, model, history, styles, output, run_time)
     log.info("Published to %s", *Store(spark, output).folders())
 
 
-def morning_run(spark: SparkSession, landed, since, model, history, quarantine, output, run_time) -> DataFrame:
+def morning_run(spark, landed, since, model, history, quarantine, output, run_time):
     """Merge landed fetches, predict, publish, and show the conditions that changed."""
     fetches = _landed_since(spark, landed, since)
     conditions = publishing.morning_run(fetches, model, history, quarantine, output, run_time)
     return conditions.where(~F.col("prediction").eqNullSafe(F.col("previous_prediction")))
 
 
-def query(spark: SparkSession, name, data, output) -> DataFrame:
+def catch_up(spark, stream, data, output):
+    """Bring a live table up to date with the files of readings that have arrived since its last run."""
+    return _STREAMS[stream](spark, output).catch_up(stream_table(spark, data, "gauge_readings"))
+
+
+def query(spark, name, data, output):
     """Run a named query on a data folder and store its result."""
     return Store(spark, output).replace(named_queries()[name](spark, data))
 
@@ -108,6 +124,7 @@ _COMMANDS = (
     report,
     site,
     morning_run,
+    catch_up,
     query,
 )
 
@@ -135,10 +152,12 @@ _OPTIONS = {
     "quarantine": {"required": True, "help": "path for refused input and its reasons"},
     "service_url": {"required": True, "help": "root URL of the rainfall service"},
     "name": {"required": True, "choices": sorted(named_queries()), "metavar": "NAME", "help": "one of %(choices)s"},
+    "stream": {"required": True, "choices": _STREAMS},
     "features": {"nargs": "+", "choices": FEATURES, "default": FEATURES},
     "run_time": {"type": _utc_time, "default": "now", "help": "ISO time of the run, UTC unless it says otherwise"},
     "since": {"type": date.fromisoformat, "help": "leave out fetches made before this date"},
-    "station_ids": {"nargs": "+"},
+    "station_ids": {"nargs": "+", "metavar": "ID"},
+    "stations": {"help": "path of a table with the station_id of every station to fetch"},
     "styles": {"help": "table of colours and descriptions, in place of the built-in ones"},
 }
 

@@ -7,14 +7,14 @@ from pyspark.sql import functions as F
 _ENTITIES = {"&": "&amp;", "<": "&lt;", ">": "&gt;", '"': "&quot;", "'": "&#x27;"}
 
 
-def one_decimal(amount: Column) -> Column:
-    """One decimal, no thousands separator, from the exact binary value: 0.25 is ``0.2`` and 0.35 is ``0.3``."""
-    return F.call_function("format_number", amount, F.lit("0.0"))
+def fixed_point(amount: Column, decimals: int = 1) -> Column:
+    """No thousands separator, and digits from the exact binary value: 0.25 is ``0.2`` and 0.35 is ``0.3``."""
+    return F.call_function("format_number", amount, F.lit(f"{0:.{decimals}f}"))
 
 
-def millimetres(amount: Column) -> Column:
+def millimetres(amount: Column, decimals: int = 1) -> Column:
     """An amount such as ``12.4 mm``; null stays null."""
-    return F.concat(one_decimal(amount), F.lit(" mm"))
+    return F.concat(fixed_point(amount, decimals), F.lit(" mm"))
 
 
 def escape_html(text: Column) -> Column:

@@ -26,6 +26,11 @@ STYLES = (
 )
 
 
+def json_publication(spark: SparkSession, path: str) -> Store:
+    """A store of JSON lines in which unknown values are spelled out as nulls."""
+    return Store(spark, path, file_format="json", options={"ignoreNullFields": "false"})
+
+
 def saved_prediction(spark: SparkSession, model_path: str, name: str = LIVE) -> Column:
     """The prediction of a saved model, which is a table of coefficients or an ``.onnx`` file."""
     if model_path.endswith(".onnx"):
@@ -49,7 +54,7 @@ def publish_reports(
 ) -> DataFrame:
     """Publish one JSON status record per station, and return the records as published."""
     reports = _reports(spark, model_path, history_path, styles_path, run_time)
-    return Store(spark, output_path, file_format="json").replace(reports)
+    return json_publication(spark, output_path).replace(reports)
 
 
 def publish_pages(
@@ -80,7 +85,7 @@ def morning_run(
     before = latest_features(history.series_before(tag)).select("station_id", prediction.alias("previous_prediction"))
     merge_fetches(fetches, history_path, quarantine_path, tag)
     after = latest_features(history.series()).select(*STATION_DAY, "rain_7d", prediction.alias("prediction"))
-    return Store(spark, output_path, file_format="json").replace(after.join(before, "station_id", "left"))
+    return json_publication(spark, output_path).replace(after.join(before, "station_id", "left"))
 
 
 def _reports(

@@ -12,7 +12,7 @@ from puddlecast.operators.readings import valid_readings
 from puddlecast.session import cached, concurrently
 from puddlecast.sources.history import History
 from puddlecast.sources.store import Store
-from puddlecast.sources.tables import small_table
+from puddlecast.sources.tables import station_table
 
 
 def refresh_history(
@@ -36,8 +36,7 @@ def refresh_history(
     spark = stations.sparkSession
     start, end = refresh_windows.refresh_window(mode, days, start_date, end_date, today)
     if station_ids is not None:
-        chosen = small_table(spark, [[station] for station in set(station_ids)], "station_id string")
-        stations = chosen.join(stations, "station_id", "left")
+        stations = station_table(spark, station_ids).join(stations, "station_id", "left")
         readings = readings.where(F.col("station_id").isin(*station_ids))
     history = History(spark, history_path)
     with cached(refresh.fetched_days(stations, readings, start, end)) as fetched:

@@ -74,9 +74,9 @@ def _fit_station(days: pa.Table) -> pa.Table:
     search = NewtonSearch(len(codes), len(FEATURES))
     while not search.done:
         search.advance(loss_derivatives(search.parameters, features, votes[:, codes]))
-    fit = {"station_id": days["station_id"][0].as_py(), "training_rows": int(votes.sum()), "objective": search.objective}
+    station = {"station_id": days["station_id"][0].as_py(), "training_rows": int(votes.sum())}
     rows = [
-        {**fit, "class_code": code, "intercept": intercept, "weights": weights}
+        {**station, "class_code": code, "intercept": intercept, "weights": weights, "objective": search.objective}
         for code, (intercept, *weights) in zip(codes.tolist(), search.parameters.tolist(), strict=True)
     ]
     return pa.Table.from_pylist(rows, _FITS)

@@ -5,7 +5,7 @@ from string import Formatter
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from puddlecast.functions.formatting import escape_html, millimetres, one_decimal
+from puddlecast.functions.formatting import escape_html, fixed_point, millimetres
 from puddlecast.schemas import STATION_DAY
 
 _UNKNOWN = "no data"
@@ -56,7 +56,7 @@ def _fill(template: str, **fields: Column) -> Column:
 
 
 def _day_row(day: Column) -> Column:
-    width = one_decimal(F.greatest(day["width_pct"], F.lit(0.0)))
+    width = fixed_point(F.greatest(day["width_pct"], F.lit(0.0)))
     return _fill(_DAY, date=day["rain_date"], amount=millimetres(day["rainfall_mm"]), width=width)
 
 

@@ -25,6 +25,20 @@ def _rain_by_second(valid: DataFrame) -> DataFrame:
     )
 
 
+def _rain_and_dry_bounds(valid: DataFrame) -> DataFrame:
+    """Like :func:`_rain_by_second`, but of each day's zeros only the first and the last are kept.
+
+    Most readings are zeros. They add nothing, and those two show whether a part of the day has any reading.
+    """
+    second, rain = second_of_day(F.col("reading_at")), F.col("rainfall_mm")
+    return (
+        valid.select(*STATION_DAY, second.alias("second"), rain)
+        .groupBy(*STATION_DAY, F.when(rain != 0, F.col("second")))
+        .agg(F.array_distinct(F.array(F.min("second"), F.max("second"))).alias("seconds"), F.sum(rain).alias("rain"))
+        .select(*STATION_DAY, F.explode("seconds").alias("second"), F.col("rain").alias("rainfall_mm"))
+    )
+
+
 def _up_to_second(amount: Column) -> Column:
     return F.sum(amount).over(Window.partitionBy(*STATION_DAY).orderBy("second"))
 
@@ -78,8 +92,7 @@ def rain_before_reports(valid: DataFrame, reports: DataFrame, days: Sequence[int
     # Grouping by day and second leaves the last join a shuffle of its own, which adaptive execution can split when
     # one report is repeated very often.
     sums = (
-        _rain_by_second(valid)
-        .drop("reading_at")
+        _rain_and_dry_bounds(valid)
         .unionByName(probes, allowMissingColumns=True)
         .withColumns({"up_to": _up_to_second(rain), "after": _after_second(rain)})
         .where(back.isNotNull() & F.coalesce("up_to", "after").isNotNull())

@@ -17,7 +17,8 @@ batch AS (
 
 _UPSERTED = """
 SELECT station_id, rain_date, coalesce(batch.rainfall_mm, series.rainfall_mm) AS rainfall_mm,
-    CASE WHEN batch.rain_date IS NULL THEN 'kept' WHEN series.rain_date IS NULL THEN 'added' ELSE 'updated' END AS origin
+    CASE WHEN batch.rain_date IS NULL THEN 'kept' WHEN series.rain_date IS NULL THEN 'added'
+        ELSE 'updated' END AS origin
 FROM series FULL JOIN batch USING (station_id, rain_date)
 """
 
@@ -60,7 +61,8 @@ FROM counted
 """
 
 COMPACT_HISTORY = f"""WITH {SERIES},
-lines AS (SELECT station_id, rain_date, max(line_id) AS line_id, count(*) AS versions FROM rainfall_history GROUP BY ALL)
+lines AS (
+    SELECT station_id, rain_date, max(line_id) AS line_id, count(*) AS versions FROM rainfall_history GROUP BY ALL)
 SELECT * FROM series JOIN lines USING (station_id, rain_date)
 """
 

@@ -19,6 +19,8 @@ TODAY = RUN_TIME.date()
 LAST_MONTH_START = date(2024, 3, 1)
 LAST_MONTH_END = date(2024, 3, 31)
 
+FILES_PER_BATCH = 10_000
+
 
 class Inputs:
     """The tables of a data folder, raw and in their usual cleaned forms."""
@@ -34,7 +36,12 @@ class Inputs:
         return read_table(self.spark, self.data_dir, name)
 
     def stream(self, name: str) -> DataFrame:
-        return stream_table(self.spark, self.data_dir, name)
+        """The table's files in batches of bounded size, for streams that take their input in any order."""
+        return stream_table(self.spark, self.data_dir, name, FILES_PER_BATCH)
+
+    def ordered_feed(self) -> DataFrame:
+        """The readings as one batch, which keeps to arrival order however their rows are spread over the files."""
+        return stream_table(self.spark, self.data_dir, "gauge_readings")
 
     def measures(self) -> DataFrame:
         return rainfall_measures(self.table("stations"))

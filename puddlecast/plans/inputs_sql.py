@@ -32,7 +32,7 @@ def newest_of(rows: str, count: int = 1) -> str:
 
 
 SCORE = "intercept + " + " + ".join(
-    f"CASE WHEN 'rain_{n}d' IN feature_cols THEN weights[list_position(feature_cols, 'rain_{n}d')] * rain_{n}d ELSE 0 END"
+    f"if('rain_{n}d' IN feature_cols, weights[list_position(feature_cols, 'rain_{n}d')] * rain_{n}d, 0)"
     for n in DAYS
 )
 

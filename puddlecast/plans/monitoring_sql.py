@@ -44,7 +44,8 @@ monthly AS (
     SELECT feature, strftime(rain_date, '%Y-%m') AS rain_month, count(*) AS station_days, [{_SMOOTHED_SHARES}] AS a
     FROM features UNPIVOT (value FOR feature IN ({FEATURE_LIST})) GROUP BY ALL),
 baseline AS (
-    SELECT feature, [{_SMOOTHED_SHARES}] AS b FROM labelled UNPIVOT (value FOR feature IN ({FEATURE_LIST})) GROUP BY ALL)
+    SELECT feature, [{_SMOOTHED_SHARES}] AS b
+    FROM labelled UNPIVOT (value FOR feature IN ({FEATURE_LIST})) GROUP BY ALL)
 SELECT feature, rain_month, station_days,
     list_sum([(a[n] - coalesce(b[n], 1 / 6)) * ln(a[n] / coalesce(b[n], 1 / 6)) FOR n IN range(1, 7)]) AS drift
 FROM monthly LEFT JOIN baseline USING (feature)
@@ -53,7 +54,8 @@ FROM monthly LEFT JOIN baseline USING (feature)
 
 def _with_own_total(total: str) -> str:
     features = ", ".join(f"coalesce(rain_{n}d, 0) - coalesce(rainfall_mm, 0) + {total} AS rain_{n}d" for n in DAYS)
-    return scored(f"(SELECT station_id, rain_date, {features} FROM features JOIN measured USING (station_id, rain_date))")
+    days = "features JOIN measured USING (station_id, rain_date)"
+    return scored(f"(SELECT station_id, rain_date, {features} FROM {days})")
 
 
 MORNING_PREDICTION_SKEW = f"""WITH {FEATURES}, {READINGS},

@@ -21,13 +21,13 @@ def stream_refresh_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily totals from the live feed, which accept readings up to seven days late."""
-    feed = Inputs(spark, data_dir).stream("gauge_readings")
+    feed = Inputs(spark, data_dir).ordered_feed()
     return DailyTotalsStream(spark, run_folder(spark, "totals-stream")).catch_up(feed)
 
 
 def stream_corrected_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily totals from the live feed, in which resends count once and corrections replace earlier values."""
-    feed = Inputs(spark, data_dir).stream("gauge_readings")
+    feed = Inputs(spark, data_dir).ordered_feed()
     return CorrectedTotalsStream(spark, run_folder(spark, "corrected-stream")).catch_up(feed)
 
 

@@ -11,6 +11,7 @@ one writer at a time and never deletes; :meth:`Store.superseded` tells a retenti
 """
 
 import json
+import logging
 import uuid
 from bisect import bisect_left
 from collections.abc import Callable, Collection, Mapping, Sequence
@@ -22,6 +23,8 @@ from puddlecast.session import cached
 from puddlecast.sources.folders import Folder
 from puddlecast.sources.tables import empty_table
 
+log = logging.getLogger(__name__)
+
 _PART = "part"
 
 
@@ -52,9 +55,9 @@ class Store:
 
     def commit(self, version: int | None = None) -> Commit:
         """The commit of ``version``, by default the newest."""
-        log = self._log()
-        version = _newest_version(log) if version is None else version
-        return Commit(**json.loads(log.read_text(_commit_name(version)))) if version else Commit()
+        commits = self._commits()
+        version = _newest_version(commits) if version is None else version
+        return Commit(**json.loads(commits.read_text(_commit_name(version)))) if version else Commit()
 
     def folders(self) -> list[str]:
         """The folders in force, for readers other than Spark."""
@@ -149,7 +152,7 @@ class Store:
         """Let ``rows`` replace the stored rows with the same ``key``, which must determine the partition."""
         self.merge(rows, lambda stored, new: stored.join(new, key, "left_anti").unionByName(new))
 
-    def _log(self) -> Folder:
+    def _commits(self) -> Folder:
         return Folder(self.spark, f"{self.path}/_commits")
 
     def _refuse_plain_files(self, commit: Commit) -> None:
@@ -179,7 +182,8 @@ class Store:
         return {f"{root}/{name}": int(name.removeprefix(f"{_PART}=")) for name in names}
 
     def _record(self, commit: Commit) -> Commit:
-        self._log().create_text(_commit_name(commit.version), json.dumps(asdict(commit), indent=1))
+        self._commits().create_text(_commit_name(commit.version), json.dumps(asdict(commit), indent=1))
+        log.info("Committed version %d of %s", commit.version, self.path)
         return commit
 
 
@@ -199,9 +203,13 @@ def _folders_of(commit: Commit, partitions: Collection[int] | None) -> dict[str,
     return {folder: number for folder, number in commit.folders.items() if partitions is None or number in partitions}
 
 
-def _newest_version(log: Folder) -> int:
+def _newest_version(commits: Folder) -> int:
     """Versions count up without holes, so a few probes find the newest however long a stream has run."""
-    missing = 1
-    while log.holds(_commit_name(missing)):
-        missing *= 2
-    return bisect_left(range(missing), True, lo=missing // 2 + 1, key=lambda n: not log.holds(_commit_name(n))) - 1
+
+    def is_missing(version: int) -> bool:
+        return not commits.holds(_commit_name(version))
+
+    beyond = 1
+    while not is_missing(beyond):
+        beyond *= 2
+    return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_missing) - 1

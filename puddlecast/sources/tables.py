@@ -39,3 +39,8 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     fields = StructType.fromDDL(schema)
     records = [dict(zip(fields.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
+
+
+def station_table(spark: SparkSession, station_ids: Iterable[str]) -> DataFrame:
+    """Stations named by hand, once each."""
+    return small_table(spark, [[station] for station in sorted(set(station_ids))], "station_id string")

@@ -30,8 +30,25 @@ BAD_TIMES = [
     "２０２４-03-28T10:00:00Z",
 ]
 ODD_VALUES = [None, "", "NaN", "Infinity", "1e999", " 0.2", "0.2\n", "0,2", "1d", "0x1p3", "2e-1", "+.4", "5.", "-0.1"]
-BAD_FORM_TIMES = [None, "", "13/1/2024 8:00:00", "2/30/2024 8:00:00", "3/5/2024 8:00", "3/5/2024 24:00:00", "3/5/24 8:00:00"]
-BAD_BODIES = ["", "null", "[]", '[{"items": []}]', '{"items": [{"value": 1}', '{"items": []} trailing', "<html>", "{}{}"]
+BAD_FORM_TIMES = [
+    None,
+    "",
+    "13/1/2024 8:00:00",
+    "2/30/2024 8:00:00",
+    "3/5/2024 8:00",
+    "3/5/2024 24:00:00",
+    "3/5/24 8:00:00",
+]
+BAD_BODIES = [
+    "",
+    "null",
+    "[]",
+    '[{"items": []}]',
+    '{"items": [{"value": 1}',
+    '{"items": []} trailing',
+    "<html>",
+    "{}{}",
+]
 
 
 def write_table(path: Path, name: str, rows: list[tuple]) -> None:

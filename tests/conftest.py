@@ -11,6 +11,7 @@ def spark():
         # A zone far from UTC, with a clock change inside the test data: no result may depend on it.
         "spark.sql.session.timeZone": "America/Los_Angeles",
         "spark.sql.shuffle.partitions": "4",
+        "spark.buffer.pageSize": "1m",
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("local[4]", settings)

@@ -65,5 +65,7 @@ def test_refreshing_and_querying_a_data_folder(spark, run, tmp_path):
     assert "added" in run(f"refresh --data {data} --history @history --quarantine @failed --run-time 2024-04-02")
     run(f"query --name stale_stations --data {data} --output @stale")
     assert Store(spark, f"{tmp_path}/stale").read().count() > 0
+    live = f"catch-up --stream rain-events --data {data} --output @events"
+    assert run(live) == run(live) != ""
     with pytest.raises(SystemExit):
         run(f"refresh --data {data} --history @history --quarantine @failed --mode full")

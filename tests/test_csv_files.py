@@ -53,14 +53,14 @@ def test_observation_import_agrees_with_a_record_by_record_reading(spark):
 
 
 def test_cells_come_back_as_any_csv_writer_wrote_them(spark):
-    dice, files = random.Random(0), []
+    dice, files, pieces = random.Random(0), [], ["a", " ", ",", '"', "\n", "\r\n", "💧"]
     for number in range(200):
         text = io.StringIO()
         quoting = dice.choice([csv.QUOTE_ALL, csv.QUOTE_MINIMAL])
         writer = csv.writer(text, quoting=quoting, lineterminator=dice.choice(["\n", "\r\n"]))
         writer.writerow(dice.sample(["x", "y, z", "other"], 3))
         for _ in range(dice.randrange(5)):
-            writer.writerow("".join(dice.choices(["a", " ", ",", '"', "\n", "\r\n", "💧"], k=size)) for size in (0, 2, 5))
+            writer.writerow("".join(dice.choices(pieces, k=size)) for size in (0, 2, 5))
         files.append((f"{number}.csv", "s", text.getvalue()))
     files.append(("long.csv", "s", 'x,"y, z"\n5" deep,"' + 'a "",\n' * 20_000 + '"'))
     frame = table(spark, "history_files", files)

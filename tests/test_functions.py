@@ -73,6 +73,7 @@ def test_amounts_are_formatted_from_their_binary_value(apply):
     dice = random.Random(0)
     amounts = [0.25, 0.35, 0.05, 1234.25, -0.04, *[dice.randrange(-500, 99_999) / 100 for _ in range(3000)]]
     assert apply(millimetres, amounts, "double") == [f"{amount:.1f} mm" for amount in amounts]
+    assert apply(lambda amount: millimetres(amount, 2), [0.125, 2.675], "double") == ["0.12 mm", "2.67 mm"]
 
 
 def test_html_is_escaped(apply):

@@ -44,7 +44,8 @@ def service_of(readings, stations=(), failures=None, arrives_while_paging=None)
 
 @pytest.fixture
 def measures(spark):
-    return small_table(spark, [("a", "a/rain"), ("a", "a/spare"), ("b", "b/rain")], "station_id string, measure_id string")
+    listed = [("a", "a/rain"), ("a", "a/spare"), ("b", "b/rain")]
+    return small_table(spark, listed, "station_id string, measure_id string")
 
 
 @pytest.fixture
@@ -82,7 +83,7 @@ def test_a_failed_request_is_never_an_empty_answer(measures, failure):
 def test_landed_fetches_merge_to_whole_days_and_leave_out_failed_stations(spark, crowded, tmp_path):
     stations = [station("a", ["rain", "spare"]), station("b", ["rain", "broken"]), station("bare", [])]
     service = service_of(crowded, stations, failures={"b/broken/readings": (503, "busy")})
-    queue = [(number, name, at("03-21 05:00"), "historical", None, "2024-03-02", None) for number, name in enumerate("ax")]
+    queue = [(n, name, at("03-21 05:00"), "historical", None, "2024-03-02", None) for n, name in enumerate("ax")]
     windows = windows_to_fetch(
         table(spark, "stations", stations), day(13), day(21), table(spark, "refresh_requests", queue)
     )

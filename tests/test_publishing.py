@@ -49,8 +49,8 @@ def test_probabilities_stay_finite(spark):
 
 
 def test_predicting_needs_a_model_and_some_history(spark, inputs, tmp_path):
-    model_path, history_path = inputs
-    for paths in [(f"{tmp_path}/no", history_path), (f"{tmp_path}/no.onnx", history_path), (model_path, f"{tmp_path}/no")]:
+    model_path, history_path, missing = *inputs, f"{tmp_path}/missing"
+    for paths in [(missing, history_path), (f"{missing}.onnx", history_path), (model_path, missing)]:
         with pytest.raises(FileNotFoundError):
             publishing.predict_conditions(spark, *paths)
     with pytest.raises(LookupError):
@@ -66,7 +66,8 @@ def test_predicting_needs_a_model_and_some_history(spark, inputs, tmp_path):
 
 def test_the_model_file_predicts_a_best_scoring_class(spark, data_dir):
     allowed = sorted(duck(data_dir).sql(conditions_sql.NEAR_BEST_CLASSES).fetchall())
-    for scored, (*key, rain_7d, classes) in zip(rows(conditions.score_onnx_model(spark, data_dir)), allowed, strict=True):
+    days = rows(conditions.score_onnx_model(spark, data_dir))
+    for scored, (*key, rain_7d, classes) in zip(days, allowed, strict=True):
         assert list(scored[:3]) == [*key, pytest.approx(rain_7d)]
         assert scored[3] in classes
 
@@ -100,11 +101,12 @@ def test_pages_show_everything_in_the_report(spark, data_dir):
         page = pages[station]
         amounts = [f"{total:.1f} mm" for total in totals if total is not None]
         assert (page.rain_date, page.prediction_label, page.html[:15]) == (date, label, "<!DOCTYPE html>")
-        for shown in [html.escape(station), str(date), label or "", colour, html.escape(description), *amounts, updated]:
-            assert shown in page.html
+        for shown in [station, str(date), label or "", colour, description, *amounts, updated]:
+            assert html.escape(shown) in page.html
 
     unread = {station: page.html for station, page in pages.items()}
-    for station, _, date, _, width, amount in sorted(duck(data_dir).sql(conditions_sql.RECENT_RAINFALL_BARS).fetchall()):
+    bars = duck(data_dir).sql(conditions_sql.RECENT_RAINFALL_BARS).fetchall()
+    for station, _, date, _, width, amount in sorted(bars):
         bar, _, unread[station] = unread[station].split(f"<th>{date}</th>")[1].partition("</tr>")
         assert (amount or "no data") in bar
         assert f"width: {max(0, width or 0):.1f}%" in bar
@@ -134,8 +136,13 @@ def test_a_stopped_morning_run_keeps_the_last_publication_and_resumes(spark, inp
         patched.setattr(Store, "replace", stop)
         run(RUN_TIME, *storm)
     assert ("b", day(4), 30.0) in rows(History(spark, inputs[1]).series())
-    assert rows(Store(spark, f"{tmp_path}/out", file_format="json").read()) == yesterday
+    assert rows(publishing.json_publication(spark, f"{tmp_path}/out").read()) == yesterday
 
-    expected = [("a", day(3), 17, 1, 1), ("b", day(4), 34, 2, 0), ("c", day(1), None, None, None), ("d", day(4), 30, 2, None)]
+    expected = [
+        ("a", day(3), 17, 1, 1),
+        ("b", day(4), 34, 2, 0),
+        ("c", day(1), None, None, None),
+        ("d", day(4), 30, 2, None),
+    ]
     assert run(RUN_TIME, *storm) == expected
     assert run(RUN_TIME, *storm) == expected
