@@ -36,13 +36,18 @@ _STREAMS = {
 }
 
 
-def fetch(spark, service_url, stations, station_ids, landed, history, quarantine, run_time, **window):
-    """Pull stations' readings from the rainfall service, land the answers and merge them into the history."""
+def land(spark, service_url, stations, station_ids, landed, run_time, **window):
+    """Pull stations' readings from the rainfall service and land the answers."""
     if bool(stations) == bool(station_ids):
-        raise SystemExit("fetch needs either --stations or --station-ids")
+        raise SystemExit("Give either --stations or --station-ids")
     chosen = Store(spark, stations).read() if stations else station_table(spark, station_ids)
     windows = landing.windows_to_fetch(chosen, *refresh_window(today=run_time.date(), **window))
-    outcomes = landing.land_fetches(HttpService(service_url), windows, landed, run_time)
+    return landing.land_fetches(HttpService(service_url), windows, landed, run_time)
+
+
+def fetch(spark, service_url, stations, station_ids, landed, history, quarantine, run_time, **window):
+    """Land stations' readings and merge them into the history at once."""
+    outcomes = land(spark, service_url, stations, station_ids, landed, run_time, **window)
     merge_fetches(_landed_since(spark, landed, run_time.date()), history, quarantine)
     return outcomes
 
@@ -114,6 +119,7 @@ def _landed_since(spark: SparkSession, path: str, since: date | None) -> DataFra
 
 
 _COMMANDS = (
+    land,
     fetch,
     refresh,
     import_history,
@@ -168,6 +174,7 @@ def _options_of(command: Callable) -> dict[str, dict]:
 
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+    """Run the command in ``arguments`` and show the first rows of its result."""
     parser = argparse.ArgumentParser(prog="puddlecast", description="Track conditions from rain-gauge readings.")
     parser.add_argument("--version", action="version", version=__version__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")

@@ -13,8 +13,8 @@ _RECORD = rf"(?!\z)(?:\A\uFEFF)?({_CELL}(?:,{_CELL})*+)(?:\r?\n|\z)"
 
 
 def csv_records(text: Column) -> Column:
-    """The records of a file with LF or CRLF line ends, header and blank lines included."""
-    return F.regexp_extract_all(text, F.lit(_RECORD), 1)
+    """The records of a file with LF or CRLF line ends, header included, blank lines not."""
+    return F.array_remove(F.regexp_extract_all(text, F.lit(_RECORD), 1), "")
 
 
 def csv_cells(record: Column) -> Column:

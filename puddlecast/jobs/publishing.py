@@ -84,7 +84,8 @@ def morning_run(
     history, tag = History(spark, history_path), f"morning-run-{run_time.isoformat()}"
     before = latest_features(history.series_before(tag)).select("station_id", prediction.alias("previous_prediction"))
     merge_fetches(fetches, history_path, quarantine_path, tag)
-    after = latest_features(history.series()).select(*STATION_DAY, "rain_7d", prediction.alias("prediction"))
+    newest = latest_features(read_series(spark, history_path))
+    after = newest.select(*STATION_DAY, "rain_7d", prediction.alias("prediction"))
     return json_publication(spark, output_path).replace(after.join(before, "station_id", "left"))
 
 

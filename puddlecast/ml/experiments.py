@@ -11,6 +11,8 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -111,10 +113,9 @@ def _test_losses(
 
 def _sum_over_rows(parted: DataFrame, points: list[tuple[_Trial, np.ndarray]]) -> list[np.ndarray]:
     """One pass: per trial, its test loss followed by its training derivatives."""
-    partial_sums = parted.mapInArrow(partial(_sum_in_task, points), "trial bigint, place bigint, value double")
-    sums = partial_sums.groupBy("trial", "place").agg(F.sum("value").alias("value")).toArrow().sort_by("place")
-    trial, value = sums["trial"].to_numpy(), sums["value"].to_numpy()
-    return [value[trial == number] for number in range(len(points))]
+    per_task = parted.mapInArrow(partial(_sum_in_task, points), "trial bigint, sums array<double>")
+    totals = dict(per_task.groupBy("trial").agg(Summarizer.sum(array_to_vector("sums"))).collect())
+    return [totals[number].toArray() for number in range(len(points))]
 
 
 def _sum_in_task(
@@ -130,4 +131,4 @@ def _sum_in_task(
             derivatives = loss_derivatives(parameters, features[train], votes[train])
             sums[number] = sums.get(number, 0) + np.append(test_loss, derivatives)
     for number, values in sums.items():
-        yield pa.record_batch({"trial": np.full(len(values), number), "place": np.arange(len(values)), "value": values})
+        yield pa.record_batch({"trial": [number], "sums": [values]})

@@ -29,6 +29,7 @@ class ClassScore(NamedTuple):
     weights: Sequence[float]
 
     def column(self) -> Column:
+        """The class's score. Terms are added in order of name, so reordering the features changes nothing."""
         terms = [F.col(name) * weight for name, weight in sorted(zip(self.feature_cols, self.weights, strict=True))]
         return reduce(add, terms, F.lit(self.intercept))
 
@@ -58,6 +59,7 @@ class LinearModel:
         return {code: own / reduce(add, odds) for code, own in zip(self.codes, odds, strict=True)}
 
     def to_table(self, spark: SparkSession, name: str) -> DataFrame:
+        """One row per class, in the form that :func:`load_model` reads."""
         return small_table(spark, [(name, *entry) for entry in self.classes], TABLES["model_weights"])
 
 

@@ -26,6 +26,7 @@ class _Point(NamedTuple):
 
 
 def as_matrix(rows: pa.Table | pa.RecordBatch, columns: tuple[str, ...]) -> np.ndarray:
+    """Rows by ``columns``, as doubles."""
     return np.column_stack([rows[name].to_numpy() for name in columns]).astype(float)
 
 
@@ -37,6 +38,7 @@ def log_probabilities(parameters: np.ndarray, features: np.ndarray) -> np.ndarra
 
 
 def summed_loss(parameters: np.ndarray, features: np.ndarray, votes: np.ndarray) -> float:
+    """The negative log-probability of all votes."""
     return -(votes * log_probabilities(parameters, features)).sum()
 
 
@@ -79,6 +81,7 @@ class NewtonSearch:
         return self._best.objective
 
     def advance(self, derivatives: np.ndarray) -> None:
+        """Take in :func:`loss_derivatives` at the current ``parameters``, and choose where to look next."""
         self._iterations += 1
         if self._iterations > MAX_ITERATIONS:
             raise ArithmeticError(f"The fit did not converge in {MAX_ITERATIONS} iterations")

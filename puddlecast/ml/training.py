@@ -31,6 +31,7 @@ class Fit:
     objective: float
 
     def to_table(self, spark: SparkSession, name: str) -> DataFrame:
+        """The model's table of coefficients with the figures of its fit."""
         class_rows = F.coalesce(*[F.when(F.col("class_code") == code, rows) for code, rows in self.class_rows.items()])
         return self.model.to_table(spark, name).withColumns(
             {
@@ -42,6 +43,7 @@ class Fit:
 
 
 def check_features(features: Sequence[str]) -> None:
+    """Reject a list of features that is empty, repeats a name or has an unknown one."""
     if not features or len(set(features)) < len(features) or not set(features) <= set(FEATURES):
         raise ValueError(f"Features must be distinct names out of {list(FEATURES)}, not {list(features)}")
 

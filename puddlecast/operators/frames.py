@@ -1,4 +1,4 @@
-"""Helpers for work that is expensive per row."""
+"""Helpers that steer Spark's plan where its defaults would be slow. None of them changes a result."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,3 +21,12 @@ def spread(scan: DataFrame, *keys: str) -> DataFrame:
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
     return scan.repartition(cores, *keys) if scan.rdd.getNumPartitions() <= cores else scan
+
+
+def join_aggregate(rows: DataFrame, aggregate: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    """Join ``rows``, among which one key may be hot, to an ``aggregate`` with one row per key.
+
+    Adaptive execution splits a hot key only if both sides come straight from a shuffle, and an aggregate that is
+    already partitioned by the keys does not. Rebalancing it first also reveals its size, so it is broadcast if small.
+    """
+    return rows.join(aggregate.hint("rebalance"), keys, how)

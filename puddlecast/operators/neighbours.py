@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from puddlecast.functions.amounts import denoised
 from puddlecast.functions.times import month_number, month_text
+from puddlecast.operators.frames import join_aggregate
 from puddlecast.operators.series import days_so_far, with_missing_dates
 from puddlecast.schemas import STATION_DAY
 
@@ -26,7 +27,7 @@ def with_neighbours(series: DataFrame, stations: DataFrame) -> DataFrame:
     days = series.join(stations.select("station_id", "area").where(F.col("area").isNotNull()), "station_id")
     areas = days.groupBy("area", "rain_date").agg(*[F.sum(share).alias(name) for name, share in shares.items()])
     return (
-        days.join(areas, ["area", "rain_date"])
+        join_aggregate(days, areas, ["area", "rain_date"])
         .withColumns({name: F.col(name) - share for name, share in shares.items()})
         .where(F.col("neighbours") >= FEWEST_NEIGHBOURS)
         .withColumn("neighbours_mm", F.col("neighbours_mm") / F.col("neighbours"))

@@ -46,6 +46,7 @@ def vote_counts() -> list[Column]:
 
 
 def total_votes() -> Column:
+    """The day's number of reports."""
     return sum(map(F.col, VOTES[1:]), F.col(VOTES[0]))
 
 
@@ -55,6 +56,7 @@ def votes_for(class_code: Column) -> Column:
 
 
 def daily_votes(reports: DataFrame) -> DataFrame:
+    """Reports counted by class, per station and day."""
     return reports.groupBy(*STATION_DAY).agg(*vote_counts())
 
 

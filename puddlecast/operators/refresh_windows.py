@@ -64,11 +64,13 @@ def resolve_requests(requests: DataFrame) -> DataFrame:
 
 
 def accepted_windows(requests: DataFrame) -> DataFrame:
+    """Station and dates of every accepted request."""
     resolved = resolve_requests(requests).where(F.col("status") == "accepted")
     return resolved.select("request_id", "station_id", "start_date", "end_date")
 
 
 def rejected_requests(requests: DataFrame) -> DataFrame:
+    """The requests that are not accepted, unchanged, with the ``reason``."""
     resolved = resolve_requests(requests).where(F.col("status") != "accepted")
     return resolved.select(*requests.columns, F.col("status").alias("reason"))
 

@@ -9,6 +9,7 @@ from puddlecast.functions.times import SECONDS_PER_HOUR, epoch_seconds, seconds_
 
 
 def longer_than(hours: int, start: Column, end: Column) -> Column:
+    """Whether more than ``hours`` lie between two times."""
     return seconds_between(start, end) > hours * SECONDS_PER_HOUR
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from puddlecast.functions.amounts import add_known, denoised
 from puddlecast.functions.times import second_of_day
 from puddlecast.operators.features import WINDOWS
+from puddlecast.operators.frames import join_aggregate
 from puddlecast.schemas import STATION_DAY
 
 
@@ -89,15 +90,12 @@ def rain_before_reports(valid: DataFrame, reports: DataFrame, days: Sequence[int
         inside = add_known(F.when(back < length, F.col("up_to")), F.when(back.between(1, length), F.col("after")))
         return denoised(F.sum(inside)).alias(f"rain_{24 * length}h")
 
-    # Grouping by day and second leaves the last join a shuffle of its own, which adaptive execution can split when
-    # one report is repeated very often.
     sums = (
         _rain_and_dry_bounds(valid)
         .unionByName(probes, allowMissingColumns=True)
         .withColumns({"up_to": _up_to_second(rain), "after": _after_second(rain)})
         .where(back.isNotNull() & F.coalesce("up_to", "after").isNotNull())
-        .groupBy("station_id", F.date_add("rain_date", back).alias("rain_date"), "second")
-        .agg(F.max(observed).alias("observed_at"), *map(span, days))
-        .drop("rain_date", "second")
+        .groupBy("station_id", "observed_at")
+        .agg(*map(span, days))
     )
-    return reports.drop("rain_date").join(sums, ["station_id", "observed_at"], "left")
+    return join_aggregate(reports.drop("rain_date"), sums, ["station_id", "observed_at"], "left")

@@ -29,7 +29,12 @@ def readings_range_scan(
     end: date = LAST_MONTH_END,
     service: ReadingsService | None = None,
 ) -> DataFrame:
-    """All raw readings of the catalogued rainfall measures between two dates, from the archive or another service."""
+    """All raw readings of the catalogued rainfall measures between two dates.
+
+    They come from the data folder unless another ``service`` is given.
+    :class:`puddlecast.sources.http_service.HttpService` returns the same rows from the remote service: it splits and
+    pages requests around the limit of 10,000 readings per answer, and raises if one fails.
+    """
     data = Inputs(spark, data_dir)
     return (service or ArchiveService(data.table("gauge_readings"))).readings(data.measures(), start, end)
 

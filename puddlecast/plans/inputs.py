@@ -33,6 +33,7 @@ class Inputs:
         return table_path(self.data_dir, name)
 
     def table(self, name: str) -> DataFrame:
+        """A table as it is stored."""
         return read_table(self.spark, self.data_dir, name)
 
     def stream(self, name: str) -> DataFrame:
@@ -44,27 +45,35 @@ class Inputs:
         return stream_table(self.spark, self.data_dir, "gauge_readings")
 
     def measures(self) -> DataFrame:
+        """The catalogued rainfall measures."""
         return rainfall_measures(self.table("stations"))
 
     def readings(self) -> DataFrame:
+        """The valid readings, typed."""
         return valid_readings(self.table("gauge_readings"))
 
     def series(self) -> DataFrame:
+        """The history with one total per station and date."""
         return daily_series(self.table("rainfall_history"))
 
     def reports(self) -> DataFrame:
+        """The runners' valid observations, typed."""
         return valid_reports(self.table("track_observations"))
 
     def labelled_days(self) -> DataFrame:
+        """The observed days with their features and votes."""
         return labelled_days(self.series(), self.reports())
 
     def live_model(self) -> LinearModel:
+        """The saved model that is in use."""
         return load_model(self.table("model_weights"))
 
     def scored_days(self) -> DataFrame:
+        """Every stored day with its features and the live model's prediction."""
         return with_prediction(with_features(self.series()), self.live_model().prediction())
 
     def training_paths(self) -> tuple[str, str]:
+        """The paths of the history and the observations."""
         return self.path("rainfall_history"), self.path("track_observations")
 
     def history_store(self, folder: str) -> str:

@@ -59,7 +59,7 @@ def named_cells(files: DataFrame, headings: Mapping[str, str]) -> DataFrame:
     body = F.when(fault.isNull(), F.slice("records", 2, F.size("records"))).otherwise(F.array(header))
     records = located.select(
         "file_path", "station_id", "places", fault.alias("file_fault"), F.posexplode(body).alias("index", "record")
-    ).where(F.col("file_fault").isNotNull() | (F.col("record") != ""))
+    )
     cells = [
         unquote(F.get("cells", (F.col("places")[index] - 1).cast("int"))).alias(name)
         for index, name in enumerate(headings)

@@ -11,6 +11,8 @@ from puddlecast.schemas import STATION_MEASURE
 
 
 class ReadingsService(Protocol):
+    """What a scan needs from a service. Both the archive below and the HTTP client provide it."""
+
     def readings(self, measures: DataFrame, start: date, end: date) -> DataFrame:
         """Every reading of ``measures`` from ``start`` through ``end``, unchanged and however many there are.
 

@@ -96,7 +96,7 @@ class Store:
 
     def partitions_from(self, first: int) -> set[int]:
         """The stored partitions from ``first`` on."""
-        return {number for number in self.commit().folders.values() if number >= first}
+        return {number for number in self.commit().folders.values() if number is not None and number >= first}
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole content, and return them as stored."""
@@ -200,7 +200,10 @@ def _fresh_root(version: int) -> str:
 
 
 def _folders_of(commit: Commit, partitions: Collection[int] | None) -> dict[str, int | None]:
-    return {folder: number for folder, number in commit.folders.items() if partitions is None or number in partitions}
+    """The folders that may hold rows of ``partitions``. One that was written without a split may hold any."""
+    if partitions is None:
+        return commit.folders
+    return {folder: number for folder, number in commit.folders.items() if number is None or number in partitions}
 
 
 def _newest_version(commits: Folder) -> int:

@@ -26,6 +26,7 @@ def refused_readings(readings: DataFrame) -> DataFrame:
 
 
 def summed(*columns: str) -> list[Column]:
+    """Aggregates that sum each column under its own name."""
     return [F.sum(name).alias(name) for name in columns]
 
 

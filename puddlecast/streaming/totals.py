@@ -11,6 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from puddlecast.functions.amounts import denoised
 from puddlecast.functions.parsing import written_date
 from puddlecast.functions.times import SECONDS_PER_DAY
+from puddlecast.operators.frames import join_aggregate
 from puddlecast.operators.readings import current_readings, total_by_day
 from puddlecast.schemas import STATION_DAY
 from puddlecast.sources.history import daily_store
@@ -83,7 +84,7 @@ class CorrectedTotalsStream(_TotalsStream):
         if not earlier.where(F.col("received_at") >= closing_date).isEmpty():
             raise ValueError("The feed is so far out of arrival order that it reopens a closed day")
 
-        same_days = earlier.join(delivered.select(*STATION_DAY).distinct(), STATION_DAY, "left_semi")
+        same_days = join_aggregate(earlier, delivered.select(*STATION_DAY).distinct(), STATION_DAY, "left_semi")
         totals = total_by_day(current_readings(delivered.unionByName(same_days)))
         self.table.upsert(totals.withColumn("rainfall_mm", denoised(F.col("rainfall_mm"))), STATION_DAY)
         ledger.append(delivered.where(day >= open_from), tag, keep=ledger.partitions_from(open_from))

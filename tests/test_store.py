@@ -37,6 +37,12 @@ def test_an_upsert_rewrites_only_its_months(spark, store):
     assert store.superseded() == [march]
 
 
+def test_an_upsert_into_a_store_written_without_months_doubles_nothing(spark, store):
+    Store(spark, store.path).replace(store.read())
+    store.upsert(small_table(spark, STORED[:1], SERIES), STATION_DAY)
+    assert rows(store.read()) == STORED
+
+
 def test_a_failed_write_changes_nothing(store):
     failing = store.read().withColumn("rainfall_mm", F.raise_error("stopped").cast("double"))
     with pytest.raises(PySparkException):
