@@ -15,7 +15,7 @@ from puddlecast.jobs import archive, landing, publishing, training
 from puddlecast.jobs.refresh import merge_fetches, refresh_history
 from puddlecast.operators.features import FEATURES
 from puddlecast.operators.refresh_windows import HISTORICAL, LATEST, LATEST_DAYS, refresh_window
-from puddlecast.plans.catalogue import named_queries
+from puddlecast.plans.catalogue import named_queries, run_query
 from puddlecast.schemas import TABLES
 from puddlecast.session import build_session
 from puddlecast.sources.csv_files import write_history_csv
@@ -108,9 +108,9 @@ def catch_up(spark, stream, data, output):
     return _STREAMS[stream](spark, output).catch_up(stream_table(spark, data, "gauge_readings"))
 
 
-def query(spark, name, data, output):
+def query(spark, name, data, output, run_time):
     """Run a named query on a data folder and store its result."""
-    return Store(spark, output).replace(named_queries()[name](spark, data))
+    return Store(spark, output).replace(run_query(spark, name, data, run_time))
 
 
 def _landed_since(spark: SparkSession, path: str, since: date | None) -> DataFrame:

@@ -1,7 +1,8 @@
-"""Looking up the named queries."""
+"""Looking up and running the named queries."""
 
 import inspect
 from collections.abc import Callable
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,3 +19,18 @@ def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__ and not name.startswith("_")
     }
+
+
+def run_query(spark: SparkSession, name: str, data_dir: str, run_time: datetime) -> DataFrame:
+    """Run a query as of ``run_time``. One that scans a range or holds out test data takes the month before."""
+    function = named_queries()[name]
+    last_month_end = run_time.date() - timedelta(days=run_time.day)
+    dates = {
+        "run_time": run_time,
+        "today": run_time.date(),
+        "start": last_month_end.replace(day=1),
+        "end": last_month_end,
+        "test_from": last_month_end.replace(day=1),
+    }
+    accepted = inspect.signature(function).parameters
+    return function(spark, data_dir, **{argument: dates[argument] for argument in dates if argument in accepted})

@@ -14,7 +14,8 @@ def spark():
         "spark.buffer.pageSize": "1m",
         "spark.ui.showConsoleProgress": "false",
     }
-    session = build_session("local[4]", settings)
+    # Four cores, and a second attempt for a task that fails.
+    session = build_session("local[4,2]", settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 

@@ -2,6 +2,7 @@
 
 from importlib import import_module
 from importlib.util import find_spec
+from pathlib import Path
 
 import pytest
 
@@ -22,5 +23,6 @@ def test_query_matches_its_sql(spark, data_dir, name):
     assert_matches_sql(QUERIES[name](spark, data_dir), STATEMENTS[name], data_dir)
 
 
-def test_every_query_says_what_it_returns():
-    assert all(query.__doc__ for query in QUERIES.values())
+def test_every_query_is_documented():
+    guide = (Path(__file__).parent.parent / "docs" / "queries.md").read_text()
+    assert [name for name, query in QUERIES.items() if not query.__doc__ or f"**{name}**" not in guide] == []

@@ -37,7 +37,10 @@ class Feed:
         return stream_table(self.spark, str(self.folder), name, files_per_batch=1)
 
     def land(self, *readings):
-        write_table(self._next_file("gauge_readings"), "gauge_readings", list(readings))
+        file = self._next_file("gauge_readings")
+        draft = file.with_name(".draft")
+        write_table(draft, "gauge_readings", list(readings))
+        draft.rename(file)
         return self.stream()
 
     def land_part(self, data_dir, name, part):
@@ -162,6 +165,18 @@ def test_a_day_stays_open_for_seven_days_and_then_leaves_the_state(spark, feed,
     assert totals.lastProgress.stateOperators[0].numRowsTotal == stream.result().count() - 1
 
 
+def test_a_running_stream_picks_up_files_as_they_land(spark, feed, tmp_path):
+    stream = RainEventStream(spark, str(tmp_path))
+    (query,) = stream.start(feed.stream(), every="100 milliseconds")
+    try:
+        for hour in (1, 2):
+            feed.land(reading("a", at(f"03-01 0{hour}:00"), 1))
+            query.processAllAvailable()
+            assert rows(stream.result(), "readings") == [(hour,)]
+    finally:
+        query.stop()
+
+
 def test_a_correction_lowers_a_total(spark, feed, tmp_path):
     stream, taken = CorrectedTotalsStream(spark, str(tmp_path)), at("03-01 09:00")
     assert rows(stream.catch_up(feed.land(*[reading("a", taken, 5)] * 2))) == [("a", day(1), 5.0, 1)]
