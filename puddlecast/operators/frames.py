@@ -3,6 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+ROWS_PER_TASK = 1_000_000
+# Bounds the broadcast list of hot keys. A key that misses the list holds under a hundred-thousandth of the rows.
+_SALTED_KEYS = 100_000
+
 
 def with_computed(frame: DataFrame, **columns: Column) -> DataFrame:
     """Add columns that are evaluated exactly once per row.
@@ -23,10 +27,21 @@ def spread(scan: DataFrame, *keys: str) -> DataFrame:
     return scan.repartition(cores, *keys) if scan.rdd.getNumPartitions() <= cores else scan
 
 
-def join_aggregate(rows: DataFrame, aggregate: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
-    """Join ``rows``, among which one key may be hot, to an ``aggregate`` with one row per key.
+def salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    """Join ``rows``, any share of which may have one key, to a ``lookup`` with one row per key.
 
-    Adaptive execution splits a hot key only if both sides come straight from a shuffle, and an aggregate that is
-    already partitioned by the keys does not. Rebalancing it first also reveals its size, so it is broadcast if small.
+    The most frequent keys are counted first. The rows of each that is too large for one task are dealt out over
+    several, and only its own lookup row is repeated for them. Adaptive execution alone is not enough here: it judges
+    skew by compressed size, and so overlooks a flood of copies. ``how`` is ``inner``, ``left`` or ``left_semi``.
     """
-    return rows.join(aggregate.hint("rebalance"), keys, how)
+    busiest = rows.groupBy(*keys).count().where(F.col("count") > ROWS_PER_TASK).orderBy(F.desc("count"), *keys)
+    hot = F.broadcast(busiest.limit(_SALTED_KEYS).select(*keys, F.ceil(F.col("count") / ROWS_PER_TASK).alias("pieces")))
+    pieces = F.coalesce("pieces", F.lit(1))
+
+    def with_salt(side: DataFrame, salt: Column) -> DataFrame:
+        return side.join(hot, keys, "left").select(*side.columns, salt.alias("salt"))
+
+    # A row's salt depends only on the partition that it comes from, so a task that runs again deals the same way.
+    dealt = with_salt(rows, F.spark_partition_id() % pieces)
+    repeated = with_salt(lookup, F.explode(F.sequence(F.lit(0), pieces - 1)))
+    return dealt.join(repeated, [*keys, "salt"], how).drop("salt")

@@ -7,7 +7,7 @@ from puddlecast.functions.labels import DRY, encode_label
 from puddlecast.functions.parsing import form_time
 from puddlecast.functions.times import SECONDS_PER_HOUR, seconds_between
 from puddlecast.operators.features import FEATURES, with_features
-from puddlecast.operators.frames import with_computed
+from puddlecast.operators.frames import salted_join, with_computed
 from puddlecast.schemas import STATION_DAY
 
 # The columns that count a day's reports of each class, in the order of the class codes.
@@ -72,8 +72,8 @@ def labelled_days(series: DataFrame, reports: DataFrame) -> DataFrame:
 
 
 def labelled_reports(series: DataFrame, reports: DataFrame) -> DataFrame:
-    """Every report with the features of its station and day. Adaptive execution splits a much-reported day."""
-    labelled = reports.join(with_features(series), STATION_DAY)
+    """Every report with the features of its station and day."""
+    labelled = salted_join(reports, with_features(series), STATION_DAY)
     return labelled.select("station_id", "observed_at", "rain_date", *FEATURES, "target")
 
 

@@ -85,6 +85,7 @@ def current_readings(valid: DataFrame) -> DataFrame:
     return valid.groupBy("station_id", "reading_at", "measure_id").agg(
         F.col("reading_at").cast("date").alias("rain_date"),
         F.max(F.struct("received_at", "rainfall_mm"))["rainfall_mm"].alias("rainfall_mm"),
+        F.max("received_at").alias("received_at"),
         F.count("*").alias("deliveries"),
         F.sum("rainfall_mm").alias("delivered_mm"),
     )

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from puddlecast.functions.envelopes import MEASURE_ITEMS, envelope_items
-from puddlecast.operators.frames import with_computed
+from puddlecast.operators.frames import salted_join, with_computed
 
 RAINFALL = "rainfall"
 UNKNOWN_AREA = "unknown"
@@ -45,10 +45,12 @@ def stations_without_measures(stations: DataFrame) -> DataFrame:
     return measure_counts(stations).where("measures = 0").select("station_id", F.lit("no_measures").alias("reason"))
 
 
-def with_area(rows: DataFrame, stations: DataFrame) -> DataFrame:
+def with_area(rows: DataFrame, stations: DataFrame, skewed: bool = False) -> DataFrame:
     """Add each row's ``area``, which is ``unknown`` if the register has none.
 
-    The register grows with the network, so it is not hinted: Spark broadcasts it while it is small, and otherwise
-    splits a busy station's rows as a skewed join.
+    Say ``skewed`` unless the rows are already reduced to a few per station. The register grows with the network, so it
+    is not hinted: Spark broadcasts it only while it is small.
     """
-    return rows.join(stations.select("station_id", "area"), "station_id", "left").fillna({"area": UNKNOWN_AREA})
+    areas, key = stations.select("station_id", "area"), ["station_id"]
+    placed = salted_join(rows, areas, key, "left") if skewed else rows.join(areas, key, "left")
+    return placed.fillna({"area": UNKNOWN_AREA})

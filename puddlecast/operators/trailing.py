@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from puddlecast.functions.amounts import add_known, denoised
 from puddlecast.functions.times import second_of_day
 from puddlecast.operators.features import WINDOWS
-from puddlecast.operators.frames import join_aggregate
+from puddlecast.operators.frames import salted_join
 from puddlecast.schemas import STATION_DAY
 
 
@@ -98,4 +98,4 @@ def rain_before_reports(valid: DataFrame, reports: DataFrame, days: Sequence[int
         .groupBy("station_id", "observed_at")
         .agg(*map(span, days))
     )
-    return join_aggregate(reports.drop("rain_date"), sums, ["station_id", "observed_at"], "left")
+    return salted_join(reports.drop("rain_date"), sums, ["station_id", "observed_at"], "left")

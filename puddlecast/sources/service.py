@@ -6,6 +6,7 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame
 
+from puddlecast.operators.frames import salted_join
 from puddlecast.operators.readings import readings_between
 from puddlecast.schemas import STATION_MEASURE
 
@@ -28,6 +29,6 @@ class ArchiveService:
     archive: DataFrame
 
     def readings(self, measures: DataFrame, start: date, end: date) -> DataFrame:
-        """The range is pushed into the scan. Adaptive execution splits a busy measure's side of the join."""
-        in_range = readings_between(self.archive, start, end)
-        return in_range.join(measures, STATION_MEASURE, "left_semi").select(*STATION_MEASURE, "date_time", "value_text")
+        """The range is pushed into the scan, and a busy measure is split over several tasks."""
+        in_range = readings_between(self.archive, start, end).select(*STATION_MEASURE, "date_time", "value_text")
+        return salted_join(in_range, measures.select(*STATION_MEASURE), STATION_MEASURE, "left_semi")

@@ -11,9 +11,10 @@ from pyspark.sql.streaming import DataStreamWriter
 from puddlecast.functions.amounts import denoised
 from puddlecast.functions.parsing import written_date
 from puddlecast.functions.times import SECONDS_PER_DAY
-from puddlecast.operators.frames import join_aggregate
+from puddlecast.operators.frames import salted_join
 from puddlecast.operators.readings import current_readings, total_by_day
 from puddlecast.schemas import STATION_DAY
+from puddlecast.session import cached
 from puddlecast.sources.history import daily_store
 from puddlecast.sources.store import Store
 from puddlecast.streaming.base import ALLOWED_DAYS_LATE, TableStream, refused_readings, timely_readings
@@ -68,23 +69,25 @@ class DailyTotalsStream(_TotalsStream):
 class CorrectedTotalsStream(_TotalsStream):
     """Counts each timely reading once, at its latest value.
 
-    Spark cannot update a sum over values that are themselves updated. So the deliveries of open days are appended to a
-    ledger, and a batch recomputes the station-days that it touches from there.
+    Spark cannot update a sum over values that are themselves updated. So each batch appends its latest values of the
+    open days to a ledger, and recomputes the station-days that it touches from there.
     """
 
     def apply_batch(self, batch: DataFrame, tag: str) -> None:
         day, arrival = F.unix_date("rain_date"), F.unix_date(F.col("received_at").cast("date"))
         ledger = Store(self.spark, f"{self.folder}/ledger", partition=day)
-        delivered = timely_readings(batch)
-        first_day, open_from = delivered.select(F.min(day), F.max(arrival) - self.open_days).first()
-        if first_day is None or ledger.commit().tag == tag:
+        if ledger.commit().tag == tag:
             return
-        earlier = ledger.read_or_empty(delivered.schema.toDDL())
+        with cached(current_readings(timely_readings(batch)).drop("deliveries", "delivered_mm")) as latest:
+            first_day, open_from = latest.select(F.min(day), F.max(arrival) - self.open_days).first()
+            if first_day is not None:
+                self._restate(latest, ledger.read_or_empty(latest.schema.toDDL()), first_day)
+                ledger.append(latest.where(day >= open_from), tag, keep=ledger.partitions_from(open_from))
+
+    def _restate(self, latest: DataFrame, earlier: DataFrame, first_day: int) -> None:
         closing_date = F.date_from_unix_date(F.lit(first_day + self.open_days + 1))
         if not earlier.where(F.col("received_at") >= closing_date).isEmpty():
             raise ValueError("The feed is so far out of arrival order that it reopens a closed day")
-
-        same_days = join_aggregate(earlier, delivered.select(*STATION_DAY).distinct(), STATION_DAY, "left_semi")
-        totals = total_by_day(current_readings(delivered.unionByName(same_days)))
+        same_days = salted_join(earlier, latest.select(*STATION_DAY).distinct(), STATION_DAY, "left_semi")
+        totals = total_by_day(current_readings(latest.unionByName(same_days)))
         self.table.upsert(totals.withColumn("rainfall_mm", denoised(F.col("rainfall_mm"))), STATION_DAY)
-        ledger.append(delivered.where(day >= open_from), tag, keep=ledger.partitions_from(open_from))

@@ -1,10 +1,12 @@
 """Properties of the executed plans that decide whether the queries scale."""
 
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
+from puddlecast.operators import frames
 from puddlecast.operators.observations import labelled_reports
 from puddlecast.operators.stations import with_area
 from puddlecast.operators.trailing import rain_before_reports
@@ -12,9 +14,9 @@ from puddlecast.plans.catalogue import named_queries
 from puddlecast.plans.inputs import Inputs
 from puddlecast.session import checkpointed
 from puddlecast.sources.service import ArchiveService
-from tests.helpers import day
+from tests.helpers import day, rows
 
-# How many scans each query needs, not counting the station register. Branches of one input have to share theirs.
+# Scans in each query's final plan, not counting the station register. Branches of one input have to share theirs.
 SCANS = {
     "blocked_gauge_check": 1,
     "calendar_rolling_features": 1,
@@ -83,16 +85,17 @@ def test_a_prediction_drops_old_rows_before_the_shuffle_by_station(plan_of):
     [
         lambda data, crowd: labelled_reports(data.series(), crowd(data.reports())),
         lambda data, crowd: rain_before_reports(data.readings(), crowd(data.reports())),
-        lambda data, crowd: with_area(crowd(data.readings()), data.table("stations")),
+        lambda data, crowd: with_area(crowd(data.readings()), data.table("stations"), skewed=True),
         lambda data, crowd: ArchiveService(crowd(data.table("gauge_readings"))).readings(
             data.measures(), day(1, 1), day(31, 12)
         ),
     ],
     ids=["training set", "rain before reports", "areas", "range scan"],
 )
-def test_joins_that_keep_single_rows_split_a_hot_key(spark, awkward_dir, executed, join):
+def test_joins_that_keep_single_rows_split_a_hot_key(spark, awkward_dir, executed, monkeypatch, join):
     def crowd(frame):
-        copies = frame.where("station_id = 'busy'").limit(1).withColumn("copy", F.explode(F.expr("sequence(1, 30000)")))
+        commonest = frame.groupBy(*frame.columns).count().orderBy(F.desc("count")).limit(1).drop("count")
+        copies = commonest.withColumn("copy", F.explode(F.expr("sequence(1, 30000)")))
         return checkpointed(frame.union(copies.drop("copy")).repartition(8))
 
     session = spark.newSession()
@@ -101,3 +104,17 @@ def test_joins_that_keep_single_rows_split_a_hot_key(spark, awkward_dir, execute
     session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
     session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
     assert "skew=true" in executed(join(Inputs(session, awkward_dir), crowd))
+
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    monkeypatch.setattr(frames, "ROWS_PER_TASK", 1_000)
+    per_task = Counter(rows(join(Inputs(session, awkward_dir), crowd).select(F.spark_partition_id())))
+    assert max(per_task.values()) < 15_000 < per_task.total() / 2
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
+def test_salting_changes_no_result(spark, monkeypatch, how):
+    monkeypatch.setattr(frames, "ROWS_PER_TASK", 10)
+    key = F.when(F.col("id") % 3 == 0, 1).when(F.col("id") % 5 == 0, 99).when(F.col("id") % 7 > 0, F.col("id") % 50)
+    facts = spark.range(0, 600, 1, 6).withColumn("key", key)
+    lookup = spark.range(40).select(F.col("id").alias("key"), (F.col("id") * 2).alias("double"))
+    assert rows(frames.salted_join(facts, lookup, ["key"], how)) == rows(facts.join(lookup, "key", how))
