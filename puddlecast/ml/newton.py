@@ -1,7 +1,7 @@
 """Newton steps for softmax regression, for the jobs that fit many models at once.
 
-MLlib fits one model at a time, in about a hundred passes over the data. That cannot serve a model per station, and
-it would make fifteen experiments cost fifteen hundred passes. With at most 18 parameters the Hessian is tiny and adds
+MLlib fits one model at a time, in some fifty passes over the data. That cannot serve a model per station, and
+it would make fifteen experiments cost many hundreds of passes. With at most 18 parameters the Hessian is tiny and adds
 up over any split of the rows, so Spark can sum it for all models together, and about ten passes suffice.
 """
 

@@ -45,17 +45,17 @@ class History:
 
     def series_before(self, tag: str) -> DataFrame:
         """The series without the upsert tagged ``tag``, whether or not that has just been made."""
-        newest = self.store.commit()
+        newest = self.store.read_commit()
         version = newest.version - 1 if newest.tag == tag else newest.version
         return self.store.read_or_empty(_SCHEMA, version=version).select(*SERIES_COLUMNS)
 
     def last_written(self) -> DataFrame:
         """The days that the last upsert wrote."""
-        return self.rows().where(F.col("revision") == self.store.commit().version)
+        return self.rows().where(F.col("revision") == self.store.read_commit().version)
 
     def with_origin(self) -> DataFrame:
         """The series, saying of each day whether the last upsert ``added``, ``updated`` or ``kept`` it."""
-        origin = F.when(F.col("revision") == self.store.commit().version, F.col("origin")).otherwise("kept")
+        origin = F.when(F.col("revision") == self.store.read_commit().version, F.col("origin")).otherwise("kept")
         return self.rows().select(*SERIES_COLUMNS, origin.alias("origin"))
 
     def upsert(self, totals: DataFrame, tag: str | None = None) -> None:
@@ -64,7 +64,7 @@ class History:
         Totals that carry ``fetched_at`` and ``fetch_id`` do not replace those of a later fetch, so fetches may be
         merged in any order.
         """
-        self.store.merge(totals, partial(_restate, revision=self.store.commit().version + 1), _SCHEMA, tag)
+        self.store.merge(totals, partial(_restate, revision=self.store.read_commit().version + 1), _SCHEMA, tag)
 
 
 def _restate(stored: DataFrame, totals: DataFrame, revision: int) -> DataFrame:

@@ -53,7 +53,7 @@ class Store:
     file_format: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict)
 
-    def commit(self, version: int | None = None) -> Commit:
+    def read_commit(self, version: int | None = None) -> Commit:
         """The commit of ``version``, by default the newest."""
         commits = self._commits()
         version = _newest_version(commits) if version is None else version
@@ -61,11 +61,11 @@ class Store:
 
     def folders(self) -> list[str]:
         """The folders in force, for readers other than Spark."""
-        return [f"{self.path}/{folder}" for folder in self.commit().folders]
+        return [f"{self.path}/{folder}" for folder in self.read_commit().folders]
 
     def superseded(self) -> list[str]:
         """Folders of earlier versions and of abandoned writes, which the newest version does not need."""
-        newest = self.commit()
+        newest = self.read_commit()
         roots = [f"_data/{name}" for name in Folder(self.spark, f"{self.path}/_data").names()]
         finished = [root for root in roots if root < _data_prefix(newest.version + 1)]
         written = [folder for root in finished for folder in self._partitions_in(root) or [root]]
@@ -73,7 +73,7 @@ class Store:
 
     def read(self) -> DataFrame:
         """All current rows. A path of plain files is read as it is; a missing one is an error."""
-        newest = self.commit()
+        newest = self.read_commit()
         if newest.version:
             return self._scan(newest.folders, newest.schema)
         if not Folder(self.spark, self.path).holds_data():
@@ -84,7 +84,7 @@ class Store:
         self, schema: str, partitions: Collection[int] | None = None, version: int | None = None
     ) -> DataFrame:
         """The rows of some or all partitions under ``schema``. A store that was never written has none."""
-        commit = self.commit(version)
+        commit = self.read_commit(version)
         self._refuse_plain_files(commit)
         return self._scan(_folders_of(commit, partitions), schema)
 
@@ -96,16 +96,16 @@ class Store:
 
     def partitions_from(self, first: int) -> set[int]:
         """The stored partitions from ``first`` on."""
-        return {number for number in self.commit().folders.values() if number is not None and number >= first}
+        return {number for number in self.read_commit().folders.values() if number is not None and number >= first}
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole content, and return them as stored."""
-        written = self._write(self.commit(), rows, kept={}, tag=None)
+        written = self._write(self.read_commit(), rows, kept={}, tag=None)
         return self._scan(written.folders, written.schema)
 
     def replace_files(self, write: Callable[[str], object]) -> str:
         """Make the files that ``write`` puts into a fresh folder the whole content, and return that folder."""
-        version = self.commit().version + 1
+        version = self.read_commit().version + 1
         root = _fresh_root(version)
         write(f"{self.path}/{root}")
         self._record(Commit(version, {root: None}))
@@ -113,7 +113,7 @@ class Store:
 
     def append(self, rows: DataFrame, tag: str | None = None, keep: Collection[int] | None = None) -> None:
         """Add ``rows`` without reading or rewriting any. Of the stored partitions, all stay or those in ``keep``."""
-        base = self.commit()
+        base = self.read_commit()
         self._refuse_plain_files(base)
         if tag is None or tag != base.tag:
             self._write(base, rows, _folders_of(base, keep), tag)
@@ -126,7 +126,7 @@ class Store:
         tag: str | None = None,
     ) -> None:
         """Pass the rows of ``partitions`` through ``change``. Other partitions are neither read nor written."""
-        base = self.commit()
+        base = self.read_commit()
         self._refuse_plain_files(base)
         if tag is None or tag != base.tag:
             touched = _folders_of(base, partitions)
@@ -142,7 +142,7 @@ class Store:
     ) -> None:
         """Rewrite the partitions that ``rows`` fall into as ``combine(stored, rows)``."""
         schema = schema or rows.schema.toDDL()
-        if self.commit().folders:
+        if self.read_commit().folders:
             with cached(rows):
                 self.rewrite(lambda stored: combine(stored, rows), schema, self.partitions_of(rows), tag)
         else:

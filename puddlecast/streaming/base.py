@@ -81,4 +81,7 @@ class TableStream(ABC):
         finally:
             for query in queries:
                 query.stop()
+        states = [state for query in queries for batch in query.recentProgress for state in batch.stateOperators]
+        if any(state.numRowsDroppedByWatermark for state in states):
+            raise ValueError("The feed was so far out of arrival order that rows of closed days were left out")
         return self.result()

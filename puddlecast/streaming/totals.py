@@ -76,7 +76,7 @@ class CorrectedTotalsStream(_TotalsStream):
     def apply_batch(self, batch: DataFrame, tag: str) -> None:
         day, arrival = F.unix_date("rain_date"), F.unix_date(F.col("received_at").cast("date"))
         ledger = Store(self.spark, f"{self.folder}/ledger", partition=day)
-        if ledger.commit().tag == tag:
+        if ledger.read_commit().tag == tag:
             return
         with cached(current_readings(timely_readings(batch)).drop("deliveries", "delivered_mm")) as latest:
             first_day, open_from = latest.select(F.min(day), F.max(arrival) - self.open_days).first()

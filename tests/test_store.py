@@ -73,7 +73,7 @@ def test_a_reader_keeps_its_version(store):
 def test_a_repeated_tag_is_written_once(spark, store):
     for tag in ("first", "first", "second", "second", "third", "fourth"):
         store.append(small_table(spark, [(tag, day(2), 1.0)], SERIES), tag)
-    assert store.commit().version == 5
+    assert store.read_commit().version == 5
     assert store.read().count() == len(STORED) + 4
 
 

@@ -163,6 +163,9 @@ def test_a_day_stays_open_for_seven_days_and_then_leaves_the_state(spark, feed,
     assert rows(stream.result())[0] == ("a", day(1), 3.0, 2)
     assert rows(spark.read.parquet(stream.quarantine_path)) == [(*too_late, "too_late")]
     assert totals.lastProgress.stateOperators[0].numRowsTotal == stream.result().count() - 1
+    with pytest.raises(ValueError, match="out of arrival order"):
+        stream.catch_up(feed.land(reading("a", at("03-01 12:00"), 8)))
+    assert rows(stream.result())[0] == ("a", day(1), 3.0, 2)
 
 
 def test_a_running_stream_picks_up_files_as_they_land(spark, feed, tmp_path):
