@@ -55,13 +55,10 @@ def train_model(
 def train_per_station(
     spark: SparkSession, history_path: str, observations_path: str, models_path: str, skipped_path: str
 ) -> DataFrame:
-    """Fit and save a model per station, and list those with a single class. Returns the models as stored."""
+    """Fit and save a model per station, and list the stations that get none. Returns the models as stored."""
     days = training_days(spark, history_path, observations_path)
-    models, _ = concurrently(
-        spark,
-        lambda: Store(spark, models_path).replace(station_models.fit_station_models(days)),
-        lambda: Store(spark, skipped_path).replace(station_models.single_class_stations(days)),
-    )
+    models = Store(spark, models_path).replace(station_models.fit_station_models(days))
+    Store(spark, skipped_path).replace(station_models.stations_without_model(days, models))
     return models
 
 

@@ -34,15 +34,15 @@ def fit_station_models(days: DataFrame) -> DataFrame:
     return fits.withColumn("feature_cols", F.lit(list(FEATURES)))
 
 
-def single_class_stations(days: DataFrame) -> DataFrame:
-    """The stations that :func:`fit_station_models` skips, with the ``reason``."""
+def stations_without_model(days: DataFrame, models: DataFrame) -> DataFrame:
+    """The stations that :func:`fit_station_models` left out, with the ``reason``.
+
+    Apart from a single class, it takes an absurd total (some 10^8 mm) to defeat a fit. That fails no other station.
+    """
     classes = sum((F.sum(name) > 0).cast("int") for name in VOTES)
-    return (
-        days.groupBy("station_id")
-        .agg(classes.alias("classes"), F.sum(total_votes()).alias("training_rows"))
-        .where(F.col("classes") < 2)
-        .select("station_id", "training_rows", F.lit("single_class").alias("reason"))
-    )
+    reason = F.when(classes < 2, "single_class").otherwise("not_converged")
+    stations = days.groupBy("station_id").agg(F.sum(total_votes()).alias("training_rows"), reason.alias("reason"))
+    return stations.join(models, "station_id", "left_anti")
 
 
 def predict_per_station(features: DataFrame, models: DataFrame, fallback: Column, fewest_reports: int) -> DataFrame:
@@ -72,8 +72,11 @@ def _fit_station(days: pa.Table) -> pa.Table:
     if len(codes) < 2:
         return _FITS.empty_table()
     search = NewtonSearch(len(codes), len(FEATURES))
-    while not search.done:
-        search.advance(loss_derivatives(search.parameters, features, votes[:, codes]))
+    try:
+        while not search.done:
+            search.advance(loss_derivatives(search.parameters, features, votes[:, codes]))
+    except (ArithmeticError, np.linalg.LinAlgError):
+        return _FITS.empty_table()
     station = {"station_id": days["station_id"][0].as_py(), "training_rows": int(votes.sum())}
     rows = [
         {**station, "class_code": code, "intercept": intercept, "weights": weights, "objective": search.objective}

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 from functools import partial
+from hashlib import sha256
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -12,10 +13,16 @@ from pyspark.sql import functions as F
 
 from puddlecast.sources.folders import Folder
 
+# File systems allow 255 bytes in a name.
+_LONGEST_NAME = 200
+
 
 def page_name(station_id: str) -> str:
-    """The file name of a station's page. Escaping keeps any id inside the site's folder."""
-    return f"station-{quote(station_id, safe='')}.html"
+    """The file name of a station's page. Escaping keeps any id inside the site's folder; an overlong one is hashed."""
+    escaped = quote(station_id, safe="")
+    if len(escaped) > _LONGEST_NAME:
+        escaped = sha256(station_id.encode()).hexdigest()
+    return f"station-{escaped}.html"
 
 
 def write_pages(pages: DataFrame, folder: str) -> int:

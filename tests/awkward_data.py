@@ -112,6 +112,7 @@ def _readings(dice: random.Random) -> list[tuple]:
             rows.append(reading(name, taken, value, received, dice.choice(["rain", "rain", "spare"])))
     rows += [reading("Zed", time, 1, at("03-28 11:00")) for time in BAD_TIMES]
     rows += [reading("007", time, 1, at("03-28 11:00")) for time in (None, "2024-02-30T10:00:00Z", "2024-03-32T")]
+    rows += [reading("Zed", time, 1, at("03-28 11:00"), measure="never valid") for time in (None, "soon")]
     rows += [reading("busy", at("03-10 02:30"), 0.4)] * 300
     rows += [reading("busy", datetime(year, 1, 1), 2, at("03-02 00:00")) for year in (2000, 2099)]
     rows += [reading("stuck", at("03-05 00:00:02"), 1, at("03-04 23:59:58.250")), reading("7", at("03-01 03:00"), 1e6)]

@@ -114,12 +114,13 @@ def test_pages_show_everything_in_the_report(spark, data_dir):
 
 def test_a_site_holds_exactly_the_current_pages(spark, inputs, tmp_path):
     publishing.publish_pages(spark, *inputs, None, f"{tmp_path}/my site", RUN_TIME)
-    Store(spark, inputs[1]).replace(small_table(spark, [("../<b>", day(1), 0.0), ("a", day(1), 0.0)], SERIES))
+    totals = [(station, day(1), 0.0) for station in ("a", "../<b>", "💧" * 40)]
+    Store(spark, inputs[1]).replace(small_table(spark, totals, SERIES))
     pages = publishing.publish_pages(spark, *inputs, None, f"{tmp_path}/my site", RUN_TIME)
     (folder,) = Store(spark, f"{tmp_path}/my site").folders()
     published = {file.name: file.read_text() for file in Path(folder).iterdir()}
     assert published == {page_name(station): text for station, text in rows(pages, "station_id", "html")}
-    assert len(published) == 2
+    assert len(published) == 3
 
 
 def test_a_stopped_morning_run_keeps_the_last_publication_and_resumes(spark, inputs, tmp_path, monkeypatch):

@@ -6,12 +6,14 @@ import numpy as np
 import pandas as pd
 import pytest
 from pyspark.ml.classification import RandomForestClassificationModel
+from pyspark.sql import functions as F
 
 from puddlecast.functions.labels import LABELS
 from puddlecast.jobs import training as jobs
 from puddlecast.ml import experiments
 from puddlecast.ml.linear_model import load_model
 from puddlecast.ml.newton import NewtonSearch, loss_derivatives
+from puddlecast.ml.station_models import fit_station_models, stations_without_model
 from puddlecast.ml.training import DRY_OR_PUDDLES, fit_classifier
 from puddlecast.operators.features import FEATURES
 from puddlecast.operators.observations import labelled_days, valid_reports
@@ -102,6 +104,15 @@ def test_stations_with_one_class_are_listed(spark, awkward_dir, tmp_path):
     assert rows(Store(spark, f"{tmp_path}/skipped").read(), "station_id", "reason") == [("Zed", "single_class")]
 
 
+def test_a_station_that_cannot_be_fitted_is_listed_and_fails_no_other(spark):
+    sound = three_days(spark, "Dry", "Some puddles", "Lots puddles")
+    absurd = sound.withColumns({"station_id": F.lit("b"), **dict.fromkeys(FEATURES, F.lit(1e200))})
+    days = sound.unionByName(absurd)
+    models = checkpointed(fit_station_models(days))
+    assert rows(models, "station_id") == [("a",)] * 3
+    assert rows(stations_without_model(days, models)) == [("b", 3, "not_converged")]
+
+
 def test_holdout_counts(spark, data_dir, reports):
     past, future = split(reports)
     predicted, observed = plain_fit(past).probabilities(future).argmax(axis=1), future["target"].to_numpy()
