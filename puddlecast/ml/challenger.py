@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from puddlecast.ml.evaluation import PROBABILITIES
-from puddlecast.ml.training import CONDITIONS, weighted_examples
 from puddlecast.operators.features import FEATURES
+from puddlecast.operators.observations import VOTES
 
 # A leaf that never saw a class must not declare it impossible.
 _LEAST_PROBABILITY = 0.001
@@ -19,12 +19,13 @@ def fit_forest(days: DataFrame, trees: int = 20, depth: int = 6, seed: int = 7)
     forest = RandomForestClassifier(
         numTrees=trees, maxDepth=depth, minWeightFractionPerNode=0.005, weightCol="weight", seed=seed
     )
-    return forest.fit(weighted_examples(days, FEATURES, list(CONDITIONS.values())))
+    examples = days.select(*FEATURES, F.posexplode(F.array(*VOTES)).alias("label", "weight")).where("weight > 0")
+    return forest.fit(_with_feature_vector(examples))
 
 
 def with_forest_probabilities(days: DataFrame, forest: RandomForestClassificationModel) -> DataFrame:
     """Add a positive probability for each of the three classes."""
-    scored = forest.transform(VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(days))
+    scored = forest.transform(_with_feature_vector(days))
     shares = vector_to_array("probability")
     kept = 1 - len(PROBABILITIES) * _LEAST_PROBABILITY
     smoothed = [
@@ -32,3 +33,7 @@ def with_forest_probabilities(days: DataFrame, forest: RandomForestClassificatio
         for code, name in enumerate(PROBABILITIES)
     ]
     return scored.select(*days.columns, *smoothed)
+
+
+def _with_feature_vector(rows: DataFrame) -> DataFrame:
+    return VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(rows)

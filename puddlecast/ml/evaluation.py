@@ -1,6 +1,7 @@
 """Predictions against what runners saw. ``days`` are labelled days, whose votes weight every figure."""
 
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,6 +34,14 @@ def log_loss(days: DataFrame) -> DataFrame:
     return days.agg(reports.alias("test_rows"), (F.sum(surprise) / reports).alias("log_loss"))
 
 
+def summed_surprise(model: LinearModel) -> Column:
+    """An aggregate: the negative log-probability of all reports of the model's classes, however unlikely they are."""
+    scores = {entry.class_code: entry.column() for entry in model.classes}
+    best = reduce(F.greatest, scores.values())
+    spread = F.log(sum(F.exp(score - best) for score in scores.values()))
+    return F.sum(sum(F.col(VOTES[code]) * (best - score + spread) for code, score in scores.items()))
+
+
 def _reports(votes: Column, predicted_as: int | None = None) -> Column:
     counted = votes if predicted_as is None else F.when(F.col("prediction") == predicted_as, votes)
     return F.coalesce(F.sum(counted), F.lit(0))

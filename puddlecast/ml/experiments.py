@@ -1,23 +1,17 @@
 """Experiments that fit many three-class models on parts of the labelled days and test them on other parts.
 
-All models of an experiment share their passes over the data: in each pass the tasks sum the derivatives of every
-model that is still moving, and only those sums are collected. ``days`` should be checkpointed.
+All models of an experiment share their passes over the data. ``days`` should be checkpointed.
 """
 
-from collections.abc import Hashable, Iterator, Mapping
+from collections.abc import Hashable, Mapping
 from datetime import date
-from functools import partial
-from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from puddlecast.functions.times import month_number, month_text
-from puddlecast.ml.newton import NewtonSearch, as_matrix, loss_derivatives, summed_loss
+from puddlecast.ml.passes import Trial, fit_trials
 from puddlecast.operators.features import FEATURES
 from puddlecast.operators.observations import VOTES
 from puddlecast.sources.tables import small_table
@@ -25,13 +19,6 @@ from puddlecast.sources.tables import small_table
 PENALTIES = (1, 1_000, 1_000_000)
 
 
-class _Trial(NamedTuple):
-    train_parts: list[int]
-    test_part: int
-    features: tuple[str, ...] = FEATURES
-    penalty: float = 1.0
-
-
 def cross_validate(days: DataFrame, penalties: tuple[int, ...] = PENALTIES, folds: int = 5) -> DataFrame:
     """Held-out log-loss per penalty and fold; null where the other folds lack a class.
 
@@ -40,7 +27,7 @@ def cross_validate(days: DataFrame, penalties: tuple[int, ...] = PENALTIES, fold
     parted, votes = _split(days, F.pmod(F.floor(F.unix_date("rain_date") / 7), F.lit(folds)))
     others = {fold: [other for other in votes if other != fold] for fold in votes}
     trials = {
-        (penalty, fold): _Trial(others[fold], fold, penalty=penalty)
+        (penalty, fold): Trial(others[fold], fold, penalty=penalty)
         for penalty in penalties
         for fold in votes
         if _votes_in(votes, others[fold]).all()
@@ -61,7 +48,7 @@ def walk_forward(days: DataFrame) -> DataFrame:
     """Each month's log-loss under a model of all earlier months, once those hold every class."""
     parted, votes = _split(days, month_number(F.col("rain_date")))
     earlier = {month: [other for other in votes if other < month] for month in votes}
-    trials = {month: _Trial(past, month) for month, past in earlier.items() if _votes_in(votes, past).all()}
+    trials = {month: Trial(past, month) for month, past in earlier.items() if _votes_in(votes, past).all()}
     rows = [
         (month, _votes_in(votes, earlier[month]).sum(), votes[month].sum(), loss)
         for month, loss in _test_losses(parted, votes, trials).items()
@@ -79,7 +66,7 @@ def ablate_features(days: DataFrame, test_from: date) -> DataFrame:
     if not test.any():
         raise ValueError(f"There are no reports to test on from {test_from}")
     trials = {
-        left_out: _Trial([0], 1, tuple(name for name in FEATURES if name != left_out))
+        left_out: Trial([0], 1, tuple(name for name in FEATURES if name != left_out))
         for left_out in ("none", *FEATURES)
     }
     rows = [(name, training.sum(), test.sum(), loss) for name, loss in _test_losses(parted, votes, trials).items()]
@@ -98,37 +85,8 @@ def _votes_in(votes: Mapping[int, np.ndarray], parts: list[int]) -> np.ndarray:
 
 
 def _test_losses(
-    parted: DataFrame, votes: Mapping[int, np.ndarray], trials: Mapping[Hashable, _Trial]
+    parted: DataFrame, votes: Mapping[int, np.ndarray], trials: Mapping[Hashable, Trial]
 ) -> dict[Hashable, float]:
     """Fit every trial and return its mean log-loss on its test part."""
-    searches = {name: NewtonSearch(len(VOTES), len(trial.features), trial.penalty) for name, trial in trials.items()}
-    losses = {}
-    while moving := [name for name, search in searches.items() if not search.done]:
-        sums = _sum_over_rows(parted, [(trials[name], searches[name].parameters) for name in moving])
-        for name, summed in zip(moving, sums, strict=True):
-            losses[name] = summed[0] / votes[trials[name].test_part].sum()
-            searches[name].advance(summed[1:])
-    return losses
-
-
-def _sum_over_rows(parted: DataFrame, points: list[tuple[_Trial, np.ndarray]]) -> list[np.ndarray]:
-    """One pass: per trial, its test loss followed by its training derivatives."""
-    per_task = parted.mapInArrow(partial(_sum_in_task, points), "trial bigint, sums array<double>")
-    totals = dict(per_task.groupBy("trial").agg(Summarizer.sum(array_to_vector("sums"))).collect())
-    return [totals[number].toArray() for number in range(len(points))]
-
-
-def _sum_in_task(
-    points: list[tuple[_Trial, np.ndarray]], batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    sums = {}
-    for batch in batches:
-        parts, votes = batch["part"].to_numpy(), as_matrix(batch, VOTES)
-        for number, (trial, parameters) in enumerate(points):
-            features = as_matrix(batch, trial.features)
-            train, test = np.isin(parts, trial.train_parts), parts == trial.test_part
-            test_loss = summed_loss(parameters, features[test], votes[test])
-            derivatives = loss_derivatives(parameters, features[train], votes[train])
-            sums[number] = sums.get(number, 0) + np.append(test_loss, derivatives)
-    for number, values in sums.items():
-        yield pa.record_batch({"trial": [number], "sums": [values]})
+    optima = fit_trials(parted, trials)
+    return {name: optima[name].test_loss / votes[trial.test_part].sum() for name, trial in trials.items()}

@@ -1,10 +1,12 @@
-"""Newton steps for softmax regression, for the jobs that fit many models at once.
+"""Newton steps for softmax regression.
 
-MLlib fits one model at a time, in some fifty passes over the data. That cannot serve a model per station, and
-it would make fifteen experiments cost many hundreds of passes. With at most 18 parameters the Hessian is tiny and adds
-up over any split of the rows, so Spark can sum it for all models together, and about ten passes suffice.
+With at most 18 parameters the Hessian is tiny and adds up over any split of the rows, so Spark can sum it for many
+models together, and about ten passes suffice. MLlib fits one model at a time in some fifty passes, and one faulty
+spike among the unscaled totals makes it stop well short of the optimum.
 """
 
+from collections.abc import Generator
+from itertools import combinations
 from typing import NamedTuple
 
 import numpy as np
@@ -12,14 +14,21 @@ import pyarrow as pa
 
 MAX_ITERATIONS = 1_000
 
-# Changes of the objective, relative to its size: one that is lost in the noise of summation, and one that is nothing.
-_NOISE = 1e-9
-_NEGLIGIBLE = 1e-17
-_LEAST_DAMPING = 1e-12
+# Gains of the objective: one that is nothing, and one that may be lost in the noise of summation.
+_NEGLIGIBLE, _NOISE = 1e-18, 1e-9
+_STALLED_STEPS = 8
+_BISECTIONS = 60
+
+
+class Position(NamedTuple):
+    """``parameters`` has a row per class: its intercept, then its weights. ``axes`` adds a dimension of directions."""
+
+    parameters: np.ndarray
+    axes: np.ndarray
 
 
 class _Point(NamedTuple):
-    position: np.ndarray
+    parameters: np.ndarray
     objective: float
     gradient: np.ndarray
     hessian: np.ndarray
@@ -31,10 +40,10 @@ def as_matrix(rows: pa.Table | pa.RecordBatch, columns: tuple[str, ...]) -> np.n
 
 
 def log_probabilities(parameters: np.ndarray, features: np.ndarray) -> np.ndarray:
-    """Rows by classes. ``parameters`` has a row per class: its intercept, then its weights."""
+    """Rows by classes."""
     scores = parameters[:, 1:] @ features.T + parameters[:, :1]
     scores -= scores.max(axis=0)
-    return (scores - np.logaddexp.reduce(scores, axis=0)).T
+    return (scores - np.log(np.exp(scores).sum(axis=0))).T
 
 
 def summed_loss(parameters: np.ndarray, features: np.ndarray, votes: np.ndarray) -> float:
@@ -42,80 +51,96 @@ def summed_loss(parameters: np.ndarray, features: np.ndarray, votes: np.ndarray)
     return -(votes * log_probabilities(parameters, features)).sum()
 
 
-def loss_derivatives(parameters: np.ndarray, features: np.ndarray, votes: np.ndarray) -> np.ndarray:
-    """Summed log-loss, its gradient and its Hessian in one vector. Vectors of disjoint rows add up."""
-    classes, width = parameters.shape
+def loss_derivatives(position: Position, features: np.ndarray, votes: np.ndarray) -> np.ndarray:
+    """Summed log-loss with its gradient and Hessian along the axes, in one vector. Vectors of disjoint rows add up."""
     design = np.column_stack([np.ones(len(features)), features])
-    logs = log_probabilities(parameters, features)
-    chances = np.exp(logs)
-    expected = chances * votes.sum(axis=1, keepdims=True)
-    hessian = np.empty((classes, width, classes, width))
-    for row in range(classes):
-        for column in range(row + 1):
-            curvature = expected[:, row] * ((row == column) - chances[:, column])
-            hessian[row, :, column] = hessian[column, :, row] = (design.T * curvature) @ design
-    return np.concatenate([[-(votes * logs).sum()], ((expected - votes).T @ design).ravel(), hessian.ravel()])
+    logs = log_probabilities(position.parameters, features)
+    chances, reports = np.exp(logs), votes.sum(axis=1)
+    gradient = hessian = 0
+    # Summing over pairs of classes avoids 1 - p, which has no digits left where a class is all but certain.
+    for one, other in combinations(range(votes.shape[1]), 2):
+        lead = design @ (position.axes[one] - position.axes[other])
+        gradient += (votes[:, other] * chances[:, one] - votes[:, one] * chances[:, other]) @ lead
+        hessian += (lead.T * (reports * chances[:, one] * chances[:, other])) @ lead
+    return np.concatenate([[-(votes * logs).sum()], gradient, hessian.ravel()])
 
 
 class NewtonSearch:
-    """The search for one model. Feed :meth:`advance` the derivatives at ``parameters`` until it is ``done``.
+    """The search for one model. Feed :meth:`advance` the derivatives at ``position`` until it is ``done``.
 
     The objective is summed log-loss plus ``penalty / 2`` times the squared weights. Of two classes the lower stays at
-    zero; with more, the intercepts keep summing to zero. A step that overshoots is retried with damping, in the manner
-    of Levenberg and Marquardt.
+    zero; with more, the intercepts keep summing to zero. ``parameters`` are the best so far and attain ``objective``.
+
+    A spike makes the curvature in some directions so large that rounding would swamp all others. After every step the
+    axes are therefore turned and scaled until the curvature is the same along each.
     """
 
     def __init__(self, classes: int, features: int, penalty: float = 1.0):
-        self.parameters = np.zeros((classes, 1 + features))
-        self.done = False
-        self._is_intercept = np.tile(np.arange(1 + features) == 0, classes)
-        self._ridge = penalty * ~self._is_intercept
-        self._free = slice(1 + features if classes == 2 else 0, None)
-        self._start = self._best = None
-        self._damping = 0.0
-        self._last_gain = np.inf
-        self._iterations = 0
-
-    @property
-    def objective(self) -> float:
-        return self._best.objective
+        self.parameters, self.objective = np.zeros((classes, 1 + features)), np.inf
+        self.done = self.converged = False
+        contrasts = np.eye(classes)[:, 1:] - (1 / classes if classes > 2 else 0)
+        axes = np.kron(contrasts, np.eye(1 + features)).reshape(classes, 1 + features, -1)
+        self.position = Position(self.parameters, axes)
+        self._penalty = penalty
+        self._steps = self._descend()
+        next(self._steps)
 
     def advance(self, derivatives: np.ndarray) -> None:
-        """Take in :func:`loss_derivatives` at the current ``parameters``, and choose where to look next."""
-        self._iterations += 1
-        if self._iterations > MAX_ITERATIONS:
-            raise ArithmeticError(f"The fit did not converge in {MAX_ITERATIONS} iterations")
-        here = self._penalised(derivatives)
-        self._start = self._start or here
-        if self._best and not here.objective <= self.objective + _NOISE * (1 + self.objective):
-            self._damping = max(self._damping * 10, _LEAST_DAMPING)
-            self._move(self._step(self._damping))
-            return
-        self._best, self._damping = here, self._damping / 3
-        full_step = self._step(0.0)
-        gain = abs(here.gradient @ full_step) / (1 + here.objective)
-        self.done = gain <= _NEGLIGIBLE or max(gain, self._last_gain) <= _NOISE
-        self._last_gain = gain
-        if not self.done:
-            self._move(self._step(self._damping) if self._damping else full_step)
-
-    def _move(self, step: np.ndarray) -> None:
-        self.parameters = (self._best.position - step).reshape(self.parameters.shape)
-
-    def _penalised(self, derivatives: np.ndarray) -> _Point:
-        position = self.parameters.ravel()
-        return _Point(
-            position,
-            objective=derivatives[0] + self._ridge @ position**2 / 2,
-            gradient=derivatives[1 : 1 + position.size] + self._ridge * position,
-            hessian=derivatives[1 + position.size :].reshape(position.size, -1) + np.diag(self._ridge),
+        """Take in :func:`loss_derivatives` at the current ``position``, and choose where to look next."""
+        parameters, axes = self.position
+        size = axes.shape[-1]
+        weights, weight_axes = parameters[:, 1:].ravel(), axes[:, 1:].reshape(-1, size)
+        point = _Point(
+            parameters,
+            objective=derivatives[0] + self._penalty * weights @ weights / 2,
+            gradient=derivatives[1 : 1 + size] + self._penalty * weights @ weight_axes,
+            hessian=derivatives[1 + size :].reshape(size, size) + self._penalty * weight_axes.T @ weight_axes,
         )
-
-    def _step(self, damping: float) -> np.ndarray:
-        hessian = self._best.hessian + damping * self._start.hessian
-        if len(self.parameters) > 2:
-            # Shifting all intercepts alike changes nothing. Curvature in that direction keeps the step out of it.
-            hessian += hessian[0, 0] * np.outer(self._is_intercept, self._is_intercept)
-        step = np.zeros(self.parameters.size)
-        step[self._free] = np.linalg.solve(hessian[self._free, self._free], self._best.gradient[self._free])
-        return step
+        try:
+            self.position = self._steps.send(point)
+        except StopIteration as end:
+            self.done, self.converged = True, end.value
+
+    def _descend(self) -> Generator[Position, _Point, bool]:
+        here, least_gain, stalled = (yield self.position), np.inf, 0
+        for _ in range(MAX_ITERATIONS):
+            self.parameters, self.objective = here.parameters, here.objective
+            if not np.isfinite(here.hessian).all():
+                break
+            turn = _whitening(here.hessian)
+            axes, downhill = self.position.axes @ turn, -here.gradient @ turn
+            gain, noise = downhill @ downhill, _NOISE * (1 + here.objective)
+            if gain < noise:
+                stalled, least_gain = stalled + (gain > least_gain / 2), min(gain, least_gain)
+            else:
+                stalled, least_gain = 0, gain
+            if gain <= _NEGLIGIBLE or stalled == _STALLED_STEPS:
+                return True
+            if (here := (yield from _line_search(here, axes, downhill, noise))) is None:
+                return gain < noise
+        return False
+
+
+def _whitening(hessian: np.ndarray) -> np.ndarray:
+    """The change of axes that makes ``hessian`` the identity, as far as rounding has left anything of it."""
+    scale = np.diag(hessian).clip(1e-30) ** -0.5
+    curvatures, directions = np.linalg.eigh(hessian * np.outer(scale, scale))
+    return scale[:, None] * directions * curvatures.clip(1e-14) ** -0.5
+
+
+def _line_search(
+    start: _Point, axes: np.ndarray, downhill: np.ndarray, noise: float
+) -> Generator[Position, _Point, _Point | None]:
+    """Take the full step unless it overshoots; then bisect until the slope has flattened. None if nothing is gained."""
+    short, long, length, best = 0.0, 1.0, 1.0, None
+    for _ in range(_BISECTIONS):
+        point = yield Position(start.parameters + length * axes @ downhill, axes)
+        slope_left = -point.gradient @ downhill / (downhill @ downhill)
+        if not (point.objective <= start.objective + noise and slope_left >= -0.9):
+            long = length
+        elif length == 1 or slope_left <= 0.9:
+            return point
+        else:
+            short, best = length, point if point.objective < start.objective - noise else best
+        length = (short + long) / 2
+    return best

@@ -20,6 +20,7 @@ _FITS = pa.schema(
         "weights": pa.list_(pa.float64()),
         "training_rows": pa.int64(),
         "objective": pa.float64(),
+        "converged": pa.bool_(),
     }
 )
 
@@ -27,7 +28,8 @@ _FITS = pa.schema(
 def fit_station_models(days: DataFrame) -> DataFrame:
     """One row of coefficients per station and class, for every station whose labelled days hold two classes or more.
 
-    A station's group has one row per day however many reports it gets, so it always fits into a task.
+    A station's group has one row per day however many reports it gets, so it always fits into a task. Totals of
+    some 10^12 mm exhaust double precision; such a station gets the best model found, marked as not ``converged``.
     """
     stations = spread(days.drop("rain_date"), "station_id").groupBy("station_id")
     fits = stations.applyInArrow(_fit_station, from_arrow_schema(_FITS))
@@ -35,14 +37,9 @@ def fit_station_models(days: DataFrame) -> DataFrame:
 
 
 def stations_without_model(days: DataFrame, models: DataFrame) -> DataFrame:
-    """The stations that :func:`fit_station_models` left out, with the ``reason``.
-
-    Apart from a single class, it takes an absurd total (some 10^8 mm) to defeat a fit. That fails no other station.
-    """
-    classes = sum((F.sum(name) > 0).cast("int") for name in VOTES)
-    reason = F.when(classes < 2, "single_class").otherwise("not_converged")
-    stations = days.groupBy("station_id").agg(F.sum(total_votes()).alias("training_rows"), reason.alias("reason"))
-    return stations.join(models, "station_id", "left_anti")
+    """The stations that :func:`fit_station_models` left out, all for the ``reason`` of having a single class."""
+    stations = days.groupBy("station_id").agg(F.sum(total_votes()).alias("training_rows"))
+    return stations.join(models, "station_id", "left_anti").withColumn("reason", F.lit("single_class"))
 
 
 def predict_per_station(features: DataFrame, models: DataFrame, fallback: Column, fewest_reports: int) -> DataFrame:
@@ -72,14 +69,12 @@ def _fit_station(days: pa.Table) -> pa.Table:
     if len(codes) < 2:
         return _FITS.empty_table()
     search = NewtonSearch(len(codes), len(FEATURES))
-    try:
-        while not search.done:
-            search.advance(loss_derivatives(search.parameters, features, votes[:, codes]))
-    except (ArithmeticError, np.linalg.LinAlgError):
-        return _FITS.empty_table()
+    while not search.done:
+        search.advance(loss_derivatives(search.position, features, votes[:, codes]))
     station = {"station_id": days["station_id"][0].as_py(), "training_rows": int(votes.sum())}
+    outcome = {"objective": search.objective, "converged": bool(search.converged)}
     rows = [
-        {**station, "class_code": code, "intercept": intercept, "weights": weights, "objective": search.objective}
+        {**station, "class_code": code, "intercept": intercept, "weights": weights, **outcome}
         for code, (intercept, *weights) in zip(codes.tolist(), search.parameters.tolist(), strict=True)
     ]
     return pa.Table.from_pylist(rows, _FITS)

@@ -1,16 +1,13 @@
-"""Fitting one classifier for the whole network with MLlib."""
+"""Fitting one classifier for the whole network."""
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-import numpy as np
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from puddlecast.ml.linear_model import ClassScore, LinearModel
-from puddlecast.ml.newton import MAX_ITERATIONS
+from puddlecast.ml.passes import Trial, fit_trials
 from puddlecast.operators.features import FEATURES
 from puddlecast.operators.observations import VOTES
 
@@ -18,9 +15,6 @@ from puddlecast.operators.observations import VOTES
 CONDITIONS = {code: (name,) for code, name in enumerate(VOTES)}
 DRY_OR_PUDDLES = {0: VOTES[:1], 1: VOTES[1:]}
 
-# Brings coefficients to about a millionth of the optimum. Anything tighter only chases the noise of summation.
-_TOLERANCE = 1e-7
-
 
 @dataclass(frozen=True)
 class Fit:
@@ -48,13 +42,6 @@ def check_features(features: Sequence[str]) -> None:
         raise ValueError(f"Features must be distinct names out of {list(FEATURES)}, not {list(features)}")
 
 
-def weighted_examples(days: DataFrame, features: Sequence[str], classes: Sequence[Sequence[str]]) -> DataFrame:
-    """Labelled days as MLlib input: a row per day and class, labelled by the class's position, weighted by votes."""
-    weights = F.array(*[sum(map(F.col, votes)) for votes in classes])
-    examples = days.select(*features, F.posexplode(weights).alias("label", "weight")).where("weight > 0")
-    return VectorAssembler(inputCols=list(features), outputCol="features").transform(examples)
-
-
 def fit_classifier(
     days: DataFrame,
     features: Sequence[str] = FEATURES,
@@ -64,24 +51,19 @@ def fit_classifier(
     """Minimise summed log-loss plus ``penalty / 2`` times the squared weights, on unscaled features.
 
     Only classes that occur are fitted. Of two, the lower is held at zero; of three, the intercepts sum to zero.
-    ``days`` is read more than once, so pass it checkpointed.
+    ``days`` is read more than once, so pass it checkpointed. A fit that does not reach the optimum is an error.
     """
     check_features(features)
     counts = days.agg(*[F.sum(sum(map(F.col, votes))) for votes in classes.values()]).first()
     class_rows = {code: rows for code, rows in zip(classes, counts, strict=True) if rows}
     if len(class_rows) < 2:
         raise ValueError(f"Training needs at least two classes, but found {sorted(class_rows)}")
-    total = sum(class_rows.values())
-    # MLlib averages the loss where this objective sums it, so the penalty is divided by the number of reports.
-    fitted = LogisticRegression(
-        regParam=penalty / total, standardization=False, weightCol="weight", maxIter=MAX_ITERATIONS, tol=_TOLERANCE
-    ).fit(weighted_examples(days, features, [classes[code] for code in class_rows]))
-
-    parameters = np.column_stack([fitted.interceptVector.toArray(), fitted.coefficientMatrix.toArray()])
-    if len(class_rows) == 2:
-        parameters = np.vstack([np.zeros_like(parameters), parameters])
+    votes = {f"class_{code}": sum(map(F.col, classes[code])) for code in class_rows}
+    examples = days.withColumns(votes).select(F.lit(0).alias("part"), *features, *votes)
+    trial = Trial([0], features=tuple(features), votes=tuple(votes), penalty=penalty)
+    (optimum,) = fit_trials(examples, {"the classifier": trial}).values()
     scores = [
         ClassScore(code, intercept, list(features), weights)
-        for code, (intercept, *weights) in zip(class_rows, parameters.tolist(), strict=True)
+        for code, (intercept, *weights) in zip(class_rows, optimum.parameters.tolist(), strict=True)
     ]
-    return Fit(LinearModel(scores), class_rows, fitted.summary.objectiveHistory[-1] * total)
+    return Fit(LinearModel(scores), class_rows, optimum.objective)

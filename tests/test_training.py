@@ -16,13 +16,14 @@ from puddlecast.ml.newton import NewtonSearch, loss_derivatives
 from puddlecast.ml.station_models import fit_station_models, stations_without_model
 from puddlecast.ml.training import DRY_OR_PUDDLES, fit_classifier
 from puddlecast.operators.features import FEATURES
-from puddlecast.operators.observations import labelled_days, valid_reports
+from puddlecast.operators.observations import VOTES, labelled_days, valid_reports
 from puddlecast.plans import conditions_sql, training
 from puddlecast.plans.inputs import Inputs
 from puddlecast.session import checkpointed
 from puddlecast.sources.store import Store
 from puddlecast.sources.tables import small_table
 from tests.brute_force_fit import labelled_reports, plain_fit
+from tests.exact_fit import exact_optimum
 from tests.helpers import SERIES, at, day, duck, report, rows, sample_data, table
 
 
@@ -104,13 +105,28 @@ def test_stations_with_one_class_are_listed(spark, awkward_dir, tmp_path):
     assert rows(Store(spark, f"{tmp_path}/skipped").read(), "station_id", "reason") == [("Zed", "single_class")]
 
 
-def test_a_station_that_cannot_be_fitted_is_listed_and_fails_no_other(spark):
+def test_a_station_with_absurd_totals_is_marked_and_fails_no_other(spark):
     sound = three_days(spark, "Dry", "Some puddles", "Lots puddles")
     absurd = sound.withColumns({"station_id": F.lit("b"), **dict.fromkeys(FEATURES, F.lit(1e200))})
     days = sound.unionByName(absurd)
     models = checkpointed(fit_station_models(days))
-    assert rows(models, "station_id") == [("a",)] * 3
-    assert rows(stations_without_model(days, models)) == [("b", 3, "not_converged")]
+    assert rows(models, "station_id", "converged") == [("a", True)] * 3 + [("b", False)] * 3
+    assert rows(stations_without_model(days, models)) == []
+
+
+@pytest.mark.parametrize("spike", [99_999.0, 1e6, 1e9])
+def test_one_spike_keeps_no_fit_from_the_optimum(spark, spike):
+    dice = np.random.default_rng(3)
+    totals = [("a", day(n), spike if n == 12 else float(dice.choice([0, 0, 0.2, 4, 11]))) for n in range(1, 32)]
+    seen = [report("a", at(f"03-{dice.integers(1, 32):02} 09:00"), LABELS[n % 3]) for n in range(70)]
+    reports = valid_reports(table(spark, "track_observations", seen))
+    days = checkpointed(labelled_days(small_table(spark, totals, SERIES), reports))
+    fit, local = fit_classifier(days), days.toPandas()
+    network = np.array([[entry.intercept, *entry.weights] for entry in fit.model.classes])
+    exact, objective = exact_optimum(local[list(FEATURES)].to_numpy(), local[list(VOTES)].to_numpy(), network)
+    own = [[row.intercept, *row.weights] for row in fit_station_models(days).orderBy("class_code").collect()]
+    assert network == pytest.approx(exact, abs=1e-6) and np.array(own) == pytest.approx(exact, abs=1e-6)
+    assert fit.objective == pytest.approx(objective, rel=1e-9)
 
 
 def test_holdout_counts(spark, data_dir, reports):
@@ -236,7 +252,7 @@ def test_newton_steps_cope_with_spikes_copies_and_separable_days(classes):
         votes = np.eye(classes)[np.arange(days) % classes] * dice.choice([1, 1, 3, 10**6], (days, 1))
         search = NewtonSearch(classes, 5)
         while not search.done:
-            search.advance(loss_derivatives(search.parameters, features, votes))
+            search.advance(loss_derivatives(search.position, features, votes))
         for _ in range(20):
             nearby = search.parameters + dice.normal(0, 1e-4, search.parameters.shape)
             nearby[0] *= classes > 2
