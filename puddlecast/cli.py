@@ -11,18 +11,18 @@ from pyspark.sql import functions as F
 
 from puddlecast import __version__
 from puddlecast.functions.formatting import millimetres
-from puddlecast.jobs import archive, landing, publishing, training
-from puddlecast.jobs.refresh import merge_fetches, refresh_history
+from puddlecast.jobs import archive, landing, publishing, releasing, training
+from puddlecast.jobs.refresh import refresh_history
+from puddlecast.operators.answers import OK
 from puddlecast.operators.features import FEATURES
 from puddlecast.operators.refresh_windows import HISTORICAL, LATEST, LATEST_DAYS, refresh_window
 from puddlecast.plans.catalogue import named_queries, run_query
-from puddlecast.schemas import TABLES
 from puddlecast.session import build_session
 from puddlecast.sources.csv_files import write_history_csv
-from puddlecast.sources.history import read_series
 from puddlecast.sources.http_service import HttpService
+from puddlecast.sources.inputs import read_series
 from puddlecast.sources.store import Store
-from puddlecast.sources.tables import read_table, station_table, stream_table
+from puddlecast.sources.tables import read_table, station_table, stream_files, stream_table
 from puddlecast.streaming.activity import RainEventStream, SilenceStream
 from puddlecast.streaming.totals import CorrectedTotalsStream, DailyTotalsStream
 
@@ -36,31 +36,30 @@ _STREAMS = {
 }
 
 
-def land(spark, service_url, stations, station_ids, landed, run_time, **window):
-    """Pull stations' readings from the rainfall service and land the answers."""
-    if bool(stations) == bool(station_ids):
-        raise SystemExit("Give either --stations or --station-ids")
-    chosen = Store(spark, stations).read() if stations else station_table(spark, station_ids)
+def land(spark, service_url, stations, station_ids, landed, output, run_time, **window):
+    """Pull stations' readings from the rainfall service, land the answers, and store each station's outcome."""
+    chosen = _chosen_stations(spark, stations, station_ids)
     windows = landing.windows_to_fetch(chosen, *refresh_window(today=run_time.date(), **window))
-    return landing.land_fetches(HttpService(service_url), windows, landed, run_time)
+    outcomes = landing.land_fetches(HttpService(service_url), windows, landed, run_time)
+    return _unless_failed(Store(spark, output).replace(outcomes), output)
 
 
-def fetch(spark, service_url, stations, station_ids, landed, history, quarantine, run_time, **window):
-    """Land stations' readings and merge them into the history at once."""
-    outcomes = land(spark, service_url, stations, station_ids, landed, run_time, **window)
-    merge_fetches(_landed_since(spark, landed, run_time.date()), history, quarantine)
-    return outcomes
+def fetch(spark, service_url, stations, station_ids, history, output, run_time, **window):
+    """Pull stations' readings into the history, and store what was added, updated or failed."""
+    service, chosen = HttpService(service_url), _chosen_stations(spark, stations, station_ids)
+    outcomes = landing.refresh_from_service(service, chosen, history, output, run_time=run_time, **window)
+    return _unless_failed(outcomes, output)
 
 
 def refresh(spark, data, station_ids, history, quarantine, run_time, **window):
     """Total a window of a data folder's readings by day and upsert them into the history."""
     tables = read_table(spark, data, "stations"), read_table(spark, data, "gauge_readings")
-    stored = refresh_history(*tables, history, quarantine, today=run_time.date(), station_ids=station_ids, **window)
+    stored = refresh_history(*tables, history, quarantine, run_time=run_time, station_ids=station_ids, **window)
     return stored.groupBy("origin").count()
 
 
 def import_history(spark, files, history, quarantine):
-    """Upsert a folder of <station>.csv daily rainfall files into the history."""
+    """Upsert daily rainfall CSV files or an export into the history."""
     return archive.import_history(spark, files, history, quarantine)
 
 
@@ -71,7 +70,7 @@ def import_observations(spark, files, observations, quarantine):
 
 def export_history(spark, history, output):
     """Export the history as CSV files."""
-    log.info("Exported to %s", write_history_csv(read_series(spark, history), output))
+    write_history_csv(read_series(spark, history), output)
 
 
 def train(spark, history, observations, model, quarantine, features):
@@ -79,10 +78,15 @@ def train(spark, history, observations, model, quarantine, features):
     return training.train_model(spark, history, observations, model, quarantine, features=features)
 
 
-def predict(spark, model, history):
-    """Show the tracks' current conditions."""
-    amounts = {name: millimetres(F.col(name), decimals=2) for name in FEATURES}
-    return publishing.predict_conditions(spark, model, history).withColumns(amounts)
+def promote(spark, history, observations, model, test_from, output):
+    """Fit a candidate, put it into service if it beats the live model on recent reports, and predict again."""
+    return releasing.retrain_and_promote(spark, history, observations, model, output, test_from)
+
+
+def predict(spark, model, history, output):
+    """Store every track's current condition."""
+    stored = Store(spark, output).replace(publishing.predict_conditions(spark, model, history))
+    return stored.withColumns({name: millimetres(F.col(name), decimals=2) for name in FEATURES})
 
 
 def report(spark, model, history, styles, output, run_time):
@@ -90,15 +94,15 @@ def report(spark, model, history, styles, output, run_time):
     return publishing.publish_reports(spark, model, history, styles, output, run_time).drop("recent")
 
 
-def site(spark, model, history, styles, output, run_time):
-    """Publish a static status page per track."""
-    publishing.publish_pages(spark, model, history, styles, output, run_time)
-    log.info("Published to %s", *Store(spark, output).folders())
+def site(spark, model, history, styles, stations, output, run_time):
+    """Publish a static site: an index and a status page per track."""
+    publishing.publish_site(spark, model, history, styles, output, run_time, stations)
+    log.info("Published %s/index.html", output)
 
 
-def morning_run(spark, landed, since, model, history, quarantine, output, run_time):
-    """Merge landed fetches, predict, publish, and show the conditions that changed."""
-    fetches = _landed_since(spark, landed, since)
+def morning_run(spark, landed, model, history, quarantine, output, run_time):
+    """Merge the fetches that have landed since the last run, predict, publish, and show the conditions that changed."""
+    fetches = stream_files(spark, landed, "landed_fetches")
     conditions = publishing.morning_run(fetches, model, history, quarantine, output, run_time)
     return conditions.where(~F.col("prediction").eqNullSafe(F.col("previous_prediction")))
 
@@ -109,13 +113,23 @@ def catch_up(spark, stream, data, output):
 
 
 def query(spark, name, data, output, run_time):
-    """Run a named query on a data folder and store its result."""
-    return Store(spark, output).replace(run_query(spark, name, data, run_time))
+    """Run a named query on a data folder. Its rows go to <output>/result, and all else it stores to <output>/job."""
+    return Store(spark, f"{output}/result").replace(run_query(spark, name, data, run_time, f"{output}/job"))
 
 
-def _landed_since(spark: SparkSession, path: str, since: date | None) -> DataFrame:
-    fetches = spark.read.schema(TABLES["landed_fetches"]).parquet(path)
-    return fetches.where(F.col("fetched_at") >= since) if since else fetches
+def _chosen_stations(spark: SparkSession, path: str | None, station_ids: Sequence[str] | None) -> DataFrame:
+    if bool(path) == bool(station_ids):
+        raise SystemExit("Give either --stations or --station-ids")
+    return Store(spark, path).read() if path else station_table(spark, station_ids)
+
+
+def _unless_failed(outcomes: DataFrame, path: str) -> DataFrame:
+    """End with a failure status if any station failed, so that a scheduler notices."""
+    failed = outcomes.where(F.col("status") != OK)
+    if count := failed.count():
+        failed.show(truncate=False)
+        raise SystemExit(f"{count} stations failed; the outcome of every station is stored at {path}")
+    return outcomes
 
 
 _COMMANDS = (
@@ -126,6 +140,7 @@ _COMMANDS = (
     import_observations,
     export_history,
     train,
+    promote,
     predict,
     report,
     site,
@@ -149,21 +164,21 @@ _WINDOW_OPTIONS = {
 
 _OPTIONS = {
     "data": {"required": True, "help": "folder of input tables"},
-    "files": {"required": True, "help": "folder of CSV files"},
-    "history": {"required": True, "help": "path of the daily history"},
+    "files": {"required": True, "help": "CSV file or folder"},
+    "history": {"required": True, "help": "path of the daily history; jobs that only read it also take CSV"},
     "landed": {"required": True, "help": "folder of landed fetches"},
     "model": {"required": True, "help": "path of the saved model; predictions also take an .onnx file"},
-    "observations": {"required": True, "help": "path of the runners' reports"},
-    "output": {"required": True, "help": "path to publish to"},
+    "observations": {"required": True, "help": "path of the runners' reports, as a table or as CSV"},
+    "output": {"required": True, "help": "path for the whole result"},
     "quarantine": {"required": True, "help": "path for refused input and its reasons"},
     "service_url": {"required": True, "help": "root URL of the rainfall service"},
     "name": {"required": True, "choices": sorted(named_queries()), "metavar": "NAME", "help": "one of %(choices)s"},
     "stream": {"required": True, "choices": _STREAMS},
+    "test_from": {"required": True, "type": date.fromisoformat, "help": "first date of the reports to test on"},
     "features": {"nargs": "+", "choices": FEATURES, "default": FEATURES},
     "run_time": {"type": _utc_time, "default": "now", "help": "ISO time of the run, UTC unless it says otherwise"},
-    "since": {"type": date.fromisoformat, "help": "leave out fetches made before this date"},
     "station_ids": {"nargs": "+", "metavar": "ID"},
-    "stations": {"help": "path of a table with the station_id of every station to fetch"},
+    "stations": {"help": "path of the station register"},
     "styles": {"help": "table of colours and descriptions, in place of the built-in ones"},
 }
 
@@ -174,7 +189,7 @@ def _options_of(command: Callable) -> dict[str, dict]:
 
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
-    """Run the command in ``arguments`` and show the first rows of its result."""
+    """Run the command in ``arguments`` and show the first rows of what it has stored."""
     parser = argparse.ArgumentParser(prog="puddlecast", description="Track conditions from rain-gauge readings.")
     parser.add_argument("--version", action="version", version=__version__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")

@@ -1,5 +1,7 @@
 """Arithmetic on dates and zoneless timestamps that does not depend on the session's time zone."""
 
+from datetime import UTC, datetime
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,6 +13,12 @@ def _epoch() -> Column:
     return F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
 
 
+def utc_moment(time: datetime) -> Column:
+    """``time`` in UTC as a zoneless timestamp. One without a zone is UTC already."""
+    plain = time.astimezone(UTC).replace(tzinfo=None) if time.tzinfo else time
+    return F.lit(plain.isoformat()).cast("timestamp_ntz")
+
+
 def seconds_between(start: Column, end: Column) -> Column:
     """Seconds from ``start`` to ``end``, fractions included."""
     return (end - start).cast("decimal(18,6)").cast("double")

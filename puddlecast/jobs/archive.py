@@ -3,20 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from puddlecast.functions.parsing import finite_decimal, iso_date
-from puddlecast.operators.frames import with_computed
 from puddlecast.operators.observations import parse_reports
 from puddlecast.operators.readings import invalid_readings, valid_readings
 from puddlecast.operators.series import compact_lines
-from puddlecast.schemas import STATION_DAY
+from puddlecast.schemas import SERIES_COLUMNS, TABLES
 from puddlecast.session import cached, concurrently
-from puddlecast.sources.csv_files import STATION_IN_FILE_NAME, STATION_IN_FOLDER_NAME, named_cells, read_csv_folder
+from puddlecast.sources.csv_files import FORM_HEADINGS, form_records, history_lines, last_totals
+from puddlecast.sources.folders import Folder
 from puddlecast.sources.history import History, daily_store
 from puddlecast.sources.store import Store
-
-# The headings that the two kinds of archived file must have, by the column that each becomes.
-HISTORY_HEADINGS = {"date_text": "date", "total_text": "rainfall_mm"}
-FORM_HEADINGS = {"observed_text": "Timestamp", "track_state": "State of the track"}
+from puddlecast.sources.tables import empty_table
 
 
 def store_clean_readings(readings: DataFrame, clean_path: str, quarantine_path: str) -> DataFrame:
@@ -33,23 +29,16 @@ def store_clean_readings(readings: DataFrame, clean_path: str, quarantine_path:
 def import_history(spark: SparkSession, files: DataFrame | str, history_path: str, quarantine_path: str) -> DataFrame:
     """Upsert daily rainfall files into the history, and return the history as stored.
 
-    ``files`` is a table of files or a folder of ``<station>.csv`` files; a missing folder holds none. Of several lines
-    for one date the last wins, and of several files the one with the greatest path.
+    ``files`` is a table of files, an export, or a folder of ``<station>.csv`` files; a missing folder holds none. Of
+    several lines for one date the last wins, and of several files the one with the greatest path.
     """
-    if isinstance(files, str):
-        files = read_csv_folder(spark, files, STATION_IN_FILE_NAME, missing_ok=True)
-    typed = with_computed(
-        named_cells(files, HISTORY_HEADINGS),
-        rain_date=iso_date(F.col("date_text")),
-        rainfall_mm=finite_decimal(F.col("total_text")),
-    )
-    reason = F.coalesce("file_fault", F.when(F.col("rain_date").isNull(), "bad_date"))
-    last_total = F.max_by("rainfall_mm", F.struct("file_path", "record_no")).alias("rainfall_mm")
+    if isinstance(files, str) and not Folder(spark, files).exists():
+        files = empty_table(spark, TABLES["history_files"])
     history = History(spark, history_path)
-    with cached(typed.drop(*HISTORY_HEADINGS).withColumn("reason", reason)) as lines:
+    with cached(history_lines(spark, files)) as lines:
         concurrently(
             spark,
-            lambda: history.upsert(_accepted(lines).groupBy(*STATION_DAY).agg(last_total)),
+            lambda: history.upsert(last_totals(_accepted(lines))),
             lambda: Store(spark, quarantine_path).replace(_refused(lines)),
         )
     return history.series()
@@ -62,9 +51,7 @@ def import_observations(
 
     ``files`` is a table of files or a folder with a subfolder per station; a missing folder is an error.
     """
-    if isinstance(files, str):
-        files = read_csv_folder(spark, files, STATION_IN_FOLDER_NAME)
-    typed = parse_reports(named_cells(files, FORM_HEADINGS))
+    typed = parse_reports(form_records(spark, files))
     reason = F.coalesce("file_fault", F.nullif("status", F.lit("ok")))
     columns = ["file_path", "station_id", "observed_at", "target"]
     with cached(typed.drop(*FORM_HEADINGS).withColumn("reason", reason)) as records:
@@ -79,10 +66,15 @@ def import_observations(
 def compact_history(spark: SparkSession, lines_path: str, history_path: str | None = None) -> DataFrame:
     """Keep the last line of every station and date, in place unless ``history_path`` names another store.
 
-    The old lines stay in force until the compacted ones are complete.
+    The old lines stay in force until the compacted ones are complete. A history that upserts maintain has no line ids
+    and is compact already, so it keeps its rows with all that they remember.
     """
-    compacted = compact_lines(Store(spark, lines_path).read())
-    return daily_store(spark, history_path or lines_path).replace(compacted)
+    lines, target = Store(spark, lines_path).read(), daily_store(spark, history_path or lines_path)
+    if "line_id" in lines.columns:
+        return target.replace(compact_lines(lines))
+    days = lines if target.path == lines_path else target.replace(lines)
+    as_lines = {"line_id": F.lit(None).cast("bigint"), "versions": F.lit(1).cast("bigint")}
+    return days.select(*SERIES_COLUMNS).withColumns(as_lines)
 
 
 def _accepted(records: DataFrame) -> DataFrame:

@@ -1,14 +1,35 @@
-"""Pulling readings from the remote service into the folder of landed fetches."""
+"""Fetching from the rainfall service: into the folder of landed fetches, or straight into the history."""
 
-from datetime import date, datetime
+import logging
+from datetime import UTC, date, datetime
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from puddlecast.operators.fetches import HTTP_OK
-from puddlecast.operators.refresh_windows import accepted_windows
-from puddlecast.operators.stations import rainfall_measures, with_measures
-from puddlecast.sources.http_service import STATION_SLICE, HttpService
+from puddlecast.functions.times import utc_moment
+from puddlecast.operators.answers import OK, answered_days, listed_measures, range_hints, station_outcomes
+from puddlecast.operators.refresh_windows import LATEST, LATEST_DAYS, accepted_windows, refresh_window
+from puddlecast.schemas import SERIES_COLUMNS, STATION_MEASURE, STATION_WINDOW
+from puddlecast.session import checkpointed, concurrently
+from puddlecast.sources.history import History
+from puddlecast.sources.service import AnsweringService
+from puddlecast.sources.store import Store
+
+log = logging.getLogger(__name__)
+
+
+class Fetch(NamedTuple):
+    """The stations' ``measures``, the ``pages`` of their readings, those by ``days``, and each station's outcome."""
+
+    measures: DataFrame
+    pages: DataFrame
+    days: DataFrame
+    outcomes: DataFrame
+
+    def of_sound_stations(self, rows: DataFrame) -> DataFrame:
+        """Leave out failed stations, whose totals might lack readings and would still replace complete ones."""
+        return rows.join(self.outcomes.where(F.col("status") != OK), "station_id", "left_anti")
 
 
 def windows_to_fetch(stations: DataFrame, start: date, end: date, requests: DataFrame | None = None) -> DataFrame:
@@ -17,47 +38,90 @@ def windows_to_fetch(stations: DataFrame, start: date, end: date, requests: Data
     return routine if requests is None else routine.unionByName(accepted_windows(requests).drop("request_id"))
 
 
-def land_fetches(service: HttpService, windows: DataFrame, landing_path: str, fetched_at: datetime) -> DataFrame:
-    """Ask for each station's rainfall measures and their readings, and append the answers to ``landing_path``.
+def fetch_windows(service: AnsweringService, windows: DataFrame) -> Fetch:
+    """Ask for each station's rainfall measures, and then for their readings in the station's windows."""
+    stations = windows.select("station_id").distinct()
+    listed = checkpointed(listed_measures(service.catalogues(stations)))
+    measures = listed.select(*STATION_MEASURE).dropna()
+    pages = service.answers(measures, windows)
+    days = checkpointed(answered_days(pages))
+    return Fetch(measures, pages, days, checkpointed(station_outcomes(stations, listed, days)))
+
 
-    A fetch holds all measures of a station for some whole days. A station with any failed request lands nothing.
-    Returns one row per station with its ``status`` and what was landed. ``fetched_at`` is in UTC.
+def land_fetches(service: AnsweringService, windows: DataFrame, landing_path: str, fetched_at: datetime) -> DataFrame:
+    """Fetch ``windows`` up to the date of ``fetched_at``, and append the answers to ``landing_path``.
+
+    A fetch holds all measures of a station for some whole days, with a row for each page. A failed station lands
+    nothing. Returns one row per station with its ``status``, ``measures`` and the ``readings`` landed.
     """
-    moment = F.lit(f"{fetched_at:%Y-%m-%d %H:%M:%S.%f}").cast("timestamp_ntz")
-    catalogues = service.catalogues(windows.select("station_id").distinct())
-    up_to_now = windows.withColumn("end_date", F.least("end_date", moment.cast("date")))
-    answers = service.answers(rainfall_measures(catalogues), up_to_now)
-    report = _station_report(catalogues, answers)
-
-    responses = F.sort_array(F.collect_list(F.struct("measure_id", "http_status", "body")))
-    fetches = (
-        answers.join(report.where(F.col("status") != "ok"), "station_id", "left_anti")
-        .groupBy(*STATION_SLICE)
-        .agg(responses.alias("responses"))
-        .withColumn("fetched_at", moment)
-    )
-    fetch_id = F.xxhash64(*STATION_SLICE, "fetched_at", "responses")
-    columns = [fetch_id.alias("fetch_id"), "station_id", "fetched_at", "start_date", "end_date", "responses"]
-    fetches.select(*columns).write.mode("append").parquet(landing_path)
-    return report
-
-
-def _station_report(catalogues: DataFrame, answers: DataFrame) -> DataFrame:
-    refused = ~F.col("http_status").eqNullSafe(HTTP_OK)
-    answered = answers.groupBy("station_id").agg(
-        F.max(refused).alias("refused"),
-        F.max(F.col("item_count").isNull()).alias("unreadable"),
-        F.sum("item_count").alias("readings"),
-    )
-    status = (
-        F.when(refused | F.col("refused"), "http_error")
-        .when(F.size("measure_ids") == 0, "no_measures")
-        .when(F.col("unreadable"), "bad_json")
-        .otherwise("ok")
-    )
-    landed = F.coalesce(F.when(status == "ok", F.col("readings")), F.lit(0))
-    return (
-        with_measures(catalogues)
-        .join(answered, "station_id", "left")
-        .select("station_id", status.alias("status"), F.size("measure_ids").alias("measures"), landed.alias("readings"))
+    moment = utc_moment(fetched_at)
+    fetch = fetch_windows(service, windows.withColumn("end_date", F.least("end_date", moment.cast("date"))))
+    # This window also brings a fetch's pages into one file, so a stream over the folder never sees half a fetch.
+    part_no = F.row_number().over(Window.partitionBy(*STATION_WINDOW).orderBy("measure_id", "page_no")) - 1
+    parts = fetch.of_sound_stations(fetch.pages).select(
+        F.xxhash64(*STATION_WINDOW, moment).alias("fetch_id"),
+        "station_id",
+        moment.alias("fetched_at"),
+        "start_date",
+        "end_date",
+        F.array(F.struct("measure_id", "http_status", "body")).alias("responses"),
+        part_no.alias("part_no"),
     )
+    parts.write.mode("append").option("maxRecordsPerFile", 0).parquet(landing_path)
+    return fetch.outcomes.withColumn("readings", F.when(F.col("status") == OK, F.col("readings")).otherwise(0))
+
+
+def refresh_from_service(
+    service: AnsweringService,
+    stations: DataFrame,
+    history_path: str,
+    report_path: str,
+    *,
+    mode: str = LATEST,
+    days: int = LATEST_DAYS,
+    start_date: date | None = None,
+    end_date: date | None = None,
+    today: date | None = None,
+    run_time: datetime | None = None,
+) -> DataFrame:
+    """Fetch a window of every station's readings and upsert their daily totals. Returns the report as stored.
+
+    The report has each station's outcome, the days that were added, updated and are now saved, and for a station
+    without readings the hint of :func:`explain_empty_fetches`. A failed station changes nothing and affects no other.
+    The totals are stamped with ``run_time``, by default now, and ``today`` is by default its date.
+    """
+    spark, run_time = stations.sparkSession, run_time or datetime.now(UTC)
+    windows = windows_to_fetch(stations, *refresh_window(mode, days, start_date, end_date, today or run_time.date()))
+    fetch, history, moment = fetch_windows(service, windows), History(spark, history_path), utc_moment(run_time)
+    totals = fetch.of_sound_stations(fetch.days).select(*SERIES_COLUMNS).dropna()
+    stamped = totals.withColumns({"fetched_at": moment, "fetch_id": F.xxhash64("station_id", moment)})
+    _, explained = concurrently(spark, lambda: history.upsert(stamped), lambda: _with_hints(service, fetch, windows))
+    counts = history.station_counts()
+    report = explained.join(counts, "station_id", "left").fillna(0, counts.drop("station_id").columns)
+    return _stored_report(report, report_path)
+
+
+def explain_empty_fetches(
+    service: AnsweringService, stations: DataFrame, start: date, end: date, report_path: str
+) -> DataFrame:
+    """Fetch a window and store the report, changing no history. Returns the report as stored.
+
+    For each station that is sound but has no readings, the service is asked for all that it has. The station's
+    ``hint`` is then ``probe_failed``, ``no_data``, or ``available`` with the dates and how the window missed them.
+    """
+    windows = windows_to_fetch(stations, start, end)
+    return _stored_report(_with_hints(service, fetch_windows(service, windows), windows), report_path)
+
+
+def _with_hints(service: AnsweringService, fetch: Fetch, windows: DataFrame) -> DataFrame:
+    empty = fetch.outcomes.where((F.col("status") == OK) & (F.col("readings") == 0))
+    held = answered_days(service.holdings(fetch.measures.join(empty, "station_id", "left_semi")))
+    hints = range_hints(windows.join(empty, "station_id", "left_semi").distinct(), held)
+    return fetch.outcomes.join(checkpointed(hints), "station_id", "left")
+
+
+def _stored_report(report: DataFrame, path: str) -> DataFrame:
+    stored = Store(report.sparkSession, path).replace(report)
+    if empty := stored.dropna(subset="hint").count():
+        log.warning("%d stations had no readings in the window; the report at %s says why", empty, path)
+    return stored

@@ -9,14 +9,18 @@ from puddlecast.jobs.refresh import merge_fetches
 from puddlecast.ml.linear_model import LIVE, load_model, with_prediction
 from puddlecast.ml.onnx_model import onnx_prediction, read_onnx_file
 from puddlecast.operators.features import latest_features
+from puddlecast.operators.site_index import index_pages, site_entries
 from puddlecast.operators.status import status_reports
-from puddlecast.operators.status_page import status_pages
+from puddlecast.operators.status_page import status_page_path, status_pages
 from puddlecast.schemas import STATION_DAY, TABLES
 from puddlecast.session import checkpointed
-from puddlecast.sources.history import History, read_series
+from puddlecast.sources.history import History
+from puddlecast.sources.inputs import Source, read_series
 from puddlecast.sources.pages import write_pages
+from puddlecast.sources.publication import publish, publish_json
 from puddlecast.sources.store import Store
-from puddlecast.sources.tables import small_table
+from puddlecast.sources.tables import empty_table, small_table
+from puddlecast.streaming.history import HistoryStream
 
 # Label, colour and advice for each condition, used where no table of styles is given.
 STYLES = (
@@ -26,11 +30,6 @@ STYLES = (
 )
 
 
-def json_publication(spark: SparkSession, path: str) -> Store:
-    """A store of JSON lines in which unknown values are spelled out as nulls."""
-    return Store(spark, path, file_format="json", options={"ignoreNullFields": "false"})
-
-
 def saved_prediction(spark: SparkSession, model_path: str, name: str = LIVE) -> Column:
     """The prediction of a saved model, which is a table of coefficients or an ``.onnx`` file."""
     if model_path.endswith(".onnx"):
@@ -38,37 +37,38 @@ def saved_prediction(spark: SparkSession, model_path: str, name: str = LIVE) ->
     return load_model(Store(spark, model_path).read(), name).prediction()
 
 
-def predict_conditions(spark: SparkSession, model_path: str, history_path: str, name: str = LIVE) -> DataFrame:
+def predict_conditions(spark: SparkSession, model_path: str, history: Source, name: str = LIVE) -> DataFrame:
     """Each station's newest day with its features and condition. The model and some history must exist."""
     prediction = saved_prediction(spark, model_path, name)
-    return with_prediction(latest_features(read_series(spark, history_path)), prediction)
+    return with_prediction(latest_features(read_series(spark, history)), prediction)
 
 
 def publish_reports(
-    spark: SparkSession,
-    model_path: str,
-    history_path: str,
-    styles_path: str | None,
-    output_path: str,
-    run_time: datetime,
+    spark: SparkSession, model_path: str, history: Source, styles_path: str | None, output_path: str, run_time: datetime
 ) -> DataFrame:
     """Publish one JSON status record per station, and return the records as published."""
-    reports = _reports(spark, model_path, history_path, styles_path, run_time)
-    return json_publication(spark, output_path).replace(reports)
+    return publish_json(_reports(spark, model_path, history, styles_path, run_time), output_path)
 
 
-def publish_pages(
+def publish_site(
     spark: SparkSession,
     model_path: str,
-    history_path: str,
+    history: Source,
     styles_path: str | None,
     output_path: str,
     run_time: datetime,
-) -> DataFrame:
-    """Publish a site with one static page per station, and return the pages."""
-    pages = status_pages(checkpointed(_reports(spark, model_path, history_path, styles_path, run_time)))
-    Store(spark, output_path).replace_files(partial(write_pages, pages))
-    return pages
+    stations_path: str | None = None,
+) -> tuple[DataFrame, DataFrame]:
+    """Publish a status page per station and an ``index.html`` that leads to all. Returns the pages and the entries.
+
+    The index goes by the names and areas of the register at ``stations_path``; without one it lists station ids.
+    """
+    stations = Store(spark, stations_path).read() if stations_path else empty_table(spark, TABLES["stations"])
+    reports = checkpointed(_reports(spark, model_path, history, styles_path, run_time))
+    pages, entries = status_pages(reports), site_entries(reports, stations)
+    files = pages.select(status_page_path().alias("page_path"), "html").unionByName(index_pages(entries))
+    publish(spark, output_path, partial(write_pages, files))
+    return pages, entries
 
 
 def morning_run(
@@ -76,6 +76,7 @@ def morning_run(
 ) -> DataFrame:
     """Merge landed fetches into the history, predict, and publish each condition beside the one before the run.
 
+    If ``fetches`` is a stream of files, only those that no earlier morning run has merged into this history are read.
     A stage that fails ends the run. Starting again with the same ``run_time`` resumes it: a merge that was committed
     is not repeated, and the previous conditions still come from the history before it.
     """
@@ -83,14 +84,17 @@ def morning_run(
     prediction = saved_prediction(spark, model_path)
     history, tag = History(spark, history_path), f"morning-run-{run_time.isoformat()}"
     before = latest_features(history.series_before(tag)).select("station_id", prediction.alias("previous_prediction"))
-    merge_fetches(fetches, history_path, quarantine_path, tag)
+    if fetches.isStreaming:
+        HistoryStream(spark, f"{history_path}/_morning-run", history_path, quarantine_path, tag).catch_up(fetches)
+    else:
+        merge_fetches(fetches, history_path, quarantine_path, tag)
     newest = latest_features(read_series(spark, history_path))
     after = newest.select(*STATION_DAY, "rain_7d", prediction.alias("prediction"))
-    return json_publication(spark, output_path).replace(after.join(before, "station_id", "left"))
+    return publish_json(after.join(before, "station_id", "left"), output_path)
 
 
 def _reports(
-    spark: SparkSession, model_path: str, history_path: str, styles_path: str | None, run_time: datetime
+    spark: SparkSession, model_path: str, history: Source, styles_path: str | None, run_time: datetime
 ) -> DataFrame:
     styles = Store(spark, styles_path).read() if styles_path else small_table(spark, STYLES, TABLES["condition_styles"])
-    return status_reports(read_series(spark, history_path), saved_prediction(spark, model_path), styles, run_time)
+    return status_reports(read_series(spark, history), saved_prediction(spark, model_path), styles, run_time)

@@ -1,14 +1,14 @@
 """Keeping the daily history current. Every job here may be run again after a stop: upserts are idempotent."""
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import UTC, date, datetime, time
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from puddlecast.functions.times import utc_moment
 from puddlecast.operators import fetches as landed
 from puddlecast.operators import refresh, refresh_windows
-from puddlecast.operators.readings import valid_readings
 from puddlecast.session import cached, concurrently
 from puddlecast.sources.history import History
 from puddlecast.sources.store import Store
@@ -26,15 +26,18 @@ def refresh_history(
     start_date: date | None = None,
     end_date: date | None = None,
     today: date | None = None,
+    run_time: datetime | None = None,
     station_ids: Sequence[str] | None = None,
 ) -> DataFrame:
     """Total a window of readings by day and upsert them, for all stations or those in ``station_ids``.
 
     A station without a rainfall measure or with a malformed time is listed at ``failures_path`` and affects no other.
+    No fetch made before ``run_time`` can replace the new totals; by default that is the start of ``today``, or now.
     Returns the whole history as stored, each day marked as added, updated or kept.
     """
     spark = stations.sparkSession
-    start, end = refresh_windows.refresh_window(mode, days, start_date, end_date, today)
+    run_time = run_time or (datetime.combine(today, time()) if today else datetime.now(UTC))
+    start, end = refresh_windows.refresh_window(mode, days, start_date, end_date, today or run_time.date())
     if station_ids is not None:
         stations = station_table(spark, station_ids).join(stations, "station_id", "left")
         readings = readings.where(F.col("station_id").isin(*station_ids))
@@ -42,20 +45,22 @@ def refresh_history(
     with cached(refresh.fetched_days(stations, readings, start, end)) as fetched:
         concurrently(
             spark,
-            lambda: history.upsert(refresh.new_totals(fetched)),
+            lambda: history.upsert(refresh.new_totals(fetched).withColumn("fetched_at", utc_moment(run_time))),
             lambda: Store(spark, failures_path).replace(refresh.failed_stations(stations, fetched)),
         )
     return history.with_origin()
 
 
-def refresh_requested(requests: DataFrame, readings: DataFrame, history_path: str, rejected_path: str) -> DataFrame:
-    """Work off a queue of requests as one upsert, and return the history with each day's origin."""
+def refresh_requested(
+    requests: DataFrame, readings: DataFrame, history_path: str, rejected_path: str, run_time: datetime | None = None
+) -> DataFrame:
+    """Work off a queue of requests as one upsert made at ``run_time``, and return the history with each day's origin."""
     spark = requests.sparkSession
-    history = History(spark, history_path)
-    totals = refresh_windows.totals_in_windows(valid_readings(readings), refresh_windows.accepted_windows(requests))
+    history, windows = History(spark, history_path), refresh_windows.accepted_windows(requests)
+    totals = refresh_windows.totals_in_windows(refresh_windows.readings_for_windows(readings, windows), windows)
     concurrently(
         spark,
-        lambda: history.upsert(totals),
+        lambda: history.upsert(totals.withColumn("fetched_at", utc_moment(run_time or datetime.now(UTC)))),
         lambda: Store(spark, rejected_path).replace(refresh_windows.rejected_requests(requests)),
     )
     return history.with_origin()
@@ -66,16 +71,22 @@ def merge_fetches(fetches: DataFrame, history_path: str, quarantine_path: str, t
 
     The newest fetch of a day wins in whatever order fetches are merged. Bad fetches join the quarantine once each.
     """
-    spark = fetches.sparkSession
-    history = History(spark, history_path)
-    quarantine = Store(spark, quarantine_path, partition=F.unix_date(F.col("fetched_at").cast("date")))
+    history = History(fetches.sparkSession, history_path)
+    upsert_fetches(fetches, history, fetch_quarantine(fetches.sparkSession, quarantine_path), tag)
+    return history.last_written()
+
+
+def fetch_quarantine(spark: SparkSession, path: str, keep_versions: int | None = None) -> Store:
+    return Store(spark, path, F.col("fetched_at").cast("date"), keep_versions=keep_versions)
+
+
+def upsert_fetches(fetches: DataFrame, history: History, quarantine: Store, tag: str | None) -> None:
     with cached(landed.assess_fetches(fetches)) as assessed:
         concurrently(
-            spark,
+            fetches.sparkSession,
             lambda: history.upsert(landed.newest_totals(assessed), tag),
             lambda: quarantine.upsert(landed.rejected_fetches(assessed), ["fetch_id"]),
         )
-    return history.last_written()
 
 
 def audit_refresh(

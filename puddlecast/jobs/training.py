@@ -1,4 +1,4 @@
-"""Training jobs. Each reads a history and a table of observations from their paths; a missing one is an error."""
+"""Training jobs. Each takes a history and the observations as tables or paths; a missing one is an error."""
 
 import logging
 from collections.abc import Mapping, Sequence
@@ -14,22 +14,22 @@ from puddlecast.operators.features import FEATURES
 from puddlecast.operators.observations import invalid_reports, labelled_days, total_votes, valid_reports
 from puddlecast.schemas import STATION_DAY
 from puddlecast.session import checkpointed, concurrently
-from puddlecast.sources.history import read_series
+from puddlecast.sources.inputs import Source, read_observations, read_series
 from puddlecast.sources.store import Store
 
 log = logging.getLogger(__name__)
 
 
-def training_days(spark: SparkSession, history_path: str, observations_path: str) -> DataFrame:
+def training_days(spark: SparkSession, history: Source, observations: Source) -> DataFrame:
     """The labelled days, computed once for the many passes of a fit."""
-    reports = valid_reports(Store(spark, observations_path).read())
-    return checkpointed(labelled_days(read_series(spark, history_path), reports))
+    series = read_series(spark, history)
+    return checkpointed(labelled_days(series, valid_reports(read_observations(spark, observations, series))))
 
 
 def train_model(
     spark: SparkSession,
-    history_path: str,
-    observations_path: str,
+    history: Source,
+    observations: Source,
     model_path: str,
     quarantine_path: str | None = None,
     *,
@@ -39,50 +39,52 @@ def train_model(
 ) -> DataFrame:
     """Fit the classifier on all labelled reports and save it in place of the last one. Returns it as loaded again."""
     check_features(features)
+    series = read_series(spark, history)
+    reports = read_observations(spark, observations, series)
 
     def fit_and_save() -> DataFrame:
-        fit = fit_classifier(training_days(spark, history_path, observations_path), features, classes)
+        fit = fit_classifier(checkpointed(labelled_days(series, valid_reports(reports))), features, classes)
         log.info("Fitted model %s on %s with reports per class %s", name, list(features), fit.class_rows)
         return Store(spark, model_path).replace(fit.to_table(spark, name))
 
     def set_aside() -> None:
         if quarantine_path:
-            Store(spark, quarantine_path).replace(invalid_reports(Store(spark, observations_path).read()))
+            Store(spark, quarantine_path).replace(invalid_reports(reports))
 
     return concurrently(spark, fit_and_save, set_aside)[0]
 
 
 def train_per_station(
-    spark: SparkSession, history_path: str, observations_path: str, models_path: str, skipped_path: str
+    spark: SparkSession, history: Source, observations: Source, models_path: str, skipped_path: str
 ) -> DataFrame:
     """Fit and save a model per station, and list the stations that get none. Returns the models as stored."""
-    days = training_days(spark, history_path, observations_path)
+    days = training_days(spark, history, observations)
     models = Store(spark, models_path).replace(station_models.fit_station_models(days))
     Store(spark, skipped_path).replace(station_models.stations_without_model(days, models))
     return models
 
 
-def choose_penalty(spark: SparkSession, history_path: str, observations_path: str, report_path: str) -> DataFrame:
+def choose_penalty(spark: SparkSession, history: Source, observations: Source, report_path: str) -> DataFrame:
     """Cross-validate the penalty strengths, report the best at ``report_path``, and return the loss of every fit."""
-    folds = experiments.cross_validate(training_days(spark, history_path, observations_path))
+    folds = experiments.cross_validate(training_days(spark, history, observations))
     Store(spark, report_path).replace(experiments.best_penalty(folds))
     return folds
 
 
-def evaluate_holdout(spark: SparkSession, history_path: str, observations_path: str, test_from: date) -> DataFrame:
+def evaluate_holdout(spark: SparkSession, history: Source, observations: Source, test_from: date) -> DataFrame:
     """Train on the reports before ``test_from``, and return precision and recall per class on the rest."""
-    past, future = _split_at(training_days(spark, history_path, observations_path), test_from)
+    past, future = split_at(training_days(spark, history, observations), test_from)
     return evaluation.precision_and_recall(future, fit_classifier(past).model)
 
 
 def train_challenger(
-    spark: SparkSession, history_path: str, observations_path: str, model_path: str, report_path: str, test_from: date
+    spark: SparkSession, history: Source, observations: Source, model_path: str, report_path: str, test_from: date
 ) -> DataFrame:
     """Fit and save a forest on the reports before ``test_from``, and return its probabilities for later days.
 
     Its loss on those days is written to ``report_path`` beside that of a linear model of the same reports.
     """
-    past, future = _split_at(training_days(spark, history_path, observations_path), test_from)
+    past, future = split_at(training_days(spark, history, observations), test_from)
     linear, forest = concurrently(spark, lambda: fit_classifier(past), lambda: challenger.fit_forest(past))
     scored = challenger.with_forest_probabilities(future, forest)
     forest_loss = evaluation.log_loss(scored).withColumn("model", F.lit("forest"))
@@ -95,6 +97,7 @@ def train_challenger(
     return scored.select(*STATION_DAY, total_votes().alias("test_rows"), *evaluation.PROBABILITIES)
 
 
-def _split_at(days: DataFrame, test_from: date) -> tuple[DataFrame, DataFrame]:
+def split_at(days: DataFrame, test_from: date) -> tuple[DataFrame, DataFrame]:
+    """The days before ``test_from``, and the others."""
     later = F.col("rain_date") >= test_from
     return days.where(~later), days.where(later)

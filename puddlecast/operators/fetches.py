@@ -1,5 +1,7 @@
 """Landed answers of the rainfall service: one row per delivered fetch, with a JSON body per measure.
 
+A large fetch comes as several rows of one answer each, numbered from 0 by ``part_no``; otherwise that is null.
+
 Bodies are by far the largest part of a fetch. Wherever the result is smaller than they are, they are parsed and
 reduced inside their own row, and only the result is shuffled.
 """
@@ -11,12 +13,11 @@ from puddlecast.functions.amounts import denoised
 from puddlecast.functions.envelopes import READING_ITEMS, envelope_items
 from puddlecast.functions.parsing import finite_decimal, is_service_time, written_date
 from puddlecast.functions.times import SECONDS_PER_HOUR, epoch_seconds
+from puddlecast.operators.answers import ANSWER_LIMIT, HTTP_OK
 from puddlecast.operators.frames import spread, with_computed
 from puddlecast.schemas import STATION_DAY
 
-HTTP_OK = 200
-# The service cuts an answer off after this many items.
-ANSWER_LIMIT = 10_000
+_PART = ["fetch_id", "part_no"]
 
 
 def _items(response: Column) -> Column:
@@ -36,10 +37,10 @@ def _fault(status: Column, items: Column) -> Column:
 
 
 def _responses(fetches: DataFrame) -> DataFrame:
-    listed = fetches.select("fetch_id", "station_id", F.posexplode("responses").alias("index", "response"))
+    listed = fetches.select(*_PART, "station_id", F.posexplode("responses").alias("index", "response"))
     return with_computed(listed, items=_items(F.col("response"))).select(
         "fetch_id",
-        (F.col("index") + 1).alias("response_no"),
+        (F.coalesce("part_no", F.lit(0)) + F.col("index") + 1).alias("response_no"),
         "station_id",
         "response.measure_id",
         "response.http_status",
@@ -50,7 +51,7 @@ def _responses(fetches: DataFrame) -> DataFrame:
 def unpack_items(fetches: DataFrame) -> DataFrame:
     """One row per item of every readable answer, with its place in the fetch. A fetch delivered twice counts once."""
     return (
-        _responses(spread(fetches, "fetch_id").dropDuplicates(["fetch_id"]))
+        _responses(spread(fetches, *_PART).dropDuplicates(_PART))
         .select("*", F.posexplode("items").alias("index", "item"))
         .select(
             "fetch_id",
@@ -90,6 +91,8 @@ def assess_fetches(fetches: DataFrame) -> DataFrame:
     def dated_value(item: Column) -> Column:
         return F.struct(written_date(item["dateTime"]).alias("day"), finite_decimal(item["value"]).alias("value"))
 
+    if "part_no" not in fetches.columns:
+        fetches = fetches.withColumn("part_no", F.lit(None).cast("int"))
     answered = with_computed(spread(fetches), answers=F.transform("responses", read))
     faults = F.transform("answers", lambda answer: _fault(answer["status"], answer["items"]))
     values = F.transform(F.flatten(F.col("answers.items")), dated_value)
@@ -118,13 +121,21 @@ def _sum_by_day(sorted_days: Column, values: Column) -> Column:
 
 
 def rejected_fetches(assessed: DataFrame) -> DataFrame:
-    """The fetches that cannot be used, once each and as they landed, with the ``reason``."""
-    return assessed.where(F.col("reason").isNotNull()).drop("totals").dropDuplicates(["fetch_id"])
+    """The fetches or parts that cannot be used, once each and as they landed, with the ``reason``."""
+    return assessed.where(F.col("reason").isNotNull()).drop("totals").dropDuplicates(_PART)
 
 
 def fetch_totals(assessed: DataFrame) -> DataFrame:
-    """One row per good delivery and date that it has a total for."""
-    return assessed.select("station_id", "fetched_at", "fetch_id", F.inline_outer("totals")).dropna(subset="rain_date")
+    """One row per fetch whose parts are all good and date that it has a total for."""
+    key = [*STATION_DAY, "fetched_at", "fetch_id"]
+    return (
+        assessed.select("station_id", "fetched_at", *_PART, "reason", F.inline_outer("totals"))
+        .distinct()
+        .withColumn("faults", F.count("reason").over(Window.partitionBy("fetch_id")))
+        .where((F.col("faults") == 0) & F.col("rain_date").isNotNull())
+        .groupBy(*key)
+        .agg(F.sum("rainfall_mm").alias("rainfall_mm"))
+    )
 
 
 def newest_totals(assessed: DataFrame) -> DataFrame:
@@ -141,7 +152,7 @@ def total_versions(assessed: DataFrame) -> DataFrame:
     """
     hour_key = [*STATION_DAY, "hour"]
     in_hour = Window.partitionBy(*hour_key).orderBy("fetched_at", "fetch_id")
-    totals = fetch_totals(assessed).withColumn("rainfall_mm", denoised(F.col("rainfall_mm"))).distinct()
+    totals = fetch_totals(assessed).withColumn("rainfall_mm", denoised(F.col("rainfall_mm")))
     changes = (
         with_computed(totals, hour=F.floor(epoch_seconds(F.col("fetched_at")) / SECONDS_PER_HOUR))
         .withColumn("before", F.lag("rainfall_mm").over(in_hour))

@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 ROWS_PER_TASK = 1_000_000
 # Bounds the broadcast list of hot keys. A key that misses the list holds under a hundred-thousandth of the rows.
 _SALTED_KEYS = 100_000
+_EVEN_PIECES = 16
+BROADCAST_ROWS = 500_000
 
 
 def with_computed(frame: DataFrame, **columns: Column) -> DataFrame:
@@ -45,3 +47,13 @@ def salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str =
     dealt = with_salt(rows, F.spark_partition_id() % pieces)
     repeated = with_salt(lookup, F.explode(F.sequence(F.lit(0), pieces - 1)))
     return dealt.join(repeated, [*keys, "salt"], how).drop("salt")
+
+
+def evenly_salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    """Like :func:`salted_join`, but every key is dealt over the same number of tasks, so ``rows`` is read only once.
+
+    All of ``lookup`` is repeated that often, which suits one that is far smaller than ``rows``.
+    """
+    dealt = rows.withColumn("salt", F.spark_partition_id() % _EVEN_PIECES)
+    repeated = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(_EVEN_PIECES - 1))))
+    return dealt.join(repeated, [*keys, "salt"], how).drop("salt")

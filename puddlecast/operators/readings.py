@@ -82,13 +82,19 @@ def current_readings(valid: DataFrame) -> DataFrame:
 
     ``deliveries`` and ``delivered_mm`` count and sum everything that was sent for it.
     """
-    return valid.groupBy("station_id", "reading_at", "measure_id").agg(
-        F.col("reading_at").cast("date").alias("rain_date"),
-        F.max(F.struct("received_at", "rainfall_mm"))["rainfall_mm"].alias("rainfall_mm"),
-        F.max("received_at").alias("received_at"),
+    reading = ["station_id", "reading_at", "measure_id"]
+    # Two steps, because one maximum over a pair of values would make Spark sort every reading instead of hashing it.
+    arrivals = valid.groupBy(*reading, "received_at").agg(
+        F.max("rainfall_mm").alias("rainfall_mm"),
         F.count("*").alias("deliveries"),
         F.sum("rainfall_mm").alias("delivered_mm"),
     )
+    return arrivals.groupBy(*reading).agg(
+        F.col("reading_at").cast("date").alias("rain_date"),
+        F.max_by("rainfall_mm", "received_at").alias("rainfall_mm"),
+        F.sum("deliveries").alias("deliveries"),
+        F.sum("delivered_mm").alias("delivered_mm"),
+    )
 
 
 def corrected_totals(valid: DataFrame) -> DataFrame:

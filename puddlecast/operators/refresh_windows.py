@@ -6,9 +6,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from puddlecast.functions.parsing import iso_date
-from puddlecast.operators.frames import with_computed
+from puddlecast.operators.frames import BROADCAST_ROWS, salted_join, with_computed
+from puddlecast.operators.readings import parse_readings, readings_between
 from puddlecast.operators.series import days_so_far
-from puddlecast.schemas import SERIES_COLUMNS, STATION_DAY
+from puddlecast.schemas import SERIES_COLUMNS, STATION_DAY, STATION_WINDOW
 
 # The two refresh modes and how many days each looks back unless told otherwise.
 LATEST = "latest"
@@ -93,33 +94,64 @@ def totals_in_windows(valid: DataFrame, windows: DataFrame) -> DataFrame:
     )
 
 
+def readings_for_windows(readings: DataFrame, windows: DataFrame) -> DataFrame:
+    """Raw readings cut down to what ``windows`` can reach, and only then parsed.
+
+    The span of all windows is pushed into the scan. Their stations are a second filter, if few enough to broadcast.
+    """
+    open_windows = windows.where(F.col("start_date") <= F.col("end_date"))
+    first, last, n_stations = open_windows.agg(
+        F.min(F.unix_date("start_date")), F.max(F.unix_date("end_date")), F.count_distinct("station_id")
+    ).first()
+    in_span = readings_between(readings, _nearest_date(first), _nearest_date(last)) if n_stations else readings.limit(0)
+    if n_stations <= BROADCAST_ROWS:
+        in_span = in_span.join(F.broadcast(open_windows.select("station_id").distinct()), "station_id", "left_semi")
+    return parse_readings(in_span).select(*SERIES_COLUMNS).dropna()
+
+
+def _nearest_date(unix_day: int) -> date:
+    return date.fromordinal(min(max(date(1970, 1, 1).toordinal() + unix_day, 1), date.max.toordinal()))
+
+
 def window_slices(windows: DataFrame, keys: list[str], days: int) -> DataFrame:
-    """Cut windows along a fixed grid of ``days``. The windows of one key within a grid cell become one slice."""
+    """Cut windows along a fixed grid of ``days``. Within a grid cell, a key's windows that touch become one slice."""
     first, last = F.unix_date("start_date"), F.unix_date("end_date")
     cell = F.explode(F.sequence(first - F.pmod(first, F.lit(days)), last, F.lit(days)))
+    in_order = Window.partitionBy(*keys, "cell").orderBy("first")
+    after_gap = F.col("first") > F.max("last").over(in_order.rowsBetween(Window.unboundedPreceding, -1)) + 1
     return (
         windows.where(first <= last)
         .withColumn("cell", cell)
-        .groupBy(*keys, "cell")
+        .groupBy(*keys, "cell", F.greatest(first, "cell").alias("first"))
+        .agg(F.max(F.least(last, F.col("cell") + days - 1)).alias("last"))
+        .withColumn("after_gap", after_gap)
+        .withColumn("slice", F.count_if("after_gap").over(in_order))
+        .groupBy(*keys, "cell", "slice")
         .agg(
-            F.date_from_unix_date(F.min(F.greatest(first, "cell"))).alias("start_date"),
-            F.date_from_unix_date(F.max(F.least(last, F.col("cell") + days - 1))).alias("end_date"),
+            F.date_from_unix_date(F.min("first")).alias("start_date"),
+            F.date_from_unix_date(F.max("last")).alias("end_date"),
         )
-        .drop("cell")
+        .drop("cell", "slice")
     )
 
 
+def window_days(windows: DataFrame) -> DataFrame:
+    """Every station and date that a window covers, once."""
+    dates = F.explode(F.sequence("start_date", "end_date")).alias("rain_date")
+    return window_slices(windows, ["station_id"], HISTORICAL_DAYS).select("station_id", dates)
+
+
 def window_coverage(windows: DataFrame, dated_readings: DataFrame) -> DataFrame:
     """How many readings each window holds and, if none, on which side it overshoots the station's data.
 
     A window's count is the difference of the station's running count at its two edges, so the work grows with
-    requests plus days and not with their product.
+    distinct windows plus days and not with their product.
     """
     edge = F.array(
         F.struct(F.date_sub("start_date", 1).alias("rain_date"), F.lit(-1).alias("sign")),
         F.struct(F.col("end_date").alias("rain_date"), F.lit(1).alias("sign")),
     )
-    edges = windows.select("*", F.inline(edge))
+    edges = windows.select(*STATION_WINDOW).distinct().select("*", F.inline(edge))
     station = Window.partitionBy("station_id")
     reading_date = F.when(F.col("readings") > 0, F.col("rain_date"))
     running = (
@@ -134,18 +166,18 @@ def window_coverage(windows: DataFrame, dated_readings: DataFrame) -> DataFrame:
             F.max(reading_date).over(station).alias("latest_date"),
         )
     )
-    empty = F.col("readings") == 0
-    return (
+    counted = (
         edges.join(running, STATION_DAY)
-        .groupBy(*windows.columns, "earliest_date", "latest_date")
+        .groupBy(*STATION_WINDOW, "earliest_date", "latest_date")
         .agg(F.greatest(F.sum(F.col("sign") * F.col("so_far")), F.lit(0)).alias("readings"))
-        .select(
-            "request_id",
-            "station_id",
-            "readings",
-            "earliest_date",
-            "latest_date",
-            (empty & (F.col("start_date") < F.col("earliest_date"))).eqNullSafe(True).alias("starts_before"),
-            (empty & (F.col("end_date") > F.col("latest_date"))).eqNullSafe(True).alias("ends_after"),
-        )
+    )
+    empty = F.col("readings") == 0
+    return salted_join(windows, counted, STATION_WINDOW).select(
+        "request_id",
+        "station_id",
+        "readings",
+        "earliest_date",
+        "latest_date",
+        (empty & (F.col("start_date") < F.col("earliest_date"))).eqNullSafe(True).alias("starts_before"),
+        (empty & (F.col("end_date") > F.col("latest_date"))).eqNullSafe(True).alias("ends_after"),
     )

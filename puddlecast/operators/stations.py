@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from puddlecast.functions.envelopes import MEASURE_ITEMS, envelope_items
-from puddlecast.operators.frames import salted_join, with_computed
+from puddlecast.operators.frames import evenly_salted_join, with_computed
 
 RAINFALL = "rainfall"
 UNKNOWN_AREA = "unknown"
@@ -52,5 +52,5 @@ def with_area(rows: DataFrame, stations: DataFrame, skewed: bool = False) -> Dat
     is not hinted: Spark broadcasts it only while it is small.
     """
     areas, key = stations.select("station_id", "area"), ["station_id"]
-    placed = salted_join(rows, areas, key, "left") if skewed else rows.join(areas, key, "left")
+    placed = evenly_salted_join(rows, areas, key, "left") if skewed else rows.join(areas, key, "left")
     return placed.fillna({"area": UNKNOWN_AREA})

@@ -9,6 +9,8 @@ from puddlecast.functions.formatting import escape_html, fixed_point, millimetre
 from puddlecast.schemas import STATION_DAY
 
 _UNKNOWN = "no data"
+# File systems allow 255 bytes in a name.
+_LONGEST_NAME = 200
 
 _PAGE = """<!DOCTYPE html>
 <html lang="en">
@@ -46,7 +48,21 @@ caption {{ text-align: left; font-weight: bold }}
 _DAY = '<tr><th>{date}</th><td>{amount}</td><td class="chart"><div style="width: {width}%"></div></td></tr>'
 
 
-def _fill(template: str, **fields: Column) -> Column:
+def address_part(name: Column) -> Column:
+    """``name`` as it can stand in a file name and in a link alike. An overlong one is hashed."""
+    escaped = F.url_encode(name)
+    for character, spelling in {"+": "%20", "*": "%2A", "%": "~"}.items():
+        escaped = F.replace(escaped, F.lit(character), F.lit(spelling))
+    return F.when(F.length(escaped) <= _LONGEST_NAME, escaped).otherwise(F.concat(F.lit("~~"), F.sha2(name, 256)))
+
+
+def status_page_path() -> Column:
+    """The address of a station's page within the site."""
+    return F.concat(F.lit("station-"), address_part(F.col("station_id")), F.lit(".html"))
+
+
+def fill(template: str, **fields: Column) -> Column:
+    """``template`` with each ``{name}`` replaced by its column, or by "no data" where that is null."""
     pieces = []
     for text, name, _, _ in Formatter().parse(template):
         pieces.append(F.lit(text))
@@ -57,12 +73,12 @@ def _fill(template: str, **fields: Column) -> Column:
 
 def _day_row(day: Column) -> Column:
     width = fixed_point(F.greatest(day["width_pct"], F.lit(0.0)))
-    return _fill(_DAY, date=day["rain_date"], amount=millimetres(day["rainfall_mm"]), width=width)
+    return fill(_DAY, date=day["rain_date"], amount=millimetres(day["rainfall_mm"]), width=width)
 
 
 def status_pages(reports: DataFrame) -> DataFrame:
     """One ``html`` page per status report. All text that comes from data is escaped."""
-    html = _fill(
+    html = fill(
         _PAGE,
         station=escape_html(F.col("station_id")),
         date=F.col("rain_date"),

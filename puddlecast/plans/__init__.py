@@ -1,5 +1,7 @@
 """Named queries over a data folder. Each takes ``(spark, data_dir)`` and returns a DataFrame.
 
-Queries that store something do so in a fresh folder under ``spark.checkpoint.dir`` and leave the data folder alone.
+Queries that store something do so under their ``output``, by default a fresh folder in ``spark.checkpoint.dir``, and
+leave the data folder alone.
+
 Beside each module, ``<module>_sql`` states the same results in plain DuckDB SQL, and the tests compare the two.
 """

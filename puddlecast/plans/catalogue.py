@@ -6,9 +6,9 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from puddlecast.plans import conditions, features, history, ingestion, monitoring, quality, streams, training
+from puddlecast.plans import conditions, features, history, ingestion, monitoring, quality, service, streams, training
 
-_MODULES = (ingestion, history, quality, features, conditions, monitoring, training, streams)
+_MODULES = (ingestion, service, history, quality, features, conditions, monitoring, training, streams)
 
 
 def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
@@ -21,11 +21,14 @@ def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     }
 
 
-def run_query(spark: SparkSession, name: str, data_dir: str, run_time: datetime) -> DataFrame:
+def run_query(
+    spark: SparkSession, name: str, data_dir: str, run_time: datetime, output: str | None = None
+) -> DataFrame:
     """Run a query as of ``run_time``. One that scans a range or holds out test data takes the month before."""
     function = named_queries()[name]
     last_month_end = run_time.date() - timedelta(days=run_time.day)
-    dates = {
+    known = {
+        "output": output,
         "run_time": run_time,
         "today": run_time.date(),
         "start": last_month_end.replace(day=1),
@@ -33,4 +36,4 @@ def run_query(spark: SparkSession, name: str, data_dir: str, run_time: datetime)
         "test_from": last_month_end.replace(day=1),
     }
     accepted = inspect.signature(function).parameters
-    return function(spark, data_dir, **{argument: dates[argument] for argument in dates if argument in accepted})
+    return function(spark, data_dir, **{argument: known[argument] for argument in known if argument in accepted})

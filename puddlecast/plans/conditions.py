@@ -40,21 +40,35 @@ def recent_rainfall_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     return rainfall_bars(Inputs(spark, data_dir).series())
 
 
-def publish_status_report(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
+def publish_status_report(
+    spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME, output: str | None = None
+) -> DataFrame:
     """Every track's status record as published in JSON, without the nested recent days."""
-    paths = map(Inputs(spark, data_dir).path, _REPORT_TABLES)
-    return publishing.publish_reports(spark, *paths, run_folder(spark, "status-report"), run_time).drop("recent")
+    paths, folder = map(Inputs(spark, data_dir).path, _REPORT_TABLES), output or run_folder(spark, "status-report")
+    return publishing.publish_reports(spark, *paths, folder, run_time).drop("recent")
 
 
-def render_status_pages(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
+def render_status_pages(
+    spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME, output: str | None = None
+) -> DataFrame:
     """Every track's status page, published as a static site."""
     paths = map(Inputs(spark, data_dir).path, _REPORT_TABLES)
-    return publishing.publish_pages(spark, *paths, run_folder(spark, "site"), run_time)
+    return publishing.publish_site(spark, *paths, output or run_folder(spark, "site"), run_time)[0]
+
+
+def publish_site_index(
+    spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME, output: str | None = None
+) -> DataFrame:
+    """The entries of the published site's index, which leads area by area to every track's status page."""
+    data, folder = Inputs(spark, data_dir), output or run_folder(spark, "site")
+    return publishing.publish_site(spark, *map(data.path, _REPORT_TABLES), folder, run_time, data.path("stations"))[1]
 
 
-def daily_update_run(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
+def daily_update_run(
+    spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME, output: str | None = None
+) -> DataFrame:
     """The morning run from end to end: each track's published condition beside the one before the new fetches."""
-    data, folder = Inputs(spark, data_dir), run_folder(spark, "morning-run")
+    data, folder = Inputs(spark, data_dir), output or run_folder(spark, "morning-run")
     return publishing.morning_run(
         data.table("landed_fetches"),
         model_path=data.path("model_weights"),

@@ -27,6 +27,12 @@ SELECT station_id, rain_date, prediction_label, coalesce(colour, '#6b7280') AS c
 FROM {_CURRENT} JOIN lengths USING (station_id) LEFT JOIN condition_styles ON condition_label = prediction_label
 """
 
+SITE_ENTRIES = f"""WITH {FEATURES}
+SELECT station_id, area, coalesce(station_name, station_id) AS title,
+    row_number() OVER (PARTITION BY area ORDER BY title, station_id) AS list_no, rain_date, prediction_label
+FROM {_CURRENT} LEFT JOIN stations USING (station_id)
+"""
+
 DAILY_UPDATE_RUN = f"""WITH {FEATURES}, {FETCHES},
 updated AS (
     SELECT station_id, rain_date, coalesce(newest_totals.rainfall_mm, series.rainfall_mm) AS rainfall_mm

@@ -17,9 +17,11 @@ def rolling_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.with_features(Inputs(spark, data_dir).series())
 
 
-def incremental_feature_refresh(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
+def incremental_feature_refresh(
+    spark: SparkSession, data_dir: str, today: date = TODAY, output: str | None = None
+) -> DataFrame:
     """The rows of a stored feature table that the last week's readings rewrite."""
-    data, path = Inputs(spark, data_dir), run_folder(spark, "features")
+    data, path = Inputs(spark, data_dir), output or run_folder(spark, "features")
     build_feature_table(data.series(), path)
     return refresh_feature_table(data.table("gauge_readings"), path, *refresh_window(today=today)).drop("rainfall_mm")
 
@@ -44,9 +46,9 @@ def parse_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     return observations.parse_reports(Inputs(spark, data_dir).table("track_observations"))
 
 
-def training_set(spark: SparkSession, data_dir: str) -> DataFrame:
+def training_set(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Every valid report with the features of its station and day. Invalid ones are quarantined."""
-    data, quarantine = Inputs(spark, data_dir), Store(spark, run_folder(spark, "invalid-observations"))
+    data, quarantine = Inputs(spark, data_dir), Store(spark, output or run_folder(spark, "invalid-observations"))
     quarantine.replace(observations.invalid_reports(data.table("track_observations")))
     return observations.labelled_reports(data.series(), data.reports())
 

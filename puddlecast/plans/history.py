@@ -1,28 +1,30 @@
 """Refreshing, compacting, exporting and inspecting the daily history."""
 
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from puddlecast.jobs import archive, refresh
 from puddlecast.operators import fetches, refresh_windows
 from puddlecast.operators.series import series_tail
-from puddlecast.plans.inputs import TODAY, Inputs
+from puddlecast.plans.inputs import RUN_TIME, TODAY, Inputs
 from puddlecast.schemas import SERIES_COLUMNS
 from puddlecast.session import run_folder
 from puddlecast.sources.csv_files import read_history_csv, write_history_csv
 
 
-def refresh_latest(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
+def refresh_latest(spark: SparkSession, data_dir: str, today: date = TODAY, output: str | None = None) -> DataFrame:
     """The history after the daily refresh has restated the last week, each day marked added, updated or kept."""
-    data, folder = Inputs(spark, data_dir), run_folder(spark, "refresh")
+    data, folder = Inputs(spark, data_dir), output or run_folder(spark, "refresh")
     stations, readings = data.table("stations"), data.table("gauge_readings")
     return refresh.refresh_history(stations, readings, data.history_store(folder), f"{folder}/failures", today=today)
 
 
-def backfill_historical(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
+def backfill_historical(
+    spark: SparkSession, data_dir: str, today: date = TODAY, output: str | None = None
+) -> DataFrame:
     """A new history, built from the last 90 days of readings."""
-    data, folder = Inputs(spark, data_dir), run_folder(spark, "backfill")
+    data, folder = Inputs(spark, data_dir), output or run_folder(spark, "backfill")
     stations, readings = data.table("stations"), data.table("gauge_readings")
     return refresh.refresh_history(
         stations, readings, f"{folder}/history", f"{folder}/failures", mode=refresh_windows.HISTORICAL, today=today
@@ -35,36 +37,38 @@ def resolve_refresh_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     return resolved.select("request_id", "station_id", "status", "start_date", "end_date", "window_days")
 
 
-def refresh_requested_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+def refresh_requested_windows(
+    spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME, output: str | None = None
+) -> DataFrame:
     """The history after the whole queue of refresh requests has been worked off in one upsert."""
-    data, folder = Inputs(spark, data_dir), run_folder(spark, "requested-refresh")
+    data, folder = Inputs(spark, data_dir), output or run_folder(spark, "requested-refresh")
     requests, readings = data.table("refresh_requests"), data.table("gauge_readings")
-    return refresh.refresh_requested(requests, readings, data.history_store(folder), f"{folder}/rejected")
+    return refresh.refresh_requested(requests, readings, data.history_store(folder), f"{folder}/rejected", run_time)
 
 
-def merge_landed_fetches(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_landed_fetches(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The days that the landed fetches write into the history, with their fetch and the total that they replace."""
-    data, folder = Inputs(spark, data_dir), run_folder(spark, "merge-fetches")
+    data, folder = Inputs(spark, data_dir), output or run_folder(spark, "merge-fetches")
     written = refresh.merge_fetches(data.table("landed_fetches"), data.history_store(folder), f"{folder}/quarantine")
     return written.select(*SERIES_COLUMNS, "fetch_id", "previous_mm", "origin")
 
 
-def refresh_audit(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
+def refresh_audit(spark: SparkSession, data_dir: str, today: date = TODAY, output: str | None = None) -> DataFrame:
     """Per station, what the daily refresh fetches, adds and updates, or why it fails."""
-    data = Inputs(spark, data_dir)
+    data, path = Inputs(spark, data_dir), output or run_folder(spark, "audit")
     tables = map(data.table, ("stations", "gauge_readings", "rainfall_history"))
-    return refresh.audit_refresh(*tables, run_folder(spark, "audit"), *refresh_windows.refresh_window(today=today))
+    return refresh.audit_refresh(*tables, path, *refresh_windows.refresh_window(today=today))
 
 
-def compact_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def compact_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The stored history with only the last line of each date, and how many lines that stands for."""
     lines_path = Inputs(spark, data_dir).path("rainfall_history")
-    return archive.compact_history(spark, lines_path, run_folder(spark, "compacted-history"))
+    return archive.compact_history(spark, lines_path, output or run_folder(spark, "compacted-history"))
 
 
-def export_history_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+def export_history_csv(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The history as read back from its CSV export, with each line's position among its station's lines."""
-    path = run_folder(spark, "history-export")
+    path = output or run_folder(spark, "history-export")
     write_history_csv(Inputs(spark, data_dir).series(), path)
     return read_history_csv(spark, path)
 

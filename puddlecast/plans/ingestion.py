@@ -15,9 +15,9 @@ from puddlecast.sources.service import ArchiveService, ReadingsService
 from puddlecast.sources.store import Store
 
 
-def measure_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
+def measure_discovery(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Every station's rainfall measures with their shortest period. Stations without any are stored as errors."""
-    data, errors = Inputs(spark, data_dir), Store(spark, run_folder(spark, "stations-without-measures"))
+    data, errors = Inputs(spark, data_dir), Store(spark, output or run_folder(spark, "stations-without-measures"))
     errors.replace(stations_without_measures(data.table("stations")))
     return data.measures().select(*STATION_MEASURE, F.array_min("periods").alias("period_seconds"), "station_measures")
 
@@ -44,9 +44,9 @@ def unpack_fetch_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     return fetches.unpack_items(Inputs(spark, data_dir).table("landed_fetches"))
 
 
-def clean_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_readings(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The valid readings, typed and stored. All others are quarantined with the reason."""
-    raw, folder = Inputs(spark, data_dir).table("gauge_readings"), run_folder(spark, "clean-readings")
+    raw, folder = Inputs(spark, data_dir).table("gauge_readings"), output or run_folder(spark, "clean-readings")
     return archive.store_clean_readings(raw, f"{folder}/readings", f"{folder}/quarantine")
 
 
@@ -60,13 +60,13 @@ def corrected_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return readings.corrected_totals(Inputs(spark, data_dir).readings())
 
 
-def import_history_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def import_history_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The history that the archived daily rainfall files hold, loaded into a new store."""
-    files, folder = Inputs(spark, data_dir).table("history_files"), run_folder(spark, "import-history")
+    files, folder = Inputs(spark, data_dir).table("history_files"), output or run_folder(spark, "import-history")
     return archive.import_history(spark, files, f"{folder}/history", f"{folder}/quarantine")
 
 
-def import_observation_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def import_observation_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The usable records of the archived form exports, as a stored table of times and classes."""
-    files, folder = Inputs(spark, data_dir).table("observation_files"), run_folder(spark, "import-observations")
+    files, folder = Inputs(spark, data_dir).table("observation_files"), output or run_folder(spark, "import-observations")
     return archive.import_observations(spark, files, f"{folder}/observations", f"{folder}/quarantine")

@@ -11,6 +11,8 @@ from puddlecast.operators.readings import valid_readings
 from puddlecast.operators.series import daily_series
 from puddlecast.operators.stations import rainfall_measures
 from puddlecast.sources.history import daily_store
+from puddlecast.sources.service import RecordedService
+from puddlecast.sources.store import Store
 from puddlecast.sources.tables import read_table, stream_table, table_path
 
 # Queries never read the clock. These are the defaults of their date arguments.
@@ -19,7 +21,8 @@ TODAY = RUN_TIME.date()
 LAST_MONTH_START = date(2024, 3, 1)
 LAST_MONTH_END = date(2024, 3, 31)
 
-FILES_PER_BATCH = 10_000
+# The address of the service in its recorded answers.
+SERVICE_URL = "https://gauges.example/api"
 
 
 class Inputs:
@@ -37,12 +40,11 @@ class Inputs:
         return read_table(self.spark, self.data_dir, name)
 
     def stream(self, name: str) -> DataFrame:
-        """The table's files in batches of bounded size, for streams that take their input in any order."""
-        return stream_table(self.spark, self.data_dir, name, FILES_PER_BATCH)
+        """The table's files in batches of bounded size."""
+        return stream_table(self.spark, self.data_dir, name)
 
-    def ordered_feed(self) -> DataFrame:
-        """The readings as one batch, which keeps to arrival order however their rows are spread over the files."""
-        return stream_table(self.spark, self.data_dir, "gauge_readings")
+    def recorded_service(self) -> RecordedService:
+        return RecordedService(self.table("service_answers"), SERVICE_URL)
 
     def measures(self) -> DataFrame:
         """The catalogued rainfall measures."""
@@ -77,7 +79,15 @@ class Inputs:
         return self.path("rainfall_history"), self.path("track_observations")
 
     def history_store(self, folder: str) -> str:
-        """Load the history into a store under ``folder``, where a job may change it, and return the store's path."""
-        store = daily_store(self.spark, f"{folder}/history")
-        store.replace(self.series())
-        return store.path
+        """The path of a store under ``folder`` that a job may change. A new one starts as a copy of the history."""
+        return _started_with(daily_store(self.spark, f"{folder}/history"), self.series())
+
+    def model_store(self, folder: str) -> str:
+        """The same for the saved models."""
+        return _started_with(Store(self.spark, f"{folder}/models"), self.table("model_weights"))
+
+
+def _started_with(store: Store, rows: DataFrame) -> str:
+    if not store.read_commit().version:
+        store.replace(rows)
+    return store.path

@@ -13,52 +13,52 @@ from puddlecast.streaming.labels import AccuracyStream, LabelledDayStream, readi
 from puddlecast.streaming.totals import CorrectedTotalsStream, DailyTotalsStream
 
 
-def stream_refresh_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_refresh_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The history once every landed fetch has been streamed into it, with the fetch that each day came from."""
-    data, folder = Inputs(spark, data_dir), run_folder(spark, "history-stream")
+    data, folder = Inputs(spark, data_dir), output or run_folder(spark, "history-stream")
     return HistoryStream(spark, folder, data.history_store(folder)).catch_up(data.stream("landed_fetches"))
 
 
-def stream_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_daily_totals(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Daily totals from the live feed, which accept readings up to seven days late."""
-    feed = Inputs(spark, data_dir).ordered_feed()
-    return DailyTotalsStream(spark, run_folder(spark, "totals-stream")).catch_up(feed)
+    feed = Inputs(spark, data_dir).stream("gauge_readings")
+    return DailyTotalsStream(spark, output or run_folder(spark, "totals-stream")).catch_up(feed)
 
 
-def stream_corrected_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_corrected_totals(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Daily totals from the live feed, in which resends count once and corrections replace earlier values."""
-    feed = Inputs(spark, data_dir).ordered_feed()
-    return CorrectedTotalsStream(spark, run_folder(spark, "corrected-stream")).catch_up(feed)
+    feed = Inputs(spark, data_dir).stream("gauge_readings")
+    return CorrectedTotalsStream(spark, output or run_folder(spark, "corrected-stream")).catch_up(feed)
 
 
-def stream_current_condition(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_current_condition(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each track's predicted condition, updated as readings arrive instead of once a morning."""
-    data, folder = Inputs(spark, data_dir), run_folder(spark, "condition-stream")
+    data, folder = Inputs(spark, data_dir), output or run_folder(spark, "condition-stream")
     return ConditionStream(spark, folder, data.live_model().prediction()).catch_up(data.stream("gauge_readings"))
 
 
-def stream_rain_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_rain_events(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The live feed grouped into rain events, with their start, end and depth."""
     feed = Inputs(spark, data_dir).stream("gauge_readings")
-    return RainEventStream(spark, run_folder(spark, "event-stream")).catch_up(feed)
+    return RainEventStream(spark, output or run_folder(spark, "event-stream")).catch_up(feed)
 
 
-def stream_silent_stations(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_silent_stations(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Alerts for stations that stopped delivering readings, closed when they returned."""
     feed = Inputs(spark, data_dir).stream("gauge_readings")
-    return SilenceStream(spark, run_folder(spark, "silence-stream")).catch_up(feed)
+    return SilenceStream(spark, output or run_folder(spark, "silence-stream")).catch_up(feed)
 
 
-def stream_observation_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_observation_accuracy(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The live model's accuracy per date, updated as runners' reports come in."""
-    data, folder = Inputs(spark, data_dir), run_folder(spark, "accuracy-stream")
+    data, folder = Inputs(spark, data_dir), output or run_folder(spark, "accuracy-stream")
     predictions = daily_store(spark, f"{folder}/predictions")
     predictions.replace(data.scored_days().dropna(subset="rainfall_mm").select(*STATION_DAY, "prediction"))
     return AccuracyStream(spark, folder, predictions.path).catch_up(data.stream("track_observations"))
 
 
-def stream_labelled_days(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_labelled_days(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each day's reports by class with the day's rain, joined from the two live feeds."""
     data = Inputs(spark, data_dir)
     feed = readings_and_reports(data.stream("gauge_readings"), data.stream("track_observations"))
-    return LabelledDayStream(spark, run_folder(spark, "labelled-stream")).catch_up(feed)
+    return LabelledDayStream(spark, output or run_folder(spark, "labelled-stream")).catch_up(feed)

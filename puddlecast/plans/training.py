@@ -1,20 +1,20 @@
 """Training the classifier, its variants, and experiments on its design."""
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from puddlecast.functions.labels import decode_label
-from puddlecast.jobs import training
+from puddlecast.jobs import releasing, training
 from puddlecast.ml import experiments
 from puddlecast.ml.evaluation import PROBABILITIES, with_probabilities
 from puddlecast.ml.linear_model import load_model
 from puddlecast.ml.station_models import predict_per_station
 from puddlecast.ml.training import DRY_OR_PUDDLES
 from puddlecast.operators.features import WINDOWS, latest_features
-from puddlecast.plans.inputs import LAST_MONTH_START, Inputs
+from puddlecast.plans.inputs import LAST_MONTH_START, RUN_TIME, Inputs
 from puddlecast.schemas import STATION_DAY
 from puddlecast.session import run_folder
 
@@ -24,43 +24,44 @@ def _parameters() -> list[Column]:
     return [F.col("intercept"), *weights]
 
 
-def train_and_save_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_and_save_model(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The condition classifier, fitted on all labelled reports, saved and loaded again: one row per class."""
-    paths, folder = Inputs(spark, data_dir).training_paths(), run_folder(spark, "training")
+    paths, folder = Inputs(spark, data_dir).training_paths(), output or run_folder(spark, "training")
     model = training.train_model(spark, *paths, f"{folder}/model", f"{folder}/quarantine")
     label = decode_label(F.col("class_code")).alias("class_label")
     return model.select("class_code", label, *_parameters(), "training_rows", "objective")
 
 
-def train_puddle_detector(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_puddle_detector(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The saved two-class model: the log-odds that a track has any puddles."""
-    paths, model_path = Inputs(spark, data_dir).training_paths(), run_folder(spark, "puddle-detector")
+    paths, model_path = Inputs(spark, data_dir).training_paths(), output or run_folder(spark, "puddle-detector")
     model = training.train_model(spark, *paths, model_path, classes=DRY_OR_PUDDLES, name="puddle_detector")
     puddles = model.where(F.col("class_code") == 1)
     return puddles.select(*_parameters(), "training_rows", F.col("class_rows").alias("positive_rows"), "objective")
 
 
 def train_subset_and_predict(
-    spark: SparkSession, data_dir: str, features: Sequence[str] = ("rain_7d", "rain_1d")
+    spark: SparkSession, data_dir: str, features: Sequence[str] = ("rain_7d", "rain_1d"), output: str | None = None
 ) -> DataFrame:
     """Each track's current class probabilities under a saved model of only the chosen features."""
-    data = Inputs(spark, data_dir)
-    saved = training.train_model(spark, *data.training_paths(), run_folder(spark, "subset-model"), features=features)
-    model = load_model(saved)
+    data, model_path = Inputs(spark, data_dir), output or run_folder(spark, "subset-model")
+    model = load_model(training.train_model(spark, *data.training_paths(), model_path, features=features))
     scored = with_probabilities(latest_features(data.series()), model)
     return scored.select(*STATION_DAY, *PROBABILITIES, model.prediction().alias("prediction"))
 
 
-def train_station_models(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_station_models(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """A saved classifier per track, because tracks drain differently: one row per station and class."""
-    paths, folder = Inputs(spark, data_dir).training_paths(), run_folder(spark, "station-models")
+    paths, folder = Inputs(spark, data_dir).training_paths(), output or run_folder(spark, "station-models")
     models = training.train_per_station(spark, *paths, f"{folder}/models", f"{folder}/skipped")
     return models.select("station_id", "class_code", *_parameters(), "training_rows", "objective")
 
 
-def predict_with_station_models(spark: SparkSession, data_dir: str, fewest_reports: int = 30) -> DataFrame:
+def predict_with_station_models(
+    spark: SparkSession, data_dir: str, fewest_reports: int = 30, output: str | None = None
+) -> DataFrame:
     """Each track's current condition by its own saved model, or by the live model where it has too few reports."""
-    data, folder = Inputs(spark, data_dir), run_folder(spark, "station-models")
+    data, folder = Inputs(spark, data_dir), output or run_folder(spark, "station-models")
     models = training.train_per_station(spark, *data.training_paths(), f"{folder}/models", f"{folder}/skipped")
     return predict_per_station(latest_features(data.series()), models, data.live_model().prediction(), fewest_reports)
 
@@ -70,9 +71,10 @@ def holdout_evaluation(spark: SparkSession, data_dir: str, test_from: date = LAS
     return training.evaluate_holdout(spark, *Inputs(spark, data_dir).training_paths(), test_from)
 
 
-def cross_validate_penalty(spark: SparkSession, data_dir: str) -> DataFrame:
+def cross_validate_penalty(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The held-out loss of three penalty strengths over five folds of whole weeks. The best one is reported."""
-    return training.choose_penalty(spark, *Inputs(spark, data_dir).training_paths(), run_folder(spark, "best-penalty"))
+    report_path = output or run_folder(spark, "best-penalty")
+    return training.choose_penalty(spark, *Inputs(spark, data_dir).training_paths(), report_path)
 
 
 def walk_forward_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,7 +88,27 @@ def feature_window_ablation(spark: SparkSession, data_dir: str, test_from: date
     return experiments.ablate_features(days, test_from)
 
 
-def nonlinear_challenger(spark: SparkSession, data_dir: str, test_from: date = LAST_MONTH_START) -> DataFrame:
+def nonlinear_challenger(
+    spark: SparkSession, data_dir: str, test_from: date = LAST_MONTH_START, output: str | None = None
+) -> DataFrame:
     """A saved random forest's class probabilities for the later labelled days."""
-    paths, folder = Inputs(spark, data_dir).training_paths(), run_folder(spark, "challenger")
+    paths, folder = Inputs(spark, data_dir).training_paths(), output or run_folder(spark, "challenger")
     return training.train_challenger(spark, *paths, f"{folder}/model", f"{folder}/losses", test_from)
+
+
+def train_and_publish_from_csv(
+    spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME, output: str | None = None
+) -> DataFrame:
+    """Each track's stored prediction, by a model trained straight from the archived CSV files. The site is published."""
+    files = map(Inputs(spark, data_dir).table, ("history_files", "observation_files"))
+    stored = releasing.train_and_publish(spark, *files, output or run_folder(spark, "csv-release"), run_time)
+    return stored.select(*STATION_DAY, "rain_7d", *PROBABILITIES, "prediction_label", "training_rows")
+
+
+def retrain_and_promote(
+    spark: SparkSession, data_dir: str, test_from: date = LAST_MONTH_START, output: str | None = None
+) -> DataFrame:
+    """The live model's and a fresh candidate's loss on recent reports, and which of them is now in service."""
+    data, folder = Inputs(spark, data_dir), output or run_folder(spark, "promotion")
+    decision = releasing.retrain_and_promote(spark, *data.training_paths(), data.model_store(folder), folder, test_from)
+    return decision.drop("test_from")

@@ -2,6 +2,7 @@
 
 STATION_DAY = ["station_id", "rain_date"]
 STATION_MEASURE = ["station_id", "measure_id"]
+STATION_WINDOW = ["station_id", "start_date", "end_date"]
 SERIES_COLUMNS = [*STATION_DAY, "rainfall_mm"]
 
 TABLES = {
@@ -11,7 +12,7 @@ TABLES = {
     ),
     "landed_fetches": (
         "fetch_id bigint, station_id string, fetched_at timestamp_ntz, start_date date, end_date date, "
-        "responses array<struct<measure_id string, http_status int, body string>>"
+        "responses array<struct<measure_id string, http_status int, body string>>, part_no int"
     ),
     "rainfall_history": "line_id bigint, station_id string, rain_date date, rainfall_mm double",
     "track_observations": "station_id string, observed_text string, track_state string",
@@ -21,6 +22,7 @@ TABLES = {
     ),
     "history_files": "file_path string, station_id string, csv_text string",
     "observation_files": "file_path string, station_id string, csv_text string",
+    "service_answers": "answer_id bigint, url string, reading_date date, page_offset int, http_status int, body string",
     "model_weights": (
         "model_name string, class_code int, intercept double, feature_cols array<string>, weights array<double>"
     ),

@@ -50,6 +50,13 @@ def checkpointed(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def materialised(frame: DataFrame, name: str) -> DataFrame:
+    """Like :func:`checkpointed`, but as a Parquet table: compressed, read by column and counted without a scan."""
+    path = run_folder(frame.sparkSession, name)
+    frame.write.option("parquet.block.size", 16 * 2**20).parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Cache ``frame`` for the actions in the block. Lineage is kept, so lost blocks are recomputed."""

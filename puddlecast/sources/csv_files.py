@@ -6,15 +6,20 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from puddlecast.functions.csv_text import csv_cells, csv_records, unquote
+from puddlecast.functions.parsing import finite_decimal, iso_date
 from puddlecast.operators.frames import spread, with_computed
-from puddlecast.schemas import TABLES
+from puddlecast.schemas import STATION_DAY
 from puddlecast.sources.folders import Folder
-from puddlecast.sources.store import Store
-from puddlecast.sources.tables import empty_table
+from puddlecast.sources.publication import is_publication, publish
+
+# The headings that the two kinds of archived file must have, by the column that each becomes.
+HISTORY_HEADINGS = {"date_text": "date", "total_text": "rainfall_mm"}
+FORM_HEADINGS = {"observed_text": "Timestamp", "track_state": "State of the track"}
 
 # Where a file's path names its station: ``<station>.csv``, or ``<station>/<any name>.csv``.
 STATION_IN_FILE_NAME = r"([^/]+)\.csv$"
 STATION_IN_FOLDER_NAME = r"([^/]+)/[^/]+$"
+_STATION_IN_HEADER = r'\A\x{FEFF}?(?:[^\n]*,)?"?station_id"?(?:[,\r\n]|\z)'
 
 _EXPORT_OPTIONS = {
     "header": "true",
@@ -26,74 +31,123 @@ _EXPORT_OPTIONS = {
 }
 
 
-def read_csv_folder(spark: SparkSession, folder: str, station_pattern: str, missing_ok: bool = False) -> DataFrame:
-    """One row per CSV file below ``folder``: ``file_path``, ``station_id`` and ``csv_text``.
+def is_csv(spark: SparkSession, source: DataFrame | str) -> bool:
+    """Whether ``source`` is a table of whole CSV files, a CSV file, or a folder with one somewhere below it."""
+    if isinstance(source, DataFrame):
+        return "csv_text" in source.columns
+    return Folder(spark, source).first_ending_in(".csv", ".parquet") == ".csv"
+
 
-    The first group of ``station_pattern`` picks the station out of the file's path.
+def read_csv_folder(spark: SparkSession, path: str, station_pattern: str, top_station: str | None = None) -> DataFrame:
+    """One row per CSV file at or below ``path``: ``file_path``, ``station_id`` and ``csv_text``.
+
+    The first group of ``station_pattern`` picks the station out of the file's path, unless the file lies in no
+    subfolder and ``top_station`` is given. The station is null for a file that has a ``station_id`` column.
     """
-    if not Folder(spark, folder).exists():
-        if missing_ok:
-            return empty_table(spark, TABLES["history_files"])
-        raise FileNotFoundError(f"There is no folder {folder}")
-    files = spark.read.text(folder, wholetext=True, recursiveFileLookup=True, pathGlobFilter="*.csv")
-    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
-    station = F.nullif(F.regexp_extract(path, station_pattern, 1), F.lit(""))
-    return files.select(path.alias("file_path"), station.alias("station_id"), F.col("value").alias("csv_text"))
+    folder = Folder(spark, path)
+    if not folder.exists():
+        raise FileNotFoundError(f"There is nothing at {path}")
+    files = spark.read.text(path, wholetext=True, recursiveFileLookup=True, pathGlobFilter="*.csv")
+    file_path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    at_top = F.lit(folder.location()).isin(file_path, F.regexp_replace(file_path, "/[^/]+$", ""))
+    named = F.coalesce(F.when(at_top, top_station), F.nullif(F.regexp_extract(file_path, station_pattern, 1), F.lit("")))
+    station = F.when(~F.col("value").rlike(_STATION_IN_HEADER), named)
+    return files.select(file_path.alias("file_path"), station.alias("station_id"), F.col("value").alias("csv_text"))
 
 
 def named_cells(files: DataFrame, headings: Mapping[str, str]) -> DataFrame:
     """One row per record of each file, with a column for every ``{column: heading}`` wherever the heading stands.
 
-    ``record_no`` counts from 1 after the header; blank lines are left out. A file that cannot be used gives a single
-    row with its ``file_fault`` and its header as ``record``.
+    A file with a null ``station_id`` takes it from its column of that name. ``record_no`` counts from 1 after the
+    header; blank lines are left out. A file that cannot be used gives a single row with its ``file_fault`` and its
+    header as ``record``.
     """
     split = with_computed(spread(files), records=csv_records(F.col("csv_text")))
     header = F.get("records", 0)
     titles = F.transform(csv_cells(header), unquote)
-    located = with_computed(split, places=F.array(*[F.array_position(titles, title) for title in headings.values()]))
+    places = F.array(*[F.array_position(titles, title) for title in headings.values()])
+    located = with_computed(split, places=places, station_place=F.array_position(titles, "station_id"))
     fault = (
-        F.when(F.col("station_id").isNull(), "unknown_station")
-        .when(header.isNull(), "empty_file")
+        F.when(header.isNull(), "empty_file")
+        .when(F.col("station_id").isNull() & (F.col("station_place") == 0), "unknown_station")
         .when(F.array_contains("places", 0), "missing_column")
     )
     body = F.when(fault.isNull(), F.slice("records", 2, F.size("records"))).otherwise(F.array(header))
-    records = located.select(
-        "file_path", "station_id", "places", fault.alias("file_fault"), F.posexplode(body).alias("index", "record")
-    )
-    cells = [
-        unquote(F.get("cells", (F.col("places")[index] - 1).cast("int"))).alias(name)
-        for index, name in enumerate(headings)
-    ]
+    known = ["file_path", "station_id", "places", "station_place", fault.alias("file_fault")]
+    records = located.select(*known, F.posexplode(body).alias("index", "record"))
+
+    def cell(place):
+        return unquote(F.get("cells", (place - 1).cast("int")))
+
     return with_computed(records, cells=csv_cells(F.col("record"))).select(
-        "file_path", "station_id", (F.col("index") + 1).alias("record_no"), "record", "file_fault", *cells
+        "file_path",
+        F.coalesce("station_id", cell(F.col("station_place")), F.lit("")).alias("station_id"),
+        (F.col("index") + 1).alias("record_no"),
+        "record",
+        "file_fault",
+        *[cell(F.col("places")[index]).alias(name) for index, name in enumerate(headings)],
     )
 
 
-def _export_store(spark: SparkSession, path: str) -> Store:
-    return Store(spark, path, sort_by=["station_id", "date"], file_format="csv", options=_EXPORT_OPTIONS)
+def history_lines(spark: SparkSession, files: DataFrame | str) -> DataFrame:
+    """The lines of daily rainfall files with ``rain_date`` and ``rainfall_mm``, or the ``reason`` for having none.
+
+    ``files`` is a table of files, an export of the history, or the path of one or more ``<station>.csv`` files.
+    """
+    if isinstance(files, DataFrame):
+        cells = named_cells(files, HISTORY_HEADINGS)
+    elif is_publication(spark, files):
+        cells = _export_cells(spark, files)
+    else:
+        cells = named_cells(read_csv_folder(spark, files, STATION_IN_FILE_NAME), HISTORY_HEADINGS)
+    typed = with_computed(cells, rain_date=iso_date(F.col("date_text")), rainfall_mm=finite_decimal(F.col("total_text")))
+    reason = F.coalesce("file_fault", F.when(F.col("rain_date").isNull(), "bad_date"))
+    return typed.drop(*HISTORY_HEADINGS).withColumn("reason", reason)
 
 
-def write_history_csv(series: DataFrame, path: str) -> str:
-    """Export series as ``station_id,date,rainfall_mm`` in place of the last export, and return the files' folder.
+def last_totals(lines: DataFrame) -> DataFrame:
+    """Usable lines as series. Of several lines for one date the last wins, and of several files the greatest path."""
+    last_total = F.max_by("rainfall_mm", F.struct("file_path", "record_no"))
+    return lines.groupBy(*STATION_DAY).agg(last_total.alias("rainfall_mm"))
+
+
+def form_records(spark: SparkSession, files: DataFrame | str, top_station: str | None = None) -> DataFrame:
+    """The records of exported forms, from a table of files or a folder with a subfolder per station."""
+    if isinstance(files, str):
+        files = read_csv_folder(spark, files, STATION_IN_FOLDER_NAME, top_station)
+    return named_cells(files, FORM_HEADINGS)
+
+
+def write_history_csv(series: DataFrame, path: str) -> None:
+    """Publish series at ``path`` as ``station_id,date,rainfall_mm``, in place of the last export.
 
     Each station's lines stand together in one file, oldest first. Totals keep all their digits.
     """
-    store = _export_store(series.sparkSession, path)
     lines = series.select("station_id", F.col("rain_date").alias("date"), "rainfall_mm")
-    store.replace(lines.repartition("station_id"))
-    return store.folders()[0]
+    ordered = lines.repartition("station_id").sortWithinPartitions("station_id", "date")
+    publish(series.sparkSession, path, ordered.write.options(**_EXPORT_OPTIONS).csv)
 
 
 def read_history_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read an export back by column name. ``line_no`` is a line's place among its station's lines in the file."""
-    folders = _export_store(spark, path).folders()
-    if not folders:
+    if not is_publication(spark, path):
         raise FileNotFoundError(f"There is no export at {path}")
-    # A multi-line CSV file is read by one task from top to bottom, so these ids rise with the position in the file.
-    lines = spark.read.options(**_EXPORT_OPTIONS).csv(folders).withColumn("place", F.monotonically_increasing_id())
-    return lines.select(
+    return _export_cells(spark, path).select(
+        "station_id",
+        F.col("date_text").cast("date").alias("rain_date"),
+        F.col("total_text").cast("double").alias("rainfall_mm"),
+        F.row_number().over(Window.partitionBy("station_id").orderBy("record_no")).cast("bigint").alias("line_no"),
+    )
+
+
+def _export_cells(spark: SparkSession, path: str) -> DataFrame:
+    """Like :func:`named_cells`, but an export's files are large, so Spark's CSV reader streams through them."""
+    return spark.read.options(**_EXPORT_OPTIONS).csv(path).select(
+        F.col("_metadata.file_path"),
         F.coalesce("station_id", F.lit("")).alias("station_id"),
-        F.col("date").cast("date").alias("rain_date"),
-        F.col("rainfall_mm").cast("double"),
-        F.row_number().over(Window.partitionBy("station_id").orderBy("place")).cast("bigint").alias("line_no"),
+        # A multi-line CSV file is read by one task from top to bottom, so these ids rise with the position in the file.
+        F.monotonically_increasing_id().alias("record_no"),
+        F.concat_ws(",", "station_id", *HISTORY_HEADINGS.values()).alias("record"),
+        F.lit(None).cast("string").alias("file_fault"),
+        *[F.col(heading).alias(name) for name, heading in HISTORY_HEADINGS.items()],
     )

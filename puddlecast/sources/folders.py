@@ -6,7 +6,7 @@ from pyspark.sql import SparkSession
 
 
 class Folder:
-    """A folder on a Hadoop-compatible file system. Nothing here removes or overwrites a file."""
+    """A folder on a Hadoop-compatible file system. Nothing here overwrites a file."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._jvm = spark._jvm
@@ -20,6 +20,10 @@ class Folder:
         """The folder's absolute location, scheme included."""
         return self._files.makeQualified(self._path).toUri().toString()
 
+    def location(self) -> str:
+        """The same as a path for Spark, in which nothing is escaped."""
+        return self._files.makeQualified(self._path).toString()
+
     def names(self) -> list[str]:
         """The names of the folder's entries; none if it is missing."""
         return [entry.getPath().getName() for entry in self._files.listStatus(self._path)] if self.exists() else []
@@ -31,6 +35,24 @@ class Folder:
         """Whether Spark would find something to read here. It skips names that start with ``_`` or ``.``."""
         return self._files.isFile(self._path) or bool(self._files.globStatus(self._child("[^_.]*")))
 
+    def first_ending_in(self, *endings: str) -> str | None:
+        """Which of ``endings`` is met first among the files here and below, if any."""
+        files = self._files.listFiles(self._path, True) if self.exists() else None
+        while files is not None and files.hasNext():
+            name = files.next().getPath().getName()
+            if name.endswith(endings):
+                return next(ending for ending in endings if name.endswith(ending))
+        return None
+
+    def rename_to(self, target: "Folder") -> None:
+        """Give the folder the path of ``target``, which must be free."""
+        if target.exists() or not self._files.rename(self._path, target._path):
+            raise FileExistsError(f"{self.uri()} could not become {target.uri()}")
+
+    def remove(self) -> None:
+        """Delete the folder. Only for one that the caller has itself just made, under a name of its own invention."""
+        self._files.delete(self._path, True)
+
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._child(name))
         try:

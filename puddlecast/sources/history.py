@@ -5,36 +5,26 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from puddlecast.functions.times import month_number
-from puddlecast.operators.series import daily_series
 from puddlecast.schemas import SERIES_COLUMNS, STATION_DAY
 from puddlecast.sources.store import Store
 
-# Beside its total, a day remembers which fetch it came from, what it replaced and which version wrote it.
+# Beside its total, a day remembers when and by which fetch it was read, what it replaced and which version wrote it.
 _SCHEMA = (
     "station_id string, rain_date date, rainfall_mm double, "
     "fetched_at timestamp_ntz, fetch_id bigint, previous_mm double, origin string, revision int"
 )
 
 
-def daily_store(spark: SparkSession, path: str) -> Store:
-    """A store of rows per station and day. It is split by month: a split by station would make tiny files."""
-    return Store(spark, path, partition=month_number(F.col("rain_date")), sort_by=STATION_DAY)
-
-
-def read_series(spark: SparkSession, path: str) -> DataFrame:
-    """The series in a history store or in a Parquet table of history lines. A missing or empty one is an error."""
-    rows = Store(spark, path).read()
-    if rows.isEmpty():
-        raise ValueError(f"The history at {path} is empty")
-    return daily_series(rows) if "line_id" in rows.columns else rows.select(*SERIES_COLUMNS)
+def daily_store(spark: SparkSession, path: str, keep_versions: int | None = None) -> Store:
+    """A store of rows per station and day. It is split by date: a split by station would make tiny files."""
+    return Store(spark, path, F.col("rain_date"), STATION_DAY, keep_versions)
 
 
 class History:
     """One total per station and day. A history that was never written is empty."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.store = daily_store(spark, path)
+    def __init__(self, spark: SparkSession, path: str, keep_versions: int | None = None):
+        self.store = daily_store(spark, path, keep_versions)
 
     def rows(self) -> DataFrame:
         """Every stored day with its provenance."""
@@ -44,13 +34,14 @@ class History:
         return self.rows().select(*SERIES_COLUMNS)
 
     def series_before(self, tag: str) -> DataFrame:
-        """The series without the upsert tagged ``tag``, whether or not that has just been made."""
-        newest = self.store.read_commit()
-        version = newest.version - 1 if newest.tag == tag else newest.version
-        return self.store.read_or_empty(_SCHEMA, version=version).select(*SERIES_COLUMNS)
+        """The series without the upserts tagged ``tag`` or ``tag/...``, whether or not those have just been made."""
+        commit = self.store.read_commit()
+        while commit.tag and commit.tag.partition("/")[0] == tag:
+            commit = self.store.read_commit(commit.version - 1)
+        return self.store.read_or_empty(_SCHEMA, version=commit.version).select(*SERIES_COLUMNS)
 
     def last_written(self) -> DataFrame:
-        """The days that the last upsert wrote."""
+        """The days that the last upsert wrote, or found written by the same fetch."""
         return self.rows().where(F.col("revision") == self.store.read_commit().version)
 
     def with_origin(self) -> DataFrame:
@@ -58,11 +49,21 @@ class History:
         origin = F.when(F.col("revision") == self.store.read_commit().version, F.col("origin")).otherwise("kept")
         return self.rows().select(*SERIES_COLUMNS, origin.alias("origin"))
 
+    def station_counts(self) -> DataFrame:
+        """Per station, the days that the last upsert added and updated, and the days and the rain now saved."""
+        by_station = self.with_origin().groupBy("station_id")
+        return by_station.agg(
+            *[F.count_if(F.col("origin") == origin).alias(f"{origin}_days") for origin in ("added", "updated")],
+            F.count("*").alias("saved_days"),
+            F.coalesce(F.sum("rainfall_mm"), F.lit(0.0)).alias("saved_mm"),
+        )
+
     def upsert(self, totals: DataFrame, tag: str | None = None) -> None:
-        """Let daily totals replace or extend the history, even where they are lower. Only their months are rewritten.
+        """Let daily totals replace or extend the history, even where they are lower. Only their days are rewritten.
 
-        Totals that carry ``fetched_at`` and ``fetch_id`` do not replace those of a later fetch, so fetches may be
-        merged in any order.
+        Each day keeps a stamp that never goes back. Totals with ``fetched_at`` and ``fetch_id`` give way to a later
+        stamp, so fetches may be merged in any order and any number of times. Other totals always win, and then hold
+        off the fetch that they replace as well as any made before their own ``fetched_at``, if they have one.
         """
         self.store.merge(totals, partial(_restate, revision=self.store.read_commit().version + 1), _SCHEMA, tag)
 
@@ -70,17 +71,20 @@ class History:
 def _restate(stored: DataFrame, totals: DataFrame, revision: int) -> DataFrame:
     old = stored.withColumn("present", F.lit(True)).alias("old")
     new = totals.to(stored.schema).withColumn("present", F.lit(True)).alias("new")
-    outdated = F.col("new.fetch_id").isNotNull() & (
-        F.struct("new.fetched_at", "new.fetch_id") < F.struct("old.fetched_at", "old.fetch_id")
-    )
-    wins = F.col("new.present").isNotNull() & ~outdated
+    is_fetch = F.col("new.fetch_id").isNotNull()
+    old_stamp, new_stamp = (F.struct(f"{side}.fetched_at", f"{side}.fetch_id") for side in ("old", "new"))
+    counts = F.col("new.present").isNotNull() & (~is_fetch | (new_stamp >= old_stamp))
+    is_repeat = is_fetch & (new_stamp == old_stamp) & F.col("new.rainfall_mm").eqNullSafe(F.col("old.rainfall_mm"))
+    after_old_fetch = F.expr("IF(old.fetch_id IS NULL, old.fetched_at, old.fetched_at + INTERVAL 1 MICROSECOND)")
     written = {
         "rainfall_mm": F.col("new.rainfall_mm"),
-        "fetched_at": F.col("new.fetched_at"),
+        "fetched_at": F.greatest("new.fetched_at", F.when(~is_fetch, after_old_fetch)),
         "fetch_id": F.col("new.fetch_id"),
         "previous_mm": F.col("old.rainfall_mm"),
         "origin": F.when(F.col("old.present"), "updated").otherwise("added"),
-        "revision": F.lit(revision),
     }
-    columns = [F.when(wins, value).otherwise(F.col(f"old.{name}")).alias(name) for name, value in written.items()]
-    return old.join(new, STATION_DAY, "full").select(*STATION_DAY, *columns)
+    return old.join(new, STATION_DAY, "full").select(
+        *STATION_DAY,
+        *[F.when(counts & ~is_repeat, to).otherwise(F.col(f"old.{name}")).alias(name) for name, to in written.items()],
+        F.when(counts, revision).otherwise(F.col("old.revision")).alias("revision"),
+    )

@@ -5,27 +5,28 @@ from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
+from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from puddlecast.functions.envelopes import READING_ITEMS, envelope_items
-from puddlecast.operators.fetches import ANSWER_LIMIT, HTTP_OK
+from puddlecast.operators.answers import ANSWER_LIMIT, HTTP_OK, page_items
 from puddlecast.operators.refresh_windows import window_slices
 from puddlecast.operators.stations import RAINFALL
-from puddlecast.schemas import STATION_MEASURE
+from puddlecast.schemas import STATION_MEASURE, STATION_WINDOW
 from puddlecast.session import checkpointed
+from puddlecast.sources.service import catalogue_url, readings_url
 
 # Sends one GET request and returns the status and body, or two Nones if there is no answer.
 Transport = Callable[[str, Mapping[str, object]], tuple[int | None, str | None]]
 
-STATION_SLICE = ["station_id", "start_date", "end_date"]
-
 _TIMEOUT_SECONDS = 60
-_PAGING_ATTEMPTS = 4
+_MOST_REPEATED_PAGES = 100
+_NEWEST_FIRST = {"_sorted": ""}
+_PAGE = "page_no int, http_status int, body string, overflow boolean"
 
 
 def web_transport() -> Transport:
@@ -53,7 +54,8 @@ def web_transport() -> Transport:
 class HttpService:
     """A service with ``<root_url>/id/stations/<id>/measures`` and ``<measure id>/readings``.
 
-    ``connections`` tasks (by default one per core) share the requests, each through a transport from ``connect``.
+    It is an :class:`~puddlecast.sources.service.AnsweringService` and a ``ReadingsService``. ``connections`` tasks (by
+    default one per core) share the requests, each through a transport from ``connect``, and hold one page at a time.
     Pages stay below the service's limit, so that a full page is never taken for an answer that was cut off.
     """
 
@@ -64,100 +66,119 @@ class HttpService:
     slice_days: int = 32
 
     def __post_init__(self):
-        if not 0 < self.page_size <= ANSWER_LIMIT:
-            raise ValueError(f"page_size must lie between 1 and {ANSWER_LIMIT}")
+        if not 2 <= self.page_size <= ANSWER_LIMIT:
+            raise ValueError(f"page_size must lie between 2 and {ANSWER_LIMIT}")
 
     def catalogues(self, stations: DataFrame) -> DataFrame:
-        """Each station's ``catalogue_json`` and ``http_status``, asked for once and kept in the shared folder."""
-        station = F.replace(F.url_encode("station_id"), F.lit("+"), F.lit("%20"))
-        url = F.concat(F.lit(f"{self.root_url}/id/stations/"), station, F.lit("/measures"))
-        requests = stations.select("station_id", url.alias("url"))
-        return self._ask(requests, _catalogue, "http_status int, catalogue_json string")
+        url = catalogue_url(self.root_url, F.replace(F.url_encode("station_id"), F.lit("+"), F.lit("%20")))
+        return self._ask(stations.select("station_id"), url, {"parameter": RAINFALL}).drop("overflow")
 
     def answers(self, measures: DataFrame, windows: DataFrame) -> DataFrame:
-        """The pages that together hold each measure's readings in its station's windows, once each.
+        """Windows are asked for in slices of several days, and only single days are paged.
 
-        Windows are cut into slices. A slice that overflows a page for any measure is asked for again day by day for
-        all measures of the station, which spreads a busy station over the cluster. Only single days are paged.
+        A slice that overflows a page for any measure is asked for again day by day for all measures of the station,
+        which spreads a busy station over the cluster.
         """
-
-        def ask(requests: DataFrame) -> DataFrame:
-            addressed = requests.withColumn("url", F.concat("measure_id", F.lit("/readings")))
-            columns = "page_no int, http_status int, body string, item_count int, overflow boolean"
-            return self._ask(addressed, partial(_readings, self.page_size), columns)
-
         slices = window_slices(windows, ["station_id"], self.slice_days)
-        wide = ask(slices.join(measures.select(*STATION_MEASURE), "station_id"))
-        crowded = wide.where("overflow").select(*STATION_SLICE)
-        daily = ask(window_slices(wide.join(crowded, STATION_SLICE, "left_semi"), STATION_MEASURE, 1))
-        return wide.join(crowded, STATION_SLICE, "left_anti").unionByName(daily).drop("overflow")
+        wide = self._ask(slices.join(measures.select(*STATION_MEASURE), "station_id"), readings_url(), _NEWEST_FIRST)
+        crowded = wide.where("overflow").select(*STATION_WINDOW)
+        days = window_slices(wide.join(crowded, STATION_WINDOW, "left_semi"), STATION_MEASURE, 1)
+        daily = self._ask(days, readings_url(), _NEWEST_FIRST)
+        return wide.join(crowded, STATION_WINDOW, "left_anti").unionByName(daily).drop("overflow")
+
+    def holdings(self, measures: DataFrame) -> DataFrame:
+        return self._ask(measures.select(*STATION_MEASURE), readings_url(), _NEWEST_FIRST).drop("overflow")
 
     def readings(self, measures: DataFrame, start: date, end: date) -> DataFrame:
-        """See :class:`puddlecast.sources.service.ReadingsService`."""
         windows = measures.select("station_id", F.lit(start).alias("start_date"), F.lit(end).alias("end_date"))
         answers = self.answers(measures, windows)
-        if failed := answers.where(F.col("item_count").isNull()).select("measure_id", "http_status").first():
+        if failed := answers.where(page_items().isNull()).select("measure_id", "http_status").first():
             raise ConnectionError(f"No readable answer for {failed.measure_id} (HTTP status {failed.http_status})")
-        items = F.inline(envelope_items(F.col("body"), READING_ITEMS))
-        return answers.select(*STATION_MEASURE, items.alias("date_time", "value_text"))
+        return answers.select(*STATION_MEASURE, F.inline(page_items()).alias("date_time", "value_text"))
 
-    def _ask(self, requests: DataFrame, request: Callable[[Transport, dict], list[dict]], columns: str) -> DataFrame:
-        schema = StructType([*requests.schema, *StructType.fromDDL(columns)])
-        send = partial(_send_all, self.connect, request, to_arrow_schema(schema))
+    def _ask(self, requests: DataFrame, url: Column, parameters: Mapping[str, str]) -> DataFrame:
+        schema = StructType([*requests.schema, *StructType.fromDDL(_PAGE)])
+        send = partial(_send_all, self.connect, parameters, self.page_size, to_arrow_schema(schema))
         tasks = self.connections or requests.sparkSession.sparkContext.defaultParallelism
-        queues = requests.repartition(tasks, *requests.columns).sortWithinPartitions("url")
+        queues = requests.repartition(tasks, *requests.columns).withColumn("url", url).sortWithinPartitions("url")
         # A second request might be answered differently, so the answers must outlive the executor that got them.
-        return checkpointed(queues.mapInArrow(send, schema).drop("url"))
+        return checkpointed(queues.mapInArrow(send, schema))
 
 
 def _send_all(
     connect: Callable[[], Transport],
-    request: Callable[[Transport, dict], list[dict]],
+    parameters: Mapping[str, str],
+    page_size: int,
     schema: pa.Schema,
     batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
     get = connect()
-    for batch in batches:
-        for row in batch.to_pylist():
-            yield pa.RecordBatch.from_pylist([row | answer for answer in request(get, row)], schema)
-
-
-def _catalogue(get: Transport, row: dict) -> list[dict]:
-    status, body = get(row["url"], {"parameter": RAINFALL, "_limit": ANSWER_LIMIT})
-    return [{"http_status": status, "catalogue_json": body if status == HTTP_OK else None}]
-
-
-def _readings(page_size: int, get: Transport, row: dict) -> list[dict]:
-    dates = {"startdate": str(row["start_date"]), "enddate": str(row["end_date"])}
-
-    def page(number: int) -> dict:
-        paging = {"_sorted": "", "_limit": page_size, "_offset": number * page_size}
-        status, body = get(row["url"], dates | paging)
-        return {"page_no": number, "http_status": status, "body": body, "item_count": _count_items(status, body)}
-
-    def all_pages(first: dict) -> list[dict]:
-        pages = [first]
-        while pages[-1]["item_count"] == page_size:
-            pages.append(page(len(pages)))
-        return pages
-
-    opening = page(0)
-    if opening["item_count"] != page_size:
-        return [opening]
-    if row["start_date"] < row["end_date"]:
-        return [{"overflow": True}]
-    # A reading that arrives between two pages shifts all later ones, so a day counts only once it reads the same twice.
-    pages = all_pages(opening)
-    for _ in range(_PAGING_ATTEMPTS):
-        earlier, pages = pages, all_pages(page(0))
-        if pages == earlier:
-            return pages
-    return [{"page_no": 0, "http_status": None}]
-
-
-def _count_items(status: int | None, body: str | None) -> int | None:
-    """The number of items in a sound answer, otherwise None."""
+    for request in (row for batch in batches for row in batch.to_pylist()):
+        start, end = request.get("start_date"), request.get("end_date")
+        dates = {"startdate": str(start), "enddate": str(end)} if start else {}
+        for number, page in enumerate(_pages(get, request["url"], {**parameters, **dates}, page_size)):
+            overflow = page.is_full and start != end
+            answer = {"page_no": number, "http_status": page.status, "body": None if overflow else page.body}
+            yield pa.RecordBatch.from_pylist([request | answer | {"overflow": overflow}], schema)
+            if overflow:
+                break
+
+
+class _Page(NamedTuple):
+    status: int | None
+    body: str | None
+    is_full: bool = False
+
+
+def _pages(get: Transport, url: str, parameters: Mapping[str, str], size: int) -> Iterator[_Page]:
+    """A list that may grow while it is read, as pages that together hold each of its items once.
+
+    An item that arrives pushes all older ones to later offsets. So each page overlaps the last, and only what follows
+    the last one's end is kept. Items that arrive ahead of the place reached are left to the next fetch.
+    """
+    offset, overlap, seen_last, repeats = 0, size // 10 + 1, [], 0
+    while True:
+        status, body = get(url, {**parameters, "_limit": size, "_offset": offset})
+        if (items := _items(status, body)) is None:
+            yield _Page(status, body)
+            return
+        names, is_full = list(map(_name, items)), len(items) >= size
+        resume = _position_after(seen_last, names)
+        repeats = repeats + 1 if resume == len(items) else 0
+        if repeats > _MOST_REPEATED_PAGES or (resume is None and not is_full):
+            # The service ignores offsets, or the place reached has gone from the list. Either is as bad as no answer.
+            yield _Page(None, None)
+            return
+        if resume is not None:
+            yield _Page(status, json.dumps({"items": items[resume:]}) if resume else body, is_full)
+            seen_last = names[-overlap:]
+        if not is_full:
+            return
+        offset += len(items) - overlap
+
+
+def _items(status: int | None, body: str | None) -> list | None:
+    """The items of a sound answer, with decimals kept as text so that no digit changes; otherwise None."""
     try:
-        return len(json.loads(body).get("items") or []) if status == HTTP_OK else None
+        items = json.loads(body, parse_float=str).get("items")
     except (ValueError, TypeError, AttributeError):
         return None
+    return (items if isinstance(items, list) else []) if status == HTTP_OK else None
+
+
+def _name(item: object) -> object:
+    """What an item is known by even if its value is corrected."""
+    return (item.get("@id"), item.get("dateTime")) if isinstance(item, dict) else item
+
+
+def _position_after(ending: list, names: list) -> int | None:
+    """Where ``names`` goes on after ``ending``, or failing that after as much of its end as occurs unbroken."""
+    if not ending:
+        return 0
+    ends = [index + 1 for index, name in enumerate(names) if name == ending[-1]]
+    while ends:
+        for end in ends:
+            if names[max(end - len(ending), 0) : end] == ending:
+                return end
+        ending = ending[len(ending) // 2 :]
+    return None

@@ -2,8 +2,6 @@
 
 from collections.abc import Iterator
 from functools import partial
-from hashlib import sha256
-from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
@@ -13,22 +11,11 @@ from pyspark.sql import functions as F
 
 from puddlecast.sources.folders import Folder
 
-# File systems allow 255 bytes in a name.
-_LONGEST_NAME = 200
-
-
-def page_name(station_id: str) -> str:
-    """The file name of a station's page. Escaping keeps any id inside the site's folder; an overlong one is hashed."""
-    escaped = quote(station_id, safe="")
-    if len(escaped) > _LONGEST_NAME:
-        escaped = sha256(station_id.encode()).hexdigest()
-    return f"station-{escaped}.html"
-
 
 def write_pages(pages: DataFrame, folder: str) -> int:
-    """Write each row's ``html`` to its station's file in ``folder``, and return the number of pages."""
+    """Write each row's ``html`` to the file ``page_path`` in ``folder``, and return the number of pages."""
     uri = Folder(pages.sparkSession, folder).uri().replace("s3a://", "s3://", 1)
-    written = pages.select("station_id", "html").mapInArrow(partial(_write_batches, uri), "pages bigint")
+    written = pages.select("page_path", "html").mapInArrow(partial(_write_batches, uri), "pages bigint")
     return written.agg(F.sum("pages")).first()[0] or 0
 
 
@@ -41,5 +28,5 @@ def _write_batches(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.R
         for page in batch.to_pylist():
             with files.open_output_stream(draft) as stream:
                 stream.write(page["html"].encode())
-            files.move(draft, f"{folder}/{page_name(page['station_id'])}")
+            files.move(draft, f"{folder}/{page['page_path']}")
         yield pa.record_batch({"pages": [batch.num_rows]})

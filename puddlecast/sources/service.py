@@ -1,18 +1,21 @@
-"""The source of raw readings: measures and a date range in, readings out, whoever serves them."""
+"""The rainfall service as the jobs see it, and two stand-ins for it that read tables."""
 
 from dataclasses import dataclass
 from datetime import date
 from typing import Protocol
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from puddlecast.operators.frames import salted_join
+from puddlecast.operators.answers import ANSWER_LIMIT, page_items
+from puddlecast.operators.frames import evenly_salted_join
 from puddlecast.operators.readings import readings_between
+from puddlecast.operators.refresh_windows import window_days
 from puddlecast.schemas import STATION_MEASURE
 
 
 class ReadingsService(Protocol):
-    """What a scan needs from a service. Both the archive below and the HTTP client provide it."""
+    """What a scan needs from a service."""
 
     def readings(self, measures: DataFrame, start: date, end: date) -> DataFrame:
         """Every reading of ``measures`` from ``start`` through ``end``, unchanged and however many there are.
@@ -22,6 +25,33 @@ class ReadingsService(Protocol):
         """
 
 
+class AnsweringService(Protocol):
+    """What a fetch needs from a service: its answers as they came, a row per page with ``http_status`` and ``body``.
+
+    No item is on two pages. A request without a row was answered with no items. Reading a result again asks nothing.
+    """
+
+    def catalogues(self, stations: DataFrame) -> DataFrame:
+        """Pages that list the rainfall measures of each ``station_id``."""
+
+    def answers(self, measures: DataFrame, windows: DataFrame) -> DataFrame:
+        """Pages of each ``station_id`` and ``measure_id`` that together cover the station's windows once.
+
+        Each has the ``start_date`` and ``end_date`` asked for, alike for all of a station's measures, and a ``page_no``.
+        """
+
+    def holdings(self, measures: DataFrame) -> DataFrame:
+        """Pages of all readings that the service has of each ``station_id`` and ``measure_id``."""
+
+
+def catalogue_url(root_url: str, station: Column) -> Column:
+    return F.concat(F.lit(f"{root_url}/id/stations/"), station, F.lit("/measures"))
+
+
+def readings_url() -> Column:
+    return F.concat("measure_id", F.lit("/readings"))
+
+
 @dataclass(frozen=True, eq=False)
 class ArchiveService:
     """Serves readings from a table of everything that the remote service holds, so no answer limit applies."""
@@ -29,6 +59,47 @@ class ArchiveService:
     archive: DataFrame
 
     def readings(self, measures: DataFrame, start: date, end: date) -> DataFrame:
-        """The range is pushed into the scan, and a busy measure is split over several tasks."""
+        """The range is pushed into the one scan, and a busy measure is split over several tasks."""
         in_range = readings_between(self.archive, start, end).select(*STATION_MEASURE, "date_time", "value_text")
-        return salted_join(in_range, measures.select(*STATION_MEASURE), STATION_MEASURE, "left_semi")
+        return evenly_salted_join(in_range, measures.select(*STATION_MEASURE), STATION_MEASURE, "left_semi")
+
+
+@dataclass(frozen=True, eq=False)
+class RecordedService:
+    """Answers by joining requests to a log of the service's answers, so that a fetch can be repeated without it."""
+
+    recorded: DataFrame
+    root_url: str
+
+    def catalogues(self, stations: DataFrame) -> DataFrame:
+        requests = stations.select("station_id", catalogue_url(self.root_url, F.col("station_id")).alias("url"))
+        return requests.join(self._pages("/measures", dated=False), "url").drop("url")
+
+    def answers(self, measures: DataFrame, windows: DataFrame) -> DataFrame:
+        addressed = measures.select(*STATION_MEASURE, readings_url().alias("url"))
+        requests = window_days(windows).withColumnRenamed("rain_date", "reading_date").join(addressed, "station_id")
+        pages = requests.join(self._pages("/readings", dated=True), ["url", "reading_date"])
+        return pages.withColumns(dict.fromkeys(["start_date", "end_date"], F.col("reading_date"))).drop("url")
+
+    def holdings(self, measures: DataFrame) -> DataFrame:
+        requests = measures.select(*STATION_MEASURE, readings_url().alias("url"))
+        return requests.join(self._pages("/readings", dated=False), "url").drop("url")
+
+    def _pages(self, resource: str, dated: bool) -> DataFrame:
+        """The last try of each page that a client would reach, which is one with only full pages before it."""
+        request, offset = ["url", "reading_date"] if dated else ["url"], F.col("page_offset")
+        of_kind = F.col("url").endswith(resource) & (F.isnotnull if dated else F.isnull)("reading_date")
+        last_tries = (
+            self.recorded.where(of_kind & (offset >= 0) & (offset % ANSWER_LIMIT == 0))
+            .withColumn("age", F.row_number().over(Window.partitionBy(*request, offset).orderBy(F.desc("answer_id"))))
+            .where(F.col("age") == 1)
+            .select(*request, (offset / ANSWER_LIMIT).cast("int").alias("page_no"), "http_status", "body")
+        )
+        in_order = Window.partitionBy(*request).orderBy("page_no")
+        is_full = F.when(F.col("followed"), F.array_size(page_items()) >= ANSWER_LIMIT)
+        return (
+            last_tries.withColumn("followed", F.lead("page_no").over(in_order).isNotNull())
+            .withColumn("full_before", F.count_if(is_full).over(in_order.rowsBetween(Window.unboundedPreceding, -1)))
+            .where(F.col("full_before") == F.col("page_no"))
+            .drop("followed", "full_before")
+        )

@@ -1,23 +1,25 @@
-"""Job outputs that change all at once or not at all.
+"""Tables that change all at once or not at all.
 
 Overwriting Parquet in place deletes the old rows before the new ones are safe. A store instead lets Spark write each
 change into a fresh folder and then adds one small commit file that lists the folders now in force::
 
-    <path>/_data/<version>-<id>/[part=<n>/]part-*.parquet
+    <path>/_data/<version>-<id>/[part=<day>/]part-*.parquet
     <path>/_commits/<version>.json
 
 A job that stops before its commit has changed nothing, and a reader keeps the version it started with. A store takes
-one writer at a time and never deletes; :meth:`Store.superseded` tells a retention policy what may go.
+one writer at a time. It never deletes what an earlier run wrote; :meth:`Store.superseded` tells what may go.
 """
 
 import json
 import logging
 import uuid
 from bisect import bisect_left
-from collections.abc import Callable, Collection, Mapping, Sequence
+from collections import Counter
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from puddlecast.session import cached
 from puddlecast.sources.folders import Folder
@@ -25,39 +27,51 @@ from puddlecast.sources.tables import empty_table
 
 log = logging.getLogger(__name__)
 
+# A load or a change of more days than this writes a folder for this many days. Smaller changes write one per day.
+BULK_DAYS = 32
+# Appends to the same days are folded into one folder once there are this many.
+MOST_APPENDS = 32
+
 _PART = "part"
 
+# Folders, each with the first and last day that it may hold; None if it may hold any.
+Folders = dict[str, tuple[int, int] | None]
+
 
 @dataclass(frozen=True)
 class Commit:
-    """One version of a store: its folders with the partition each belongs to. Version 0 is the unwritten store."""
+    """One version of a store. Version 0 is the unwritten store."""
 
     version: int = 0
-    folders: dict[str, int | None] = field(default_factory=dict)
+    folders: Folders = field(default_factory=dict)
     schema: str | None = None
     tag: str | None = None
 
 
 @dataclass(frozen=True, eq=False)
 class Store:
-    """A table at ``path``, optionally split by the integer expression ``partition`` (a month, as a rule).
+    """A table at ``path``, optionally split by the ``date`` of each row. Days are numbered as by ``unix_date``.
 
     Writes take an optional ``tag``. A write whose tag equals that of the last commit has already happened and is
     skipped, which makes the replay of a micro-batch or of a stopped run harmless.
+
+    With ``keep_versions``, a folder that this very object wrote is deleted that many versions after it was superseded.
     """
 
     spark: SparkSession
     path: str
-    partition: Column | None = None
+    date: Column | None = None
     sort_by: Sequence[str] = ()
-    file_format: str = "parquet"
-    options: Mapping[str, str] = field(default_factory=dict)
+    keep_versions: int | None = None
+    _own_folders: dict[str, int] = field(default_factory=dict, init=False, repr=False)
 
     def read_commit(self, version: int | None = None) -> Commit:
         """The commit of ``version``, by default the newest."""
         commits = self._commits()
         version = _newest_version(commits) if version is None else version
-        return Commit(**json.loads(commits.read_text(_commit_name(version)))) if version else Commit()
+        recorded = json.loads(commits.read_text(_commit_name(version))) if version else asdict(Commit())
+        spans = {name: tuple(span) if isinstance(span, list) else None for name, span in recorded["folders"].items()}
+        return Commit(**recorded | {"folders": spans})
 
     def folders(self) -> list[str]:
         """The folders in force, for readers other than Spark."""
@@ -68,7 +82,7 @@ class Store:
         newest = self.read_commit()
         roots = [f"_data/{name}" for name in Folder(self.spark, f"{self.path}/_data").names()]
         finished = [root for root in roots if root < _data_prefix(newest.version + 1)]
-        written = [folder for root in finished for folder in self._partitions_in(root) or [root]]
+        written = [folder for root in finished for folder in self._parts_of(root) or [root]]
         return sorted(f"{self.path}/{folder}" for folder in written if folder not in newest.folders)
 
     def read(self) -> DataFrame:
@@ -78,29 +92,27 @@ class Store:
             return self._scan(newest.folders, newest.schema)
         if not Folder(self.spark, self.path).holds_data():
             raise FileNotFoundError(f"Nothing is stored at {self.path}")
-        return self.spark.read.load(self.path, self.file_format, **self.options)
+        return self.spark.read.parquet(self.path)
 
-    def read_or_empty(
-        self, schema: str, partitions: Collection[int] | None = None, version: int | None = None
-    ) -> DataFrame:
-        """The rows of some or all partitions under ``schema``. A store that was never written has none."""
+    def read_or_empty(self, schema: str, days: Collection[int] | None = None, version: int | None = None) -> DataFrame:
+        """At least the rows of ``days``, by default all, under ``schema``. A store that was never written has none."""
         commit = self.read_commit(version)
         self._refuse_plain_files(commit)
-        return self._scan(_folders_of(commit, partitions), schema)
+        return self._scan(_folders_of(commit, days), schema)
 
-    def partitions_of(self, rows: DataFrame) -> set[int] | None:
-        """The partitions that ``rows`` fall into, of which the calendar allows few. None if there is no split."""
-        if self.partition is None:
+    def days_of(self, rows: DataFrame) -> set[int] | None:
+        """The days that ``rows`` fall on, of which the calendar allows few. None if the store is not split."""
+        if self.date is None:
             return None
-        return {number for (number,) in rows.select(self.partition).distinct().collect()}
+        return {number for (number,) in rows.select(F.unix_date(self.date)).distinct().collect()}
 
-    def partitions_from(self, first: int) -> set[int]:
-        """The stored partitions from ``first`` on."""
-        return {number for number in self.read_commit().folders.values() if number is not None and number >= first}
+    def days_from(self, first: int) -> set[int]:
+        """A day from ``first`` on for each folder that may hold one."""
+        return {span[1] for span in self.read_commit().folders.values() if span and span[1] >= first}
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole content, and return them as stored."""
-        written = self._write(self.read_commit(), rows, kept={}, tag=None)
+        written = self._write(self.read_commit(), rows, BULK_DAYS, kept={}, tag=None)
         return self._scan(written.folders, written.schema)
 
     def replace_files(self, write: Callable[[str], object]) -> str:
@@ -111,27 +123,31 @@ class Store:
         self._record(Commit(version, {root: None}))
         return f"{self.path}/{root}"
 
-    def append(self, rows: DataFrame, tag: str | None = None, keep: Collection[int] | None = None) -> None:
-        """Add ``rows`` without reading or rewriting any. Of the stored partitions, all stay or those in ``keep``."""
+    def append(self, rows: DataFrame, tag: str | None = None) -> None:
+        """Add ``rows``. Stored ones are rewritten only once in ``MOST_APPENDS`` times, which keeps the folders few."""
         base = self.read_commit()
         self._refuse_plain_files(base)
         if tag is None or tag != base.tag:
-            self._write(base, rows, _folders_of(base, keep), tag)
+            appends = Counter(base.folders.values())
+            kept = {folder: span for folder, span in base.folders.items() if appends[span] < MOST_APPENDS}
+            crowded = self._scan(base.folders.keys() - kept.keys(), rows.schema.toNullable().toDDL())
+            self._write(base, rows.unionByName(crowded), 1 if base.folders else BULK_DAYS, kept, tag)
 
     def rewrite(
         self,
         change: Callable[[DataFrame], DataFrame],
         schema: str,
-        partitions: Collection[int] | None = None,
+        days: Collection[int] | None = None,
         tag: str | None = None,
     ) -> None:
-        """Pass the rows of ``partitions`` through ``change``. Other partitions are neither read nor written."""
+        """Pass the folders that may hold ``days`` through ``change``. Others are neither read nor written."""
         base = self.read_commit()
         self._refuse_plain_files(base)
         if tag is None or tag != base.tag:
-            touched = _folders_of(base, partitions)
-            kept = {folder: number for folder, number in base.folders.items() if folder not in touched}
-            self._write(base, change(self._scan(touched, schema)), kept, tag)
+            width = 1 if base.folders and days is not None and len(days) <= BULK_DAYS else BULK_DAYS
+            touched = _folders_of(base, days, width)
+            kept = {folder: span for folder, span in base.folders.items() if folder not in touched}
+            self._write(base, change(self._scan(touched, schema)), width, kept, tag)
 
     def merge(
         self,
@@ -140,17 +156,17 @@ class Store:
         schema: str | None = None,
         tag: str | None = None,
     ) -> None:
-        """Rewrite the partitions that ``rows`` fall into as ``combine(stored, rows)``."""
+        """Rewrite the days that ``rows`` fall on as ``combine(stored, rows)``."""
         schema = schema or rows.schema.toDDL()
         if self.read_commit().folders:
             with cached(rows):
-                self.rewrite(lambda stored: combine(stored, rows), schema, self.partitions_of(rows), tag)
+                self.rewrite(lambda stored: combine(stored, rows), schema, self.days_of(rows), tag)
         else:
             self.rewrite(lambda nothing: combine(nothing, rows), schema, tag=tag)
 
-    def upsert(self, rows: DataFrame, key: list[str]) -> None:
-        """Let ``rows`` replace the stored rows with the same ``key``, which must determine the partition."""
-        self.merge(rows, lambda stored, new: stored.join(new, key, "left_anti").unionByName(new))
+    def upsert(self, rows: DataFrame, key: list[str], tag: str | None = None) -> None:
+        """Let ``rows`` replace the stored rows with the same ``key``, which must determine the date."""
+        self.merge(rows, lambda stored, new: stored.join(new, key, "left_anti").unionByName(new), tag=tag)
 
     def _commits(self) -> Folder:
         return Folder(self.spark, f"{self.path}/_commits")
@@ -162,27 +178,39 @@ class Store:
     def _scan(self, folders: Collection[str], schema: str) -> DataFrame:
         if not folders:
             return empty_table(self.spark, schema)
-        paths = [f"{self.path}/{folder}" for folder in sorted(folders)]
-        return self.spark.read.load(paths, self.file_format, schema, **self.options)
+        return self.spark.read.schema(schema).parquet(*[f"{self.path}/{folder}" for folder in sorted(folders)])
 
-    def _write(self, base: Commit, rows: DataFrame, kept: dict[str, int | None], tag: str | None) -> Commit:
+    def _write(self, base: Commit, rows: DataFrame, width: int, kept: Folders, tag: str | None) -> Commit:
         root = _fresh_root(base.version + 1)
-        if self.partition is None:
-            writer = (rows.sortWithinPartitions(*self.sort_by) if self.sort_by else rows).write
+        if self.date is None:
+            (rows.sortWithinPartitions(*self.sort_by) if self.sort_by else rows).write.parquet(f"{self.path}/{root}")
+            written = {root: None}
         else:
-            # Rebalancing packs small partitions into few files and still splits a large one over many tasks.
-            balanced = rows.withColumn(_PART, self.partition).hint("rebalance", _PART)
-            writer = balanced.sortWithinPartitions(_PART, *self.sort_by).write.partitionBy(_PART)
-        writer.save(f"{self.path}/{root}", self.file_format, **self.options)
-        written = {root: None} if self.partition is None else self._partitions_in(root)
-        return self._record(Commit(base.version + 1, kept | written, rows.schema.toDDL(), tag))
-
-    def _partitions_in(self, root: str) -> dict[str, int]:
+            day = F.unix_date(self.date)
+            # Rebalancing packs small parts into few files and still splits a large one over many tasks.
+            balanced = rows.withColumn(_PART, day - F.pmod(day, F.lit(width))).hint("rebalance", _PART)
+            balanced.sortWithinPartitions(_PART, *self.sort_by).write.partitionBy(_PART).parquet(f"{self.path}/{root}")
+            written = {folder: (first, first + width - 1) for folder, first in self._parts_of(root).items()}
+        commit = self._record(Commit(base.version + 1, kept | written, rows.schema.toDDL(), tag))
+        if self.keep_versions is not None:
+            self._expire(commit, written)
+        return commit
+
+    def _expire(self, commit: Commit, written: Folders) -> None:
+        """Note the last version that needed each folder written through this object, and drop the long unneeded."""
+        in_force = [folder for folder in [*self._own_folders, *written] if folder in commit.folders]
+        self._own_folders.update(dict.fromkeys(in_force, commit.version))
+        for folder, version in list(self._own_folders.items()):
+            if commit.version - version > self.keep_versions:
+                Folder(self.spark, f"{self.path}/{folder}").remove()
+                del self._own_folders[folder]
+
+    def _parts_of(self, root: str) -> dict[str, int]:
         names = [name for name in Folder(self.spark, f"{self.path}/{root}").names() if name.startswith(f"{_PART}=")]
         return {f"{root}/{name}": int(name.removeprefix(f"{_PART}=")) for name in names}
 
     def _record(self, commit: Commit) -> Commit:
-        self._commits().create_text(_commit_name(commit.version), json.dumps(asdict(commit), indent=1))
+        self._commits().create_text(_commit_name(commit.version), json.dumps(asdict(commit)))
         log.info("Committed version %d of %s", commit.version, self.path)
         return commit
 
@@ -199,11 +227,16 @@ def _fresh_root(version: int) -> str:
     return f"{_data_prefix(version)}-{uuid.uuid4().hex[:12]}"
 
 
-def _folders_of(commit: Commit, partitions: Collection[int] | None) -> dict[str, int | None]:
-    """The folders that may hold rows of ``partitions``. One that was written without a split may hold any."""
-    if partitions is None:
+def _folders_of(commit: Commit, days: Collection[int] | None, width: int = 1) -> Folders:
+    """The folders that may hold rows of ``days``, or of the stretches of ``width`` days in which those lie."""
+    if days is None:
         return commit.folders
-    return {folder: number for folder, number in commit.folders.items() if number is None or number in partitions}
+    stretches = {day // width for day in days}
+
+    def is_wanted(first: int, last: int) -> bool:
+        return not stretches.isdisjoint(range(first // width, last // width + 1))
+
+    return {folder: span for folder, span in commit.folders.items() if span is None or is_wanted(*span)}
 
 
 def _newest_version(commits: Folder) -> int:

@@ -10,6 +10,8 @@ from pyspark.sql.types import StructType
 
 from puddlecast.schemas import TABLES
 
+FILES_PER_BATCH = 1_000
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
@@ -19,13 +21,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """The table's files as a stream, oldest first. By default a batch takes every file that is waiting."""
-    reader = spark.readStream.schema(TABLES[name])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+def stream_files(spark: SparkSession, path: str, name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """The files at ``path``, with the schema of table ``name``, as a stream: oldest first, in bounded batches."""
+    # By default Spark passes over a file whose time stamp is a week older than the newest that it has seen.
+    options = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d"}
+    return spark.readStream.schema(TABLES[name]).options(**options).parquet(path)
+
+
+def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     # A file stream refuses the path of a single file, but accepts a pattern that matches either a file or a folder.
-    return reader.parquet(table_path(data_dir, f"{{{name}}}"))
+    return stream_files(spark, table_path(data_dir, f"{{{name}}}"), name, files_per_batch)
 
 
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:

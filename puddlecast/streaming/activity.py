@@ -1,17 +1,16 @@
 """Rain events and silences: spans in the live feed that a later batch can extend or join.
 
 Spark's session windows report a session only once it has closed, but open events and open alerts are the ones that
-matter. So the stored spans are the state, and a batch reopens only the months that it can reach.
+matter. So the stored spans are the state, and a batch reopens only the days that it can reach.
 """
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from puddlecast.functions.times import month_number
 from puddlecast.operators.spans import join_spans, longer_than, to_spans
 from puddlecast.session import cached
 from puddlecast.sources.store import Store
-from puddlecast.streaming.base import TableStream, timely_readings
+from puddlecast.streaming.base import KEPT_VERSIONS, TableStream, timely_readings
 
 DRY_HOURS = 6
 SILENT_HOURS = 36
@@ -19,27 +18,27 @@ SILENT_HOURS = 36
 _SPAN = "station_id string, first_at timestamp_ntz, last_at timestamp_ntz"
 _EVENTS = f"{_SPAN}, readings bigint, rainfall_mm double"
 _CONTACTS = f"{_SPAN}, resumed_at timestamp_ntz, alert boolean"
-# The partition of each station's latest span, which sorts after every month.
-_NOT_RESUMED = 999_999
+# The day under which each station's latest span is stored, which comes after every real one.
+_NOT_RESUMED = 9_999_999
 
 
 class RainEventStream(TableStream):
     """Groups timely readings above zero into events. More than six dry hours separate two events."""
 
     def open_table(self, path: str) -> Store:
-        return Store(self.spark, path, partition=month_number(F.col("last_at").cast("date")))
+        return Store(self.spark, path, F.col("last_at").cast("date"), keep_versions=KEPT_VERSIONS)
 
     def apply_batch(self, batch: DataFrame, tag: str) -> None:
         totals = {"readings": F.count("*"), "rainfall_mm": F.sum("rainfall_mm")}
         rain = timely_readings(batch).where(F.col("rainfall_mm") > 0)
         with cached(to_spans(rain, "reading_at", DRY_HOURS, totals)) as showers:
             reach = F.min("first_at") - F.make_dt_interval(hours=F.lit(DRY_HOURS))
-            first_month = showers.select(month_number(reach.cast("date"))).first()[0]
-            if first_month is not None:
+            first_day = showers.select(F.unix_date(reach.cast("date"))).first()[0]
+            if first_day is not None:
                 self.table.rewrite(
                     lambda stored: join_spans(stored.unionByName(showers), DRY_HOURS, list(totals)),
                     _EVENTS,
-                    self.table.partitions_from(first_month),
+                    self.table.days_from(first_day),
                     tag,
                 )
 
@@ -55,18 +54,18 @@ class SilenceStream(TableStream):
     """
 
     def open_table(self, path: str) -> Store:
-        month = F.coalesce(month_number(F.col("resumed_at").cast("date")), F.lit(_NOT_RESUMED))
-        return Store(self.spark, path, partition=month)
+        resumed = F.coalesce(F.col("resumed_at").cast("date"), F.date_from_unix_date(F.lit(_NOT_RESUMED)))
+        return Store(self.spark, path, resumed, keep_versions=KEPT_VERSIONS)
 
     def apply_batch(self, batch: DataFrame, tag: str) -> None:
         with cached(to_spans(batch, "received_at", SILENT_HOURS, {})) as contacts:
             latest = self.table.read_or_empty(_CONTACTS, {_NOT_RESUMED}).select("last_at")
-            first_month, clock = (
+            first_day, clock = (
                 contacts.unionByName(latest, allowMissingColumns=True)
-                .select(month_number(F.min("first_at").cast("date")), F.max("last_at").cast("string"))
+                .select(F.unix_date(F.min("first_at").cast("date")), F.max("last_at").cast("string"))
                 .first()
             )
-            if first_month is None:
+            if first_day is None:
                 return
             resumed_at = F.lead("first_at").over(Window.partitionBy("station_id").orderBy("first_at"))
             alert = longer_than(SILENT_HOURS, F.col("last_at"), F.lit(clock).cast("timestamp_ntz"))
@@ -75,7 +74,7 @@ class SilenceStream(TableStream):
                 spans = join_spans(stored.select(*contacts.columns).unionByName(contacts), SILENT_HOURS)
                 return spans.withColumns({"resumed_at": resumed_at, "alert": alert})
 
-            self.table.rewrite(advance, _CONTACTS, self.table.partitions_from(first_month), tag)
+            self.table.rewrite(advance, _CONTACTS, self.table.days_from(first_day), tag)
 
     def result(self) -> DataFrame:
         alerts = self.table.read_or_empty(_CONTACTS).where("alert")

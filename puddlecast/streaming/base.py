@@ -11,6 +11,8 @@ from puddlecast.operators.readings import days_late, reading_fault, valid_readin
 from puddlecast.sources.store import Store
 
 ALLOWED_DAYS_LATE = 7
+# A running stream deletes the folders that it has superseded after this many batches, which gives readers time.
+KEPT_VERSIONS = 24
 
 
 def timely_readings(readings: DataFrame) -> DataFrame:
@@ -81,7 +83,4 @@ class TableStream(ABC):
         finally:
             for query in queries:
                 query.stop()
-        states = [state for query in queries for batch in query.recentProgress for state in batch.stateOperators]
-        if any(state.numRowsDroppedByWatermark for state in states):
-            raise ValueError("The feed was so far out of arrival order that rows of closed days were left out")
         return self.result()

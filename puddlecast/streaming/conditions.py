@@ -8,7 +8,7 @@ from puddlecast.operators.readings import total_by_day, valid_readings
 from puddlecast.operators.series import latest_rows
 from puddlecast.schemas import SERIES_COLUMNS
 from puddlecast.sources.store import Store
-from puddlecast.streaming.base import TableStream
+from puddlecast.streaming.base import KEPT_VERSIONS, TableStream
 
 _CONDITIONS = (
     f"station_id string, rain_date date, {', '.join(f'{name} double' for name in FEATURES)}, "
@@ -28,7 +28,7 @@ class ConditionStream(TableStream):
         self.prediction = prediction
 
     def open_table(self, path: str) -> Store:
-        return Store(self.spark, path)
+        return Store(self.spark, path, keep_versions=KEPT_VERSIONS)
 
     def apply_batch(self, batch: DataFrame, tag: str) -> None:
         def advance(stored: DataFrame) -> DataFrame:

@@ -2,28 +2,36 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from puddlecast.jobs.refresh import merge_fetches
+from puddlecast.jobs.refresh import fetch_quarantine, upsert_fetches
 from puddlecast.schemas import SERIES_COLUMNS
 from puddlecast.sources.history import History
 from puddlecast.sources.store import Store
-from puddlecast.streaming.base import TableStream
+from puddlecast.streaming.base import KEPT_VERSIONS, TableStream
 
 
 class HistoryStream(TableStream):
-    """Merges landed fetches into the history at ``history_path``.
+    """Merges landed fetches into the history at ``history_path``, marking its commits with ``run_tag`` if given.
 
     Every stored day remembers its fetch, so a fetch that lands late, twice or in a repeated batch changes nothing.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, history_path: str):
-        self.history = History(spark, history_path)
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        history_path: str,
+        quarantine_path: str | None = None,
+        run_tag: str | None = None,
+    ):
+        self.history, self.run_tag = History(spark, history_path, KEPT_VERSIONS), run_tag
         super().__init__(spark, folder)
+        self.quarantine = fetch_quarantine(spark, quarantine_path or self.quarantine_path, KEPT_VERSIONS)
 
     def open_table(self, path: str) -> Store:
         return self.history.store
 
     def apply_batch(self, batch: DataFrame, tag: str) -> None:
-        merge_fetches(batch, self.table.path, self.quarantine_path)
+        upsert_fetches(batch, self.history, self.quarantine, self.run_tag and f"{self.run_tag}/{tag}")
 
     def result(self) -> DataFrame:
         return self.history.rows().select(*SERIES_COLUMNS, "fetch_id")

@@ -1,7 +1,7 @@
 """Runners' reports as they come in, set against the model and against the day's rain.
 
 No report is ever too late, so a watermark could never free the state of these streams. The stored table is the state
-instead: a batch is reduced to counts and sums, which are added to the months that it touches.
+instead: a batch is reduced to counts and sums, which are added to the days that it touches.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,7 +22,7 @@ from puddlecast.schemas import SERIES_COLUMNS, STATION_DAY
 from puddlecast.session import cached
 from puddlecast.sources.history import daily_store
 from puddlecast.sources.store import Store
-from puddlecast.streaming.base import TableStream, summed
+from puddlecast.streaming.base import KEPT_VERSIONS, TableStream, summed
 
 _PREDICTIONS = "station_id string, rain_date date, prediction int"
 _ACCURACY = "rain_date date, observations bigint, correct bigint, accuracy double"
@@ -32,7 +32,7 @@ _DAYS = f"station_id string, rain_date date, rainfall_mm double, {', '.join(f'{n
 class AccuracyStream(TableStream):
     """Counts per date how many reports agree with the daily predictions in the store at ``predictions_path``.
 
-    Each batch looks up the current predictions of just the months that it has reports for.
+    Each batch looks up the current predictions of just the days that it has reports for.
     """
 
     def __init__(self, spark: SparkSession, folder: str, predictions_path: str):
@@ -40,14 +40,14 @@ class AccuracyStream(TableStream):
         self.predictions = daily_store(spark, predictions_path)
 
     def open_table(self, path: str) -> Store:
-        return Store(self.spark, path)
+        return Store(self.spark, path, keep_versions=KEPT_VERSIONS)
 
     def writers(self, feed: DataFrame) -> dict[str, DataStreamWriter]:
         return super().writers(feed) | self.quarantine_writer(invalid_reports(feed))
 
     def apply_batch(self, batch: DataFrame, tag: str) -> None:
         with cached(daily_votes(valid_reports(batch))) as votes:
-            predictions = self.predictions.read_or_empty(_PREDICTIONS, self.predictions.partitions_of(votes))
+            predictions = self.predictions.read_or_empty(_PREDICTIONS, self.predictions.days_of(votes))
             scored = predictions.dropna(subset="prediction").join(votes, STATION_DAY)
             counts = scored.select(
                 "rain_date", total_votes().alias("observations"), votes_for(F.col("prediction")).alias("correct")
@@ -74,7 +74,7 @@ class LabelledDayStream(TableStream):
     """Brings a day's rain and its reports together in one row, whichever comes first, without pairing them."""
 
     def open_table(self, path: str) -> Store:
-        return daily_store(self.spark, path)
+        return daily_store(self.spark, path, KEPT_VERSIONS)
 
     def apply_batch(self, batch: DataFrame, tag: str) -> None:
         def add(stored: DataFrame, new: DataFrame) -> DataFrame:

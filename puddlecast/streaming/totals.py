@@ -1,93 +1,73 @@
 """Daily totals from the live feed of readings.
 
-Both streams keep state only for the days that a timely reading can still belong to. That relies on the feed coming in
-order of arrival, give or take ``disorder_days``.
+Whether a reading is too late depends on when it was received, not on when its file turns up. A watermark would drop
+the timely readings of a delayed file, so the stored tables are the state, and files may come in any order.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from puddlecast.functions.amounts import denoised
-from puddlecast.functions.parsing import written_date
-from puddlecast.functions.times import SECONDS_PER_DAY
-from puddlecast.operators.frames import salted_join
+from puddlecast.operators.frames import evenly_salted_join
 from puddlecast.operators.readings import current_readings, total_by_day
 from puddlecast.schemas import STATION_DAY
-from puddlecast.session import cached
-from puddlecast.sources.history import daily_store
+from puddlecast.session import cached, concurrently
 from puddlecast.sources.store import Store
-from puddlecast.streaming.base import ALLOWED_DAYS_LATE, TableStream, refused_readings, timely_readings
+from puddlecast.streaming.base import KEPT_VERSIONS, TableStream, refused_readings, summed, timely_readings
 
 _TOTALS = "station_id string, rain_date date, rainfall_mm double, readings bigint"
 
 
-def running_totals(readings: DataFrame, open_days: int) -> DataFrame:
-    """A streaming aggregation of timely readings per station and day.
-
-    The watermark only frees state: it passes a day once no timely reading of that day can still arrive. Readings dated
-    after their arrival bypass it, or one gauge with a fast clock would close every station's days early.
-    """
-    ahead = written_date(F.col("date_time")) > F.col("received_at").cast("date")
-
-    def with_day(rows: DataFrame) -> DataFrame:
-        midnight = F.timestamp_seconds(F.unix_date("rain_date").cast("bigint") * SECONDS_PER_DAY)
-        return timely_readings(rows).select(*STATION_DAY, "rainfall_mm", midnight.alias("day"))
-
-    return (
-        with_day(readings.where(~ahead))
-        .withWatermark("day", f"{open_days} days")
-        .unionByName(with_day(readings.where(ahead)))
-        .groupBy(*STATION_DAY, F.window("day", "1 day"))
-        .agg(F.sum("rainfall_mm").alias("rainfall_mm"), F.count("*").alias("readings"))
-        .drop("window")
-    )
-
-
 class _TotalsStream(TableStream):
-    def __init__(self, spark: SparkSession, folder: str, disorder_days: int = 1):
-        super().__init__(spark, folder)
-        self.open_days = ALLOWED_DAYS_LATE + disorder_days
-
     def open_table(self, path: str) -> Store:
-        return daily_store(self.spark, path)
+        return Store(self.spark, path, F.col("rain_date"), STATION_DAY, KEPT_VERSIONS)
 
     def result(self) -> DataFrame:
         return self.table.read_or_empty(_TOTALS)
 
 
 class DailyTotalsStream(_TotalsStream):
-    """Adds up every timely reading, resends included. Spark's state holds the open days; changed ones are upserted."""
+    """Adds up every timely reading, resends included. All other rows go to the ``quarantine`` store."""
 
-    def writers(self, feed: DataFrame) -> dict[str, DataStreamWriter]:
-        return super().writers(running_totals(feed, self.open_days)) | self.quarantine_writer(refused_readings(feed))
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
+        arrival = F.col("received_at").cast("date")
+        self.quarantine = Store(spark, self.quarantine_path, arrival, keep_versions=KEPT_VERSIONS)
 
     def apply_batch(self, batch: DataFrame, tag: str) -> None:
-        self.table.upsert(batch, STATION_DAY)
+        def add(stored: DataFrame, new: DataFrame) -> DataFrame:
+            return stored.unionByName(new).groupBy(*STATION_DAY).agg(*summed("rainfall_mm", "readings"))
+
+        concurrently(
+            self.spark,
+            lambda: self.table.merge(total_by_day(timely_readings(batch)), add, _TOTALS, tag),
+            lambda: self.quarantine.append(refused_readings(batch), tag),
+        )
 
 
 class CorrectedTotalsStream(_TotalsStream):
     """Counts each timely reading once, at its latest value.
 
-    Spark cannot update a sum over values that are themselves updated. So each batch appends its latest values of the
-    open days to a ledger, and recomputes the station-days that it touches from there.
+    Spark cannot update a sum over values that are themselves updated. So each batch is appended to a ledger of all
+    deliveries, and the station-days that it touches are recomputed from there. No other day of the ledger is read.
     """
 
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
+        self.ledger = Store(spark, f"{folder}/ledger", F.col("rain_date"), keep_versions=KEPT_VERSIONS)
+
     def apply_batch(self, batch: DataFrame, tag: str) -> None:
-        day, arrival = F.unix_date("rain_date"), F.unix_date(F.col("received_at").cast("date"))
-        ledger = Store(self.spark, f"{self.folder}/ledger", partition=day)
-        if ledger.read_commit().tag == tag:
-            return
-        with cached(current_readings(timely_readings(batch)).drop("deliveries", "delivered_mm")) as latest:
-            first_day, open_from = latest.select(F.min(day), F.max(arrival) - self.open_days).first()
-            if first_day is not None:
-                self._restate(latest, ledger.read_or_empty(latest.schema.toDDL()), first_day)
-                ledger.append(latest.where(day >= open_from), tag, keep=ledger.partitions_from(open_from))
-
-    def _restate(self, latest: DataFrame, earlier: DataFrame, first_day: int) -> None:
-        closing_date = F.date_from_unix_date(F.lit(first_day + self.open_days + 1))
-        if not earlier.where(F.col("received_at") >= closing_date).isEmpty():
-            raise ValueError("The feed is so far out of arrival order that it reopens a closed day")
-        same_days = salted_join(earlier, latest.select(*STATION_DAY).distinct(), STATION_DAY, "left_semi")
-        totals = total_by_day(current_readings(latest.unionByName(same_days)))
-        self.table.upsert(totals.withColumn("rainfall_mm", denoised(F.col("rainfall_mm"))), STATION_DAY)
+        deliveries = timely_readings(batch)
+        newest = self.ledger.read_commit()
+        # After a stop the ledger may hold this batch already.
+        version = newest.version - (newest.tag == tag)
+
+        def restate() -> None:
+            with cached(deliveries.select(*STATION_DAY).distinct()) as touched:
+                days = self.ledger.days_of(touched) if version else None
+                earlier = self.ledger.read_or_empty(deliveries.schema.toDDL(), days, version)
+                same_days = evenly_salted_join(earlier, touched, STATION_DAY, "left_semi")
+                totals = total_by_day(current_readings(deliveries.unionByName(same_days)))
+                self.table.upsert(totals.withColumn("rainfall_mm", denoised(F.col("rainfall_mm"))), STATION_DAY, tag)
+
+        concurrently(self.spark, restate, lambda: self.ledger.append(deliveries, tag))

@@ -66,6 +66,7 @@ def write_awkward_data(folder: Path, seed: int = 1) -> str:
         "refresh_requests": _requests,
         "landed_fetches": _fetches,
         "condition_styles": lambda _: [("Dry", None, "<b>dry</b> & 'clear'"), ("Some puddles", "#123456", None)],
+        "service_answers": _service_answers,
     }
     for name in TABLES:
         path = folder / f"{name}.parquet"
@@ -180,3 +181,45 @@ def _fetches(dice: random.Random) -> list[tuple]:
     deliveries += [("007", at("04-04 06:00"), answer((at("04-02 00:00"), 50)), odd) for odd in odd_answers]
     rows = [fetch(fetch_id, *delivery) for fetch_id, delivery in enumerate(deliveries)]
     return rows + dice.sample(rows, 60)
+
+
+def _service_answers(dice: random.Random) -> list[tuple]:
+    def listing(*measures: str | None) -> str:
+        return json.dumps({"items": [{"@id": measure} for measure in measures]})
+
+    def catalogue(name: str) -> str:
+        return f"https://gauges.example/api/id/stations/{name}/measures"
+
+    def rain(when: str, value, times: int = 1) -> str:
+        return answer(*[(at(f"{when} 09:00"), value)] * times)["body"]
+
+    spike, silence = date(2024, 3, 28), date(2024, 3, 29)
+    tries = [(catalogue(name), None, 0, 200, listing(f"{name}/rain", None, f"{name}/rain")) for name in STATIONS]
+    tries += [
+        (f"{name}/rain/readings", date(2024, 3, number), 0, 200, rain(f"03-{number}", dice.choice(ODD_VALUES + [1] * 9)))
+        for name in STATIONS
+        for number in range(10 if name == "stuck" else 24, 32)
+    ]
+    tries += [
+        (catalogue("busy"), None, 0, 200, listing(*["busy/rain"] * 10_000)),
+        (catalogue("busy"), None, 10_000, 200, listing("busy/spare", "007/rain")),
+        (catalogue("zed"), None, 0, 200, listing("zed/rain")[:-2]),
+        (catalogue("no items"), None, 0, 200, "{}"),
+        (catalogue("no data"), None, 0, 503, listing("no data/rain")),
+        ("busy/rain/readings", spike, 0, None, None),
+        ("busy/rain/readings", spike, 0, 200, rain("03-28", 0.5, 10_000)),
+        ("busy/rain/readings", spike, 10_000, 200, rain("03-27", "2")),
+        ("busy/rain/readings", spike, 20_000, 500, "never reached"),
+        ("busy/spare/readings", silence, 10_000, 500, "never reached"),
+        ("busy/spare/readings", None, 0, 200, rain("03-20", None, 10_000)),
+        ("busy/spare/readings", None, 10_000, 200, rain("03-15", 1)),
+        ("7/rain/readings", silence, 0, 200, "[]"),
+        ("7/rain/readings", None, 0, 200, rain("02-02", 1)),
+        (" padded /rain/readings", silence, 0, 200, "<html>"),
+        (" padded /rain/readings", spike, 0, 429, rain("03-28", 1)),
+        (" padded /rain/readings", None, 0, 200, "<html>"),
+        ("Zed/rain/readings", spike, 0, 200, '{"items": [{"dateTime": "2024-03-28 10:00"}]}'),
+        ("Zed/rain/readings", None, 0, 200, '{"items": [{"dateTime": "soon"}]}'),
+        ("ü/../x/rain/readings", date(2024, 3, 9), 0, 200, '{"items": [{}]}'),
+    ]
+    return [(answer_id, *row) for answer_id, row in enumerate(tries)]

@@ -19,6 +19,8 @@ _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_n
 
 
 def sample_data(scale: str) -> str:
+    if not os.environ.get("TEST_DATA_DIR"):
+        raise RuntimeError("Set TEST_DATA_DIR to the folder that holds the sample folders sf0.001, sf0.01 and sf0.1")
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
@@ -56,8 +58,8 @@ def answer(*readings: tuple, status: int | None = 200, body: str | None = None)
     return {"measure_id": "rain", "http_status": status, "body": json.dumps({"items": items}) if body is None else body}
 
 
-def fetch(fetch_id: int, name: str, fetched_at: datetime, *answers: dict) -> tuple:
-    return fetch_id, name, fetched_at, day(1), day(31), list(answers)
+def fetch(fetch_id: int, name: str, fetched_at: datetime, *answers: dict, part_no: int | None = None) -> tuple:
+    return fetch_id, name, fetched_at, day(1), day(31), list(answers), part_no
 
 
 def rows(frame: DataFrame, *columns: str) -> list[tuple]:

@@ -2,14 +2,14 @@
 
 import json
 from functools import partial
-from pathlib import Path
 
 import pytest
 
 from puddlecast import cli
+from puddlecast.sources.history import History
 from puddlecast.sources.http_service import HttpService
 from puddlecast.sources.store import Store
-from tests.helpers import sample_data
+from tests.helpers import day, rows, sample_data
 
 FORM = """Timestamp,State of the track
 3/1/2024 9:00:00,Dry
@@ -37,34 +37,71 @@ def test_from_csv_files_to_a_site(spark, run, tmp_path):
     run("import-history --files @rain --history @history --quarantine @bad-lines")
     run("import-observations --files @forms --observations @reports --quarantine @bad-records")
     run("train --history @history --observations @reports --model @model --quarantine @bad-reports")
-    assert "Lots puddles" in run("predict --model @model --history @history")
+    assert "Lots puddles" in run("predict --model @model --history @history --output @predictions")
     assert "#ef4444" in run("report --model @model --history @history --output @report")
     run("site --model @model --history @history --output @site --run-time 2024-03-04T06:00")
     run("export-history --history @history --output @export")
-    (site,) = Store(spark, f"{tmp_path}/site").folders()
-    assert "2024-03-04 06:00 UTC" in (Path(site) / "station-g1.html").read_text()
+    assert "2024-03-04 06:00 UTC" in (tmp_path / "site" / "station-g1.html").read_text()
+    assert "g1" in run("predict --model @model --history @export --output @predictions")
 
 
-def test_fetching_fills_the_history_for_the_morning_run(run, monkeypatch):
+def test_one_gauge_needs_two_files_and_no_import(run, tmp_path):
+    (tmp_path / "gauge.csv").write_text("date,rainfall_mm\n2024-03-01,5\n2024-03-02,10\n2024-03-03,2\n")
+    (tmp_path / "answers.csv").write_text(FORM)
+    run("train --history @gauge.csv --observations @answers.csv --model @model --quarantine @bad-reports")
+    assert "Lots puddles" in run("predict --model @model --history @gauge.csv --output @predictions")
+    run("site --model @model --history @gauge.csv --output @site")
+    assert "Lots puddles" in (tmp_path / "site" / "station-gauge.html").read_text()
+    (tmp_path / "empty.csv").write_text("date,rainfall_mm\n")
+    for name, error in [("missing", FileNotFoundError), ("empty", ValueError)]:
+        with pytest.raises(error):
+            run(f"predict --model @model --history @{name}.csv --output @predictions")
+
+
+def test_every_prediction_is_stored_however_few_are_shown(spark, run, tmp_path):
+    data = sample_data("sf0.01")
+    run(f"predict --model {data}/model_weights.parquet --history {data}/rainfall_history.parquet --output @all")
+    stations = spark.read.parquet(f"{data}/rainfall_history.parquet").select("station_id").distinct()
+    assert rows(Store(spark, f"{tmp_path}/all").read(), "station_id") == rows(stations)
+
+
+@pytest.fixture
+def service(monkeypatch):
     def get(url, parameters):
-        # A service made up for the test: one measure, with one reading on the last day asked for.
+        # A service made up for the test: station g1 has one measure, with one reading on the last day asked for.
         if url.endswith("/measures"):
-            return 200, json.dumps({"items": [{"@id": "gauge", "parameter": "rainfall"}]})
+            return (200, json.dumps({"items": [{"@id": "gauge"}]})) if "/g1/" in url else (404, "")
         return 200, json.dumps({"items": [{"dateTime": f"{parameters['enddate']}T01:00:00Z", "value": 80}]})
 
     monkeypatch.setattr(cli, "HttpService", partial(HttpService, connect=lambda: get))
-    shared = "--landed @landed --history @history --quarantine @bad --run-time 2024-03-04T06:00"
-    assert "ok" in run(f"fetch --service-url root --station-ids g1 --days 0 {shared}")
+    return "--service-url root --days 0 --output @outcomes"
+
+
+def test_a_fetch_with_a_failed_station_stores_the_rest_and_ends_in_failure(spark, run, service, tmp_path):
+    with pytest.raises(SystemExit, match="1 stations failed"):
+        run(f"fetch {service} --station-ids g1 typo --history @history --run-time 2024-03-04T06:00")
+    outcomes = Store(spark, f"{tmp_path}/outcomes").read()
+    assert rows(outcomes, "station_id", "status", "added_days") == [("g1", "ok", 1), ("typo", "http_error", 0)]
+    assert rows(History(spark, f"{tmp_path}/history").series()) == [("g1", day(4), 80.0)]
+
+
+def test_a_morning_run_reads_only_what_has_landed_since_the_last(spark, run, service, tmp_path):
     model = f"{sample_data('sf0.001')}/model_weights.parquet"
-    assert "Lots puddles" in run(f"predict --model {model} --history @history")
-    assert "g1" not in run(f"morning-run --model {model} --output @conditions --since 2024-03-04 {shared}")
+    for number in (4, 5):
+        shared = f"--landed @landed --run-time 2024-03-0{number}T06:00"
+        assert "ok" in run(f"land {service} --station-ids g1 {shared}")
+        changed = run(f"morning-run --model {model} --history @history --quarantine @bad --output @out {shared}")
+        assert ("g1" in changed) == (number == 4)
+        for merged in (tmp_path / "landed").glob("*.parquet"):
+            merged.write_text("corrupted for the test: reading this again would fail")
+    assert rows(History(spark, f"{tmp_path}/history").series()) == [("g1", day(4), 80.0), ("g1", day(5), 80.0)]
 
 
 def test_refreshing_and_querying_a_data_folder(spark, run, tmp_path):
     data = sample_data("sf0.001")
     assert "added" in run(f"refresh --data {data} --history @history --quarantine @failed --run-time 2024-04-02")
     run(f"query --name stale_stations --data {data} --output @stale --run-time 2024-06-01")
-    assert {row.status for row in Store(spark, f"{tmp_path}/stale").read().dropna().collect()} == {"needs_backfill"}
+    assert {row.status for row in Store(spark, f"{tmp_path}/stale/result").read().dropna().collect()} == {"needs_backfill"}
     live = f"catch-up --stream rain-events --data {data} --output @events"
     assert run(live) == run(live) != ""
     with pytest.raises(SystemExit):

@@ -116,11 +116,16 @@ def test_an_export_replaces_the_last_and_reads_back_exactly(spark, tmp_path):
     amounts = [0.1 + 0.2, None, 1e-9]
     series = [(name, day(3 - index), amount) for name in names for index, amount in enumerate(amounts)]
     write_history_csv(small_table(spark, [("old", day(1), 1.0)], SERIES), path)
-    folder = write_history_csv(small_table(spark, series, SERIES), path)
+    write_history_csv(small_table(spark, series, SERIES), path)
     assert rows(read_history_csv(spark, path)) == sorted((*row, row[1].day) for row in series)
-    texts = [file.read_text() for file in Path(folder).glob("*.csv")]
+    texts = [file.read_text() for file in Path(path).rglob("*.csv")]
     assert all(text.startswith("station_id,date,rainfall_mm\n") for text in texts)
     assert any("007,2024-03-02,\n007,2024-03-03,0.30000000000000004\n" in text for text in texts)
 
+    (file,) = Path(path).glob("*.csv")
+    for number, source in enumerate([path, str(file)]):
+        imported = import_history(spark, source, f"{tmp_path}/history {number}", f"{tmp_path}/refused")
+        assert rows(imported) == sorted(series)
+
     write_history_csv(small_table(spark, [], SERIES), path)
     assert rows(read_history_csv(spark, path)) == []

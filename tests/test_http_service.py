@@ -2,38 +2,42 @@
 
 import json
 from datetime import timedelta
+from itertools import count, islice
 from types import SimpleNamespace
 
 import pytest
 import requests
 
-from puddlecast.jobs.landing import land_fetches, windows_to_fetch
+from puddlecast.jobs.landing import land_fetches, refresh_from_service, windows_to_fetch
 from puddlecast.jobs.refresh import merge_fetches
+from puddlecast.operators.refresh_windows import window_slices
+from puddlecast.sources.history import History
 from puddlecast.sources.http_service import HttpService, web_transport
 from puddlecast.sources.service import ArchiveService
-from puddlecast.sources.tables import small_table
-from tests.helpers import at, day, reading, rows, station, table
+from puddlecast.sources.tables import small_table, station_table
+from tests.helpers import SERIES, at, day, reading, rows, station, table
 
 LIMIT = 10
 
 
-def service_of(readings, stations=(), failures=None, arrives_while_paging=None) -> HttpService:
+def service_of(readings, stations=(), failures=None, arrivals=()) -> HttpService:
     catalogues = {f"root/id/stations/{name}/measures": catalogue for name, _, _, catalogue in stations}
 
     def connect():
-        held = list(readings)
+        held, waiting = list(readings), list(arrivals)
 
         def get(url, parameters):
             if url in (failures or {}):
                 return failures[url]
-            if url.endswith("/measures"):
-                return (200, catalogues[url]) if url in catalogues else (404, "")
-            if parameters["_offset"] and arrives_while_paging and arrives_while_paging not in held:
-                held.append(arrives_while_paging)
-            items = [
+            if url.endswith("/measures") and url not in catalogues:
+                return 404, ""
+            if parameters["_offset"] and waiting:
+                held.extend(waiting.pop(0))
+            start, end = parameters.get("startdate", "0"), parameters.get("enddate", "9")
+            items = json.loads(catalogues.get(url, "{}")).get("items") or [
                 {"dateTime": time, "value": value}
                 for _, measure, time, value, _ in sorted(held, reverse=True)
-                if url == f"{measure}/readings" and parameters["startdate"] <= time[:10] <= parameters["enddate"]
+                if url == f"{measure}/readings" and start <= time[:10] <= end
             ]
             return 200, json.dumps({"items": items[parameters["_offset"] :][: min(parameters["_limit"], LIMIT)]})
 
@@ -68,10 +72,45 @@ def test_no_reading_is_lost_or_doubled_at_the_answer_limit(spark, measures, crow
     )
 
 
-def test_a_reading_that_arrives_between_two_pages_doubles_no_other(measures, crowded):
-    service = service_of(crowded, arrives_while_paging=reading("a", at("03-12 23:00"), 9))
-    times = rows(service.readings(measures, day(12), day(12)), "date_time")
-    assert len(times) == len(set(times)) == 2 * LIMIT + 1
+@pytest.mark.parametrize("per_page", [1, 7, LIMIT + 3])
+def test_a_day_that_grows_with_every_page_is_read_whole_and_once(measures, per_page):
+    known = [reading("a", at("03-12 00:00") + timedelta(minutes=step), 1) for step in range(4 * LIMIT)]
+    newer = (reading("a", at("03-12 12:00") + timedelta(seconds=step), 9) for step in count())
+    service = service_of(known, arrivals=[list(islice(newer, per_page)) for _ in range(30)])
+    assert rows(service.readings(measures, day(12), day(12)), "date_time") == [(row[2],) for row in known]
+
+
+def test_a_service_that_ignores_offsets_fails(measures):
+    page = json.dumps({"items": [{"dateTime": f"2024-03-01T00:00:0{second}Z"} for second in range(LIMIT)]})
+    with pytest.raises(ConnectionError):
+        service_of([], failures={"b/rain/readings": (200, page)}).readings(measures, day(1), day(1))
+
+
+def test_only_windows_that_touch_are_asked_for_together(spark):
+    asked = [("a", day(first), day(last)) for first, last in [(9, 9), (20, 21), (10, 12), (11, 11), (25, 24)]]
+    slices = window_slices(small_table(spark, asked, "station_id string, start_date date, end_date date"), [], 32)
+    assert rows(slices) == [(day(9), day(12)), (day(20), day(21))]
+
+
+def test_a_refresh_reports_every_station_and_can_be_repeated(spark, tmp_path):
+    stations = [station("a", [f"m{number}" for number in range(2 * LIMIT + 1)]), station("idle")]
+    readings = [reading("a", at(f"03-0{n} 00:00"), 5 * n, measure=f"m{10 * n}") for n in (1, 2)]
+    failures = {
+        "root/id/stations/cut/measures": (200, '{"items": [{"@id": "cut/r'),
+        "root/id/stations/idle/measures": (200, '{"items": [{"@id": "idle/rain"}]}'),
+    }
+    service = service_of([*readings, reading("idle", at("02-10 00:00"), 1)], stations, failures)
+    history, chosen = History(spark, f"{tmp_path}/history"), station_table(spark, ["a", "cut", "idle"])
+    history.upsert(small_table(spark, [("a", day(1), 9.0), ("cut", day(1), 2.0)], SERIES))
+    for _ in range(2):
+        report = refresh_from_service(service, chosen, history.store.path, f"{tmp_path}/run", run_time=at("03-03 06:00"))
+        assert rows(report, "station_id", "status", "readings", "added_days", "updated_days", "saved_mm") == [
+            ("a", "ok", 2, 1, 1, 15.0),
+            ("cut", "bad_json", 0, 0, 0, 2.0),
+            ("idle", "ok", 0, 0, 0, 0.0),
+        ]
+    hints = rows(report.dropna(subset="hint"), "station_id", "hint", "latest_date", "starts_before", "ends_after")
+    assert hints == [("idle", "available", day(10, 2), False, True)]
 
 
 @pytest.mark.parametrize("failure", [(500, '{"items": []}'), (None, None), (200, '{"items": [')])
@@ -93,7 +132,9 @@ def test_landed_fetches_merge_to_whole_days_and_leave_out_failed_stations(spark,
         ("bare", "no_measures", 0, 0),
         ("x", "http_error", 0, 0),
     ]
-    written = merge_fetches(spark.read.parquet(f"{tmp_path}/landed"), f"{tmp_path}/history", f"{tmp_path}/bad")
+    landed = spark.read.parquet(f"{tmp_path}/landed")
+    assert {len(responses) for (responses,) in rows(landed, "responses")} == {1}
+    written = merge_fetches(landed, f"{tmp_path}/history", f"{tmp_path}/bad")
     totals = {2: 9.0, **dict.fromkeys(range(3, 11), 2.0), 12: 20.0, 13: 46.0}
     assert rows(written, "station_id", "rain_date", "rainfall_mm") == [("a", day(n), mm) for n, mm in totals.items()]
 

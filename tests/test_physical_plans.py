@@ -8,19 +8,21 @@ from pyspark.sql import functions as F
 
 from puddlecast.operators import frames
 from puddlecast.operators.observations import labelled_reports
+from puddlecast.operators.readings import reading_dates
+from puddlecast.operators.refresh_windows import accepted_windows, readings_for_windows, window_coverage
 from puddlecast.operators.stations import with_area
 from puddlecast.operators.trailing import rain_before_reports
 from puddlecast.plans.catalogue import named_queries
 from puddlecast.plans.inputs import Inputs
 from puddlecast.session import checkpointed
 from puddlecast.sources.service import ArchiveService
-from tests.helpers import day, rows
+from tests.helpers import at, day, rows, table
 
 # Scans in each query's final plan, not counting the station register. Branches of one input have to share theirs.
 SCANS = {
     "blocked_gauge_check": 1,
     "calendar_rolling_features": 1,
-    "coverage_check": 3,
+    "coverage_check": 4,
     "daily_total_versions": 1,
     "drying_time": 1,
     "estimate_missing_totals": 1,
@@ -67,6 +69,24 @@ def test_a_date_range_reaches_the_scan(plan_of):
     assert "received_at" not in plan
 
 
+@pytest.mark.parametrize("name", ["readings_range_scan", "approx_arrival_delays", "coverage_check"])
+def test_the_readings_are_scanned_once_even_before_adaptive_execution(spark, awkward_dir, capsys, name):
+    named_queries()[name](spark, awkward_dir).explain("formatted")
+    assert capsys.readouterr().out.count("gauge_readings.parquet") == 1
+
+
+def test_a_queue_of_requests_scans_only_its_dates_and_parses_only_its_stations(spark, awkward_dir, capsys):
+    queue = table(spark, "refresh_requests", [(1, "busy", at("03-09 06:00"), None, 2, None, None)])
+    readings_for_windows(Inputs(spark, awkward_dir).table("gauge_readings"), accepted_windows(queue)).explain("formatted")
+    plan = capsys.readouterr().out
+    assert "GreaterThanOrEqual(date_time,2024-03-07), LessThan(date_time,2024-03-10)" in plan
+    assert plan.index("Join type: LeftSemi") < plan.index("RLIKE(value_text")
+
+
+def test_corrections_are_resolved_without_sorting(plan_of):
+    assert "Sort" not in plan_of("corrected_daily_totals")
+
+
 def test_daily_totals_check_each_text_once_and_shuffle_once(plan_of):
     plan = plan_of("daily_totals").split("FileScan")[0]
     assert (plan.count("RLIKE"), plan.count("Exchange")) == (2, 1)
@@ -89,8 +109,11 @@ def test_a_prediction_drops_old_rows_before_the_shuffle_by_station(plan_of):
         lambda data, crowd: ArchiveService(crowd(data.table("gauge_readings"))).readings(
             data.measures(), day(1, 1), day(31, 12)
         ),
+        lambda data, crowd: window_coverage(
+            crowd(accepted_windows(data.table("refresh_requests"))), reading_dates(data.table("gauge_readings"))
+        ),
     ],
-    ids=["training set", "rain before reports", "areas", "range scan"],
+    ids=["training set", "rain before reports", "areas", "range scan", "coverage"],
 )
 def test_joins_that_keep_single_rows_split_a_hot_key(spark, awkward_dir, executed, monkeypatch, join):
     def crowd(frame):

@@ -2,7 +2,9 @@
 
 import html
 import json
+import re
 from datetime import datetime
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -11,9 +13,11 @@ from pyspark.sql import functions as F
 from puddlecast.jobs import publishing
 from puddlecast.ml.linear_model import ClassScore, LinearModel, load_model
 from puddlecast.ml.onnx_model import onnx_prediction
+from puddlecast.operators import site_index
 from puddlecast.plans import conditions, conditions_sql
+from puddlecast.sources.folders import Folder
 from puddlecast.sources.history import History
-from puddlecast.sources.pages import page_name
+from puddlecast.sources.publication import publish
 from puddlecast.sources.store import Store
 from puddlecast.sources.tables import read_table, small_table
 from tests.helpers import SERIES, answer, at, day, duck, fetch, rows, sample_data, table
@@ -82,8 +86,9 @@ def test_a_model_file_can_stand_in_for_the_table_of_coefficients(spark, inputs,
 def test_a_report_nests_recent_days_and_replaces_the_last(spark, inputs, tmp_path):
     for run_time in (at("03-03 06:00"), datetime.fromisoformat("2024-03-04T07:00+01:00")):
         publishing.publish_reports(spark, *inputs, None, f"{tmp_path}/report", run_time)
-    (folder,) = Store(spark, f"{tmp_path}/report").folders()
-    records = [json.loads(line) for file in Path(folder).glob("*.json") for line in file.read_text().splitlines()]
+    files = (tmp_path / "report").rglob("*.json")
+    records = [json.loads(line) for file in files for line in file.read_text().splitlines()]
+    assert spark.read.json(f"{tmp_path}/report").count() == 3
     wet, _, unknown = sorted(records, key=lambda record: record["station_id"])
     assert (wet["colour"], wet["updated_text"], unknown["colour"]) == ("#f59e0b", "2024-03-04 06:00 UTC", "#6b7280")
     assert [tuple(bar.values()) for bar in wet["recent"]] == [
@@ -112,15 +117,65 @@ def test_pages_show_everything_in_the_report(spark, data_dir):
         assert f"width: {max(0, width or 0):.1f}%" in bar
 
 
+def crawl(site: Path) -> dict[str, str]:
+    """Every page that links lead to from the entry page."""
+    pages, waiting = {}, {"index.html"}
+    while waiting:
+        name = waiting.pop()
+        pages[name] = (site / name).read_text()
+        waiting |= set(re.findall(r'href="([^"]+)"', pages[name])) - pages.keys()
+    return pages
+
+
 def test_a_site_holds_exactly_the_current_pages(spark, inputs, tmp_path):
-    publishing.publish_pages(spark, *inputs, None, f"{tmp_path}/my site", RUN_TIME)
-    totals = [(station, day(1), 0.0) for station in ("a", "../<b>", "💧" * 40)]
+    site = tmp_path / "my site"
+    publishing.publish_site(spark, *inputs, None, str(site), RUN_TIME)
+    totals = [(station, day(1), 0.0) for station in ("a", "../<b>", "a b", "a+b", "a~20b", "💧" * 40)]
     Store(spark, inputs[1]).replace(small_table(spark, totals, SERIES))
-    pages = publishing.publish_pages(spark, *inputs, None, f"{tmp_path}/my site", RUN_TIME)
-    (folder,) = Store(spark, f"{tmp_path}/my site").folders()
-    published = {file.name: file.read_text() for file in Path(folder).iterdir()}
-    assert published == {page_name(station): text for station, text in rows(pages, "station_id", "html")}
-    assert len(published) == 3
+    pages, entries = publishing.publish_site(spark, *inputs, None, f"{site}/", RUN_TIME)
+    published = {file.name: file.read_text() for file in site.rglob("*.html")}
+    assert published == crawl(site)
+    del published["index.html"], published["no-area.html"]
+    assert published == dict(rows(pages.join(entries, "station_id"), "page_path", "html"))
+    assert len(published) == 6 and "station-a.html" in published
+
+
+def test_the_index_numbers_each_area_and_leads_to_every_track(spark, data_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(site_index, "ITEMS_PER_PAGE", 2)
+    entries = rows(conditions.publish_site_index(spark, data_dir, output=f"{tmp_path}/site"))
+    assert [entry[:6] for entry in entries] == sorted(duck(data_dir).sql(conditions_sql.SITE_ENTRIES).fetchall())
+    pages = crawl(tmp_path / "site")
+    assert len(pages) == len(list((tmp_path / "site").glob("*.html")))
+    for station, _, title, _, _, label, path, entry in entries:
+        assert sum(entry in page for page in pages.values()) == 1
+        assert f'href="{path}">{html.escape(title)}<' in entry and (label or "no data") in entry
+        assert html.escape(station) in pages[path]
+
+
+def test_a_publication_that_stops_at_any_step_leaves_the_last(spark, tmp_path, monkeypatch):
+    def write(text, folder):
+        Folder(spark, folder).create_text("page", text)
+        if text == "unfinished":
+            raise InterruptedError
+
+    def refuse_drafts(folder, target, rename=Folder.rename_to):
+        if folder.location().endswith("draft"):
+            raise InterruptedError
+        rename(folder, target)
+
+    publish(spark, f"{tmp_path}/out", partial(write, "first"))
+    monkeypatch.setattr(Folder, "rename_to", refuse_drafts)
+    for text in ("unfinished", "finished"):
+        with pytest.raises(InterruptedError):
+            publish(spark, f"{tmp_path}/out", partial(write, text))
+        assert (tmp_path / "out" / "page").read_text() == "first"
+
+
+def test_a_folder_of_other_files_is_never_replaced(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("mine")
+    with pytest.raises(FileExistsError):
+        publish(spark, str(tmp_path), print)
+    assert [file.name for file in tmp_path.iterdir()] == ["notes.txt"]
 
 
 def test_a_stopped_morning_run_keeps_the_last_publication_and_resumes(spark, inputs, tmp_path, monkeypatch):
@@ -134,10 +189,10 @@ def test_a_stopped_morning_run_keeps_the_last_publication_and_resumes(spark, inp
     yesterday = run(at("03-03 06:00"))
     storm = [fetch(number, name, RUN_TIME, answer((at("03-04 01:00"), 30))) for number, name in enumerate("bd")]
     with monkeypatch.context() as patched, pytest.raises(InterruptedError):
-        patched.setattr(Store, "replace", stop)
+        patched.setattr(publishing, "publish_json", stop)
         run(RUN_TIME, *storm)
     assert ("b", day(4), 30.0) in rows(History(spark, inputs[1]).series())
-    assert rows(publishing.json_publication(spark, f"{tmp_path}/out").read()) == yesterday
+    assert rows(spark.read.json(f"{tmp_path}/out"), "station_id", "rain_7d") == [(row[0], row[2]) for row in yesterday]
 
     expected = [
         ("a", day(3), 17, 1, 1),

@@ -115,3 +115,30 @@ def test_cleaning_sets_bad_rows_aside_unchanged(spark, paths):
     assert rows(store_clean_readings(readings, *paths), "rainfall_mm") == [(-0.1,), (-0.1,)]
     reasons = ("missing_time", "bad_time", "bad_value")
     assert rows(Store(spark, paths[1]).read()) == [(*row, reason) for row, reason in zip(bad, reasons, strict=True)]
+
+
+def test_the_newest_total_survives_every_job_on_a_shared_history(spark, network, paths):
+    def merge(number, amount):
+        fetched = fetch(number, "a", at(f"03-0{number} 06:00"), answer((at("03-03 01:00"), amount)))
+        written = merge_fetches(table(spark, "landed_fetches", [fetched]), *paths)
+        return rows(written, "rainfall_mm", "previous_mm", "origin")
+
+    assert merge(5, 5) == merge(5, 5) == [(5.0, None, "added")]
+    assert ("a", day(3), 4.0, "updated") in rows(refresh_history(*network, *paths, today=day(5)))
+    assert merge(4, 1) == merge(5, 5) == []
+    refresh_history(*network, *paths, run_time=at("03-06 07:00"))
+    assert merge(6, 2) == []
+    assert rows(compact_history(spark, paths[0])) == [("a", day(2), 3.0, None, 1), ("a", day(3), 4.0, None, 1)]
+    assert merge(4, 1) == []
+    assert merge(7, 8) == [(8.0, 4.0, "updated")]
+
+
+def test_the_parts_of_a_fetch_add_up_once_or_not_at_all(spark, paths):
+    good, bad, morning = answer((at("03-01 01:00"), 1)), answer(status=500), at("03-02 06:00")
+    parts = [(1, "a", good, 0), (1, "a", good, 1), (1, "a", good, 1), (2, "b", good, 0), (2, "b", bad, 1)]
+    landed = [fetch(number, name, morning, page, part_no=part_no) for number, name, page, part_no in parts]
+    assert rows(merge_fetches(table(spark, "landed_fetches", landed), *paths), "station_id", "rainfall_mm") == [("a", 2)]
+
+
+def test_an_empty_queue_changes_nothing(spark, network, paths):
+    assert rows(refresh_requested(table(spark, "refresh_requests", []), network[1], *paths)) == []

@@ -7,6 +7,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from puddlecast.schemas import STATION_DAY
+from puddlecast.sources import store as stores
 from puddlecast.sources.history import daily_store
 from puddlecast.sources.store import Store
 from puddlecast.sources.tables import small_table
@@ -29,7 +30,7 @@ def test_a_missing_store_is_an_error_or_empty_as_asked(spark, tmp_path):
         missing.read()
 
 
-def test_an_upsert_rewrites_only_its_months(spark, store):
+def test_an_upsert_rewrites_only_the_folders_of_its_days(spark, store):
     february, march = sorted(store.folders())
     store.upsert(small_table(spark, [("a", day(1), 0.5)], SERIES), STATION_DAY)
     assert rows(store.read()) == [STORED[0], ("a", day(1), 0.5), STORED[2]]
@@ -37,7 +38,7 @@ def test_an_upsert_rewrites_only_its_months(spark, store):
     assert store.superseded() == [march]
 
 
-def test_an_upsert_into_a_store_written_without_months_doubles_nothing(spark, store):
+def test_an_upsert_into_a_store_written_without_dates_doubles_nothing(spark, store):
     Store(spark, store.path).replace(store.read())
     store.upsert(small_table(spark, STORED[:1], SERIES), STATION_DAY)
     assert rows(store.read()) == STORED
@@ -96,7 +97,38 @@ def test_plain_files_are_read_but_never_shadowed_by_an_upsert(spark, tmp_path):
         store.upsert(plain.limit(1), STATION_DAY)
 
 
-def test_nothing_is_ever_removed(store):
+def test_nothing_is_removed_by_default(store):
     before = set(Path(store.path).rglob("*"))
     store.replace(store.read().limit(1))
     assert before < set(Path(store.path).rglob("*"))
+
+
+def test_a_change_of_one_day_splits_a_bulk_folder_once_and_then_rewrites_only_that_day(spark, store):
+    store.upsert(small_table(spark, [("a", day(2), 4.0)], SERIES), STATION_DAY)
+    before = set(store.folders())
+    store.upsert(small_table(spark, [("b", day(2), 5.0)], SERIES), STATION_DAY)
+    (written,) = set(store.folders()) - before
+    assert rows(spark.read.parquet(written)) == [("a", day(2), 4.0), ("b", day(2), 5.0)]
+    assert len(before) == len(store.folders()) == 3
+
+    spring = [("c", day(number, month), 1.0) for month in (3, 4) for number in range(2, 30)]
+    store.upsert(small_table(spark, spring, SERIES), STATION_DAY)
+    assert len(store.folders()) == 4
+    assert rows(store.read()) == sorted([*STORED, ("a", day(2), 4.0), ("b", day(2), 5.0), *spring])
+
+
+def test_only_folders_that_the_same_object_wrote_expire(spark, store):
+    earlier, expiring, written = store.folders(), daily_store(spark, store.path, keep_versions=1), []
+    for amount in (1.0, 2.0, 3.0):
+        expiring.upsert(small_table(spark, [("a", day(1), amount)], SERIES), STATION_DAY)
+        written += set(expiring.folders()) - set(earlier)
+    assert [Path(folder).exists() for folder in earlier + written] == [True, True, False, True, True]
+    assert rows(expiring.read()) == [STORED[0], ("a", day(1), 3.0), STORED[2]]
+
+
+def test_many_appends_to_a_day_are_folded(spark, store, monkeypatch):
+    monkeypatch.setattr(stores, "MOST_APPENDS", 2)
+    for name in "cde":
+        store.append(small_table(spark, [(name, day(2), 1.0)], SERIES))
+    assert len(store.folders()) == 3
+    assert rows(store.read()) == STORED + [(name, day(2), 1.0) for name in "cde"]

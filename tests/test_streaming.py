@@ -1,6 +1,6 @@
 """Streams give the same result however their input is cut into batches and wherever they are stopped."""
 
-from functools import partial
+import os
 from itertools import count
 from pathlib import Path
 
@@ -88,16 +88,17 @@ def count_of(data_dir, sql):
 
 def test_daily_totals_and_their_quarantine_survive_restarts(spark, feed, awkward_dir, tmp_path):
     stream = DailyTotalsStream(spark, str(tmp_path))
-    assert_matches_sql(replay(stream, feed, awkward_dir), streams_sql.STREAM_DAILY_TOTALS, awkward_dir)
+    result = replay(stream, feed, awkward_dir, order=(3, 0, 2, 1))
+    assert_matches_sql(result, streams_sql.STREAM_DAILY_TOTALS, awkward_dir)
     refused = f"WITH {READINGS} SELECT count(*) - (SELECT count(*) FROM valid WHERE days_late <= 7) FROM typed"
-    assert spark.read.parquet(stream.quarantine_path).count() == count_of(awkward_dir, refused)
+    assert stream.quarantine.read().count() == count_of(awkward_dir, refused)
 
 
 @pytest.mark.parametrize("order", [(0, 1, 2, 3), (2, 0, 3, 1)])
 @pytest.mark.parametrize(
     ("kind", "sql"),
     [
-        (partial(CorrectedTotalsStream, disorder_days=40), streams_sql.STREAM_CORRECTED_TOTALS),
+        (CorrectedTotalsStream, streams_sql.STREAM_CORRECTED_TOTALS),
         (RainEventStream, streams_sql.STREAM_RAIN_EVENTS),
         (SilenceStream, streams_sql.STREAM_SILENT_STATIONS),
     ],
@@ -107,12 +108,17 @@ def test_streams_of_readings_survive_restarts_in_any_order(spark, feed, awkward_
     assert_matches_sql(replay(kind(spark, str(tmp_path)), feed, awkward_dir, order=order), sql, awkward_dir)
 
 
-def test_the_ledger_forgets_closed_days_and_refuses_to_reopen_them(spark, feed, awkward_dir, tmp_path):
-    stream = CorrectedTotalsStream(spark, str(tmp_path), disorder_days=0)
-    assert_matches_sql(replay(stream, feed, awkward_dir), streams_sql.STREAM_CORRECTED_TOTALS, awkward_dir)
-    assert rows(Store(spark, f"{tmp_path}/ledger").read(), "rain_date")[0] == (day(27),)
-    with pytest.raises(StreamingQueryException, match="reopens a closed day"):
-        stream.catch_up(feed.land(reading("busy", at("03-26 12:00"), 1)))
+@pytest.mark.parametrize(("kind", "total"), [(DailyTotalsStream, (7.0, 3)), (CorrectedTotalsStream, (6.0, 2))])
+def test_a_file_that_is_weeks_late_counts_and_rewrites_only_its_day(spark, feed, tmp_path, kind, total):
+    stream, taken = kind(spark, str(tmp_path)), at("03-01 09:00")
+    stream.catch_up(feed.land(reading("a", taken, 1)))
+    stream.catch_up(feed.land(reading("a", at("03-02 09:00"), 1), reading("a", at("03-20 09:00"), 1)))
+    before = set(stream.table.folders())
+    delayed = feed.land(reading("a", taken, 2, at("03-01 10:00")), reading("a", at("03-01 12:00"), 4))
+    os.utime(feed.folder / "gauge_readings.parquet" / "2.parquet", (taken.timestamp(),) * 2)
+    assert rows(stream.catch_up(delayed)) == [("a", day(1), *total), ("a", day(2), 1.0, 1), ("a", day(20), 1.0, 1)]
+    (written,) = set(stream.table.folders()) - before
+    assert rows(spark.read.parquet(written), "rain_date") == [(day(1),)]
 
 
 def test_conditions_survive_restarts(spark, feed, awkward_dir, tmp_path):
@@ -151,21 +157,14 @@ def test_labelled_days_take_either_side_first(spark, feed, awkward_dir, tmp_path
     assert_matches_sql(stream.catch_up(both), streams_sql.STREAM_LABELLED_DAYS, awkward_dir)
 
 
-def test_a_day_stays_open_for_seven_days_and_then_leaves_the_state(spark, feed, tmp_path):
-    stream = DailyTotalsStream(spark, str(tmp_path), disorder_days=0)
+def test_a_day_takes_readings_for_seven_more_days(spark, feed, tmp_path):
+    stream = DailyTotalsStream(spark, str(tmp_path))
     fast_clock = reading("b", at("12-01 00:00"), 1, at("03-01 00:00"))
-    stream.catch_up(feed.land(reading("a", at("03-01 00:00"), 1), fast_clock, reading("a", at("03-08 23:59:58"), 1)))
-    stream.catch_up(feed.land(reading("a", at("03-01 00:00"), 2, at("03-08 23:59:59"))))
+    stream.catch_up(feed.land(reading("a", at("03-01 00:00"), 1), fast_clock))
     too_late = reading("a", at("03-01 23:00"), 4, at("03-09 00:00"))
-    totals, quarantine = stream.start(feed.land(too_late, reading("a", at("03-09 00:00"), 1)))
-    totals.awaitTermination()
-    quarantine.awaitTermination()
-    assert rows(stream.result())[0] == ("a", day(1), 3.0, 2)
-    assert rows(spark.read.parquet(stream.quarantine_path)) == [(*too_late, "too_late")]
-    assert totals.lastProgress.stateOperators[0].numRowsTotal == stream.result().count() - 1
-    with pytest.raises(ValueError, match="out of arrival order"):
-        stream.catch_up(feed.land(reading("a", at("03-01 12:00"), 8)))
-    assert rows(stream.result())[0] == ("a", day(1), 3.0, 2)
+    stream.catch_up(feed.land(too_late, reading("a", at("03-01 00:00"), 2, at("03-08 23:59:59"))))
+    assert rows(stream.result()) == [("a", day(1), 3.0, 2), ("b", day(1, 12), 1.0, 1)]
+    assert rows(stream.quarantine.read()) == [(*too_late, "too_late")]
 
 
 def test_a_running_stream_picks_up_files_as_they_land(spark, feed, tmp_path):

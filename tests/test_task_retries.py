@@ -6,7 +6,7 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from puddlecast.sources.history import History
-from puddlecast.sources.pages import page_name, write_pages
+from puddlecast.sources.pages import write_pages
 from puddlecast.sources.tables import small_table
 from tests.helpers import SERIES, day, rows
 
@@ -29,8 +29,8 @@ def test_an_upsert(spark, tmp_path):
 
 
 def test_pages(spark, tmp_path):
-    pages = spark.range(40).select(F.col("id").cast("string").alias("station_id"), F.lit("page").alias("html"))
+    pages = spark.range(40).select(F.format_string("%d.html", "id").alias("page_path"), F.lit("page").alias("html"))
     assert write_pages(dying_once(pages), str(tmp_path)) == 40
     assert {file.name: file.read_text() for file in Path(tmp_path).glob("*.html")} == {
-        page_name(str(number)): "page" for number in range(40)
+        f"{number}.html": "page" for number in range(40)
     }
