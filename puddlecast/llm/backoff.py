@@ -8,32 +8,24 @@ word by which the context had to be shortened. The counts grow with the corpus,
    each block's n-grams.
 3. The counts return to their blocks, where word scores are summed per document.
 
-However frequent an n-gram is, it leaves a block once. The n-grams that go from one block to one partition travel as
-one row of compressed columns, at about four bytes each where a row of their own would take thirty.
+However frequent an n-gram is, it leaves a block once.
 """
 
 import math
-import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from puddlecast.llm.batches import Words, extended, offsets_of, owners_of, run_edges, text_or_empty
+from puddlecast.llm.count_table import REQUESTS, CountTable, totals
 
-BLOCK_BYTES = 3 * 2**20
-# Within its partition an n-gram is known by this many bits of its hash, so about one in a million shares a count.
-_KEY_BITS = 40
 # Hashes of the marks that stand before and after every text.
 _BEGIN, _END = 0x243F6A8885A308D3, 0x13198A2E03707344
-
-_NGRAMS = "block bigint, part bigint, size bigint, grams binary, counts binary"
-_FOUND = "block bigint, part bigint, size bigint, counts binary"
 _SCORES = "doc_id bigint, n_words bigint, log10_score double"
 
 
@@ -42,39 +34,41 @@ def backoff_scores(
     reference: DataFrame | None = None,
     order: int = 3,
     backoff: float = 0.4,
-    block_bytes: int = BLOCK_BYTES,
+    block_bytes: int = 3 * 2**20,
+    max_fan_out: int = 1024,
 ) -> DataFrame:
     """Per row of ``docs(doc_id, text)``: ``doc_id``, ``n_words``, ``log10_score`` and ``perplexity``.
 
     Counts come from every ``text`` of ``reference``, or without one from all *other* rows of ``docs``; a text that
     counted itself would never back off. Words are split at ASCII white space with A-Z lower-cased. The score is the
     sum over the words and an end mark, and single words are counted once more so that unknown ones score above zero.
+    ``block_bytes`` and ``max_fan_out`` shape only the work, not the result.
 
     A null or empty text scores its end mark alone. Texts of any length are used whole. Rows with equal or null ids are
     documents like any other, so copies vouch for each other. An empty ``docs`` gives an empty result, and under an
     empty ``reference`` every word is unknown.
     """
-    if order < 1 or not 0 < backoff <= 1:
-        raise ValueError("The order must be at least 1, and the backoff above 0 and at most 1")
-    scored, n_scored = _blocks(docs.select(F.col("doc_id").cast("bigint"), "text"), block_bytes)
-    counted, n_counted = (None, 0) if reference is None else _blocks(reference.select("text"), block_bytes)
-    model = _Model(order, backoff, n_parts=n_scored + n_counted, leave_out=reference is None)
-
-    ngrams = scored.applyInArrow(lambda block: model.explode(block), _NGRAMS)
+    if order < 1 or not 0 < backoff <= 1 or max_fan_out < 2:
+        raise ValueError("The order must be at least 1, the backoff above 0 and at most 1, and the fan-out at least 2")
+    scored, n_scored = _blocks(docs.select(F.col("doc_id").cast("bigint"), "text"), block_bytes, 0)
+    counted, n_counted = (None, 0) if reference is None else _blocks(reference.select("text"), block_bytes, n_scored)
+    table = CountTable.for_blocks(n_scored + n_counted, max_fan_out)
+    model = _Model(order, backoff, table, leave_out=reference is None)
+
+    ngrams = scored.applyInArrow(lambda block: model.explode(block, counts=model.leave_out), REQUESTS)
     if counted is not None:
-        evidence = counted.applyInArrow(lambda block: model.explode(block), _NGRAMS)
-        ngrams = ngrams.drop("counts").unionByName(evidence.drop("block"), allowMissingColumns=True)
-    found = ngrams.groupBy("part").applyInArrow(_join_count_table, _FOUND)
-    scores = scored.cogroup(found.groupBy("block")).applyInArrow(lambda block, its: model.score(block, its), _SCORES)
+        ngrams = ngrams.union(counted.applyInArrow(lambda block: model.explode(block, counts=True), REQUESTS))
+    found = table.replies(ngrams).where(F.col("sender") < n_scored).groupBy("sender")
+    scores = scored.cogroup(found).applyInArrow(lambda block, replies: model.score(block, replies), _SCORES)
     return scores.withColumn("perplexity", F.pow(10.0, -F.col("log10_score") / (F.col("n_words") + 1)))
 
 
-def _blocks(docs: DataFrame, block_bytes: int):
+def _blocks(docs: DataFrame, block_bytes: int, first_block: int) -> tuple[GroupedData, int]:
     """The rows grouped into blocks of about ``block_bytes``, and the number of blocks."""
     texts = docs.withColumn("text", text_or_empty())
     n_blocks = (texts.agg(F.sum(F.octet_length("text") + 16)).first()[0] or 0) // block_bytes + 1
     # The partition that a row comes from is hashed too, so that even a flood of equal rows is spread over blocks.
-    block = F.pmod(F.xxhash64(*texts.columns, F.spark_partition_id()), F.lit(n_blocks))
+    block = first_block + F.pmod(F.xxhash64(*texts.columns, F.spark_partition_id()), F.lit(n_blocks))
     return texts.withColumn("block", block).groupBy("block"), n_blocks
 
 
@@ -82,26 +76,20 @@ def _blocks(docs: DataFrame, block_bytes: int):
 class _Model:
     order: int
     backoff: float
-    n_parts: int
+    table: CountTable
     leave_out: bool
 
-    def explode(self, block: pa.Table) -> pa.Table:
-        """A row per partition with the block's distinct n-grams there, as steps from key to key, and their counts."""
+    def explode(self, block: pa.Table, counts: bool) -> pa.Table:
+        """The block's requests for the totals of its distinct n-grams, to which it adds its own if it ``counts``."""
         keys = np.concatenate([keys for _, keys in self._ngrams(*_marked_words(block))])
         keys.sort()
         edges = run_edges(keys)
-        keys, counts = keys[edges[:-1]], np.diff(edges)
-        parts, rows = keys >> _KEY_BITS, []
-        for start, stop in pairwise(run_edges(parts)):
-            steps = np.diff(keys[start:stop] % 2**_KEY_BITS, prepend=0)
-            columns = {"size": stop - start, "grams": _packed(steps), "counts": _packed(counts[start:stop])}
-            rows.append({"block": block["block"][0].as_py(), "part": parts[start]} | columns)
-        return pa.Table.from_pylist(rows)
-
-    def score(self, block: pa.Table, found: pa.Table) -> pa.Table:
+        return self.table.requests(block["block"][0].as_py(), keys[edges[:-1]], np.diff(edges) * counts)
+
+    def score(self, block: pa.Table, replies: pa.Table) -> pa.Table:
         hashes, lengths = _marked_words(block)
         owners, scores, context = owners_of(lengths), np.zeros(len(hashes)), None
-        for n, counts in enumerate(self._counts(hashes, lengths, _column(found.sort_by("part"), "counts"))):
+        for n, counts in enumerate(self._counts(hashes, lengths, totals(replies))):
             if n == 1:
                 scores = np.log10((counts + 1) / (np.maximum(context, 0) + 2))
             elif n > 1:
@@ -113,7 +101,7 @@ class _Model:
         return pa.table({"doc_id": block["doc_id"], "n_words": lengths - 2, "log10_score": np.bincount(owners, scores)})
 
     def _ngrams(self, hashes: np.ndarray, lengths: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For n from 0 to the order: the positions at which an n-gram ends, and its key, led by its partition.
+        """For n from 0 to the order: the positions at which an n-gram ends, and its key.
 
         The one 0-gram ends at every scored position, so its count is the size of the corpus.
         """
@@ -121,19 +109,19 @@ class _Model:
         grams = np.zeros_like(hashes)
         for n in range(self.order + 1):
             ends = np.flatnonzero(depth >= (n - 1 if n else 1))
-            yield ends, (grams[ends] % min(self.n_parts << _KEY_BITS, 2**63)).view(np.int64)
+            yield ends, self.table.keys(grams[ends])
             grams = extended(np.roll(grams, 1), hashes)
 
-    def _counts(self, hashes: np.ndarray, lengths: np.ndarray, totals: np.ndarray) -> Iterator[np.ndarray]:
+    def _counts(self, hashes: np.ndarray, lengths: np.ndarray, found: np.ndarray) -> Iterator[np.ndarray]:
         """For each n, the count of the n-gram that ends at each position, or -1 where none does.
 
-        ``totals`` has a count for each of the block's distinct keys, in the order in which they were sent.
+        ``found`` has a count for each of the block's distinct keys, in their order.
         """
         ends, keys = zip(*self._ngrams(hashes, lengths), strict=True)
         keys = np.concatenate(keys)
         by_key = np.argsort(keys, kind="stable")
         keys = keys[by_key]
-        counts = np.repeat(totals, np.diff(run_edges(keys)))
+        counts = np.repeat(found, np.diff(run_edges(keys)))
         if self.leave_out:
             own = np.diff(run_edges(keys, owners_of(lengths).astype(np.int32)[np.concatenate(ends)][by_key]))
             counts -= np.repeat(own, own)
@@ -152,38 +140,3 @@ def _marked_words(block: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     hashes[offsets_of(lengths)[:-1]] = _BEGIN
     hashes[np.arange(len(words.codes)) + 2 * words.owners + 1] = words.hashes
     return hashes, lengths
-
-
-def _join_count_table(rows: pa.Table) -> pa.Table:
-    """Add up one partition's counts by n-gram, and give each block that asks the totals of its own n-grams."""
-    keys = np.concatenate([steps.cumsum() for steps in _cells(rows, "grams")])
-    by_key = np.argsort(keys, kind="stable")
-    edges = run_edges(keys[by_key])
-    table = np.add.reduceat(_column(rows, "counts")[by_key], edges[:-1])
-    totals = np.empty_like(keys)
-    totals[by_key] = np.repeat(table, np.diff(edges))
-    answers = np.split(totals, offsets_of(rows["size"].to_numpy())[1:-1])
-    asking = np.flatnonzero(pc.is_valid(rows["block"]).to_numpy())
-    counts = pa.array([_packed(answers[row]) for row in asking], pa.binary())
-    return rows.select(["block", "part", "size"]).take(asking).append_column("counts", counts)
-
-
-def _packed(values: np.ndarray) -> bytes:
-    """Non-negative integers as compressed byte planes: all lowest bytes, then all second ones, as far as needed."""
-    width = max(-(-int(values.max()).bit_length() // 8), 1)
-    planes = values.astype("<i8").view(np.uint8).reshape(-1, 8)[:, :width].T
-    packer = zlib.compressobj(strategy=zlib.Z_HUFFMAN_ONLY)
-    return b"".join(packer.compress(plane.tobytes()) + packer.flush(zlib.Z_BLOCK) for plane in planes) + packer.flush()
-
-
-def _cells(rows: pa.Table, name: str) -> Iterator[np.ndarray]:
-    """The integers that each row has packed under ``name``; zeros where it has null."""
-    for size, packed in zip(rows["size"].to_pylist(), rows[name].to_pylist(), strict=True):
-        planes = np.frombuffer(zlib.decompress(packed) if packed else b"", np.uint8).reshape(-1, size)
-        values = np.zeros((size, 8), np.uint8)
-        values[:, : len(planes)] = planes.T
-        yield values.view("<i8").ravel()
-
-
-def _column(rows: pa.Table, name: str) -> np.ndarray:
-    return np.concatenate(list(_cells(rows, name)))
