@@ -20,6 +20,7 @@ SHARD_DOCUMENTS = 2048
 # Documents are packed a pool at a time. A pool fills at most about this many sequences.
 POOL_SEQUENCES = 400
 _SHARD_STRIDE = 2**32
+_GOLDEN_RATIO = (1 + 5**0.5) / 2
 _PIECE = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, sequence_id bigint, offset bigint, ids binary"
 
 
@@ -82,7 +83,7 @@ def plan_windows(lengths: Sequence[int], capacity: int, max_padding: float) -> l
     """Windows of pieces ``(document, start, length)`` that cover documents of the given ``lengths``.
 
     The number of windows starts at the least conceivable and rises while one exceeds ``capacity``. If it would rise
-    beyond ``max_padding``, the longest pieces are halved and the search starts again.
+    beyond ``max_padding``, the longest pieces are cut in two and the search starts again.
     """
     cut = [
         (document, start, min(capacity, length - start))
@@ -99,13 +100,14 @@ def plan_windows(lengths: Sequence[int], capacity: int, max_padding: float) -> l
             if windows[-1][0] <= capacity:
                 return full + [[pieces[item] for item in sorted(items)] for _, items in windows]
         long = max(sizes) // 2
-        pieces = [part for piece in pieces for part in (_halves(*piece) if piece[2] > long else [piece])]
+        pieces = [part for piece in pieces for part in (_in_two(*piece) if piece[2] > long else [piece])]
     return full
 
 
-def _halves(document: int, start: int, length: int) -> list[tuple[int, int, int]]:
-    half = length // 2
-    return [(document, start, half), (document, start + half, length - half)]
+def _in_two(document: int, start: int, length: int) -> list[tuple[int, int, int]]:
+    """The place of the cut varies from piece to piece, because pieces of many sizes pack better than equal ones."""
+    head = 1 + int((document + start + 1) * _GOLDEN_RATIO % 1 * (length - 1))
+    return [(document, start, head), (document, start + head, length - head)]
 
 
 def _shard_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
