@@ -20,8 +20,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from puddlecast.llm.batches import SLICE_BYTES, offsets_of, text_or_empty, text_slices
-from puddlecast.llm.relations import broadcast_if_small, materialised, with_running_totals
+from puddlecast.llm.relations import broadcast_if_small
 from puddlecast.llm.tokens import SharedTokenizer
+from puddlecast.operators.running_totals import with_running_totals
+from puddlecast.session import materialised
 
 SYSTEM, ASSISTANT = "system", "assistant"
 _TURN_END = "</s>\n"

@@ -12,7 +12,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from puddlecast.llm.relations import lookup_join, materialised
+from puddlecast.llm.relations import lookup_join
+from puddlecast.session import materialised
 
 LINKS = "node bigint, root bigint, n_links bigint"
 _HELD_NODES = 500_000

@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from puddlecast.llm.components import LINKS, Links, Nodes, condensed, distinct_nodes, links_between, with_classes
-from puddlecast.llm.relations import lookup_join, materialised
+from puddlecast.llm.relations import lookup_join
+from puddlecast.session import materialised
 
 _TILE = (
     "space binary, tile bigint, n_tiles bigint, "

@@ -25,8 +25,10 @@ from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from puddlecast.llm.batches import Words, offsets_of, owners_of, text_or_empty, text_slices
 from puddlecast.llm.components import LINKS, Links, Nodes, condensed, distinct_nodes, links_between, with_classes
-from puddlecast.llm.relations import broadcast_if_small, materialised, with_running_totals
+from puddlecast.llm.relations import broadcast_if_small
 from puddlecast.operators.frames import spread
+from puddlecast.operators.running_totals import with_running_totals
+from puddlecast.session import materialised
 
 # A group's members are the bits of one 64-bit word, its "seats". Long documents fill a group before the seats run out.
 SEATS = 64

@@ -130,6 +130,8 @@ def identify_language(model: LanguageModel, text: Column | str = "text", switch_
     A text that is null or has no letter is ``und`` with score 0 and no spans, as is every text under a model without
     languages. Texts of any length are labelled whole, and no other row has a bearing on the result.
     """
+    if not model.languages:
+        return F.struct(F.lit(UNDETERMINED), F.lit(0.0), F.array()).cast(_IDENTIFIED)
     shared = SparkSession.active().sparkContext.broadcast(vars(model))
     identify = partial(_identify, switch_penalty)
     budget = _SCORE_CELLS // max(len(model.languages), 2)
@@ -245,8 +247,6 @@ def _word_scores(model: LanguageModel, spellings: _Spellings) -> tuple[np.ndarra
 
 
 def _identify(switch_penalty: float, model: LanguageModel, texts: pa.Array) -> pa.Array:
-    if not model.languages:
-        model = LanguageModel([UNDETERMINED], np.zeros((2**_SLOT_BITS, 1)), np.zeros((len(_SCRIPTS), 1), bool))
     words, n_languages = Words(texts), len(model.languages)
     spellings = _Spellings.of(words.vocabulary)
     word_scores, known = _word_scores(model, spellings)

@@ -13,7 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from puddlecast.llm.batches import WORD, text_or_empty
-from puddlecast.llm.relations import lookup_join, materialised, shuffle_tasks, with_running_totals
+from puddlecast.llm.relations import lookup_join, shuffle_tasks
+from puddlecast.operators.running_totals import with_running_totals
+from puddlecast.session import materialised
 
 _CELL_POINTS = 1024
 

@@ -1,21 +1,9 @@
-"""DataFrame building blocks that stay parallel when one key holds a large share of the rows."""
+"""Joins and samples that check the size of whatever they bring to one place."""
 
-from collections.abc import Mapping, Sequence
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from puddlecast.operators.frames import salted_join
-from puddlecast.session import run_folder
-
-BROADCAST_ROWS = 500_000
-
-
-def materialised(frame: DataFrame, name: str) -> DataFrame:
-    """Compute ``frame`` once into a table in the shared folder, which outlives executors and is read by column."""
-    path = run_folder(frame.sparkSession, name)
-    frame.write.option("parquet.block.size", 16 * 2**20).parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+from puddlecast.operators.frames import BROADCAST_ROWS, salted_join
 
 
 def shuffle_tasks(frame: DataFrame) -> int:
@@ -43,26 +31,3 @@ def bounded_sample(rows: DataFrame, key: Column | str, limit: int) -> DataFrame:
     """The ``limit`` rows whose keys hash lowest. Tasks pass on only about twice that many between them."""
     draw = uniform(key)
     return rows.where(draw < (2 * limit + 100) / max(rows.count(), 1)).orderBy(draw, *rows.columns).limit(limit)
-
-
-def with_running_totals(
-    rows: DataFrame, order: Sequence[Column | str], totals: Mapping[str, Column], by: Sequence[str] = ()
-) -> DataFrame:
-    """Add, for each of ``totals``, its sum over the earlier rows that are equal in ``by``. Null is a key too.
-
-    A plain window would give a whole key to one task. Here the rows are cut into even ranges, each range is summed
-    by itself, and only one subtotal per range and key meets in a window. Rows that tie in ``order`` come in any order.
-    """
-    keyed = rows.withColumns({"_key": F.struct(F.lit(0), *by), "_origin": F.spark_partition_id()})
-    dealt = keyed.repartitionByRange(*by, *order, "_origin").withColumn("_range", F.spark_partition_id())
-    ranged = materialised(dealt.drop("_origin"), "ranges")
-
-    def before(value: Column, group: Sequence[str], ordering: Sequence[Column | str]) -> Column:
-        earlier = Window.partitionBy(*group).orderBy(*ordering).rowsBetween(Window.unboundedPreceding, -1)
-        return F.coalesce(F.sum(value).over(earlier), F.lit(0))
-
-    cell = ["_key", "_range"]
-    subtotals = ranged.groupBy(*cell).agg(*[F.sum(value).alias(name) for name, value in totals.items()])
-    starts = subtotals.withColumns({name: before(F.col(name), ["_key"], ["_range"]) for name in totals})
-    running = {name: F.col(name) + before(value, cell, order) for name, value in totals.items()}
-    return ranged.join(starts, cell).withColumns(running).drop(*cell)

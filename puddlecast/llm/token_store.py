@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 
 from puddlecast.llm.batches import bounded_ranges, offsets_of, text_or_empty, text_slices
 from puddlecast.llm.grammar import Grammar, compress
-from puddlecast.llm.relations import broadcast_if_small, shuffle_tasks, with_running_totals
+from puddlecast.llm.relations import broadcast_if_small, shuffle_tasks
 from puddlecast.llm.tokens import SharedTokenizer
+from puddlecast.operators.running_totals import with_running_totals
 
 _SHARD = (
     "doc_ids array<bigint>, doc_tokens array<bigint>, n_tokens bigint, "
