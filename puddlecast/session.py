@@ -5,10 +5,13 @@ import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from puddlecast.sources.folders import Folder
+
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -19,6 +22,8 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_INTERMEDIATE_TABLES: ContextVar[list[str]] = ContextVar("intermediate_tables")
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with adaptive skew handling. Without ``master`` it runs wherever spark-submit says."""
@@ -54,9 +59,24 @@ def materialised(frame: DataFrame, name: str) -> DataFrame:
     """Like :func:`checkpointed`, but as a Parquet table: compressed, read by column and counted without a scan."""
     path = run_folder(frame.sparkSession, name)
     frame.write.option("parquet.block.size", 16 * 2**20).parquet(path)
+    _INTERMEDIATE_TABLES.get([]).append(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+def settled(build: Callable[[], DataFrame], name: str) -> DataFrame:
+    """Materialise what ``build`` returns, and then delete the tables that it materialised on the way."""
+    intermediate = []
+    enclosing = _INTERMEDIATE_TABLES.set(intermediate)
+    try:
+        frame = build()
+    finally:
+        _INTERMEDIATE_TABLES.reset(enclosing)
+    result = materialised(frame, name)
+    for path in intermediate:
+        Folder(frame.sparkSession, path).remove()
+    return result
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Cache ``frame`` for the actions in the block. Lineage is kept, so lost blocks are recomputed."""

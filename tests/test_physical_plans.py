@@ -115,7 +115,7 @@ def test_a_prediction_drops_old_rows_before_the_shuffle_by_station(plan_of):
     ],
     ids=["training set", "rain before reports", "areas", "range scan", "coverage"],
 )
-def test_joins_that_keep_single_rows_split_a_hot_key(spark, awkward_dir, executed, monkeypatch, join):
+def test_joins_that_keep_single_rows_split_a_hot_key(spark, awkward_dir, monkeypatch, join):
     def crowd(frame):
         commonest = frame.groupBy(*frame.columns).count().orderBy(F.desc("count")).limit(1).drop("count")
         copies = commonest.withColumn("copy", F.explode(F.expr("sequence(1, 30000)")))
@@ -126,12 +126,17 @@ def test_joins_that_keep_single_rows_split_a_hot_key(spark, awkward_dir, execute
     session.conf.set("spark.sql.shuffle.partitions", "32")
     session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
     session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
-    assert "skew=true" in executed(join(Inputs(session, awkward_dir), crowd))
+    session.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "16")
 
+    def largest_share() -> float:
+        per_task = Counter(rows(join(Inputs(session, awkward_dir), crowd).select(F.spark_partition_id())))
+        assert per_task.total() > 30_000
+        return max(per_task.values()) / 30_000
+
+    assert largest_share() < 0.5
     session.conf.set("spark.sql.adaptive.enabled", "false")
     monkeypatch.setattr(frames, "ROWS_PER_TASK", 1_000)
-    per_task = Counter(rows(join(Inputs(session, awkward_dir), crowd).select(F.spark_partition_id())))
-    assert max(per_task.values()) < 15_000 < per_task.total() / 2
+    assert largest_share() < 0.5
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi"])

@@ -120,7 +120,7 @@ def test_cleaning_sets_bad_rows_aside_unchanged(spark, paths):
 def test_the_newest_total_survives_every_job_on_a_shared_history(spark, network, paths):
     def merge(number, amount):
         fetched = fetch(number, "a", at(f"03-0{number} 06:00"), answer((at("03-03 01:00"), amount)))
-        written = merge_fetches(table(spark, "landed_fetches", [fetched]), *paths)
+        written = merge_fetches(table(spark, "landed_fetches", [fetched]), paths[0], f"{paths[1]} fetches")
         return rows(written, "rainfall_mm", "previous_mm", "origin")
 
     assert merge(5, 5) == merge(5, 5) == [(5.0, None, "added")]

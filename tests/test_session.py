@@ -1,10 +1,11 @@
 """Scratch space comes from the session's settings."""
 
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
-from puddlecast.session import concurrently, run_folder, shared_folder
+from puddlecast.session import concurrently, materialised, run_folder, settled, shared_folder
 
 
 def session_on(master, settings):
@@ -33,3 +34,13 @@ def test_concurrent_actions_keep_their_order_and_raise_failures(spark):
     assert concurrently(spark, spark.range(3).count, spark.range(1).count) == [3, 1]
     with pytest.raises(ZeroDivisionError):
         concurrently(spark, spark.range(1).count, lambda: 1 / 0)
+
+
+def test_settling_leaves_only_the_result_and_its_input(spark):
+    def tables():
+        return {path.name.rpartition("-")[0] for path in Path(shared_folder(spark)).glob("settling-*")}
+
+    given = materialised(spark.range(3), "settling-input")
+    result = settled(lambda: settled(lambda: materialised(given, "settling-step"), "settling-part"), "settling-result")
+    assert tables() == {"settling-input", "settling-result"}
+    assert result.count() == given.count() == 3
