@@ -5,6 +5,8 @@ columns of ``docs``, whatever those are beyond ``doc_id``, ``text``, ``lang`` an
 through every stage, and no stage shortens a text.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from puddlecast.llm.jaccard_join import drop_near_duplicates
@@ -15,7 +17,7 @@ from puddlecast.llm.quality_rules import keep_passing
 from puddlecast.llm.queries import BYTE_END_ID, BYTE_TOKENIZER, SOURCE_WEIGHTS, piece_digests, read_corpus_table
 from puddlecast.llm.tokens import tokenizer_path
 from puddlecast.operators.frames import spread
-from puddlecast.session import materialised
+from puddlecast.session import settled
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,5 +62,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the ``documents`` of a data folder, storing each result in the shared folder for the next."""
     docs = read_corpus_table(spark, sf_dir)
     for name, stage in STAGES:
-        docs = materialised(stage(spark, docs, sf_dir), name)
+        docs = settled(partial(stage, spark, docs, sf_dir), name)
     return docs

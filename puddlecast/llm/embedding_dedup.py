@@ -9,6 +9,7 @@ label. The number of such pairs grows with the square of a label's distinct vect
 """
 
 from collections.abc import Iterator
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 
 from puddlecast.llm.components import LINKS, Links, Nodes, condensed, distinct_nodes, links_between, with_classes
 from puddlecast.llm.relations import lookup_join
-from puddlecast.session import materialised
+from puddlecast.session import materialised, settled
 
 _TILE = (
     "space binary, tile bigint, n_tiles bigint, "
@@ -43,6 +44,25 @@ def embedding_classes(embeddings: DataFrame, threshold: float = 0.98, tile_rows:
     """
     if not -1 <= threshold <= 1 or tile_rows < 1:
         raise ValueError("The threshold must lie between -1 and 1, and a tile needs a row or more")
+    return settled(partial(_classes, embeddings, threshold, tile_rows), "classes")
+
+
+def quantise(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Per vector, once it has unit length: a scale, the length of its quantisation error, and its 8-bit codes."""
+    rescaled = _rescaled(vectors)
+    units = rescaled / np.linalg.norm(rescaled, axis=1, keepdims=True)
+    scales = (np.abs(units).max(axis=1) / 127).astype(np.float32)
+    codes = np.rint(units / scales[:, None])
+    errors = np.linalg.norm(units - codes * scales[:, None], axis=1)
+    return scales, errors.astype(np.float32), codes.astype(np.int8)
+
+
+def _rescaled(vectors: np.ndarray) -> np.ndarray:
+    """Doubles scaled by a power of two, which changes no cosine but keeps squares from overflowing or vanishing."""
+    return np.ldexp(vectors.astype(np.float64), -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
+
+
+def _classes(embeddings: DataFrame, threshold: float, tile_rows: int) -> DataFrame:
     is_single = embeddings.schema["embedding"].dataType.simpleString() == "array<float>"
     vector = F.col("embedding").cast("array<float>" if is_single else "array<double>")
     finite = F.forall(vector, lambda value: F.abs(value) < float("inf"))
@@ -66,21 +86,6 @@ def embedding_classes(embeddings: DataFrame, threshold: float = 0.98, tile_rows:
     return classes.select("vec_id", "n_links", "component_id", kept.alias("kept"))
 
 
-def quantise(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Per vector, once it has unit length: a scale, the length of its quantisation error, and its 8-bit codes."""
-    rescaled = _rescaled(vectors)
-    units = rescaled / np.linalg.norm(rescaled, axis=1, keepdims=True)
-    scales = (np.abs(units).max(axis=1) / 127).astype(np.float32)
-    codes = np.rint(units / scales[:, None])
-    errors = np.linalg.norm(units - codes * scales[:, None], axis=1)
-    return scales, errors.astype(np.float32), codes.astype(np.int8)
-
-
-def _rescaled(vectors: np.ndarray) -> np.ndarray:
-    """Doubles scaled by a power of two, which changes no cosine but keeps squares from overflowing or vanishing."""
-    return np.ldexp(vectors.astype(np.float64), -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
-
-
 def _tiles(rows: DataFrame, nodes: DataFrame, tile_rows: int) -> DataFrame:
     def build(members: pa.Table) -> pa.Table:
         vectors = members["vector"].combine_chunks().flatten().to_numpy().reshape(len(members), -1)

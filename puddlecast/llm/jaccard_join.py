@@ -28,7 +28,7 @@ from puddlecast.llm.components import LINKS, Links, Nodes, condensed, distinct_n
 from puddlecast.llm.relations import broadcast_if_small
 from puddlecast.operators.frames import spread
 from puddlecast.operators.running_totals import with_running_totals
-from puddlecast.session import materialised
+from puddlecast.session import materialised, settled
 
 # A group's members are the bits of one 64-bit word, its "seats". Long documents fill a group before the seats run out.
 SEATS = 64
@@ -57,20 +57,7 @@ def jaccard_classes(docs: DataFrame, shingle_words: int = 5, threshold: float =
     """
     if shingle_words < 1 or not 0 < threshold <= 1:
         raise ValueError("Shingles need a word or more, and the threshold must be above 0 and at most 1")
-    least = Fraction(threshold).limit_denominator(10_000)
-    texts = docs.select(F.col("doc_id").cast("bigint"), text_or_empty().alias("text"))
-    texts = texts.withColumn("text_hash", F.xxhash64("text"))
-    sketches = spread(texts).mapInArrow(partial(_sketch, shingle_words, least), _SKETCH)
-    sketches = materialised(sketches.withColumn("row_id", F.monotonically_increasing_id()), "sketches")
-    nodes = materialised(distinct_nodes(sketches, "doc_id", "n_shingles"), "sets")
-
-    members = _grouped(sketches, _linkable(sketches, nodes, least))
-    matrix = _token_group_matrix(texts, members, shingle_words)
-    visits = matrix.withColumn("is_visit", F.lit(False)).unionByName(_visits(matrix, least))
-    by_group = visits.repartition("group_id").sortWithinPartitions("group_id", "is_visit")
-    links = by_group.mapInArrow(lambda batches: condensed(_open_groups(least, batches)), LINKS)
-    classes = with_classes(sketches.select("doc_id", "n_shingles", "digest"), "doc_id", nodes, links)
-    return classes.select("doc_id", "n_shingles", "component_id", "n_links")
+    return settled(partial(_classes, docs, shingle_words, Fraction(threshold).limit_denominator(10_000)), "classes")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
@@ -79,7 +66,7 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: flo
     Rows are told apart by ``doc_id`` alone: those that share one stay or go together, and those without one stay.
     """
     classes = jaccard_classes(docs, shingle_words, threshold)
-    surplus = materialised(classes.where(F.col("doc_id") != F.col("component_id")).select("doc_id"), "surplus")
+    surplus = classes.where(F.col("doc_id") != F.col("component_id")).select("doc_id")
     return docs.join(broadcast_if_small(surplus), docs["doc_id"] == surplus["doc_id"], "left_anti")
 
 
@@ -99,6 +86,22 @@ def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     return sets
 
 
+def _classes(docs: DataFrame, shingle_words: int, least: Fraction) -> DataFrame:
+    texts = docs.select(F.col("doc_id").cast("bigint"), text_or_empty().alias("text"))
+    texts = texts.withColumn("text_hash", F.xxhash64("text"))
+    sketches = spread(texts).mapInArrow(partial(_sketch, shingle_words, least), _SKETCH)
+    sketches = materialised(sketches.withColumn("row_id", F.monotonically_increasing_id()), "sketches")
+    nodes = materialised(distinct_nodes(sketches, "doc_id", "n_shingles"), "sets")
+
+    members = _grouped(sketches, _linkable(sketches, nodes, least))
+    matrix = _token_group_matrix(texts, members, shingle_words)
+    visits = matrix.withColumn("is_visit", F.lit(False)).unionByName(_visits(matrix, least))
+    by_group = visits.repartition("group_id").sortWithinPartitions("group_id", "is_visit")
+    links = by_group.mapInArrow(lambda batches: condensed(_open_groups(least, batches)), LINKS)
+    classes = with_classes(sketches.select("doc_id", "n_shingles", "digest"), "doc_id", nodes, links)
+    return classes.select("doc_id", "n_shingles", "component_id", "n_links")
+
+
 def _qualifies(overlap, size, least: Fraction):
     """Whether ``overlap / size`` reaches the threshold; for arrays and columns alike."""
     return overlap * least.denominator >= size * least.numerator

@@ -29,7 +29,6 @@ from puddlecast.llm.batches import (
     text_slices,
 )
 from puddlecast.llm.relations import uniform
-from puddlecast.operators.frames import spread
 
 UNDETERMINED = "und"
 # The model is broadcast, and takes 256 kB per language.
@@ -98,7 +97,8 @@ class LanguageModel:
 def fit_language_model(docs: DataFrame, docs_per_language: int = 5000) -> LanguageModel:
     """Learn from ``docs(text, lang)``. Of a language with more texts, about ``docs_per_language`` are drawn by hash.
 
-    Rows with a null in either column, or labelled ``und``, teach nothing. Without other rows the model has no language.
+    Copies of a text count once. Rows with a null in either column, or labelled ``und``, teach nothing, and without
+    other rows the model has no language.
     """
     labelled = docs.select("text", "lang").where(F.col("text").isNotNull() & (F.col("lang") != UNDETERMINED))
     distinct = F.count_distinct(F.xxhash64("text"))
@@ -110,7 +110,7 @@ def fit_language_model(docs: DataFrame, docs_per_language: int = 5000) -> Langua
     if languages:
         numbered = labelled.select("text", (F.array_position(F.lit(languages), F.col("lang")) - 1).alias("language"))
         rate = F.lit([docs_per_language / sizes[name] for name in languages])[F.col("language")]
-        sample = spread(numbered.where(uniform("text") < rate))
+        sample = numbered.where(uniform("text") < rate).distinct()
         partial_counts = sample.mapInArrow(_count_features, "language bigint, feature bigint, n double")
         totals = partial_counts.groupBy("language", "feature").agg(F.sum("n").alias("n")).toArrow()
         counts[totals["feature"].to_numpy(), totals["language"].to_numpy()] = totals["n"].to_numpy()
