@@ -54,7 +54,7 @@ def refresh_history(
 def refresh_requested(
     requests: DataFrame, readings: DataFrame, history_path: str, rejected_path: str, run_time: datetime | None = None
 ) -> DataFrame:
-    """Work off a queue of requests as one upsert made at ``run_time``, and return the history with each day's origin."""
+    """Work off a queue of requests as one upsert at ``run_time``, and return the history with each day's origin."""
     spark = requests.sparkSession
     history, windows = History(spark, history_path), refresh_windows.accepted_windows(requests)
     totals = refresh_windows.totals_in_windows(refresh_windows.readings_for_windows(readings, windows), windows)

@@ -33,10 +33,10 @@ def train_and_publish(
     series, model_path = checkpointed(read_series(spark, history)), f"{output_path}/model"
     saved = train_model(spark, series, observations, model_path, f"{output_path}/quarantine")
     model, training_rows = load_model(saved), F.lit(saved.first()["training_rows"]).cast("bigint")
-    predictions = with_prediction(with_probabilities(latest_features(series), model), model.prediction())
+    scored = with_prediction(with_probabilities(latest_features(series), model), model.prediction())
     return concurrently(
         spark,
-        lambda: Store(spark, f"{output_path}/predictions").replace(predictions.withColumn("training_rows", training_rows)),
+        lambda: Store(spark, f"{output_path}/predictions").replace(scored.withColumn("training_rows", training_rows)),
         lambda: publish_site(spark, model_path, series, None, f"{output_path}/site", run_time),
     )[0]
 

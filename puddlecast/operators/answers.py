@@ -32,9 +32,9 @@ def listed_measures(catalogues: DataFrame) -> DataFrame:
 def answered_days(pages: DataFrame) -> DataFrame:
     """Readings counted and totalled by station and date. Failed pages and unusable times fall under a null date."""
     time = F.col("item.dateTime")
-    items = with_computed(_with_items(pages, READING_ITEMS), rain_date=F.when(is_service_time(time), written_date(time)))
     return (
-        items.withColumn("bad_time", time.isNotNull() & F.col("rain_date").isNull())
+        with_computed(_with_items(pages, READING_ITEMS), rain_date=F.when(is_service_time(time), written_date(time)))
+        .withColumn("bad_time", time.isNotNull() & F.col("rain_date").isNull())
         .groupBy(*STATION_DAY)
         .agg(
             F.count("item_no").alias("readings"),

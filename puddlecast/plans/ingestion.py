@@ -68,5 +68,5 @@ def import_history_files(spark: SparkSession, data_dir: str, output: str | None
 
 def import_observation_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The usable records of the archived form exports, as a stored table of times and classes."""
-    files, folder = Inputs(spark, data_dir).table("observation_files"), output or run_folder(spark, "import-observations")
+    files, folder = Inputs(spark, data_dir).table("observation_files"), output or run_folder(spark, "import-forms")
     return archive.import_observations(spark, files, f"{folder}/observations", f"{folder}/quarantine")

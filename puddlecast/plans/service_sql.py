@@ -24,7 +24,8 @@ catalogues AS (
 listed AS (
     SELECT DISTINCT station_id, item ->> '@id' AS measure_id
     FROM (SELECT station_id, unnest(items) AS item FROM catalogues) WHERE measure_id IS NOT NULL),
-held AS (SELECT station_id, reading_date, http_status, items FROM listed JOIN reached ON url = measure_id || '/readings'),
+held AS (
+    SELECT station_id, reading_date, http_status, items FROM listed JOIN reached ON url = measure_id || '/readings'),
 pages AS (
     SELECT * FROM held SEMI JOIN wanted
     ON wanted.station_id = held.station_id AND reading_date BETWEEN start_date AND end_date),
@@ -59,8 +60,9 @@ totals AS (
     SELECT station_id, rain_date, sum(rainfall_mm) AS new_mm FROM received JOIN outcomes USING (station_id)
     WHERE status = 'ok' AND rain_date IS NOT NULL AND rainfall_mm IS NOT NULL GROUP BY ALL),
 days AS (SELECT *, series.rain_date IS NOT NULL AS stored FROM series FULL JOIN totals USING (station_id, rain_date))
-SELECT station_id, status, count(new_mm) FILTER (NOT stored) AS added_days, count(new_mm) FILTER (stored) AS updated_days,
-    count(rain_date) AS saved_days, coalesce(sum(coalesce(new_mm, rainfall_mm)), 0) AS saved_mm
+SELECT station_id, status, count(new_mm) FILTER (NOT stored) AS added_days,
+    count(new_mm) FILTER (stored) AS updated_days, count(rain_date) AS saved_days,
+    coalesce(sum(coalesce(new_mm, rainfall_mm)), 0) AS saved_mm
 FROM outcomes LEFT JOIN days USING (station_id) GROUP BY ALL
 """
 

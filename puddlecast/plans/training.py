@@ -99,7 +99,7 @@ def nonlinear_challenger(
 def train_and_publish_from_csv(
     spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME, output: str | None = None
 ) -> DataFrame:
-    """Each track's stored prediction, by a model trained straight from the archived CSV files. The site is published."""
+    """Each track's stored and published prediction, by a model trained straight from the archived CSV files."""
     files = map(Inputs(spark, data_dir).table, ("history_files", "observation_files"))
     stored = releasing.train_and_publish(spark, *files, output or run_folder(spark, "csv-release"), run_time)
     return stored.select(*STATION_DAY, "rain_7d", *PROBABILITIES, "prediction_label", "training_rows")

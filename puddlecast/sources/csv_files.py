@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from puddlecast.functions.csv_text import csv_cells, csv_records, unquote
@@ -50,8 +50,8 @@ def read_csv_folder(spark: SparkSession, path: str, station_pattern: str, top_st
     files = spark.read.text(path, wholetext=True, recursiveFileLookup=True, pathGlobFilter="*.csv")
     file_path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
     at_top = F.lit(folder.location()).isin(file_path, F.regexp_replace(file_path, "/[^/]+$", ""))
-    named = F.coalesce(F.when(at_top, top_station), F.nullif(F.regexp_extract(file_path, station_pattern, 1), F.lit("")))
-    station = F.when(~F.col("value").rlike(_STATION_IN_HEADER), named)
+    in_path = F.nullif(F.regexp_extract(file_path, station_pattern, 1), F.lit(""))
+    station = F.when(~F.col("value").rlike(_STATION_IN_HEADER), F.coalesce(F.when(at_top, top_station), in_path))
     return files.select(file_path.alias("file_path"), station.alias("station_id"), F.col("value").alias("csv_text"))
 
 
@@ -76,7 +76,7 @@ def named_cells(files: DataFrame, headings: Mapping[str, str]) -> DataFrame:
     known = ["file_path", "station_id", "places", "station_place", fault.alias("file_fault")]
     records = located.select(*known, F.posexplode(body).alias("index", "record"))
 
-    def cell(place):
+    def cell(place: Column) -> Column:
         return unquote(F.get("cells", (place - 1).cast("int")))
 
     return with_computed(records, cells=csv_cells(F.col("record"))).select(
@@ -100,7 +100,8 @@ def history_lines(spark: SparkSession, files: DataFrame | str) -> DataFrame:
         cells = _export_cells(spark, files)
     else:
         cells = named_cells(read_csv_folder(spark, files, STATION_IN_FILE_NAME), HISTORY_HEADINGS)
-    typed = with_computed(cells, rain_date=iso_date(F.col("date_text")), rainfall_mm=finite_decimal(F.col("total_text")))
+    date_text, total_text = map(F.col, HISTORY_HEADINGS)
+    typed = with_computed(cells, rain_date=iso_date(date_text), rainfall_mm=finite_decimal(total_text))
     reason = F.coalesce("file_fault", F.when(F.col("rain_date").isNull(), "bad_date"))
     return typed.drop(*HISTORY_HEADINGS).withColumn("reason", reason)
 

@@ -37,7 +37,7 @@ class AnsweringService(Protocol):
     def answers(self, measures: DataFrame, windows: DataFrame) -> DataFrame:
         """Pages of each ``station_id`` and ``measure_id`` that together cover the station's windows once.
 
-        Each has the ``start_date`` and ``end_date`` asked for, alike for all of a station's measures, and a ``page_no``.
+        Each has a ``page_no`` and the ``start_date`` and ``end_date`` asked for, which a station's measures share.
         """
 
     def holdings(self, measures: DataFrame) -> DataFrame:

@@ -193,10 +193,10 @@ def _service_answers(dice: random.Random) -> list[tuple]:
     def rain(when: str, value, times: int = 1) -> str:
         return answer(*[(at(f"{when} 09:00"), value)] * times)["body"]
 
-    spike, silence = date(2024, 3, 28), date(2024, 3, 29)
+    spike, silence, values = date(2024, 3, 28), date(2024, 3, 29), ODD_VALUES + [1] * 9
     tries = [(catalogue(name), None, 0, 200, listing(f"{name}/rain", None, f"{name}/rain")) for name in STATIONS]
     tries += [
-        (f"{name}/rain/readings", date(2024, 3, number), 0, 200, rain(f"03-{number}", dice.choice(ODD_VALUES + [1] * 9)))
+        (f"{name}/rain/readings", date(2024, 3, number), 0, 200, rain(f"03-{number}", dice.choice(values)))
         for name in STATIONS
         for number in range(10 if name == "stuck" else 24, 32)
     ]

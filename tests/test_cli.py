@@ -101,7 +101,7 @@ def test_refreshing_and_querying_a_data_folder(spark, run, tmp_path):
     data = sample_data("sf0.001")
     assert "added" in run(f"refresh --data {data} --history @history --quarantine @failed --run-time 2024-04-02")
     run(f"query --name stale_stations --data {data} --output @stale --run-time 2024-06-01")
-    assert {row.status for row in Store(spark, f"{tmp_path}/stale/result").read().dropna().collect()} == {"needs_backfill"}
+    assert set(rows(Store(spark, f"{tmp_path}/stale/result").read().dropna(), "status")) == {("needs_backfill",)}
     live = f"catch-up --stream rain-events --data {data} --output @events"
     assert run(live) == run(live) != ""
     with pytest.raises(SystemExit):

@@ -103,7 +103,8 @@ def test_a_refresh_reports_every_station_and_can_be_repeated(spark, tmp_path):
     history, chosen = History(spark, f"{tmp_path}/history"), station_table(spark, ["a", "cut", "idle"])
     history.upsert(small_table(spark, [("a", day(1), 9.0), ("cut", day(1), 2.0)], SERIES))
     for _ in range(2):
-        report = refresh_from_service(service, chosen, history.store.path, f"{tmp_path}/run", run_time=at("03-03 06:00"))
+        paths = history.store.path, f"{tmp_path}/report"
+        report = refresh_from_service(service, chosen, *paths, run_time=at("03-03 06:00"))
         assert rows(report, "station_id", "status", "readings", "added_days", "updated_days", "saved_mm") == [
             ("a", "ok", 2, 1, 1, 15.0),
             ("cut", "bad_json", 0, 0, 0, 2.0),

@@ -77,7 +77,8 @@ def test_the_readings_are_scanned_once_even_before_adaptive_execution(spark, awk
 
 def test_a_queue_of_requests_scans_only_its_dates_and_parses_only_its_stations(spark, awkward_dir, capsys):
     queue = table(spark, "refresh_requests", [(1, "busy", at("03-09 06:00"), None, 2, None, None)])
-    readings_for_windows(Inputs(spark, awkward_dir).table("gauge_readings"), accepted_windows(queue)).explain("formatted")
+    readings = Inputs(spark, awkward_dir).table("gauge_readings")
+    readings_for_windows(readings, accepted_windows(queue)).explain("formatted")
     plan = capsys.readouterr().out
     assert "GreaterThanOrEqual(date_time,2024-03-07), LessThan(date_time,2024-03-10)" in plan
     assert plan.index("Join type: LeftSemi") < plan.index("RLIKE(value_text")

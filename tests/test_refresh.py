@@ -137,7 +137,8 @@ def test_the_parts_of_a_fetch_add_up_once_or_not_at_all(spark, paths):
     good, bad, morning = answer((at("03-01 01:00"), 1)), answer(status=500), at("03-02 06:00")
     parts = [(1, "a", good, 0), (1, "a", good, 1), (1, "a", good, 1), (2, "b", good, 0), (2, "b", bad, 1)]
     landed = [fetch(number, name, morning, page, part_no=part_no) for number, name, page, part_no in parts]
-    assert rows(merge_fetches(table(spark, "landed_fetches", landed), *paths), "station_id", "rainfall_mm") == [("a", 2)]
+    written = merge_fetches(table(spark, "landed_fetches", landed), *paths)
+    assert rows(written, "station_id", "rainfall_mm") == [("a", 2)]
 
 
 def test_an_empty_queue_changes_nothing(spark, network, paths):
