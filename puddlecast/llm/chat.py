@@ -95,8 +95,9 @@ def chat_windows(
     """
     if not 0 <= budget.history_turns < section_turns:
         raise ValueError("A section must be longer than the history that a window repeats")
-    columns = F.col("conv_id").cast("bigint"), "turn", text_or_empty("role").alias("role"), text_or_empty().alias("text")
-    sections = _sections(turns.select(*columns), section_turns, budget.history_turns).repartition("conv_id", "section")
+    said = [text_or_empty(name).alias(name) for name in ("role", "text")]
+    typed = turns.select(F.col("conv_id").cast("bigint"), "turn", *said)
+    sections = _sections(typed, section_turns, budget.history_turns).repartition("conv_id", "section")
     ordered = sections.sortWithinPartitions("conv_id", "section", "position", *_turn_order())
     format_all = partial(_format, SharedTokenizer(turns.sparkSession, tokenizer_file), budget, section_turns)
     return ordered.drop("turn").mapInArrow(format_all, from_arrow_schema(_WINDOW))

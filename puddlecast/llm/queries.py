@@ -80,7 +80,8 @@ def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_piece_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in the sequences of 2048 tokens, with the checksum of its ids."""
-    return piece_digests(pack_documents(read_corpus_table(spark, data_dir), tokenizer_path(BYTE_TOKENIZER), BYTE_END_ID))
+    docs = read_corpus_table(spark, data_dir)
+    return piece_digests(pack_documents(docs, tokenizer_path(BYTE_TOKENIZER), BYTE_END_ID))
 
 
 def piece_digests(pieces: DataFrame, *more: str) -> DataFrame:

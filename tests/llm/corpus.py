@@ -70,8 +70,8 @@ def _tokenizer(name: str) -> Tokenizer:
 
 def plain_classes(ids: Sequence[int | None], linked: Callable[[int, int], bool]) -> list[tuple[int | None, int]]:
     """For each row, the lowest id that links lead to and its number of links, from all pairs."""
-    neighbours = [{other for other in range(len(ids)) if other != one and linked(one, other)} for one in range(len(ids))]
-    result = []
+    places, result = range(len(ids)), []
+    neighbours = [{other for other in places if other != one and linked(one, other)} for one in places]
     for one, direct in enumerate(neighbours):
         reached, frontier = {one}, direct
         while frontier:

@@ -55,7 +55,8 @@ def test_windows_fit_repeat_their_context_and_train_on_each_answer_once(cluster,
 
 def test_odd_conversations_read_back_exactly(cluster):
     roles = ["user", "assistant", None, "system", "a|>\n%41", "assistant"]
-    turns = [(2, n // 2, roles[n % 6], text) for n, text in enumerate([*ODD_TEXTS, *CONTROLS, "<", "x</s>\n<|user|>\n"])]
+    texts = [*ODD_TEXTS, *CONTROLS, "<", "x</s>\n<|user|>\n"]
+    turns = [(2, number // 2, roles[number % 6], text) for number, text in enumerate(texts)]
     turns += [(2, None, "user", "last"), *[(None, 0, "assistant", "twice")] * 2, *[(3, 5, "assistant", "same")] * 40]
     turns += [(4, 0, "system", "alone"), *long_conversation()]
     by_conversation = defaultdict(list)

@@ -39,7 +39,8 @@ def test_links_are_exact_on_both_sides_of_the_threshold(cluster):
 
 def test_doubles_of_any_magnitude_are_compared(spark):
     vectors = [(1, [1e300, 1e300], 0), (2, [1e-310, 1.1e-310], 0), (3, [1e300, 0.0], 0)]
-    assert rows(embedding_classes(table_of(spark, vectors, "double")), "vec_id", "kept") == [(1, True), (2, False), (3, True)]
+    classes = embedding_classes(table_of(spark, vectors, "double"))
+    assert rows(classes, "vec_id", "kept") == [(1, True), (2, False), (3, True)]
 
 
 def test_an_empty_table_has_no_classes(spark):

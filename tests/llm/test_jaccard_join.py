@@ -35,7 +35,8 @@ def families():
     texts += [" ".join(track[start : start + 100]) for start in range(0, 300, 5)]
     texts += [prose(3, 40)] * 100 + [prose(3, 40).upper()]
     texts += [f"{prose(4, 80)} {prose(100 + number, number)}" for number in range(1, 50)]
-    texts += [" ".join(f"{name}{n}" for n in range(size)) for name, size in zip("aabbcc", [12, 11, 14, 12, 11, 10], strict=True)]
+    for name, sizes in {"a": (12, 11), "b": (14, 12), "c": (11, 10)}.items():
+        texts += [" ".join(f"{name}{number}" for number in range(size)) for size in sizes]
     dice.shuffle(texts)
     return [*enumerate(texts, -5), *odd_rows()]
 

@@ -67,6 +67,7 @@ def test_every_stage_takes_empty_and_odd_input_and_invents_nothing(spark, name,
 
 
 def test_the_pipeline_fills_its_sequences(spark):
-    sequences = corpus_pipeline.run(spark, sample_data("sf0.001")).groupBy("sequence_id").agg(F.sum("length").alias("n"))
+    pieces = corpus_pipeline.run(spark, sample_data("sf0.001"))
+    sequences = pieces.groupBy("sequence_id").agg(F.sum("length").alias("n"))
     fullest, mean = sequences.agg(F.max("n"), F.avg("n")).first()
     assert 0.95 * 2048 < mean <= fullest <= 2048

@@ -18,6 +18,7 @@ from puddlecast.llm.tokens import Encoder, tokenizer_path
 from tests.helpers import assert_same_rows, rows
 from tests.llm.corpus import documents, odd_rows, plain_ids, prose
 
+PHRASES = st.lists(st.integers(0, 5), min_size=1, max_size=5)
 FRAGMENTS = [*"aAzé×İΣς9.,!#'|\u0301\u00a0\u2003\x85\x1c\t\r\n   💧漢", "'s", "'ll", "the", "<|endoftext|>"]
 
 
@@ -50,7 +51,7 @@ def test_a_tokenizer_that_reads_words_differently_gets_whole_texts():
 
 
 @settings(max_examples=200, deadline=None, database=None)
-@given(st.lists(st.tuples(st.lists(st.integers(0, 5), min_size=1, max_size=5), st.integers(1, 300)), min_size=1), st.data())
+@given(st.lists(st.tuples(PHRASES, st.integers(1, 300)), min_size=1), st.data())
 def test_any_stretch_of_a_grammar_decodes(runs, data):
     ids = np.concatenate([np.tile(phrase, times) for phrase, times in runs]) * 30_000
     grammar = Grammar.from_bytes(compress(ids).to_bytes())
@@ -82,7 +83,8 @@ def test_a_store_holds_every_row_in_order_and_reads_at_any_position(cluster, tmp
 
     stream = b"".join(row.ids for row in stored)
     for start, stop in [(1500, 9001), (len(stream) // 4 - 1, 10**9), (5, 5)]:
-        assert b"".join(ids for _, ids in rows(read_token_range(cluster, path, start, stop))) == stream[4 * start : 4 * stop]
+        stretches = rows(read_token_range(cluster, path, start, stop))
+        assert b"".join(ids for _, ids in stretches) == stream[4 * start : 4 * stop]
 
 
 def test_an_empty_table_gives_an_empty_store(spark, tmp_path):
