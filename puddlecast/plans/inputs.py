@@ -88,6 +88,6 @@ class Inputs:
 
 
 def _started_with(store: Store, rows: DataFrame) -> str:
-    if not store.read_commit().version:
+    if not store.is_written():
         store.replace(rows)
     return store.path

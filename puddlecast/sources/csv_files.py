@@ -31,13 +31,6 @@ _EXPORT_OPTIONS = {
 }
 
 
-def is_csv(spark: SparkSession, source: DataFrame | str) -> bool:
-    """Whether ``source`` is a table of whole CSV files, a CSV file, or a folder with one somewhere below it."""
-    if isinstance(source, DataFrame):
-        return "csv_text" in source.columns
-    return Folder(spark, source).first_ending_in(".csv", ".parquet") == ".csv"
-
-
 def read_csv_folder(spark: SparkSession, path: str, station_pattern: str, top_station: str | None = None) -> DataFrame:
     """One row per CSV file at or below ``path``: ``file_path``, ``station_id`` and ``csv_text``.
 

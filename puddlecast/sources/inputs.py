@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from puddlecast.operators.series import daily_series
 from puddlecast.schemas import SERIES_COLUMNS
 from puddlecast.sources import csv_files
+from puddlecast.sources.folders import Folder
 from puddlecast.sources.store import Store
 
 Source = DataFrame | str
@@ -17,7 +18,7 @@ def read_series(spark: SparkSession, history: Source) -> DataFrame:
     A table holds series, history lines or whole CSV files. CSV files name their stations in a ``station_id`` column,
     as an export does, or else by their own names.
     """
-    if csv_files.is_csv(spark, history):
+    if _is_csv(spark, history):
         rows = csv_files.history_lines(spark, history).where(F.col("reason").isNull())
         series = csv_files.last_totals(rows)
     else:
@@ -34,7 +35,7 @@ def read_observations(spark: SparkSession, observations: Source, series: DataFra
     Exported forms name their stations in a ``station_id`` column or by the subfolder that they lie in. Those that do
     neither belong to the station of ``series`` if it has just one.
     """
-    if not csv_files.is_csv(spark, observations):
+    if not _is_csv(spark, observations):
         return _table(spark, observations)
     station = None
     if isinstance(observations, str):
@@ -43,5 +44,12 @@ def read_observations(spark: SparkSession, observations: Source, series: DataFra
     return records.select("file_path", "station_id", *csv_files.FORM_HEADINGS)
 
 
+def _is_csv(spark: SparkSession, source: Source) -> bool:
+    """Whether ``source`` is a table of whole CSV files, a CSV file, or a folder with one somewhere below it."""
+    if isinstance(source, DataFrame):
+        return "csv_text" in source.columns
+    return not Store(spark, source).is_written() and Folder(spark, source).first_ending_in(".csv", ".parquet") == ".csv"
+
+
 def _table(spark: SparkSession, source: Source) -> DataFrame:
     return Store(spark, source).read() if isinstance(source, str) else source

@@ -65,6 +65,9 @@ class Store:
     keep_versions: int | None = None
     _own_folders: dict[str, int] = field(default_factory=dict, init=False, repr=False)
 
+    def is_written(self) -> bool:
+        return self._commits().holds(_commit_name(1))
+
     def read_commit(self, version: int | None = None) -> Commit:
         """The commit of ``version``, by default the newest."""
         commits = self._commits()
