@@ -31,7 +31,7 @@ _SCORES = "doc_id bigint, n_words bigint, log10_score double"
 
 def backoff_scores(
     docs: DataFrame,
-    reference: DataFrame | None = None,
+    training: DataFrame | None = None,
     order: int = 3,
     backoff: float = 0.4,
     block_bytes: int = 3 * 2**20,
@@ -39,21 +39,21 @@ def backoff_scores(
 ) -> DataFrame:
     """Per row of ``docs(doc_id, text)``: ``doc_id``, ``n_words``, ``log10_score`` and ``perplexity``.
 
-    Counts come from every ``text`` of ``reference``, or without one from all *other* rows of ``docs``; a text that
+    Counts come from every ``text`` of ``training``, or without it from all *other* rows of ``docs``; a text that
     counted itself would never back off. Words are split at ASCII white space with A-Z lower-cased. The score is the
     sum over the words and an end mark, and single words are counted once more so that unknown ones score above zero.
     ``block_bytes`` and ``max_fan_out`` shape only the work, not the result.
 
     A null or empty text scores its end mark alone. Texts of any length are used whole. Rows with equal or null ids are
     documents like any other, so copies vouch for each other. An empty ``docs`` gives an empty result, and under an
-    empty ``reference`` every word is unknown.
+    empty ``training`` every word is unknown.
     """
     if order < 1 or not 0 < backoff <= 1 or max_fan_out < 2:
         raise ValueError("The order must be at least 1, the backoff above 0 and at most 1, and the fan-out at least 2")
     scored, n_scored = _blocks(docs.select(F.col("doc_id").cast("bigint"), "text"), block_bytes, 0)
-    counted, n_counted = (None, 0) if reference is None else _blocks(reference.select("text"), block_bytes, n_scored)
+    counted, n_counted = (None, 0) if training is None else _blocks(training.select("text"), block_bytes, n_scored)
     table = CountTable.for_blocks(n_scored + n_counted, max_fan_out)
-    model = _Model(order, backoff, table, leave_out=reference is None)
+    model = _Model(order, backoff, table, leave_out=training is None)
 
     ngrams = scored.applyInArrow(lambda block: model.explode(block, counts=model.leave_out), REQUESTS)
     if counted is not None:

@@ -38,7 +38,10 @@ class Mix:
         return used.select("doc_id", "size", "source_size", "target", "taken")
 
     def repeat(self, docs: DataFrame) -> DataFrame:
-        """The rows of the mixed ``docs``, whole, each as often as the mix takes at least half of it."""
+        """The rows of the mixed ``docs``, whole, each as often as the mix takes at least half of it.
+
+        Rows that are equal in id, text and source are taken for copies, and one of them stands for all.
+        """
         times = F.sum(F.round(F.try_divide("taken", "size"))).cast("int").alias("times")
         repeats = self._with_taken().groupBy(F.struct("doc_id", "text_hash", "source_key").alias("key")).agg(times)
         rows = docs.select(F.struct(*_identity()).alias("key"), F.struct("*").alias("row")).dropDuplicates(["key"])

@@ -43,10 +43,10 @@ def test_each_document_is_scored_by_all_the_others(cluster, order, max_fan_out):
     assert_same_rows(scores.collect(), expected)
 
 
-@pytest.mark.parametrize("reference", [CORPUS[::3], []])
-def test_a_reference_corpus_supplies_the_counts(spark, reference):
-    counts = counted([text for _, text in reference], 3)
-    scores = backoff_scores(documents(spark, CORPUS), documents(spark, reference), block_bytes=9000, max_fan_out=4)
+@pytest.mark.parametrize("training", [CORPUS[::3], []])
+def test_a_training_corpus_supplies_the_counts(spark, training):
+    counts = counted([text for _, text in training], 3)
+    scores = backoff_scores(documents(spark, CORPUS), documents(spark, training), block_bytes=9000, max_fan_out=4)
     assert_same_rows(scores.collect(), [(doc_id, *plain_score(text, counts, 3)) for doc_id, text in CORPUS])
 
 

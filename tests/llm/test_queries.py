@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from puddlecast.llm import queries, queries_sql
 from puddlecast.session import materialised
+from puddlecast.sources.tables import empty_table
 from tests.helpers import assert_same_rows, rows, sample_data
 from tests.llm.corpus import documents, odd_rows, plain_ids, prose
 
@@ -39,6 +40,15 @@ def test_held_out_accuracy(spark, query, table, is_right):
     assert judged.agg(F.avg(F.expr(is_right).cast("int"))).first()[0] >= 0.98
 
 
+@pytest.mark.parametrize(
+    "name", ["stored_token_digests", "predicted_languages", "predicted_quality", "rule_verdicts", "source_mix_usage"]
+)
+def test_empty_tables_give_empty_results(spark, tmp_path, name):
+    for table, schema in queries.TABLES.items():
+        empty_table(spark, schema).write.parquet(f"{tmp_path}/{table}.parquet")
+    assert getattr(queries, name)(spark, str(tmp_path)).collect() == []
+
+
 def staged(spark, docs):
     for name, stage in corpus_pipeline.STAGES:
         docs = materialised(stage(spark, docs, "unused"), name)
