@@ -6,8 +6,9 @@ reaches the threshold. The matrix is sparse and is never multiplied out:
 
 1. A document may lack only so many of its shingles in a partner: its *slack*. One with more shingles than that outside
    the union of all other documents qualifies for no group, and needs no place in one.
-2. Any ``slack + 1`` shingles of a document meet every group that it qualifies for. Its rarest are looked up in the
-   matrix, so a passage that many documents share leads nowhere unless the documents are little else.
+2. Two linked documents share one of their ``slack + 1`` rarest shingles, and one more for each further one taken. Only
+   those cells of the matrix are joined, so a passage or phrase that many documents share leads nowhere unless they
+   consist of little else.
 3. For the groups met, the overlap with the union is counted. Where it qualifies, members are compared exactly.
 """
 
@@ -25,7 +26,7 @@ from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from puddlecast.llm.batches import Words, offsets_of, owners_of, text_or_empty, text_slices
 from puddlecast.llm.components import LINKS, Links, Nodes, condensed, distinct_nodes, links_between, with_classes
-from puddlecast.llm.relations import broadcast_if_small
+from puddlecast.llm.relations import broadcast_if_small, lookup_join
 from puddlecast.operators.frames import spread
 from puddlecast.operators.running_totals import with_running_totals
 from puddlecast.session import materialised, settled
@@ -34,14 +35,15 @@ from puddlecast.session import materialised, settled
 SEATS = 64
 GROUP_SHINGLES = 16_384
 _ANCHORS = 4
-_GROUPS_PER_TASK = 256
+_EXTRA_PROBES = 8
+_PROBES_PER_TASK = 256
 
 _SKETCH = "doc_id bigint, text_hash bigint, n_shingles bigint, digest binary, anchors array<bigint>, band array<bigint>"
 _GROUP = (
     "group_id bigint, nodes array<bigint>, copies array<bigint>, sizes array<bigint>, "
     "tokens array<bigint>, seats array<bigint>"
 )
-_PROBE = "query_group bigint, token bigint, n_groups bigint, asking bigint"
+_PROBE = "group_id bigint, token bigint, asking bigint, needed bigint"
 
 
 def jaccard_classes(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
@@ -95,7 +97,7 @@ def _classes(docs: DataFrame, shingle_words: int, least: Fraction) -> DataFrame:
 
     members = _grouped(sketches, _linkable(sketches, nodes, least))
     matrix = _token_group_matrix(texts, members, shingle_words)
-    visits = matrix.withColumn("is_visit", F.lit(False)).unionByName(_visits(matrix, least))
+    visits = matrix.withColumn("is_visit", F.lit(False)).unionByName(_visits(matrix, _reached(matrix, least)))
     by_group = visits.repartition("group_id").sortWithinPartitions("group_id", "is_visit")
     links = by_group.mapInArrow(lambda batches: condensed(_open_groups(least, batches)), LINKS)
     classes = with_classes(sketches.select("doc_id", "n_shingles", "digest"), "doc_id", nodes, links)
@@ -157,7 +159,9 @@ def _grouped(sketches: DataFrame, linkable: DataFrame) -> DataFrame:
     anchored = ballots.join(materialised(votes, "votes"), "anchor", "left").groupBy(*columns).agg(favourite)
     room = F.greatest("n_shingles", F.lit(GROUP_SHINGLES // SEATS))
     lined_up = with_running_totals(anchored, ["anchor", "n_shingles", "node"], {"filled": room})
-    group_id = F.expr(f"filled div {GROUP_SHINGLES}").alias("group_id")
+    # A huge set takes a group that lies wholly within its own stretch of the line, and so has it to itself.
+    is_huge = (F.col("n_shingles") >= 2 * GROUP_SHINGLES).cast("int")
+    group_id = (F.expr(f"filled div {GROUP_SHINGLES}") + is_huge).alias("group_id")
     return materialised(lined_up.select(_row_key().alias("row_key"), "node", "copies", group_id), "members")
 
 
@@ -199,20 +203,27 @@ class _Group(NamedTuple):
         return np.unpackbits(packed, axis=1, count=len(self.nodes), bitorder="little")
 
 
-def _visits(matrix: DataFrame, least: Fraction) -> DataFrame:
-    """For each group, the members of lower groups whose rarest shingles meet its union, in rows like the matrix's."""
-    cells = matrix.select("group_id", F.explode("tokens").alias("token"))
+def _reached(matrix: DataFrame, least: Fraction) -> DataFrame:
+    """The pairs of a ``query_group`` and a higher group that share enough probes, with the seats ``asking``."""
+    cells = matrix.select(F.col("group_id").alias("holder"), F.explode("tokens").alias("token"))
     spans = cells.groupBy("token").agg(F.count("*").alias("n_groups")).where(F.col("n_groups") > 1)
-    shared = materialised(cells.join(materialised(spans, "spans"), "token"), "shared")
-    with_shared = matrix.groupBy("group_id").cogroup(shared.groupBy("group_id"))
-    probes = with_shared.applyInArrow(lambda group, its_shared: _probes(least, group, its_shared), _PROBE)
-
-    pieces = F.ceil(F.col("n_groups") / _GROUPS_PER_TASK)
-    repeated = probes.withColumn("salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
-    met = repeated.join(shared.withColumn("salt", F.pmod(F.xxhash64("group_id"), pieces)), ["token", "salt"])
-    met = met.where(F.col("query_group") < F.col("group_id"))
-    reached = met.groupBy("query_group", "group_id").agg(F.bit_or("asking").alias("asking"))
-
+    shared = cells.join(materialised(spans, "spans"), "token")
+    with_shared = matrix.groupBy("group_id").cogroup(shared.groupBy("holder"))
+    probes = materialised(with_shared.applyInArrow(lambda group, its: _probes(least, group, its), _PROBE), "probes")
+
+    sizes = probes.groupBy("token").agg(F.ceil(F.count("*") / _PROBES_PER_TASK).alias("n_salts"))
+    sized = lookup_join(probes, sizes.where(F.col("n_salts") > 1), "token", "left").fillna({"n_salts": 1})
+    salts = F.explode(F.sequence(F.lit(0), F.col("n_salts") - 1)).alias("salt")
+    asking = sized.select("*", salts).withColumnsRenamed({"group_id": "query_group", "needed": "query_needs"})
+    asked = sized.select("token", F.pmod(F.xxhash64("group_id"), "n_salts").alias("salt"), "group_id", "needed")
+    met = asking.join(asked, ["token", "salt"]).where(F.col("query_group") < F.col("group_id"))
+    enough = F.count("*") >= F.min(F.least("query_needs", "needed"))
+    pairs = met.groupBy("query_group", "group_id").agg(F.bit_or("asking").alias("asking"), enough.alias("enough"))
+    return pairs.where("enough")
+
+
+def _visits(matrix: DataFrame, reached: DataFrame) -> DataFrame:
+    """For each group, the members of other groups that have reached it, in rows like those of the matrix."""
     visitors = reached.join(matrix.withColumnRenamed("group_id", "query_group"), "query_group")
     visitors = visitors.withColumn("seats", F.transform("seats", lambda seats: seats.bitwiseAND(F.col("asking"))))
     tokens = F.filter("tokens", lambda _, cell: F.col("seats")[cell] != 0).alias("tokens")
@@ -221,17 +232,23 @@ def _visits(matrix: DataFrame, least: Fraction) -> DataFrame:
 
 
 def _probes(least: Fraction, row: pa.Table, shared: pa.Table) -> pa.Table:
-    """The shingles that a group's members look up, each with the seats that ask for it.
+    """The rarest shingles of a group's members, each with the seats ``asking`` for it and the hits ``needed``.
 
-    A member goes through its shingles from the rarest on, for as long as those left could still make a link.
+    A member leaves out its commonest shingles: so many that, with one hit fewer than needed, they make no link.
     """
     group = _Group.at(row, 0)
+    overlap = -(-group.sizes * least.numerator // least.denominator)
+    needed = np.minimum(1 + np.minimum((group.sizes - overlap) // 3, _EXTRA_PROBES), overlap)
     shared = shared.sort_by([("n_groups", "descending"), ("token", "ascending")])
     held = group.holders(np.searchsorted(group.tokens, shared["token"].to_numpy()))
-    asks = held & _qualifies(held.cumsum(axis=0, dtype=np.int64), group.sizes, least)
-    asking = np.bitwise_or.reduce(asks << np.arange(len(group.nodes)), axis=1)
-    probes = {"query_group": shared["group_id"], "token": shared["token"], "n_groups": shared["n_groups"]}
-    return pa.table(probes | {"asking": asking}).filter(asking != 0)
+    asks = held & (held.cumsum(axis=0, dtype=np.int64) > overlap - needed)
+    probes = {
+        "group_id": shared["holder"],
+        "token": shared["token"],
+        "asking": np.bitwise_or.reduce(asks << np.arange(len(group.nodes)), axis=1),
+        "needed": np.where(asks, needed, needed.max()).min(axis=1),
+    }
+    return pa.table(probes).filter(asks.any(axis=1))
 
 
 def _open_groups(least: Fraction, batches: Iterator[pa.RecordBatch]) -> Iterator[Links]:

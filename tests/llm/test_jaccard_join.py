@@ -4,6 +4,7 @@ import random
 
 import pytest
 
+from puddlecast.llm import jaccard_join
 from puddlecast.llm.components import connected_components
 from puddlecast.llm.jaccard_join import drop_near_duplicates, jaccard_classes
 from puddlecast.sources.tables import small_table
@@ -38,16 +39,25 @@ def families():
     for name, sizes in {"a": (12, 11), "b": (14, 12), "c": (11, 10)}.items():
         texts += [" ".join(f"{name}{number}" for number in range(size)) for size in sizes]
     dice.shuffle(texts)
-    return [*enumerate(texts, -5), *odd_rows()]
+    return [*enumerate(texts, -5), *odd_rows(), (2000, prose(99, 59_000))]
 
 
-@pytest.mark.parametrize(("session", "width", "percent"), [("cluster", 3, 90), ("spark", 5, 80)])
-def test_classes_and_link_counts_are_exact(request, session, width, percent):
+@pytest.mark.parametrize(("session", "width", "percent"), [("cluster", 3, 90), ("spark", 5, 80), ("spark", 1, 30)])
+def test_classes_and_link_counts_are_exact(request, monkeypatch, session, width, percent):
+    monkeypatch.setattr(jaccard_join, "_PROBES_PER_TASK", 2)
     corpus = families()
     found = jaccard_classes(documents(request.getfixturevalue(session), corpus), width, percent / 100)
     assert_same_rows(found.collect(), brute_force(corpus, width, percent))
 
 
+@pytest.mark.parametrize("percent", [50, 90])
+def test_no_link_depends_on_sharing_a_group(spark, monkeypatch, percent):
+    monkeypatch.setattr(jaccard_join, "SEATS", 1)
+    corpus = families()[::2]
+    found = jaccard_classes(documents(spark, corpus), 3, percent / 100)
+    assert_same_rows(found.collect(), brute_force(corpus, 3, percent))
+
+
 def test_one_document_of_each_class_stays_with_all_its_columns(spark):
     text = prose(1, 200)
     docs = documents(spark, [(3, text), (1, f"{text} end"), (2, text), (4, None), (5, None), (None, text)])
