@@ -10,6 +10,7 @@ label. The number of such pairs grows with the square of a label's distinct vect
 
 from collections.abc import Iterator
 from functools import partial
+from itertools import combinations_with_replacement, product
 from typing import NamedTuple
 
 import numpy as np
@@ -28,11 +29,14 @@ _TILE = (
 # Far more than single-precision rounding can take from an estimate or its bound, both of which are about 1 or less.
 _ROUNDING = 1e-5
 _EXACT_FLOAT32_DIMENSIONS = 2**24 // 127**2
-_STRIP_ROWS = 256
+# Tiles are multiplied in squares of this many rows, which fit the processor's cache.
+_BLOCK_ROWS = 512
+# A label that would fit a few tiles is still cut into up to this many, to give several cores work.
+_PARALLEL_TILES, _PARALLEL_ROWS = 8, 4096
 _RECOMPUTED_VALUES = 2**20
 
 
-def embedding_classes(embeddings: DataFrame, threshold: float = 0.98, tile_rows: int = 2048) -> DataFrame:
+def embedding_classes(embeddings: DataFrame, threshold: float = 0.98, tile_bytes: int = 8 * 2**20) -> DataFrame:
     """Per row of ``embeddings(vec_id, embedding, label)``: ``vec_id``, ``n_links``, ``component_id`` and ``kept``.
 
     Two rows link if their labels and lengths are equal and their cosine is at least ``threshold``; exact copies always
@@ -42,9 +46,9 @@ def embedding_classes(embeddings: DataFrame, threshold: float = 0.98, tile_rows:
     value. Rows with equal or null ids are vectors like any other, but a null id names a component only if it has no
     other. An empty table gives an empty result.
     """
-    if not -1 <= threshold <= 1 or tile_rows < 1:
-        raise ValueError("The threshold must lie between -1 and 1, and a tile needs a row or more")
-    return settled(partial(_classes, embeddings, threshold, tile_rows), "classes")
+    if not -1 <= threshold <= 1 or tile_bytes < 1:
+        raise ValueError("The threshold must lie between -1 and 1, and tiles must have a positive size")
+    return settled(partial(_classes, embeddings, threshold, tile_bytes), "classes")
 
 
 def quantise(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -62,7 +66,7 @@ def _rescaled(vectors: np.ndarray) -> np.ndarray:
     return np.ldexp(vectors.astype(np.float64), -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
 
 
-def _classes(embeddings: DataFrame, threshold: float, tile_rows: int) -> DataFrame:
+def _classes(embeddings: DataFrame, threshold: float, tile_bytes: int) -> DataFrame:
     is_single = embeddings.schema["embedding"].dataType.simpleString() == "array<float>"
     vector = F.col("embedding").cast("array<float>" if is_single else "array<double>")
     finite = F.forall(vector, lambda value: F.abs(value) < float("inf"))
@@ -73,29 +77,31 @@ def _classes(embeddings: DataFrame, threshold: float, tile_rows: int) -> DataFra
         F.col("vec_id").cast("bigint"),
         vector.alias("vector"),
         space.alias("space"),
+        (F.size(vector) * (5 if is_single else 9) + 24).alias("n_bytes"),
         F.when(comparable, digest).alias("digest"),
         F.monotonically_increasing_id().alias("row_id"),
     )
     rows = materialised(rows, "vectors")
-    nodes = materialised(distinct_nodes(rows, "vec_id", "space"), "distinct-vectors")
+    nodes = materialised(distinct_nodes(rows, "vec_id", "space", "n_bytes"), "distinct-vectors")
 
-    pairs = _tile_pairs(_tiles(rows, nodes, tile_rows))
+    pairs = _tile_pairs(_tiles(rows, nodes, tile_bytes))
     links = pairs.mapInArrow(lambda batches: condensed(_compare_tiles(threshold, batches)), LINKS)
     classes = with_classes(rows.select("vec_id", "digest"), "vec_id", nodes, links)
     kept = F.col("vec_id").eqNullSafe(F.col("component_id"))
     return classes.select("vec_id", "n_links", "component_id", kept.alias("kept"))
 
 
-def _tiles(rows: DataFrame, nodes: DataFrame, tile_rows: int) -> DataFrame:
+def _tiles(rows: DataFrame, nodes: DataFrame, tile_bytes: int) -> DataFrame:
     def build(members: pa.Table) -> pa.Table:
         vectors = members["vector"].combine_chunks().flatten().to_numpy().reshape(len(members), -1)
         tile = _Tile(members["node"].to_numpy(), members["copies"].to_numpy(), *quantise(vectors), vectors)
         data = pa.StructArray.from_arrays([[array.tobytes()] for array in tile], tile._fields)
         return members.select(["space", "tile", "n_tiles"])[:1].append_column("data", data)
 
-    sizes = nodes.groupBy("space").agg(F.ceil(F.count("*") / tile_rows).alias("n_tiles"))
+    for_cores = F.least(F.ceil(F.count("*") / _PARALLEL_ROWS), F.lit(_PARALLEL_TILES))
+    sizes = nodes.groupBy("space").agg(F.greatest(F.ceil(F.sum("n_bytes") / tile_bytes), for_cores).alias("n_tiles"))
     dealt = lookup_join(nodes, sizes, "space").withColumn("tile", F.pmod("digest.low", "n_tiles"))
-    members = dealt.join(rows.select(F.col("row_id").alias("node"), "vector"), "node").drop("digest", "first_id")
+    members = dealt.join(rows.select(F.col("row_id").alias("node"), "vector"), "node").drop("digest")
     return materialised(members.groupBy("space", "tile").applyInArrow(build, _TILE), "tiles")
 
 
@@ -126,26 +132,29 @@ class _Tile(NamedTuple):
         exact = np.float32 if codes.shape[1] <= _EXACT_FLOAT32_DIMENSIONS else np.float64
         return cls(nodes, copies, scales, errors, codes.astype(exact), _rescaled(vectors))
 
+    def blocks(self) -> list["_Tile"]:
+        starts = range(0, len(self.nodes), _BLOCK_ROWS)
+        return [_Tile(*(array[start : start + _BLOCK_ROWS] for array in self)) for start in starts]
+
 
 def _compare_tiles(threshold: float, batches: Iterator[pa.RecordBatch]) -> Iterator[Links]:
     for batch in batches:
         for index, same in enumerate(batch["same"].to_pylist()):
-            left, right = (_Tile.read(batch[side][index].as_py()) for side in ("left", "right"))
-            for start in range(0, len(left.nodes), _STRIP_ROWS):
-                rows, columns = _possible_pairs(threshold, left, right, slice(start, start + _STRIP_ROWS))
-                if same:
-                    rows, columns = rows[rows < columns], columns[rows < columns]
-                linked = _cosines(left.vectors, right.vectors, rows, columns) >= threshold
-                sides = Nodes(left.nodes, left.copies), Nodes(right.nodes, right.copies)
-                yield links_between(*sides, rows[linked], columns[linked])
-
-
-def _possible_pairs(threshold: float, left: _Tile, right: _Tile, strip: slice) -> tuple[np.ndarray, np.ndarray]:
-    highest = left.codes[strip] @ right.codes.T
-    highest *= np.outer(left.scales[strip], right.scales)
-    highest += np.outer(1 + left.errors[strip], 1 + right.errors) - 1
+            left, right = (_Tile.read(batch[side][index].as_py()).blocks() for side in ("left", "right"))
+            for one, other in combinations_with_replacement(left, 2) if same else product(left, right):
+                yield _compare_blocks(threshold, one, other)
+
+
+def _compare_blocks(threshold: float, left: _Tile, right: _Tile) -> Links:
+    highest = left.codes @ right.codes.T
+    highest *= np.outer(left.scales, right.scales)
+    highest += np.outer(1 + left.errors, 1 + right.errors) - 1
     rows, columns = np.divmod(np.flatnonzero(highest >= threshold - _ROUNDING), len(right.nodes))
-    return rows + strip.start, columns
+    if left is right:
+        rows, columns = rows[rows < columns], columns[rows < columns]
+    linked = _cosines(left.vectors, right.vectors, rows, columns) >= threshold
+    sides = Nodes(left.nodes, left.copies), Nodes(right.nodes, right.copies)
+    return links_between(*sides, rows[linked], columns[linked])
 
 
 def _cosines(left: np.ndarray, right: np.ndarray, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:

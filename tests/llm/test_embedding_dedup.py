@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from puddlecast.llm import embedding_dedup
 from puddlecast.llm.embedding_dedup import embedding_classes, quantise
 from puddlecast.sources.tables import small_table
 from tests.helpers import assert_same_rows, rows
@@ -13,7 +14,8 @@ def table_of(spark, vectors, kind="float"):
     return with_clashes(small_table(spark, vectors, f"vec_id bigint, embedding array<{kind}>, label int"))
 
 
-def test_links_are_exact_on_both_sides_of_the_threshold(cluster):
+def test_links_are_exact_on_both_sides_of_the_threshold(cluster, monkeypatch):
+    monkeypatch.setattr(embedding_dedup, "_BLOCK_ROWS", 16)
     dice = np.random.default_rng(1)
     axes = np.linalg.qr(dice.normal(size=(16, 16)))[0]
     cloud = axes[0] + dice.normal(0, 0.037, (150, 16))
@@ -34,7 +36,7 @@ def test_links_are_exact_on_both_sides_of_the_threshold(cluster):
     ids = [row[0] for row in sound]
     expected = [(i, n, lowest, i == lowest) for i, (lowest, n) in zip(ids, plain_classes(ids, linked), strict=True)]
     expected += [(row[0], 0, row[0], True) for row in unusable]
-    assert_same_rows(embedding_classes(table_of(cluster, sound + unusable), tile_rows=32).collect(), expected)
+    assert_same_rows(embedding_classes(table_of(cluster, sound + unusable), tile_bytes=4000).collect(), expected)
 
 
 def test_doubles_of_any_magnitude_are_compared(spark):
