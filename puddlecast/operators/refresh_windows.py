@@ -99,16 +99,20 @@ def readings_for_windows(readings: DataFrame, windows: DataFrame) -> DataFrame:
 
     The span of all windows is pushed into the scan. Their stations are a second filter, if few enough to broadcast.
     """
-    open_windows = windows.where(F.col("start_date") <= F.col("end_date"))
-    first, last, n_stations = open_windows.agg(
-        F.min(F.unix_date("start_date")), F.max(F.unix_date("end_date")), F.count_distinct("station_id")
-    ).first()
-    in_span = readings_between(readings, _nearest_date(first), _nearest_date(last)) if n_stations else readings.limit(0)
-    if n_stations <= BROADCAST_ROWS:
-        in_span = in_span.join(F.broadcast(open_windows.select("station_id").distinct()), "station_id", "left_semi")
+    stations = windows.select("station_id").distinct()
+    in_span = readings_between(readings, *overall_span(windows))
+    if stations.count() <= BROADCAST_ROWS:
+        in_span = in_span.join(F.broadcast(stations), "station_id", "left_semi")
     return parse_readings(in_span).select(*SERIES_COLUMNS).dropna()
 
 
+def overall_span(windows: DataFrame) -> tuple[date, date]:
+    """The first and last date that any window covers. Without such a date, the span runs backwards."""
+    open_windows = windows.where(F.col("start_date") <= F.col("end_date"))
+    first, last = open_windows.agg(F.min(F.unix_date("start_date")), F.max(F.unix_date("end_date"))).first()
+    return (date.max, date.min) if first is None else (_nearest_date(first), _nearest_date(last))
+
+
 def _nearest_date(unix_day: int) -> date:
     return date.fromordinal(min(max(date(1970, 1, 1).toordinal() + unix_day, 1), date.max.toordinal()))
 

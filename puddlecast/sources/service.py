@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from puddlecast.operators.answers import ANSWER_LIMIT, page_items
 from puddlecast.operators.frames import evenly_salted_join
 from puddlecast.operators.readings import readings_between
-from puddlecast.operators.refresh_windows import window_days
+from puddlecast.operators.refresh_windows import overall_span, window_days
 from puddlecast.schemas import STATION_MEASURE
 
 
@@ -73,24 +73,25 @@ class RecordedService:
 
     def catalogues(self, stations: DataFrame) -> DataFrame:
         requests = stations.select("station_id", catalogue_url(self.root_url, F.col("station_id")).alias("url"))
-        return requests.join(self._pages("/measures", dated=False), "url").drop("url")
+        return requests.join(self._pages("/measures"), "url").drop("url")
 
     def answers(self, measures: DataFrame, windows: DataFrame) -> DataFrame:
         addressed = measures.select(*STATION_MEASURE, readings_url().alias("url"))
         requests = window_days(windows).withColumnRenamed("rain_date", "reading_date").join(addressed, "station_id")
-        pages = requests.join(self._pages("/readings", dated=True), ["url", "reading_date"])
+        pages = requests.join(self._pages("/readings", overall_span(windows)), ["url", "reading_date"])
         return pages.withColumns(dict.fromkeys(["start_date", "end_date"], F.col("reading_date"))).drop("url")
 
     def holdings(self, measures: DataFrame) -> DataFrame:
         requests = measures.select(*STATION_MEASURE, readings_url().alias("url"))
-        return requests.join(self._pages("/readings", dated=False), "url").drop("url")
+        return requests.join(self._pages("/readings"), "url").drop("url")
 
-    def _pages(self, resource: str, dated: bool) -> DataFrame:
-        """The last try of each page that a client would reach, which is one with only full pages before it."""
-        request, offset = ["url", "reading_date"] if dated else ["url"], F.col("page_offset")
-        of_kind = F.col("url").endswith(resource) & (F.isnotnull if dated else F.isnull)("reading_date")
+    def _pages(self, resource: str, span: tuple[date, date] | None = None) -> DataFrame:
+        """The pages dated within ``span``, or the undated ones: the last try of each with only full pages before it."""
+        request, offset, day = ["url", "reading_date"] if span else ["url"], F.col("page_offset"), F.col("reading_date")
+        in_span = day.between(*(F.lit(str(edge)).cast("date") for edge in span)) if span else day.isNull()
         last_tries = (
-            self.recorded.where(of_kind & (offset >= 0) & (offset % ANSWER_LIMIT == 0))
+            self.recorded.where(F.col("url").endswith(resource) & in_span)
+            .where((offset >= 0) & (offset % ANSWER_LIMIT == 0))
             .withColumn("age", F.row_number().over(Window.partitionBy(*request, offset).orderBy(F.desc("answer_id"))))
             .where(F.col("age") == 1)
             .select(*request, (offset / ANSWER_LIMIT).cast("int").alias("page_no"), "http_status", "body")
