@@ -43,8 +43,8 @@ class Mix:
         Rows that are equal in id, text and source are taken for copies, and one of them stands for all.
         """
         times = F.sum(F.round(F.try_divide("taken", "size"))).cast("int").alias("times")
-        repeats = self._with_taken().groupBy(F.struct("doc_id", "text_hash", "source_key").alias("key")).agg(times)
-        rows = docs.select(F.struct(*_identity()).alias("key"), F.struct("*").alias("row")).dropDuplicates(["key"])
+        repeats = self._with_taken().groupBy(_as_key("doc_id", "text_hash", "source_key")).agg(times)
+        rows = docs.select(_as_key(*_identity()), F.struct("*").alias("row")).dropDuplicates(["key"])
         chosen = rows.join(repeats.where(F.col("times") > 0), "key")
         return chosen.select("row", F.explode(F.sequence(F.lit(1), "times"))).select("row.*")
 
@@ -92,6 +92,11 @@ def _identity() -> list[Column]:
     return [F.col("doc_id"), F.xxhash64("text").alias("text_hash"), source_key.alias("source_key")]
 
 
+def _as_key(*identity: Column | str) -> Column:
+    """One text that is never null, so that dropping copies and joining on it share a single shuffle."""
+    return F.concat_ws(":", *identity).alias("key")
+
+
 def _with_weights(sizes: DataFrame, weights: DataFrame | Sequence[float]) -> DataFrame:
     if isinstance(weights, DataFrame):
         given = weights.groupBy(F.col("source").alias("weighed")).agg(F.max("weight").alias("weight"))
