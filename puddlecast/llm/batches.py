@@ -7,18 +7,34 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 WORD = r"[^\x20\x09-\x0D]+"
-SLICE_BYTES = 4 * 2**20
+SLICE_BYTES = 2 * 2**20
+_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def text_or_empty(text: Column | str = "text") -> Column:
     return F.coalesce(text, F.lit(""))
 
 
+def texts_for_python(docs: DataFrame) -> DataFrame:
+    """``doc_id`` and a ``text`` that is never null, set to reach Python workers in small batches."""
+    use_small_batches(docs.sparkSession)
+    return docs.select(F.col("doc_id").cast("bigint"), text_or_empty().alias("text"))
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Limit Arrow batches by bytes, unless the session names a limit of its own.
+
+    By default a batch is 10,000 documents, and both the executor and its worker hold several copies of it off the heap.
+    """
+    if spark.conf.get(_BATCH_LIMIT, None) is None:
+        spark.conf.set(_BATCH_LIMIT, SLICE_BYTES)
+
+
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where each of consecutive runs starts, followed by where the last one ends."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
@@ -52,6 +68,7 @@ def text_function(
     compute: Callable[[pa.Array], pa.Array], result_type: str, text: Column | str, budget: int = SLICE_BYTES
 ) -> Column:
     """The column that ``compute`` makes of about ``budget`` bytes of texts at a time. It sees null as empty."""
+    use_small_batches(SparkSession.active())
 
     @F.arrow_udf(result_type)
     def per_text(texts: pa.Array) -> pa.Array:

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from puddlecast.llm.batches import SLICE_BYTES, offsets_of, text_or_empty, text_slices
+from puddlecast.llm.batches import SLICE_BYTES, offsets_of, text_or_empty, text_slices, use_small_batches
 from puddlecast.llm.relations import broadcast_if_small
 from puddlecast.llm.tokens import SharedTokenizer
 from puddlecast.operators.running_totals import with_running_totals
@@ -95,6 +95,7 @@ def chat_windows(
     """
     if not 0 <= budget.history_turns < section_turns:
         raise ValueError("A section must be longer than the history that a window repeats")
+    use_small_batches(turns.sparkSession)
     said = [text_or_empty(name).alias(name) for name in ("role", "text")]
     typed = turns.select(F.col("conv_id").cast("bigint"), "turn", *said)
     sections = _sections(typed, section_turns, budget.history_turns).repartition("conv_id", "section")

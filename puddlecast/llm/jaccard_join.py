@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
-from puddlecast.llm.batches import Words, offsets_of, owners_of, text_or_empty, text_slices
+from puddlecast.llm.batches import Words, offsets_of, owners_of, text_slices, texts_for_python
 from puddlecast.llm.components import LINKS, Links, Nodes, condensed, distinct_nodes, links_between, with_classes
 from puddlecast.llm.relations import broadcast_if_small, lookup_join
 from puddlecast.operators.frames import spread
@@ -89,8 +89,7 @@ def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
 
 
 def _classes(docs: DataFrame, shingle_words: int, least: Fraction) -> DataFrame:
-    texts = docs.select(F.col("doc_id").cast("bigint"), text_or_empty().alias("text"))
-    texts = texts.withColumn("text_hash", F.xxhash64("text"))
+    texts = texts_for_python(docs).withColumn("text_hash", F.xxhash64("text"))
     sketches = spread(texts).mapInArrow(partial(_sketch, shingle_words, least), _SKETCH)
     sketches = materialised(sketches.withColumn("row_id", F.monotonically_increasing_id()), "sketches")
     nodes = materialised(distinct_nodes(sketches, "doc_id", "n_shingles"), "sets")

@@ -12,13 +12,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from puddlecast.llm.batches import bounded_ranges, offsets_of, run_edges, text_or_empty, text_slices
+from puddlecast.llm.batches import bounded_ranges, offsets_of, run_edges, text_slices, texts_for_python
 from puddlecast.llm.relations import shuffle_tasks
 from puddlecast.llm.tokens import SharedTokenizer
 
 SHARD_DOCUMENTS = 2048
 # Documents are packed a pool at a time. A pool fills at most about this many sequences.
-POOL_SEQUENCES = 400
+POOL_SEQUENCES = 512
 _SHARD_STRIDE = 2**32
 _GOLDEN_RATIO = (1 + 5**0.5) / 2
 _PIECE = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, sequence_id bigint, offset bigint, ids binary"
@@ -38,7 +38,7 @@ def pack_documents(
     """
     if capacity < 1 or max_padding < 0:
         raise ValueError("The capacity must be positive, and the padding not negative")
-    texts = docs.select(F.col("doc_id").cast("bigint"), text_or_empty().alias("text"))
+    texts = texts_for_python(docs)
     n_shards = docs.count() // SHARD_DOCUMENTS + 1
     # The partition that a row comes from is hashed too, so that even a flood of equal rows is spread over shards.
     dealt = texts.withColumn("shard", F.pmod(F.xxhash64("doc_id", F.spark_partition_id()), F.lit(n_shards)))

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from puddlecast.llm.batches import bounded_ranges, offsets_of, text_or_empty, text_slices
+from puddlecast.llm.batches import bounded_ranges, offsets_of, text_slices, texts_for_python
 from puddlecast.llm.grammar import Grammar, compress
 from puddlecast.llm.relations import broadcast_if_small, shuffle_tasks
 from puddlecast.llm.tokens import SharedTokenizer
@@ -36,7 +36,7 @@ def write_token_store(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
     hashes. An empty table gives an empty store.
     """
     spark = docs.sparkSession
-    texts = docs.select(F.col("doc_id").cast("bigint"), text_or_empty().alias("text"))
+    texts = texts_for_python(docs)
     order = [F.col("doc_id"), F.xxhash64("text")]
     # The partition that a row comes from breaks ties, so that even a flood of equal rows is spread over tasks.
     dealt = texts.withColumn("origin", F.spark_partition_id()).repartitionByRange(shuffle_tasks(docs), *order, "origin")

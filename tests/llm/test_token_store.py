@@ -17,6 +17,7 @@ from puddlecast.llm.token_store import read_token_range, read_token_store, write
 from puddlecast.llm.tokens import Encoder, tokenizer_path
 from tests.helpers import assert_same_rows, rows
 from tests.llm.corpus import documents, odd_rows, plain_ids, prose
+from tests.test_task_retries import dying_once
 
 PHRASES = st.lists(st.integers(0, 5), min_size=1, max_size=5)
 FRAGMENTS = [*"aAzé×İΣς9.,!#'|\u0301\u00a0\u2003\x85\x1c\t\r\n   💧漢", "'s", "'ll", "the", "<|endoftext|>"]
@@ -87,6 +88,12 @@ def test_a_store_holds_every_row_in_order_and_reads_at_any_position(cluster, tmp
         assert b"".join(ids for _, ids in stretches) == stream[4 * start : 4 * stop]
 
 
+def test_tasks_that_die_once_store_every_document_once(spark, tmp_path):
+    docs = dying_once(documents(spark, [(number, "a") for number in range(20)]))
+    write_token_store(docs, str(tmp_path), tokenizer_path(WORD_TOKENIZER), 2)
+    assert rows(read_token_store(spark, str(tmp_path)), "doc_id", "start") == [(n, 2 * n) for n in range(20)]
+
+
 def test_an_empty_table_gives_an_empty_store(spark, tmp_path):
     write_token_store(documents(spark, []), str(tmp_path), tokenizer_path(WORD_TOKENIZER), 2)
     assert rows(read_token_store(spark, str(tmp_path))) == []
