@@ -25,7 +25,7 @@ _PIECE = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, sequenc
 
 
 def pack_documents(
-    docs: DataFrame, tokenizer_file: str, end_id: int, capacity: int = 2048, max_padding: float = 0.03
+    docs: DataFrame, tokenizer_file: str, end_id: int, capacity: int = 2048, max_padding: float = 0.02
 ) -> DataFrame:
     """Encode ``docs(doc_id, text)``, end each with ``end_id``, and place all ids in sequences of up to ``capacity``.
 
