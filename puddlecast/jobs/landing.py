@@ -57,9 +57,12 @@ def land_fetches(service: AnsweringService, windows: DataFrame, landing_path: st
     moment = utc_moment(fetched_at)
     fetch = fetch_windows(service, windows.withColumn("end_date", F.least("end_date", moment.cast("date"))))
     # This window also brings a fetch's pages into one file, so a stream over the folder never sees half a fetch.
-    part_no = F.row_number().over(Window.partitionBy(*STATION_WINDOW).orderBy("measure_id", "page_no")) - 1
+    whole = Window.partitionBy(*STATION_WINDOW)
+    part_no = F.row_number().over(whole.orderBy("measure_id", "page_no")) - 1
+    # A repeated run that gets other answers must land another fetch, or the pages of both would be added up.
+    content = F.bit_xor(F.xxhash64("measure_id", "page_no", "body")).over(whole)
     parts = fetch.of_sound_stations(fetch.pages).select(
-        F.xxhash64(*STATION_WINDOW, moment).alias("fetch_id"),
+        F.xxhash64(*STATION_WINDOW, moment, content).alias("fetch_id"),
         "station_id",
         moment.alias("fetched_at"),
         "start_date",

@@ -140,6 +140,15 @@ def test_landed_fetches_merge_to_whole_days_and_leave_out_failed_stations(spark,
     assert rows(written, "station_id", "rain_date", "rainfall_mm") == [("a", day(n), mm) for n, mm in totals.items()]
 
 
+def test_a_landing_that_is_repeated_with_other_answers_doubles_nothing(spark, tmp_path):
+    windows = windows_to_fetch(station_table(spark, ["a"]), day(1), day(1))
+    for amount in (2, 2, 3):
+        service = service_of([reading("a", at("03-01 01:00"), amount)], [station("a")])
+        land_fetches(service, windows, f"{tmp_path}/landed", at("03-01 06:00"))
+    written = merge_fetches(spark.read.parquet(f"{tmp_path}/landed"), f"{tmp_path}/history", f"{tmp_path}/bad")
+    assert rows(written, "rainfall_mm") in ([(2.0,)], [(3.0,)])
+
+
 def test_the_web_transport_reports_statuses_and_silence(monkeypatch):
     def fake_get(session, url, params, timeout):
         if url.endswith("down"):
