@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from puddlecast.llm.batches import Words, extended, offsets_of, owners_of, run_edges, text_or_empty
 from puddlecast.llm.count_table import REQUESTS, CountTable, totals
+from puddlecast.llm.relations import dealt_in_turn
 
 # Hashes of the marks that stand before and after every text.
 _BEGIN, _END = 0x243F6A8885A308D3, 0x13198A2E03707344
@@ -58,7 +59,7 @@ def backoff_scores(
     ngrams = scored.applyInArrow(lambda block: model.explode(block, counts=model.leave_out), REQUESTS)
     if counted is not None:
         ngrams = ngrams.union(counted.applyInArrow(lambda block: model.explode(block, counts=True), REQUESTS))
-    found = table.replies(ngrams).where(F.col("sender") < n_scored).groupBy("sender")
+    found = dealt_in_turn(table.replies(ngrams).where(F.col("sender") < n_scored), "sender")
     scores = scored.cogroup(found).applyInArrow(lambda block, replies: model.score(block, replies), _SCORES)
     return scores.withColumn("perplexity", F.pow(10.0, -F.col("log10_score") / (F.col("n_words") + 1)))
 
@@ -69,7 +70,7 @@ def _blocks(docs: DataFrame, block_bytes: int, first_block: int) -> tuple[Groupe
     n_blocks = (texts.agg(F.sum(F.octet_length("text") + 16)).first()[0] or 0) // block_bytes + 1
     # The partition that a row comes from is hashed too, so that even a flood of equal rows is spread over blocks.
     block = first_block + F.pmod(F.xxhash64(*texts.columns, F.spark_partition_id()), F.lit(n_blocks))
-    return texts.withColumn("block", block).groupBy("block"), n_blocks
+    return dealt_in_turn(texts.withColumn("block", block.cast("int")), "block"), n_blocks
 
 
 @dataclass(frozen=True)

@@ -16,9 +16,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from puddlecast.llm.batches import offsets_of, run_edges
+from puddlecast.llm.relations import dealt_in_turn
 
-REQUESTS = "sender bigint, receiver bigint, size bigint, first_key bigint, steps binary, counts binary"
-_REPLIES = "sender bigint, receiver bigint, size bigint, counts binary"
+REQUESTS = "sender int, receiver int, size bigint, first_key bigint, steps binary, counts binary"
+_REPLIES = "sender int, receiver int, size bigint, counts binary"
 # Within its partition a key is this many bits of a hash, so about one in a million shares another's count.
 _KEY_BITS = 40
 
@@ -45,7 +46,7 @@ class CountTable:
 
     def replies(self, requests: DataFrame, step: int = 1) -> DataFrame:
         """A reply to each of ``requests``. Those with one ``sender`` make up its :func:`totals`."""
-        received = requests.groupBy("receiver")
+        received = dealt_in_turn(requests, "receiver")
         if step == self.n_steps:
             return received.applyInArrow(lambda rows: _reply(rows, None), _REPLIES)
 
@@ -53,7 +54,7 @@ class CountTable:
             keys, by_key, edges = _sorted_keys(rows)
             return self._split(step, rows["receiver"][0].as_py(), keys[edges[:-1]], _summed(rows, by_key, edges))
 
-        answered = self.replies(received.applyInArrow(pass_on, REQUESTS), step + 1).groupBy("sender")
+        answered = dealt_in_turn(self.replies(received.applyInArrow(pass_on, REQUESTS), step + 1), "sender")
         return received.cogroup(answered).applyInArrow(lambda rows, answers: _reply(rows, totals(answers)), _REPLIES)
 
     @property
@@ -66,8 +67,8 @@ class CountTable:
         ranges = (keys >> self._key_bits) // (self.fan_out**self.n_steps // width)
         rows = [
             {
-                "sender": sender,
-                "receiver": sender - sender % width + ranges[start],
+                "sender": np.int32(sender),
+                "receiver": np.int32(sender - sender % width + ranges[start]),
                 "size": stop - start,
                 "first_key": keys[start],
                 "steps": _packed(np.diff(keys[start:stop], prepend=keys[start])),

@@ -1,6 +1,6 @@
 """Joins and samples that check the size of whatever they bring to one place."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from puddlecast.operators.frames import BROADCAST_ROWS, salted_join
@@ -10,6 +10,11 @@ def shuffle_tasks(frame: DataFrame) -> int:
     return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def dealt_in_turn(rows: DataFrame, number: str) -> GroupedData:
+    """Group by a consecutive integer, so that all tasks get equally many groups; hashing gives some far more."""
+    return rows.repartitionById(shuffle_tasks(rows), number).groupBy(number)
+
+
 def broadcast_if_small(narrow: DataFrame) -> DataFrame:
     """Mark a table of short rows for broadcast if it has few enough; a larger one is left to a shuffle join."""
     return F.broadcast(narrow) if narrow.count() <= BROADCAST_ROWS else narrow

@@ -58,3 +58,11 @@ def test_a_hand_worked_score(spark):
 
 def test_an_empty_table_has_no_scores(spark):
     assert rows(backoff_scores(documents(spark, []))) == []
+
+
+def test_texts_requests_and_replies_are_each_shuffled_once(spark, capsys):
+    scores = backoff_scores(documents(spark, CORPUS), block_bytes=9000)
+    scores.collect()
+    scores.explain()
+    plan = capsys.readouterr().out.split("== Initial Plan ==")[0]
+    assert (plan.count("- Exchange"), plan.count("- ReusedExchange")) == (3, 1)
