@@ -6,10 +6,10 @@ character, as does anything that already looks so escaped; taking one away again
 
 import hashlib
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import groupby
+from itertools import groupby, pairwise
 from operator import itemgetter
 from urllib.parse import quote, unquote
 
@@ -36,6 +36,7 @@ _TURN = re.compile(r"<\|([^|]*)\|>\n(.*?)</s>\n", re.DOTALL)
 _WINDOW = pa.schema(
     {
         "conv_id": pa.int64(),
+        "conv_turns": pa.int64(),
         "first_turn": pa.int64(),
         "n_repeated": pa.int64(),
         "n_tokens": pa.int64(),
@@ -55,6 +56,7 @@ _AUDIT = pa.schema(
         "n_windows": pa.int64(),
     }
 )
+_WINDOW_OR_AUDIT = pa.unify_schemas([_WINDOW, _AUDIT])
 
 
 @dataclass(frozen=True)
@@ -85,9 +87,10 @@ def chat_windows(
     """Cut the conversations of ``turns(conv_id, turn, role, text)`` into windows of whole turns.
 
     A window repeats the conversation's opening system turn and the last turns before it, as far as they fit, and then
-    takes as many new turns as fit. Returns ``conv_id``, ``first_turn`` (the position of its first new turn, from 0),
-    ``n_repeated`` (turns), ``n_tokens``, ``over_budget``, ``text`` and ``loss_spans``: the code-point ranges of the
-    new assistant texts. A conversation is worked on ``section_turns`` turns at a time, so a huge one takes many tasks.
+    takes as many new turns as fit. Returns ``conv_id``, ``conv_turns`` (of the whole conversation), ``first_turn`` (the
+    position of its first new turn, from 0), ``n_repeated`` (turns), ``n_tokens``, ``over_budget``, ``text`` and
+    ``loss_spans``: the code-point ranges of the new assistant texts. A conversation is worked on ``section_turns``
+    turns at a time, so a huge one takes many tasks.
 
     A turn longer than the budget is never cut: it has a window to itself, marked ``over_budget``. A null text or role
     is empty. Turns with a null ``turn`` come last, ties go by role and text, and repeated rows are all kept. Rows with
@@ -109,10 +112,15 @@ def audit_windows(windows: DataFrame) -> DataFrame:
 
     ``n_turns`` and ``turns_sha256`` (of role, line feed, text, line feed for each turn that is not a repeat),
     ``loss_chars`` and ``loss_sha256`` (of the unescaped text under the loss), ``formatted_chars`` and ``n_windows``.
-    A digest is sequential by nature, so one task streams through a conversation, holding one window at a time.
+
+    Windows may come in any order. A conversation that lies whole and in order in one place is read there, and only its
+    digests are shuffled; surplus copies of its windows show up as a further row. The windows of other conversations are
+    brought together, and since a digest is sequential by nature, one task streams through each of those.
     """
-    ordered = windows.select("conv_id", "first_turn", "n_repeated", "text", "loss_spans").repartition("conv_id")
-    return ordered.sortWithinPartitions("conv_id", "first_turn").mapInArrow(_audit, from_arrow_schema(_AUDIT))
+    use_small_batches(windows.sparkSession)
+    reduced = windows.select(*_WINDOW.names).mapInArrow(_audit_in_place, from_arrow_schema(_WINDOW_OR_AUDIT))
+    ordered = reduced.repartition("conv_id").sortWithinPartitions("conv_id", "first_turn")
+    return ordered.mapInArrow(_audit_gathered, from_arrow_schema(_AUDIT))
 
 
 def _turn_order() -> list:
@@ -122,7 +130,7 @@ def _turn_order() -> list:
 def _sections(turns: DataFrame, section_turns: int, history_turns: int) -> DataFrame:
     """Each turn under its ``section``, and under the later ones that may repeat it.
 
-    Only conversations of several sections are numbered here; the ``position`` of other turns is null.
+    Only conversations of several sections are numbered here; other turns have a null ``position`` and ``count``.
     """
     lengths = turns.groupBy(F.col("conv_id").alias("long_id")).count()
     long = broadcast_if_small(materialised(lengths.where(F.col("count") > section_turns), "long-conversations"))
@@ -134,7 +142,7 @@ def _sections(turns: DataFrame, section_turns: int, history_turns: int) -> DataF
     as_history = F.least(F.floor((position + history_turns) / section_turns), final)
     last = F.when((position == 0) & (F.col("role") == SYSTEM), final).otherwise(as_history)
     repeated = numbered.withColumn("section", F.explode(F.sequence(F.floor(position / section_turns), last)))
-    return short.unionByName(repeated.drop("long_id", "count"), allowMissingColumns=True)
+    return short.unionByName(repeated.drop("long_id"), allowMissingColumns=True)
 
 
 def _format(
@@ -160,6 +168,7 @@ def _section_windows(turns: list[dict], first_position: int, budget: Budget) ->
     before = offsets_of([turn["tokens"] for turn in turns])
     has_system = turns[0]["role"] == SYSTEM and not turns[0]["position"]
     start = n_earlier = sum(turn["position"] is not None and turn["position"] < first_position for turn in turns)
+    conversation = {"conv_id": turns[0]["conv_id"], "conv_turns": turns[0]["count"] or len(turns)}
     while start < len(turns):
         room = budget.tokens - turns[start]["tokens"]
         repeated = turns[:1] if has_system and start and turns[0]["tokens"] <= room else []
@@ -168,7 +177,7 @@ def _section_windows(turns: list[dict], first_position: int, budget: Budget) ->
         repeated += turns[max(oldest, start - budget.history_turns, has_system) : start]
         room = budget.tokens - sum(turn["tokens"] for turn in repeated)
         stop = max(np.searchsorted(before, before[start] + room, "right") - 1, start + 1)
-        yield _window(repeated, turns[start:stop], first_position + start - n_earlier, budget)
+        yield conversation | _window(repeated, turns[start:stop], first_position + start - n_earlier, budget)
         start = stop
 
 
@@ -180,7 +189,6 @@ def _window(repeated: list[dict], new: list[dict], first_turn: int, budget: Budg
             spans.append({"start": body, "stop": length - len(_TURN_END)})
     n_tokens = sum(turn["tokens"] for turn in repeated + new)
     return {
-        "conv_id": new[0]["conv_id"],
         "first_turn": first_turn,
         "n_repeated": len(repeated),
         "n_tokens": n_tokens,
@@ -190,12 +198,33 @@ def _window(repeated: list[dict], new: list[dict], first_turn: int, budget: Budg
     }
 
 
-def _audit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    windows = (window for batch in text_slices(batches) for window in batch.to_pylist())
-    return _in_batches((_digests(*of_one) for of_one in groupby(windows, itemgetter("conv_id"))), _AUDIT)
+def _runs(batches: Iterator[pa.RecordBatch], *keys: str) -> Iterator[tuple]:
+    return groupby((row for batch in text_slices(batches) for row in batch.to_pylist()), itemgetter(*keys))
+
+
+def _audit_in_place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace each short run of windows that is a whole conversation by its digests, and pass the others on."""
+
+    def reduced() -> Iterator[dict]:
+        for conv_id, run in _runs(batches, "conv_id"):
+            held = _next_slice(run)
+            digests = _digests(conv_id, held)
+            in_order = all(one["first_turn"] < later["first_turn"] for one, later in pairwise(held))
+            yield from [digests | {"text": ""}] if in_order and digests["n_turns"] == held[0]["conv_turns"] else held
+            yield from run
+
+    return _in_batches(reduced(), _WINDOW_OR_AUDIT)
+
 
+def _audit_gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def audits() -> Iterator[dict]:
+        for (conv_id, digest), run in _runs(batches, "conv_id", "turns_sha256"):
+            yield from run if digest else [_digests(conv_id, run)]
 
-def _digests(conv_id: int | None, windows: Iterator[dict]) -> dict:
+    return _in_batches(audits(), _AUDIT)
+
+
+def _digests(conv_id: int | None, windows: Iterable[dict]) -> dict:
     turns, loss = hashlib.sha256(), hashlib.sha256()
     counts = dict.fromkeys(["n_turns", "loss_chars", "formatted_chars", "n_windows"], 0)
     for window in windows:
@@ -211,13 +240,15 @@ def _digests(conv_id: int | None, windows: Iterator[dict]) -> dict:
     return {"conv_id": conv_id, "turns_sha256": turns.hexdigest(), "loss_sha256": loss.hexdigest()} | counts
 
 
-def _in_batches(rows: Iterator[dict], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+def _next_slice(rows: Iterator[dict]) -> list[dict]:
+    """Take as many of ``rows`` as a task may hold at once."""
     held, size = [], 0
-    for row in rows:
+    while size < SLICE_BYTES and (row := next(rows, None)):
         held.append(row)
         size += 256 + len(row.get("text", ""))
-        if size >= SLICE_BYTES:
-            yield pa.RecordBatch.from_pylist(held, schema)
-            held, size = [], 0
-    if held:
+    return held
+
+
+def _in_batches(rows: Iterator[dict], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    while held := _next_slice(rows):
         yield pa.RecordBatch.from_pylist(held, schema)

@@ -8,6 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from puddlecast.llm import chat
 from puddlecast.llm.chat import Budget, audit_windows, chat_windows, escape, parse_turns, unescape
 from puddlecast.llm.queries import BYTE_TOKENIZER, TABLES
 from puddlecast.llm.tokens import tokenizer_path
@@ -72,6 +73,27 @@ def test_odd_conversations_read_back_exactly(cluster):
     assert_same_rows([row[:5] for row in audit_windows(windows).collect()], expected)
 
 
+def test_windows_read_back_alike_in_any_order_and_place(spark):
+    turns = [*long_conversation(), *((n, 0, "assistant", prose(n, 5)) for n in range(2, 9))]
+    windows = windows_of(spark, turns)
+    expected = rows(audit_windows(windows))
+    assert [n_turns for _, n_turns, *_ in expected] == [100, *[1] * 7]
+    backwards = windows.coalesce(1).sortWithinPartitions("conv_id", "first_turn", ascending=False)
+    for moved in (windows.repartition(5).sortWithinPartitions("conv_id", "first_turn"), backwards):
+        assert rows(audit_windows(moved)) == expected
+
+
+def test_only_the_texts_of_incomplete_or_huge_conversations_are_shuffled_to_be_read_back(spark, monkeypatch):
+    def passed_on(windows):
+        return [text for batch in chat._audit_in_place(windows.to_batches()) for text in batch["text"].to_pylist()]
+
+    whole = windows_of(spark, long_conversation()).toArrow()
+    assert passed_on(whole) == [""]
+    assert passed_on(whole[1:]) == whole["text"].to_pylist()[1:]
+    monkeypatch.setattr(chat, "SLICE_BYTES", 2000)
+    assert passed_on(whole) == whole["text"].to_pylist()
+
+
 def test_a_turn_beyond_the_budget_stands_alone_and_whole(spark):
     turns = [(1, 0, "system", "Be brief."), (1, 1, "assistant", prose(1, 30_000)), (1, 2, "user", "Well.")]
     windows = rows(windows_of(spark, turns), "first_turn", "over_budget", "text")
