@@ -6,6 +6,7 @@ Only pairs that could reach the threshold within that bound are computed again i
 
 The vectors of a label are cut into tiles, and each pair of tiles is a piece of work of fixed size, however large the
 label. The number of such pairs grows with the square of a label's distinct vectors, so labels should be clusters.
+Tiles hold only codes. A full vector is fetched for a pair of tiles only if it may have a partner there.
 """
 
 from collections.abc import Iterator
@@ -18,14 +19,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from puddlecast.llm.batches import raw_values, use_small_batches
 from puddlecast.llm.components import LINKS, Links, Nodes, condensed, distinct_nodes, links_between, with_classes
-from puddlecast.llm.relations import lookup_join
+from puddlecast.llm.relations import broadcast_if_small, lookup_join
 from puddlecast.session import materialised, settled
 
-_TILE = (
-    "space binary, tile bigint, n_tiles bigint, "
-    "data struct<nodes binary, copies binary, scales binary, errors binary, codes binary, vectors binary>"
-)
+_TILE = "space binary, tile bigint, n_tiles bigint, data struct<nodes binary, copies binary, packed binary>"
+_PAIR = ["space", "i", "j"]
+_CANDIDATES = "space binary, i bigint, j bigint, is_left boolean, node array<bigint>, copies array<bigint>"
 # Far more than single-precision rounding can take from an estimate or its bound, both of which are about 1 or less.
 _ROUNDING = 1e-5
 _EXACT_FLOAT32_DIMENSIONS = 2**24 // 127**2
@@ -82,79 +83,119 @@ def _classes(embeddings: DataFrame, threshold: float, tile_bytes: int) -> DataFr
         F.monotonically_increasing_id().alias("row_id"),
     )
     rows = materialised(rows, "vectors")
+    vectors = rows.where(F.col("digest").isNotNull()).select(F.col("row_id").alias("node"), "vector")
     nodes = materialised(distinct_nodes(rows, "vec_id", "space", "n_bytes"), "distinct-vectors")
 
-    pairs = _tile_pairs(_tiles(rows, nodes, tile_bytes))
-    links = pairs.mapInArrow(lambda batches: condensed(_compare_tiles(threshold, batches)), LINKS)
+    use_small_batches(embeddings.sparkSession)
+    screened = _tile_pairs(_tiles(vectors, nodes, tile_bytes)).mapInArrow(partial(_screen, threshold), _CANDIDATES)
+    candidates = materialised(screened.select(*_PAIR, "is_left", F.inline(F.arrays_zip("node", "copies"))), "close")
+    fetched = vectors.join(broadcast_if_small(candidates), "node")
+    links = fetched.groupBy(*_PAIR).applyInArrow(lambda members: _confirm(threshold, members), LINKS)
     classes = with_classes(rows.select("vec_id", "digest"), "vec_id", nodes, links)
     kept = F.col("vec_id").eqNullSafe(F.col("component_id"))
     return classes.select("vec_id", "n_links", "component_id", kept.alias("kept"))
 
 
-def _tiles(rows: DataFrame, nodes: DataFrame, tile_bytes: int) -> DataFrame:
+def _tiles(vectors: DataFrame, nodes: DataFrame, tile_bytes: int) -> DataFrame:
+    """One row per tile. Vectors are quantised where they lie, so only their codes are shuffled."""
+
     def build(members: pa.Table) -> pa.Table:
-        vectors = members["vector"].combine_chunks().flatten().to_numpy().reshape(len(members), -1)
-        tile = _Tile(members["node"].to_numpy(), members["copies"].to_numpy(), *quantise(vectors), vectors)
-        data = pa.StructArray.from_arrays([[array.tobytes()] for array in tile], tile._fields)
+        ids, copies = (members[name].to_numpy().tobytes() for name in ("node", "copies"))
+        packed = b"".join(raw_values(members["packed"].combine_chunks()))
+        data = pa.StructArray.from_arrays([[ids], [copies], [packed]], ["nodes", "copies", "packed"])
         return members.select(["space", "tile", "n_tiles"])[:1].append_column("data", data)
 
     for_cores = F.least(F.ceil(F.count("*") / _PARALLEL_ROWS), F.lit(_PARALLEL_TILES))
     sizes = nodes.groupBy("space").agg(F.greatest(F.ceil(F.sum("n_bytes") / tile_bytes), for_cores).alias("n_tiles"))
     dealt = lookup_join(nodes, sizes, "space").withColumn("tile", F.pmod("digest.low", "n_tiles"))
-    members = dealt.join(rows.select(F.col("row_id").alias("node"), "vector"), "node").drop("digest")
+    members = dealt.drop("digest").join(vectors.mapInArrow(_pack, "node bigint, packed binary"), "node")
     return materialised(members.groupBy("space", "tile").applyInArrow(build, _TILE), "tiles")
 
 
 def _tile_pairs(tiles: DataFrame) -> DataFrame:
-    """Each tile beside itself and every later one of its label. The join key is the pair, so no key is large."""
+    """Each tile alone, and beside every later one of its label. The join key is the pair, so no key is large."""
     later, earlier = F.sequence("tile", F.col("n_tiles") - 1), F.sequence(F.lit(0), "tile")
     left = tiles.select("space", F.col("tile").alias("i"), F.explode(later).alias("j"), F.col("data").alias("left"))
     right = tiles.select("space", F.explode(earlier).alias("i"), F.col("tile").alias("j"), F.col("data").alias("right"))
-    pairs = left.join(right.hint("merge"), ["space", "i", "j"])
-    return pairs.select("left", "right", (F.col("i") == F.col("j")).alias("same"))
+    return left.join(right.where(F.col("i") < F.col("j")).hint("merge"), _PAIR, "left")
+
+
+def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each vector as four bytes of scale, four of error, and its codes."""
+    for batch in batches:
+        lengths = batch["vector"].value_lengths().to_numpy()
+        for length in np.unique(lengths):
+            alike = batch.filter(lengths == length)
+            scales, errors, codes = quantise(_matrix(alike["vector"]))
+            packed = np.hstack([np.column_stack([scales, errors]).view(np.int8), codes])
+            yield pa.record_batch({"node": alike["node"], "packed": [row.tobytes() for row in packed]})
+
 
+def _matrix(vectors: pa.Array) -> np.ndarray:
+    return vectors.flatten().to_numpy().reshape(len(vectors), -1)
 
-class _Tile(NamedTuple):
-    nodes: np.ndarray
-    copies: np.ndarray
+
+class _Block(NamedTuple):
+    """Some quantised vectors, and their places in their tile."""
+
+    places: np.ndarray
     scales: np.ndarray
     errors: np.ndarray
     codes: np.ndarray
-    vectors: np.ndarray
-
-    @classmethod
-    def read(cls, data: dict[str, bytes]) -> "_Tile":
-        """A stored tile, with its codes in a floating-point type in which their products are fast and still exact."""
-        nodes, copies = (np.frombuffer(data[name], np.int64) for name in ("nodes", "copies"))
-        scales, errors = (np.frombuffer(data[name], np.float32) for name in ("scales", "errors"))
-        codes = np.frombuffer(data["codes"], np.int8).reshape(len(nodes), -1)
-        vectors = np.frombuffer(data["vectors"], f"f{len(data['vectors']) // codes.size}").reshape(codes.shape)
-        exact = np.float32 if codes.shape[1] <= _EXACT_FLOAT32_DIMENSIONS else np.float64
-        return cls(nodes, copies, scales, errors, codes.astype(exact), _rescaled(vectors))
 
-    def blocks(self) -> list["_Tile"]:
-        starts = range(0, len(self.nodes), _BLOCK_ROWS)
-        return [_Tile(*(array[start : start + _BLOCK_ROWS] for array in self)) for start in starts]
 
-
-def _compare_tiles(threshold: float, batches: Iterator[pa.RecordBatch]) -> Iterator[Links]:
-    for batch in batches:
-        for index, same in enumerate(batch["same"].to_pylist()):
-            left, right = (_Tile.read(batch[side][index].as_py()).blocks() for side in ("left", "right"))
-            for one, other in combinations_with_replacement(left, 2) if same else product(left, right):
-                yield _compare_blocks(threshold, one, other)
-
-
-def _compare_blocks(threshold: float, left: _Tile, right: _Tile) -> Links:
-    highest = left.codes @ right.codes.T
-    highest *= np.outer(left.scales, right.scales)
-    highest += np.outer(1 + left.errors, 1 + right.errors) - 1
-    rows, columns = np.divmod(np.flatnonzero(highest >= threshold - _ROUNDING), len(right.nodes))
-    if left is right:
-        rows, columns = rows[rows < columns], columns[rows < columns]
-    linked = _cosines(left.vectors, right.vectors, rows, columns) >= threshold
-    sides = Nodes(left.nodes, left.copies), Nodes(right.nodes, right.copies)
-    return links_between(*sides, rows[linked], columns[linked])
+def _blocks(scales: np.ndarray, errors: np.ndarray, codes: np.ndarray) -> list[_Block]:
+    """A tile in blocks, with its codes in a floating-point type in which their products are fast and still exact."""
+    exact = np.float32 if codes.shape[1] <= _EXACT_FLOAT32_DIMENSIONS else np.float64
+    arrays, starts = (np.arange(len(codes)), scales, errors, codes.astype(exact)), range(0, len(codes), _BLOCK_ROWS)
+    return [_Block(*(array[start : start + _BLOCK_ROWS] for array in arrays)) for start in starts]
+
+
+def _possible_pairs(threshold: float, *tiles: list[_Block]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Block by block, the places of the pairs that may reach the threshold: within one tile, or between two."""
+    for left, right in product(*tiles) if len(tiles) == 2 else combinations_with_replacement(*tiles, 2):
+        highest = left.codes @ right.codes.T
+        highest *= np.outer(left.scales, right.scales)
+        highest += np.outer(1 + left.errors, 1 + right.errors) - 1
+        rows, columns = np.divmod(np.flatnonzero(highest >= threshold - _ROUNDING), len(right.places))
+        if left is right:
+            rows, columns = rows[rows < columns], columns[rows < columns]
+        if len(rows):
+            yield left.places[rows], right.places[columns]
+
+
+def _read_tile(data: dict[str, bytes]) -> tuple[Nodes, list[_Block]]:
+    nodes = Nodes(*(np.frombuffer(data[name], np.int64) for name in ("nodes", "copies")))
+    packed = np.frombuffer(data["packed"], np.int8).reshape(len(nodes.ids), -1)
+    scales, errors = packed[:, :8].copy().view(np.float32).T.copy()
+    return nodes, _blocks(scales, errors, packed[:, 8:])
+
+
+def _screen(threshold: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each side of each pair of tiles, the nodes that may have a partner in that pair."""
+    for pair in (row for batch in batches for row in batch.to_pylist()):
+        sides, tiles = zip(*[_read_tile(pair[side]) for side in ("left", "right") if pair[side]], strict=True)
+        is_close = [np.zeros(len(nodes.ids), bool) for nodes in sides]
+        for rows, columns in _possible_pairs(threshold, *tiles):
+            is_close[0][rows] = is_close[-1][columns] = True
+        for nodes, close in zip(sides, is_close, strict=True):
+            found = {"is_left": [nodes is sides[0]], "node": [nodes.ids[close]], "copies": [nodes.copies[close]]}
+            yield pa.record_batch({name: [pair[name]] for name in _PAIR} | found)
+
+
+def _confirm(threshold: float, members: pa.Table) -> pa.Table:
+    """The links among the candidates of one pair of tiles. Their possible pairs are found again, never stored."""
+    is_left = members["is_left"].to_numpy()
+    tiles = [members.filter(side) for side in (is_left, ~is_left) if side.any()]
+    nodes = [Nodes(tile["node"].to_numpy(), tile["copies"].to_numpy()) for tile in tiles]
+    vectors = [_rescaled(_matrix(tile["vector"].combine_chunks())) for tile in tiles]
+
+    def links() -> Iterator[Links]:
+        for rows, columns in _possible_pairs(threshold, *[_blocks(*quantise(side)) for side in vectors]):
+            linked = _cosines(vectors[0], vectors[-1], rows, columns) >= threshold
+            yield links_between(nodes[0], nodes[-1], rows[linked], columns[linked])
+
+    return pa.Table.from_batches(condensed(links()), pa.schema(dict.fromkeys(Links._fields, pa.int64())))
 
 
 def _cosines(left: np.ndarray, right: np.ndarray, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:

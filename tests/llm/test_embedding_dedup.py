@@ -45,6 +45,11 @@ def test_doubles_of_any_magnitude_are_compared(spark):
     assert rows(classes, "vec_id", "kept") == [(1, True), (2, False), (3, True)]
 
 
+def test_vectors_of_mixed_lengths_without_any_partner_are_all_kept(spark):
+    vectors = [(1, [1.0], 0), (2, [-1.0], 0), (3, [1.0, 0.0], 0), (4, [0.0, 1.0], 0), (5, [1.0, 0.0, 0.0], 0)]
+    assert rows(embedding_classes(table_of(spark, vectors), tile_bytes=20)) == [(n, 0, n, True) for n in range(1, 6)]
+
+
 def test_an_empty_table_has_no_classes(spark):
     assert rows(embedding_classes(table_of(spark, []))) == []
 
