@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from puddlecast.functions.amounts import denoised
 from puddlecast.functions.envelopes import READING_ITEMS, envelope_items
 from puddlecast.functions.parsing import finite_decimal, is_service_time, written_date
-from puddlecast.functions.times import SECONDS_PER_HOUR, epoch_seconds
 from puddlecast.operators.answers import ANSWER_LIMIT, HTTP_OK
 from puddlecast.operators.frames import spread, with_computed
+from puddlecast.operators.running_totals import in_even_ranges
 from puddlecast.schemas import STATION_DAY
 
 _PART = ["fetch_id", "part_no"]
@@ -147,28 +147,28 @@ def newest_totals(assessed: DataFrame) -> DataFrame:
 def total_versions(assessed: DataFrame) -> DataFrame:
     """Every value that a daily total has had, with the fetch that introduced it and the span in which it held.
 
-    A station can be fetched any number of times, so its fetches are ordered hour by hour. One summary per hour then
-    tells each hour how many versions came before it and when the next one opens.
+    A station can be fetched any number of times, even at one instant, so its fetches are ordered in ranges of even
+    size. One summary per range then tells each how many versions came before it and when the next one opens.
     """
-    hour_key = [*STATION_DAY, "hour"]
-    in_hour = Window.partitionBy(*hour_key).orderBy("fetched_at", "fetch_id")
+    range_key = [*STATION_DAY, "range"]
+    in_range = Window.partitionBy(*range_key).orderBy("fetched_at", "fetch_id")
     totals = fetch_totals(assessed).withColumn("rainfall_mm", denoised(F.col("rainfall_mm")))
     changes = (
-        with_computed(totals, hour=F.floor(epoch_seconds(F.col("fetched_at")) / SECONDS_PER_HOUR))
-        .withColumn("before", F.lag("rainfall_mm").over(in_hour))
+        in_even_ranges(totals, [*STATION_DAY, "fetched_at", "fetch_id"], "range")
+        .withColumn("before", F.lag("rainfall_mm").over(in_range))
         .where(~F.col("rainfall_mm").eqNullSafe(F.col("before")))
-        .withColumns({"place": F.row_number().over(in_hour), "next_at": F.lead("fetched_at").over(in_hour)})
+        .withColumns({"place": F.row_number().over(in_range), "next_at": F.lead("fetched_at").over(in_range)})
     )
 
     first = F.col("place") == 1
-    by_hour = Window.partitionBy(*STATION_DAY).orderBy("hour")
-    earlier_hours = by_hour.rowsBetween(Window.unboundedPreceding, -1)
-    # An hour whose first total merely repeats the last one before it opens one version fewer.
-    repeats = F.col("first_mm").eqNullSafe(F.lag("last_mm").over(by_hour)).cast("int")
+    by_range = Window.partitionBy(*STATION_DAY).orderBy("range")
+    earlier_ranges = by_range.rowsBetween(Window.unboundedPreceding, -1)
+    # A range whose first total merely repeats the last one before it opens one version fewer.
+    repeats = F.col("first_mm").eqNullSafe(F.lag("last_mm").over(by_range)).cast("int")
     opened = F.col("changes") - F.col("repeats")
     opens_at = F.when(F.col("repeats") == 1, F.col("second_at")).otherwise(F.col("first_at"))
-    hours = (
-        changes.groupBy(*hour_key)
+    ranges = (
+        changes.groupBy(*range_key)
         .agg(
             F.max("place").alias("changes"),
             F.min_by("rainfall_mm", "place").alias("first_mm"),
@@ -179,14 +179,14 @@ def total_versions(assessed: DataFrame) -> DataFrame:
         .withColumn("repeats", repeats)
         .where(opened > 0)
         .select(
-            *hour_key,
+            *range_key,
             "repeats",
-            F.coalesce(F.sum(opened).over(earlier_hours), F.lit(0)).alias("earlier_versions"),
-            F.lead(opens_at).over(by_hour).alias("next_opening"),
+            F.coalesce(F.sum(opened).over(earlier_ranges), F.lit(0)).alias("earlier_versions"),
+            F.lead(opens_at).over(by_range).alias("next_opening"),
         )
     )
     return (
-        changes.join(hours, hour_key)
+        changes.join(ranges, range_key)
         .where(F.col("place") > F.col("repeats"))
         .select(
             *STATION_DAY,

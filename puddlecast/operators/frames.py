@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 ROWS_PER_TASK = 1_000_000
 # Bounds the broadcast list of hot keys. A key that misses the list holds under a hundred-thousandth of the rows.
 _SALTED_KEYS = 100_000
-_EVEN_PIECES = 16
+_EVEN_PIECES = 2**4
 BROADCAST_ROWS = 500_000
 
 
@@ -29,14 +29,18 @@ def spread(scan: DataFrame, *keys: str) -> DataFrame:
     return scan.repartition(cores, *keys) if scan.rdd.getNumPartitions() <= cores else scan
 
 
-def salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, keys: list[str], how: str = "inner", counted_in: str | None = None
+) -> DataFrame:
     """Join ``rows``, any share of which may have one key, to a ``lookup`` with one row per key.
 
     The most frequent keys are counted first. The rows of each that is too large for one task are dealt out over
     several, and only its own lookup row is repeated for them. Adaptive execution alone is not enough here: it judges
     skew by compressed size, and so overlooks a flood of copies. ``how`` is ``inner``, ``left`` or ``left_semi``.
+    If a column of ``lookup`` already has each key's number of rows, naming it as ``counted_in`` saves the count.
     """
-    busiest = rows.groupBy(*keys).count().where(F.col("count") > ROWS_PER_TASK).orderBy(F.desc("count"), *keys)
+    counts = lookup.select(*keys, F.col(counted_in).alias("count")) if counted_in else rows.groupBy(*keys).count()
+    busiest = counts.where(F.col("count") > ROWS_PER_TASK).orderBy(F.desc("count"), *keys)
     hot = F.broadcast(busiest.limit(_SALTED_KEYS).select(*keys, F.ceil(F.col("count") / ROWS_PER_TASK).alias("pieces")))
     pieces = F.coalesce("pieces", F.lit(1))
 
@@ -49,11 +53,16 @@ def salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str =
     return dealt.join(repeated, [*keys, "salt"], how).drop("salt")
 
 
-def evenly_salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+def evenly_salted_join(
+    rows: DataFrame, lookup: DataFrame, keys: list[str], how: str = "inner", dealt_by: str | None = None
+) -> DataFrame:
     """Like :func:`salted_join`, but every key is dealt over the same number of tasks, so ``rows`` is read only once.
 
-    All of ``lookup`` is repeated that often, which suits one that is far smaller than ``rows``.
+    All of ``lookup`` is repeated that often, which suits one that is far smaller than ``rows``. If a column differs
+    between all rows of a key, name it as ``dealt_by``: Catalyst can then still push filters below the salt.
     """
-    dealt = rows.withColumn("salt", F.spark_partition_id() % _EVEN_PIECES)
+    origin = F.hash(dealt_by) if dealt_by else F.spark_partition_id()
+    # Unlike a remainder, a mask cannot be null, so the join infers no filter that would keep scans from being shared.
+    dealt = rows.withColumn("salt", origin.bitwiseAND(_EVEN_PIECES - 1))
     repeated = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(_EVEN_PIECES - 1))))
     return dealt.join(repeated, [*keys, "salt"], how).drop("salt")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from puddlecast.functions.amounts import denoised
 from puddlecast.functions.times import month_number, month_text
+from puddlecast.operators.frames import evenly_salted_join
 from puddlecast.operators.series import days_so_far, with_missing_dates
 from puddlecast.schemas import STATION_DAY
 
@@ -25,9 +26,9 @@ def with_neighbours(series: DataFrame, stations: DataFrame) -> DataFrame:
     }
     days = series.join(stations.select("station_id", "area").where(F.col("area").isNotNull()), "station_id")
     areas = days.groupBy("area", "rain_date").agg(*[F.sum(share).alias(name) for name, share in shares.items()])
-    # Rebalancing shows adaptive execution the aggregate's size: if small it is broadcast, else large areas are split.
+    # Rebalancing shows adaptive execution the aggregate's size, so that a small one is broadcast.
     return (
-        days.join(areas.hint("rebalance"), ["area", "rain_date"])
+        evenly_salted_join(days, areas.hint("rebalance"), ["area", "rain_date"], dealt_by="station_id")
         .withColumns({name: F.col(name) - share for name, share in shares.items()})
         .where(F.col("neighbours") >= FEWEST_NEIGHBOURS)
         .withColumn("neighbours_mm", F.col("neighbours_mm") / F.col("neighbours"))

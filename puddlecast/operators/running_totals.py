@@ -8,6 +8,16 @@ from pyspark.sql import functions as F
 from puddlecast.session import materialised
 
 
+def in_even_ranges(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
+    """Cut the ordered rows into ranges of about one task's size, and add each row's range number as ``name``.
+
+    The cuts come from a sample, so the result is stored: every later use and every retried task sees the same ones.
+    """
+    ranged = materialised(rows.repartitionByRange(*order).withColumn(name, F.spark_partition_id()), "ranges")
+    # A join on the number would add this filter to only one of its sides, which then could not share their scan.
+    return ranged.where(F.col(name).isNotNull())
+
+
 def with_running_totals(
     rows: DataFrame, order: Sequence[Column | str], totals: Mapping[str, Column], by: Sequence[str] = ()
 ) -> DataFrame:
@@ -17,8 +27,7 @@ def with_running_totals(
     by itself, and only one subtotal per range and key meets in a window. Rows that tie in ``order`` come in any order.
     """
     keyed = rows.withColumns({"_key": F.struct(F.lit(0), *by), "_origin": F.spark_partition_id()})
-    dealt = keyed.repartitionByRange(*by, *order, "_origin").withColumn("_range", F.spark_partition_id())
-    ranged = materialised(dealt.drop("_origin"), "ranges")
+    ranged = in_even_ranges(keyed, [*by, *order, "_origin"], "_range").drop("_origin")
 
     def before(value: Column, group: Sequence[str], ordering: Sequence[Column | str]) -> Column:
         earlier = Window.partitionBy(*group).orderBy(*ordering).rowsBetween(Window.unboundedPreceding, -1)

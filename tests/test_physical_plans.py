@@ -7,6 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from puddlecast.operators import frames
+from puddlecast.operators.fetches import total_versions
+from puddlecast.operators.neighbours import with_neighbours
 from puddlecast.operators.observations import labelled_reports
 from puddlecast.operators.readings import reading_dates
 from puddlecast.operators.refresh_windows import accepted_windows, readings_for_windows, window_coverage
@@ -147,3 +149,52 @@ def test_salting_changes_no_result(spark, monkeypatch, how):
     facts = spark.range(0, 600, 1, 6).withColumn("key", key)
     lookup = spark.range(40).select(F.col("id").alias("key"), (F.col("id") * 2).alias("double"))
     assert rows(frames.salted_join(facts, lookup, ["key"], how)) == rows(facts.join(lookup, "key", how))
+
+
+@pytest.fixture
+def static_plans(spark):
+    """A session in which neither a broadcast nor adaptive execution can hide a hot key."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    session.conf.set("spark.sql.shuffle.partitions", "32")
+    return session
+
+
+def busiest_task(frame) -> int:
+    return max(Counter(rows(frame.select(F.spark_partition_id()))).values())
+
+
+def test_counts_in_the_lookup_split_a_hot_key(static_plans, monkeypatch):
+    monkeypatch.setattr(frames, "ROWS_PER_TASK", 100)
+    facts = static_plans.range(0, 1000, 1, 10).select(F.least("id", F.lit(50)).alias("key"))
+    sizes = facts.groupBy("key").agg(F.count("*").alias("size"))
+    joined = frames.salted_join(facts, sizes, ["key"], counted_in="size")
+    assert rows(joined) == [(key, 1) for key in range(50)] + [(50, 950)] * 950
+    assert busiest_task(joined) < 500
+
+
+def test_one_day_of_one_area_is_split_over_tasks(static_plans):
+    stations = static_plans.range(1000).select(F.col("id").alias("station_id"), F.lit("north").alias("area"))
+    series = stations.select("station_id", F.lit(day(1, 3)).alias("rain_date"), F.lit(2.0).alias("rainfall_mm"))
+    compared = with_neighbours(checkpointed(series), checkpointed(stations))
+    assert rows(compared, "neighbours", "neighbours_mm") == [(999, 2.0)] * 1000
+    assert busiest_task(compared) < 500
+
+
+@pytest.mark.parametrize("repeats", [3, 100])
+def test_fetches_of_one_station_at_one_instant_are_split_over_tasks(static_plans, repeats):
+    moment, date = at("03-02 06:00"), day(1, 3)
+    total = F.struct(F.lit(date).alias("rain_date"), F.floor(F.col("id") / repeats).cast("double").alias("rainfall_mm"))
+    assessed = static_plans.range(900).select(
+        F.lit("busy").alias("station_id"),
+        F.lit(moment.isoformat()).cast("timestamp_ntz").alias("fetched_at"),
+        F.col("id").alias("fetch_id"),
+        F.lit(0).alias("part_no"),
+        F.lit(None).cast("string").alias("reason"),
+        F.array(total).alias("totals"),
+    )
+    versions, count = checkpointed(total_versions(assessed)), 900 // repeats
+    ends = [moment] * (count - 1) + [None]
+    assert rows(versions) == [("busy", date, n + 1, n, n * repeats, moment, end) for n, end in enumerate(ends)]
+    assert busiest_task(versions) < count / 2
