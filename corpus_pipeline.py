@@ -35,7 +35,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the lowest id of each group linked by a Jaccard similarity of 0.8 or more between five-word shingles."""
+    """Keep one row, with the lowest id, of each group linked by 0.8 Jaccard similarity between five-word shingles."""
     return drop_near_duplicates(docs, shingle_words=5, threshold=0.8)
 
 

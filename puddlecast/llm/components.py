@@ -64,7 +64,10 @@ def distinct_nodes(rows: DataFrame, id_column: str, *shared: str) -> DataFrame:
 
 
 def with_classes(rows: DataFrame, id_column: str, nodes: DataFrame, links: DataFrame) -> DataFrame:
-    """Add ``component_id`` and ``n_links`` to the rows from which ``nodes`` were made. Copies link with each other."""
+    """Add ``component_id`` and ``n_links`` to the rows from which ``nodes`` were made. Copies link with each other.
+
+    Linked rows also get a ``root``, which tells classes apart even where ids are null or repeated.
+    """
     links = materialised(links, "links")
     degrees = links.groupBy("node").agg(F.sum("n_links").alias("n_links"))
     placed = nodes.join(degrees, "node", "left").join(connected_components(links), "node", "left")
@@ -72,7 +75,7 @@ def with_classes(rows: DataFrame, id_column: str, nodes: DataFrame, links: DataF
     placed = placed.select("digest", "first_id", F.coalesce("root", "node").alias("root"), n_links.alias("n_links"))
     linked = materialised(placed.where(F.col("n_links") > 0), "linked")
     names = linked.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    classes = lookup_join(linked, names, "root").select("digest", "component_id", "n_links")
+    classes = lookup_join(linked, names, "root").select("digest", "root", "component_id", "n_links")
     alone = {"component_id": F.coalesce("component_id", id_column), "n_links": F.coalesce("n_links", F.lit(0))}
     return lookup_join(rows, classes, "digest", "left").withColumns(alone)
 

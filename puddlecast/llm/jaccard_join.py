@@ -24,10 +24,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
-from puddlecast.llm.batches import Words, offsets_of, owners_of, text_slices, texts_for_python
+from puddlecast.llm.batches import Words, offsets_of, owners_of, text_or_empty, text_slices, texts_for_python
 from puddlecast.llm.components import LINKS, Links, Nodes, condensed, distinct_nodes, links_between, with_classes
 from puddlecast.llm.relations import broadcast_if_small, lookup_join
-from puddlecast.operators.frames import spread
+from puddlecast.operators.frames import salted_join, spread
 from puddlecast.operators.running_totals import with_running_totals
 from puddlecast.session import materialised, settled
 
@@ -57,19 +57,24 @@ def jaccard_classes(docs: DataFrame, shingle_words: int = 5, threshold: float =
     nothing. Texts of any length are used whole. Rows with equal or null ids are documents like any other, but a null
     id names a component only if it has no other. An empty table gives an empty result.
     """
-    if shingle_words < 1 or not 0 < threshold <= 1:
-        raise ValueError("Shingles need a word or more, and the threshold must be above 0 and at most 1")
-    return settled(partial(_classes, docs, shingle_words, Fraction(threshold).limit_denominator(10_000)), "classes")
+    columns = ["doc_id", "n_shingles", "component_id", "n_links"]
+    return settled(lambda: _classes(docs, shingle_words, threshold).select(*columns), "classes")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
-    """``docs`` with all its columns, less every id that links lead from to a lower one.
+    """Exactly one row of each class of :func:`jaccard_classes`, with all the columns of ``docs``.
 
-    Rows are told apart by ``doc_id`` alone: those that share one stay or go together, and those without one stay.
+    The row with the lowest id stays, and one with a null id only if its class has no other. Ties go by the hash of the
+    text and then by the other columns, so reruns agree, and a repeated row stays once. Unlike texts that share an id
+    are judged separately. Null and blank texts link with nothing and all stay. An empty table gives an empty result.
     """
-    classes = jaccard_classes(docs, shingle_words, threshold)
-    surplus = classes.where(F.col("doc_id") != F.col("component_id")).select("doc_id")
-    return docs.join(broadcast_if_small(surplus), docs["doc_id"] == surplus["doc_id"], "left_anti")
+    fates = settled(lambda: _fates(_classes(docs, shingle_words, threshold)), "fates")
+    identity = F.col("doc_id").cast("bigint"), F.xxhash64(text_or_empty()).alias("text_hash")
+    rows = docs.select(*identity, F.struct("*").alias("row")).select(_row_key().alias("row_key"), "row")
+    untouched = lookup_join(rows, fates, "row_key", "left").where(F.col("stays").isNull())
+    repeated = lookup_join(rows, fates.where("stays"), "row_key")
+    once = repeated.groupBy("row_key").agg(F.min_by("row", F.xxhash64(F.to_json("row"))).alias("row"))
+    return untouched.select("row.*").union(once.select("row.*"))
 
 
 def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
@@ -88,7 +93,10 @@ def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     return sets
 
 
-def _classes(docs: DataFrame, shingle_words: int, least: Fraction) -> DataFrame:
+def _classes(docs: DataFrame, shingle_words: int, threshold: float) -> DataFrame:
+    if shingle_words < 1 or not 0 < threshold <= 1:
+        raise ValueError("Shingles need a word or more, and the threshold must be above 0 and at most 1")
+    least = Fraction(threshold).limit_denominator(10_000)
     texts = texts_for_python(docs).withColumn("text_hash", F.xxhash64("text"))
     sketches = spread(texts).mapInArrow(partial(_sketch, shingle_words, least), _SKETCH)
     sketches = materialised(sketches.withColumn("row_id", F.monotonically_increasing_id()), "sketches")
@@ -99,8 +107,17 @@ def _classes(docs: DataFrame, shingle_words: int, least: Fraction) -> DataFrame:
     visits = matrix.withColumn("is_visit", F.lit(False)).unionByName(_visits(matrix, _reached(matrix, least)))
     by_group = visits.repartition("group_id").sortWithinPartitions("group_id", "is_visit")
     links = by_group.mapInArrow(lambda batches: condensed(_open_groups(least, batches)), LINKS)
-    classes = with_classes(sketches.select("doc_id", "n_shingles", "digest"), "doc_id", nodes, links)
-    return classes.select("doc_id", "n_shingles", "component_id", "n_links")
+    return with_classes(sketches.select("doc_id", "text_hash", "n_shingles", "digest"), "doc_id", nodes, links)
+
+
+def _fates(classes: DataFrame) -> DataFrame:
+    """Each ``row_key`` of which some row has to go, and whether one of its rows ``stays``."""
+    linked = classes.where(F.col("n_links") > 0).groupBy(_row_key().alias("row_key"), "root").count()
+    linked = materialised(linked, "linked-rows")
+    first = F.min_by("row_key", F.struct(F.col("row_key.doc_id").isNull(), "row_key")).alias("row_key")
+    chosen = linked.groupBy("root").agg(first).select("row_key", F.lit(True).alias("stays"))
+    fates = linked.join(chosen, "row_key", "left").fillna({"stays": False})
+    return fates.where(~F.col("stays") | (F.col("count") > 1)).select("row_key", "stays")
 
 
 def _qualifies(overlap, size, least: Fraction):
@@ -152,10 +169,10 @@ def _grouped(sketches: DataFrame, linkable: DataFrame) -> DataFrame:
     described = sketches.select(F.col("row_id").alias("node"), "doc_id", "text_hash", "n_shingles", "anchors")
     sets = materialised(described.join(linkable.select("node", "copies"), "node"), "linkable")
     ballots = sets.withColumn("anchor", F.explode("anchors"))
-    votes = ballots.groupBy("anchor").count().where(F.col("count") > 1)
+    votes = materialised(ballots.groupBy("anchor").count().where(F.col("count") > 1), "votes")
     columns = ["node", "doc_id", "text_hash", "n_shingles", "copies"]
     favourite = F.max(F.struct("count", "anchor"))["anchor"].alias("anchor")
-    anchored = ballots.join(materialised(votes, "votes"), "anchor", "left").groupBy(*columns).agg(favourite)
+    anchored = salted_join(ballots, votes, ["anchor"], "left", counted_in="count").groupBy(*columns).agg(favourite)
     room = F.greatest("n_shingles", F.lit(GROUP_SHINGLES // SEATS))
     lined_up = with_running_totals(anchored, ["anchor", "n_shingles", "node"], {"filled": room})
     # A huge set takes a group that lies wholly within its own stretch of the line, and so has it to itself.
@@ -206,7 +223,7 @@ def _reached(matrix: DataFrame, least: Fraction) -> DataFrame:
     """The pairs of a ``query_group`` and a higher group that share enough probes, with the seats ``asking``."""
     cells = matrix.select(F.col("group_id").alias("holder"), F.explode("tokens").alias("token"))
     spans = cells.groupBy("token").agg(F.count("*").alias("n_groups")).where(F.col("n_groups") > 1)
-    shared = cells.join(materialised(spans, "spans"), "token")
+    shared = salted_join(cells, materialised(spans, "spans"), ["token"], counted_in="n_groups")
     with_shared = matrix.groupBy("group_id").cogroup(shared.groupBy("holder"))
     probes = materialised(with_shared.applyInArrow(lambda group, its: _probes(least, group, its), _PROBE), "probes")
 

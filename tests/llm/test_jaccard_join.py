@@ -58,12 +58,15 @@ def test_no_link_depends_on_sharing_a_group(spark, monkeypatch, percent):
     assert_same_rows(found.collect(), brute_force(corpus, 3, percent))
 
 
-def test_one_document_of_each_class_stays_with_all_its_columns(spark):
-    text = prose(1, 200)
-    docs = documents(spark, [(3, text), (1, f"{text} end"), (2, text), (4, None), (5, None), (None, text)])
-    kept = drop_near_duplicates(docs)
-    assert kept.columns == docs.columns
-    assert rows(kept, "doc_id") == [(None,), (1,), (4,), (5,)]
+@pytest.mark.parametrize("session", ["spark", "cluster"])
+def test_one_document_of_each_class_stays_with_all_its_columns(request, session):
+    text, other, flooded, nameless = (prose(seed, 200) for seed in range(4))
+    staying = [(None, nameless), (1, f"{text} end"), (3, other), (4, None), (4, None), (5, ""), (6, flooded)]
+    going = [(3, text), (2, text), (None, text), (None, nameless), (7, flooded), *[(6, flooded)] * 60]
+    spark = request.getfixturevalue(session)
+    kept, expected = drop_near_duplicates(documents(spark, going + staying)), documents(spark, staying)
+    assert kept.dtypes == expected.dtypes
+    assert_same_rows(kept.collect(), expected.collect())
 
 
 def test_bad_settings_are_refused(spark):
