@@ -26,7 +26,7 @@ from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from puddlecast.llm.batches import Words, offsets_of, owners_of, text_or_empty, text_slices, texts_for_python
 from puddlecast.llm.components import LINKS, Links, Nodes, condensed, distinct_nodes, links_between, with_classes
-from puddlecast.llm.relations import broadcast_if_small, lookup_join
+from puddlecast.llm.relations import broadcast_if_small, lookup_join, one_copy
 from puddlecast.operators.frames import salted_join, spread
 from puddlecast.operators.running_totals import with_running_totals
 from puddlecast.session import materialised, settled
@@ -73,8 +73,7 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: flo
     rows = docs.select(*identity, F.struct("*").alias("row")).select(_row_key().alias("row_key"), "row")
     untouched = lookup_join(rows, fates, "row_key", "left").where(F.col("stays").isNull())
     repeated = lookup_join(rows, fates.where("stays"), "row_key")
-    once = repeated.groupBy("row_key").agg(F.min_by("row", F.xxhash64(F.to_json("row"))).alias("row"))
-    return untouched.select("row.*").union(once.select("row.*"))
+    return untouched.select("row.*").union(one_copy(repeated, "row_key").select("row.*"))
 
 
 def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:

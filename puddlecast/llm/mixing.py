@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from puddlecast.llm.batches import WORD, text_or_empty
-from puddlecast.llm.relations import lookup_join, shuffle_tasks
+from puddlecast.llm.relations import lookup_join, one_copy, shuffle_tasks
 from puddlecast.operators.running_totals import with_running_totals
 from puddlecast.session import materialised
 
@@ -40,11 +40,12 @@ class Mix:
     def repeat(self, docs: DataFrame) -> DataFrame:
         """The rows of the mixed ``docs``, whole, each as often as the mix takes at least half of it.
 
-        Rows that are equal in id, text and source are taken for copies, and one of them stands for all.
+        Rows that are equal in id, text and source are taken for copies, and one of them, the same in every run, stands
+        for all.
         """
         times = F.sum(F.round(F.try_divide("taken", "size"))).cast("int").alias("times")
         repeats = self._with_taken().groupBy(_as_key("doc_id", "text_hash", "source_key")).agg(times)
-        rows = docs.select(_as_key(*_identity()), F.struct("*").alias("row")).dropDuplicates(["key"])
+        rows = one_copy(docs.select(_as_key(*_identity()), F.struct("*").alias("row")), "key")
         chosen = rows.join(repeats.where(F.col("times") > 0), "key")
         return chosen.select("row", F.explode(F.sequence(F.lit(1), "times"))).select("row.*")
 

@@ -27,6 +27,12 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner"
     return salted_join(rows, lookup, [key], how)
 
 
+def one_copy(rows: DataFrame, key: str) -> DataFrame:
+    """One struct ``row`` per ``key``. The rows of a key have the same ``text``, so their other fields decide which."""
+    others = F.to_json(F.col("row").dropFields("text"))
+    return rows.groupBy(key).agg(F.min_by("row", F.xxhash64(others)).alias("row"))
+
+
 def uniform(*columns: Column | str) -> Column:
     """A number from 0 to below 1 that looks random but is the same whenever ``columns`` are."""
     return F.pmod(F.xxhash64(*columns), F.lit(2**52)) / 2**52

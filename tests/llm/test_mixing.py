@@ -66,3 +66,12 @@ def test_a_table_of_weights_repeats_and_drops_whole_documents(spark):
     mixed = mix_sources(docs, weights).repeat(docs)
     assert mixed.columns == docs.columns
     assert Counter(rows(mixed, "doc_id", "text")) == {(1, "a b"): 3, (None, "i"): 4}
+
+
+def test_the_copy_that_stands_for_all_does_not_depend_on_the_order_of_rows(spark):
+    copies = [(1, "a b", lang, "x") for lang in ("xx", None, "yy")]
+    forwards, backwards = (documents(spark, ordered).coalesce(1) for ordered in (copies, copies[::-1]))
+    mix = mix_sources(forwards, [1])
+    mixed = rows(mix.repeat(forwards), "doc_id", "text", "lang", "source")
+    assert mixed in [[copy] * 3 for copy in copies]
+    assert rows(mix.repeat(backwards), "doc_id", "text", "lang", "source") == mixed
