@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from puddlecast.functions.times import utc_moment
 from puddlecast.operators.answers import OK, answered_days, listed_measures, range_hints, station_outcomes
+from puddlecast.operators.frames import bounded_join, in_bounded_tasks
 from puddlecast.operators.refresh_windows import LATEST, LATEST_DAYS, accepted_windows, refresh_window
 from puddlecast.schemas import SERIES_COLUMNS, STATION_MEASURE, STATION_WINDOW
 from puddlecast.session import checkpointed, concurrently
@@ -29,7 +30,8 @@ class Fetch(NamedTuple):
 
     def of_sound_stations(self, rows: DataFrame) -> DataFrame:
         """Leave out failed stations, whose totals might lack readings and would still replace complete ones."""
-        return rows.join(self.outcomes.where(F.col("status") != OK), "station_id", "left_anti")
+        failed = self.outcomes.where(F.col("status") != OK).select("station_id")
+        return bounded_join(rows, failed, ["station_id"], "left_anti")
 
 
 def windows_to_fetch(stations: DataFrame, start: date, end: date, requests: DataFrame | None = None) -> DataFrame:
@@ -56,12 +58,14 @@ def land_fetches(service: AnsweringService, windows: DataFrame, landing_path: st
     """
     moment = utc_moment(fetched_at)
     fetch = fetch_windows(service, windows.withColumn("end_date", F.least("end_date", moment.cast("date"))))
+    days, body_bytes = fetch.days.agg(F.count("*"), F.sum("body_bytes")).first()
+    pages = in_bounded_tasks(fetch.of_sound_stations(fetch.pages), STATION_WINDOW, days, body_bytes or 0)
     # This window also brings a fetch's pages into one file, so a stream over the folder never sees half a fetch.
     whole = Window.partitionBy(*STATION_WINDOW)
     part_no = F.row_number().over(whole.orderBy("measure_id", "page_no")) - 1
     # A repeated run that gets other answers must land another fetch, or the pages of both would be added up.
     content = F.bit_xor(F.xxhash64("measure_id", "page_no", "body")).over(whole)
-    parts = fetch.of_sound_stations(fetch.pages).select(
+    parts = pages.select(
         F.xxhash64(*STATION_WINDOW, moment, content).alias("fetch_id"),
         "station_id",
         moment.alias("fetched_at"),

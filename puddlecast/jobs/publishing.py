@@ -9,6 +9,7 @@ from puddlecast.jobs.refresh import merge_fetches
 from puddlecast.ml.linear_model import LIVE, load_model, with_prediction
 from puddlecast.ml.onnx_model import onnx_prediction, read_onnx_file
 from puddlecast.operators.features import latest_features
+from puddlecast.operators.series import by_station
 from puddlecast.operators.site_index import index_pages, site_entries
 from puddlecast.operators.status import status_reports
 from puddlecast.operators.status_page import status_page_path, status_pages
@@ -83,7 +84,8 @@ def morning_run(
     spark = fetches.sparkSession
     prediction = saved_prediction(spark, model_path)
     history, tag = History(spark, history_path), f"morning-run-{run_time.isoformat()}"
-    before = latest_features(history.series_before(tag)).select("station_id", prediction.alias("previous_prediction"))
+    previous = latest_features(by_station(history.series_before(tag)))
+    before = previous.select("station_id", prediction.alias("previous_prediction"))
     if fetches.isStreaming:
         HistoryStream(spark, f"{history_path}/_morning-run", history_path, quarantine_path, tag).catch_up(fetches)
     else:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from puddlecast.operators.series import daily_series
+from puddlecast.operators.series import by_station, daily_series
 from puddlecast.schemas import SERIES_COLUMNS
 from puddlecast.sources import csv_files
 from puddlecast.sources.folders import Folder
@@ -23,7 +23,7 @@ def read_series(spark: SparkSession, history: Source) -> DataFrame:
         series = csv_files.last_totals(rows)
     else:
         rows = _table(spark, history)
-        series = daily_series(rows) if "line_id" in rows.columns else rows.select(*SERIES_COLUMNS)
+        series = daily_series(rows) if "line_id" in rows.columns else by_station(rows.select(*SERIES_COLUMNS))
     if rows.isEmpty():
         raise ValueError(f"The history at {history} is empty")
     return series

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from puddlecast.functions.amounts import denoised
-from puddlecast.operators.frames import evenly_salted_join
+from puddlecast.operators.frames import BROADCAST_ROWS
 from puddlecast.operators.readings import current_readings, total_by_day
 from puddlecast.schemas import STATION_DAY
 from puddlecast.session import cached, concurrently
@@ -16,6 +16,8 @@ from puddlecast.sources.store import Store
 from puddlecast.streaming.base import KEPT_VERSIONS, TableStream, refused_readings, summed, timely_readings
 
 _TOTALS = "station_id string, rain_date date, rainfall_mm double, readings bigint"
+# A task writes to this many folders of the ledger side by side before it resorts to sorting its rows by folder.
+_OPEN_FILES = 16
 
 
 class _TotalsStream(TableStream):
@@ -54,20 +56,25 @@ class CorrectedTotalsStream(_TotalsStream):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.ledger = Store(spark, f"{folder}/ledger", F.col("rain_date"), keep_versions=KEPT_VERSIONS)
+        self.ledger = Store(spark, f"{folder}/ledger", F.col("rain_date"), keep_versions=KEPT_VERSIONS, rebalance=False)
 
     def apply_batch(self, batch: DataFrame, tag: str) -> None:
+        # A stream's batches belong to its own copy of the session, so the caller's settings stay as they are.
+        batch.sparkSession.conf.set("spark.sql.maxConcurrentOutputFileWriters", _OPEN_FILES)
         deliveries = timely_readings(batch)
-        newest = self.ledger.read_commit()
-        # After a stop the ledger may hold this batch already.
-        version = newest.version - (newest.tag == tag)
-
-        def restate() -> None:
-            with cached(deliveries.select(*STATION_DAY).distinct()) as touched:
-                days = self.ledger.days_of(touched) if version else None
-                earlier = self.ledger.read_or_empty(deliveries.schema.toDDL(), days, version)
-                same_days = evenly_salted_join(earlier, touched, STATION_DAY, "left_semi")
-                totals = total_by_day(current_readings(deliveries.unionByName(same_days)))
-                self.table.upsert(totals.withColumn("rainfall_mm", denoised(F.col("rainfall_mm"))), STATION_DAY, tag)
-
-        concurrently(self.spark, restate, lambda: self.ledger.append(deliveries, tag))
+        self.ledger.append(deliveries, tag)
+        if self.ledger.read_commit().version == 1:
+            self._restate(self.ledger.read(), tag)
+            return
+        with cached(deliveries.select(*STATION_DAY).distinct()) as touched:
+            days = self.ledger.days_of(touched)
+            stored = self.ledger.read_or_empty(deliveries.schema.toDDL(), days)
+            same_days = stored.where(F.unix_date("rain_date").isin(days))
+            # For a larger batch, restating these dates for all stations costs less than a shuffle to pick some out.
+            if touched.count() <= BROADCAST_ROWS:
+                same_days = same_days.join(F.broadcast(touched), STATION_DAY, "left_semi")
+            self._restate(same_days, tag)
+
+    def _restate(self, deliveries: DataFrame, tag: str) -> None:
+        totals = total_by_day(current_readings(deliveries))
+        self.table.upsert(totals.withColumn("rainfall_mm", denoised(F.col("rainfall_mm"))), STATION_DAY, tag)
