@@ -61,6 +61,8 @@ class CorrectedTotalsStream(_TotalsStream):
     def apply_batch(self, batch: DataFrame, tag: str) -> None:
         # A stream's batches belong to its own copy of the session, so the caller's settings stay as they are.
         batch.sparkSession.conf.set("spark.sql.maxConcurrentOutputFileWriters", _OPEN_FILES)
+        # A large network's ids outgrow Parquet's dictionaries and are then spelled out in every row of the ledger.
+        batch.sparkSession.conf.set("spark.sql.parquet.compression.codec", "zstd")
         deliveries = timely_readings(batch)
         self.ledger.append(deliveries, tag)
         if self.ledger.read_commit().version == 1:
