@@ -6,7 +6,9 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from puddlecast.operators import frames
 from puddlecast.operators.readings import current_readings
+from puddlecast.plans.catalogue import named_queries
 from puddlecast.session import checkpointed
 from puddlecast.sources.store import Store
 from puddlecast.streaming.totals import CorrectedTotalsStream
@@ -61,3 +63,17 @@ def deliveries(session, count: int):
 
 def test_corrections_are_resolved_in_small_tasks(session):
     assert largest_share(current_readings(deliveries(session, 300_000))) < 0.5
+
+
+def test_a_range_scan_broadcasts_its_measures_once_or_not_at_all(session, awkward_dir, monkeypatch, capsys):
+    def scanned():
+        found = named_queries()["readings_range_scan"](session, awkward_dir)
+        found.explain()
+        return capsys.readouterr().out, rows(found)
+
+    plan, with_few = scanned()
+    assert "Broadcast" in plan and "salt" not in plan
+    monkeypatch.setattr(frames, "BROADCAST_ROWS", 4)
+    plan, with_many = scanned()
+    assert "Broadcast" not in plan and "Sort" not in plan
+    assert with_few and with_many == with_few
