@@ -57,7 +57,7 @@ def daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def corrected_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily totals with resends counted once and corrections applied, beside the plain sums."""
-    return readings.corrected_totals(Inputs(spark, data_dir).readings())
+    return readings.corrected_totals(readings.valid_readings(Inputs(spark, data_dir).finely_split("gauge_readings")))
 
 
 def import_history_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

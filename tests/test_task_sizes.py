@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from puddlecast.operators import frames
-from puddlecast.operators.readings import current_readings
+from puddlecast.operators.readings import corrected_totals, current_readings
 from puddlecast.plans.catalogue import named_queries
 from puddlecast.session import checkpointed
 from puddlecast.sources.store import Store
@@ -77,3 +77,21 @@ def test_a_range_scan_broadcasts_its_measures_once_or_not_at_all(session, awkwar
     plan, with_many = scanned()
     assert "Broadcast" not in plan and "Sort" not in plan
     assert with_few and with_many == with_few
+
+
+def test_corrected_totals_read_a_large_file_in_small_splits(session, tmp_path):
+    raw = table(session, "gauge_readings", [reading("a", at("03-01 09:00"), 2)])
+    bulky = session.range(0, 8_000, 1, 1).select(F.expr("transform(sequence(1, 1000), n -> xxhash64(id, n)) AS filler"))
+    bulky.crossJoin(F.broadcast(raw)).write.parquet(f"{tmp_path}/gauge_readings.parquet")
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    totals = named_queries()["corrected_daily_totals"](session, str(tmp_path))
+    assert rows(totals) == [("a", day(1), 2.0, 16_000.0, 7_999)]
+    assert b"+-(8) " in totals.rdd.toDebugString()
+
+
+def test_a_flood_of_resends_changes_no_corrected_total(session, monkeypatch):
+    monkeypatch.setattr(frames, "ROWS_PER_TASK", 100)
+    sent = deliveries(session, 1_000)
+    flood = sent.where(F.col("station_id") == "0").crossJoin(session.range(20)).drop("id")
+    others = [(str(name), day(1), 10.0, 25.0, 5) for name in range(1, 100)]
+    assert rows(corrected_totals(sent.union(flood))) == [("0", day(1), 10.0, 525.0, 205), *sorted(others)]
