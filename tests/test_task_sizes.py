@@ -10,7 +10,9 @@ from puddlecast.operators import frames
 from puddlecast.operators.readings import corrected_totals, current_readings
 from puddlecast.plans.catalogue import named_queries
 from puddlecast.session import checkpointed
+from puddlecast.sources.service import RecordedService
 from puddlecast.sources.store import Store
+from puddlecast.sources.tables import small_table
 from puddlecast.streaming.totals import CorrectedTotalsStream
 from tests.helpers import at, day, reading, rows, table
 
@@ -95,3 +97,14 @@ def test_a_flood_of_resends_changes_no_corrected_total(session, monkeypatch):
     flood = sent.where(F.col("station_id") == "0").crossJoin(session.range(20)).drop("id")
     others = [(str(name), day(1), 10.0, 25.0, 5) for name in range(1, 100)]
     assert rows(corrected_totals(sent.union(flood))) == [("0", day(1), 10.0, 525.0, 205), *sorted(others)]
+
+
+def test_a_fetch_broadcasts_neither_its_requests_nor_their_answers(session, capsys):
+    recorded = [(1, "rain/readings", day(2), 0, 200, "{}"), (2, "/id/stations/a/measures", None, 0, 200, "{}")]
+    service = RecordedService(table(session, "service_answers", recorded), "")
+    measures = small_table(session, [("a", "rain")], "station_id string, measure_id string")
+    windows = small_table(session, [("a", day(1), day(31))], "station_id string, start_date date, end_date date")
+    for pages in service.answers(measures, windows), service.catalogues(windows):
+        assert rows(pages, "station_id", "page_no", "body") == [("a", 0, "{}")]
+        pages.explain()
+        assert "Broadcast" not in capsys.readouterr().out
