@@ -1,5 +1,6 @@
 """What one task has to hold does not grow with the tables. All rows here are made up for the tests."""
 
+import shutil
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -108,3 +109,23 @@ def test_a_fetch_broadcasts_neither_its_requests_nor_their_answers(session, caps
         assert rows(pages, "station_id", "page_no", "body") == [("a", 0, "{}")]
         pages.explain()
         assert "Broadcast" not in capsys.readouterr().out
+
+
+@pytest.fixture(scope="module")
+def long_history(spark, awkward_dir, tmp_path_factory) -> str:
+    """A data folder in which each of 500 stations had 1 mm on each of 600 days."""
+    folder = tmp_path_factory.mktemp("long-history")
+    shutil.copytree(awkward_dir, folder, ignore=shutil.ignore_patterns("rainfall_history.*"), dirs_exist_ok=True)
+    spark.range(300_000).select(
+        F.col("id").alias("line_id"),
+        F.concat(F.lit("gauge-"), F.col("id") % 500).alias("station_id"),
+        F.date_sub(F.lit("2024-03-31").cast("date"), (F.col("id") / 500).cast("int")).alias("rain_date"),
+        F.lit(1.0).alias("rainfall_mm"),
+    ).write.parquet(f"{folder}/rainfall_history.parquet")
+    return str(folder)
+
+
+def test_wetness_is_carried_in_small_tasks(session, long_history):
+    index = named_queries()["wetness_index"](session, long_history)
+    assert tuple(index.agg(F.count("*"), F.min("wetness"), F.max("wetness")).first()) == pytest.approx((300_000, 1, 5))
+    assert largest_share(index) < 0.5
