@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from puddlecast.jobs import publishing
 from puddlecast.operators import frames
 from puddlecast.operators.readings import corrected_totals, current_readings
 from puddlecast.plans.catalogue import named_queries
@@ -129,3 +130,21 @@ def test_wetness_is_carried_in_small_tasks(session, long_history):
     index = named_queries()["wetness_index"](session, long_history)
     assert tuple(index.agg(F.count("*"), F.min("wetness"), F.max("wetness")).first()) == pytest.approx((300_000, 1, 5))
     assert largest_share(index) < 0.5
+
+
+def watched_shares(monkeypatch, step: str) -> list[float]:
+    """Collects the largest task's share of every series that a publishing job hands to ``step``."""
+    shares, original = [], getattr(publishing, step)
+
+    def watched(series, *others):
+        shares.append(largest_share(series))
+        return original(series, *others)
+
+    monkeypatch.setattr(publishing, step, watched)
+    return shares
+
+
+def test_the_site_index_reads_the_history_in_small_tasks(session, long_history, monkeypatch):
+    shares = watched_shares(monkeypatch, "status_reports")
+    assert named_queries()["publish_site_index"](session, long_history).count() == 500
+    assert max(shares) < 0.5
