@@ -148,3 +148,10 @@ def test_the_site_index_reads_the_history_in_small_tasks(session, long_history,
     shares = watched_shares(monkeypatch, "status_reports")
     assert named_queries()["publish_site_index"](session, long_history).count() == 500
     assert max(shares) < 0.5
+
+
+def test_status_reports_are_built_in_small_tasks(session, long_history, monkeypatch):
+    shares = watched_shares(monkeypatch, "status_reports")
+    reports = named_queries()["publish_status_report"](session, long_history)
+    assert rows(reports, "rain_date", "rain_7d", "recent_rows") == [(day(31), 7.0, 7)] * 500
+    assert max(shares) < 0.5
