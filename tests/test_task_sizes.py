@@ -155,3 +155,9 @@ def test_status_reports_are_built_in_small_tasks(session, long_history, monkeypa
     reports = named_queries()["publish_status_report"](session, long_history)
     assert rows(reports, "rain_date", "rain_7d", "recent_rows") == [(day(31), 7.0, 7)] * 500
     assert max(shares) < 0.5
+
+
+def test_the_newest_days_are_picked_in_small_tasks(session, long_history):
+    tail = named_queries()["recent_history_tail"](session, long_history)
+    assert rows(tail.groupBy("row_no", "rain_date").count()) == [(n, day(21 + n), 500) for n in range(1, 11)]
+    assert largest_share(tail) < 0.5
