@@ -161,3 +161,9 @@ def test_the_newest_days_are_picked_in_small_tasks(session, long_history):
     tail = named_queries()["recent_history_tail"](session, long_history)
     assert rows(tail.groupBy("row_no", "rain_date").count()) == [(n, day(21 + n), 500) for n in range(1, 11)]
     assert largest_share(tail) < 0.5
+
+
+def test_bars_are_scaled_in_small_tasks(session, long_history):
+    bars = named_queries()["recent_rainfall_bars"](session, long_history)
+    assert rows(bars.groupBy("bar_no", "width_pct").count()) == [(n, 100.0, 500) for n in range(1, 8)]
+    assert largest_share(bars) < 0.5
