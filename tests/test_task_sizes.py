@@ -167,3 +167,9 @@ def test_bars_are_scaled_in_small_tasks(session, long_history):
     bars = named_queries()["recent_rainfall_bars"](session, long_history)
     assert rows(bars.groupBy("bar_no", "width_pct").count()) == [(n, 100.0, 500) for n in range(1, 8)]
     assert largest_share(bars) < 0.5
+
+
+def test_status_pages_are_rendered_in_small_tasks(session, long_history):
+    pages = named_queries()["render_status_pages"](session, long_history)
+    assert rows(pages, "rain_date") == [(day(31),)] * 500
+    assert largest_share(pages) < 0.5
