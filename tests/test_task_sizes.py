@@ -173,3 +173,10 @@ def test_status_pages_are_rendered_in_small_tasks(session, long_history):
     pages = named_queries()["render_status_pages"](session, long_history)
     assert rows(pages, "rain_date") == [(day(31),)] * 500
     assert largest_share(pages) < 0.5
+
+
+def test_the_morning_run_predicts_in_small_tasks_before_and_after_its_merge(session, long_history, monkeypatch):
+    shares = watched_shares(monkeypatch, "latest_features")
+    conditions = named_queries()["daily_update_run"](session, long_history)
+    assert rows(conditions.where(F.col("station_id").startswith("gauge-")), "rain_7d") == [(7.0,)] * 500
+    assert len(shares) == 2 and max(shares) < 0.5
