@@ -36,7 +36,7 @@ def readings_range_scan(
     pages requests around the limit of 10,000 readings per answer, and raises if one fails.
     """
     data = Inputs(spark, data_dir)
-    return (service or ArchiveService(data.table("gauge_readings"))).readings(data.measures(), start, end)
+    return (service or ArchiveService(data.finely_split("gauge_readings"))).readings(data.measures(), start, end)
 
 
 def unpack_fetch_responses(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -83,6 +83,36 @@ def test_a_range_scan_broadcasts_its_measures_once_or_not_at_all(session, awkwar
     assert with_few and with_many == with_few
 
 
+def test_a_large_lookup_is_dealt_out_before_it_is_repeated(session, monkeypatch):
+    shares, original = [], frames._evenly_salted
+
+    def watched(*sides):
+        dealt, repeated = original(*sides)
+        shares.append(largest_share(repeated))
+        return dealt, repeated
+
+    monkeypatch.setattr(frames, "_evenly_salted", watched)
+    monkeypatch.setattr(frames, "BROADCAST_ROWS", 19_000)
+    joined = frames.bounded_join(session.range(19_998, 20_002), session.range(0, 20_000, 1, 1), ["id"], "left_semi")
+    assert rows(joined) == [(19_998,), (19_999,)]
+    assert max(shares) < 0.5
+
+
+def test_readings_reach_a_large_register_from_small_splits(session, tmp_path, monkeypatch):
+    raw = table(session, "gauge_readings", [("a", "rain", "2024-03-01T09:00:00Z", "2", at("03-01 09:01"))])
+    bulky = session.range(0, 8_000, 1, 1).select(F.expr("transform(sequence(1, 1000), n -> xxhash64(id, n)) AS filler"))
+    bulky.crossJoin(F.broadcast(raw)).write.parquet(f"{tmp_path}/gauge_readings.parquet")
+    register = [(name, name, "north", '{"items": [{"@id": "rain", "parameter": "rainfall"}]}') for name in "ab"]
+    table(session, "stations", register).write.parquet(f"{tmp_path}/stations.parquet")
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    monkeypatch.setattr(frames, "BROADCAST_ROWS", 1)
+    found = named_queries()["readings_range_scan"](session, str(tmp_path))
+    delays = named_queries()["approx_arrival_delays"](session, str(tmp_path))
+    assert rows(found) == [("a", "rain", "2024-03-01T09:00:00Z", "2")] * 8_000
+    assert rows(delays) == [("north", 8_000, 60, 60, 60)]
+    assert b"+-(8) " in found.rdd.toDebugString() and b"+-(8) " in delays.rdd.toDebugString()
+
+
 def test_corrected_totals_read_a_large_file_in_small_splits(session, tmp_path):
     raw = table(session, "gauge_readings", [reading("a", at("03-01 09:00"), 2)])
     bulky = session.range(0, 8_000, 1, 1).select(F.expr("transform(sequence(1, 1000), n -> xxhash64(id, n)) AS filler"))
