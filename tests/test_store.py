@@ -2,6 +2,7 @@
 
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -132,3 +133,16 @@ def test_many_appends_to_a_day_are_folded(spark, store, monkeypatch):
         store.append(small_table(spark, [(name, day(2), 1.0)], SERIES))
     assert len(store.folders()) == 3
     assert rows(store.read()) == STORED + [(name, day(2), 1.0) for name in "cde"]
+
+
+def test_a_crowded_folder_is_sorted_and_written_by_several_tasks(spark, tmp_path):
+    settings = spark.conf.getAll
+    crowd = spark.range(0, 1_200_000, 1, 16).select(
+        F.md5(F.col("id").cast("string")).alias("station_id"),
+        F.lit(day(1)).alias("rain_date"),
+        F.lit(0.5).alias("rainfall_mm"),
+    )
+    stored = daily_store(spark, str(tmp_path)).replace(crowd)
+    assert rows(stored.groupBy("rain_date", "rainfall_mm").count()) == [(day(1), 0.5, 1_200_000)]
+    assert max(pq.read_metadata(file).num_rows for file in tmp_path.rglob("*.parquet")) < 600_000
+    assert stored.sparkSession is spark and spark.conf.getAll == settings
