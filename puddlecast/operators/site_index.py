@@ -57,12 +57,15 @@ def index_pages(entries: DataFrame) -> DataFrame:
     link = fill(_ITEM, address=_address(name, F.lit(1)), title=heading, note=F.format_string("%d tracks", "count"))
     areas = entries.groupBy("area").count().select(F.lit("index"), F.lit("Track conditions"), area_no, link)
 
-    page_no = F.ceil(F.col("list_no") / ITEMS_PER_PAGE).alias("page_no")
+    # A page also gets the first item of the next. That tells it whether more follow, so no task needs a whole list.
+    previous, own = (F.ceil((F.col("list_no") - back) / ITEMS_PER_PAGE) for back in (1, 0))
+    paged = tracks.union(areas).withColumn("page_no", F.explode(F.sequence(F.greatest(previous, F.lit(1)), own)))
     items = F.array_sort(F.collect_list(F.struct("list_no", "entry_html")))["entry_html"]
-    pages = tracks.union(areas).groupBy("list", "heading", page_no).agg(F.array_join(items, "\n").alias("items"))
-    following = F.lead("page_no").over(Window.partitionBy("list").orderBy("page_no"))
-    more = F.when(following.isNotNull(), fill(_MORE, address=_address(F.col("list"), following))).otherwise("")
-    html = fill(_LIST_PAGE, heading=F.col("heading"), items=F.col("items"), more=more)
+    pages = paged.groupBy("list", "heading", "page_no").agg(items.alias("items"))
+    following = fill(_MORE, address=_address(F.col("list"), F.col("page_no") + 1))
+    more = F.when(F.size("items") > ITEMS_PER_PAGE, following).otherwise("")
+    shown = F.array_join(F.slice("items", 1, ITEMS_PER_PAGE), "\n")
+    html = fill(_LIST_PAGE, heading=F.col("heading"), items=shown, more=more)
     return pages.select(_address(F.col("list"), F.col("page_no")).alias("page_path"), html.alias("html"))
 
 

@@ -1,5 +1,6 @@
 """What one task has to hold does not grow with the tables. All rows here are made up for the tests."""
 
+import re
 import shutil
 from pathlib import Path
 
@@ -8,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from puddlecast.jobs import publishing
-from puddlecast.operators import frames
+from puddlecast.operators import frames, site_index
 from puddlecast.operators.readings import corrected_totals, current_readings
 from puddlecast.plans.catalogue import named_queries
 from puddlecast.session import checkpointed
@@ -210,3 +211,28 @@ def test_the_morning_run_predicts_in_small_tasks_before_and_after_its_merge(sess
     conditions = named_queries()["daily_update_run"](session, long_history)
     assert rows(conditions.where(F.col("station_id").startswith("gauge-")), "rain_7d") == [(7.0,)] * 500
     assert len(shares) == 2 and max(shares) < 0.5
+
+
+@pytest.fixture
+def wide_session(session):
+    """A session that keeps eight tasks for every shuffle, so that only a key can gather rows in one."""
+    session.conf.set("spark.sql.shuffle.partitions", "8")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    return session
+
+
+@pytest.mark.parametrize("tracks", [20_000, 20_001])
+def test_the_list_of_a_crowded_area_is_paged_by_several_tasks(wide_session, tracks):
+    entries = wide_session.range(1, tracks + 1).select(
+        F.lit("north").alias("area"), F.col("id").alias("list_no"), F.format_string("<%d>", "id").alias("entry_html")
+    )
+    # Stored, or Spark would leave out the steps behind the HTML when only the pages of each task are counted.
+    pages = checkpointed(site_index.index_pages(entries))
+    site, address, listed = dict(rows(pages)), "area-north.html", []
+    while address:
+        page = site.pop(address)
+        listed.append([int(number) for number in re.findall(r"<(\d+)>", page)])
+        address = "".join(re.findall(r'href="([^"]+)" rel="next"', page))
+    assert listed == [list(range(first, min(first + 500, tracks + 1))) for first in range(1, tracks + 1, 500)]
+    assert list(site) == ["index.html"]
+    assert largest_share(pages) < 0.5
