@@ -236,3 +236,18 @@ def test_the_list_of_a_crowded_area_is_paged_by_several_tasks(wide_session, trac
     assert listed == [list(range(first, min(first + 500, tracks + 1))) for first in range(1, tracks + 1, 500)]
     assert list(site) == ["index.html"]
     assert largest_share(pages) < 0.5
+
+
+def test_a_site_without_a_register_does_not_gather_its_index_in_one_task(wide_session, long_history, monkeypatch):
+    shares = []
+
+    def watched(entries):
+        pages = checkpointed(site_index.index_pages(entries))
+        shares.append((pages.count(), largest_share(pages)))
+        return pages
+
+    monkeypatch.setattr(publishing, "index_pages", watched)
+    monkeypatch.setattr(site_index, "ITEMS_PER_PAGE", 10)
+    assert named_queries()["render_status_pages"](wide_session, long_history).count() == 500
+    [(pages, share)] = shares
+    assert pages == 51 and share < 0.5
