@@ -70,7 +70,7 @@ def daily_update_run(
     """The morning run from end to end: each track's published condition beside the one before the new fetches."""
     data, folder = Inputs(spark, data_dir), output or run_folder(spark, "morning-run")
     return publishing.morning_run(
-        data.table("landed_fetches"),
+        data.fetches(),
         model_path=data.path("model_weights"),
         history_path=data.history_store(folder),
         quarantine_path=f"{folder}/quarantine",

@@ -49,7 +49,7 @@ def refresh_requested_windows(
 def merge_landed_fetches(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The days that the landed fetches write into the history, with their fetch and the total that they replace."""
     data, folder = Inputs(spark, data_dir), output or run_folder(spark, "merge-fetches")
-    written = refresh.merge_fetches(data.table("landed_fetches"), data.history_store(folder), f"{folder}/quarantine")
+    written = refresh.merge_fetches(data.fetches(), data.history_store(folder), f"{folder}/quarantine")
     return written.select(*SERIES_COLUMNS, "fetch_id", "previous_mm", "origin")
 
 
@@ -80,4 +80,4 @@ def recent_history_tail(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_total_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every value that each daily total has had as overlapping fetches restated it."""
-    return fetches.total_versions(fetches.assess_fetches(Inputs(spark, data_dir).table("landed_fetches")))
+    return fetches.total_versions(fetches.assess_fetches(Inputs(spark, data_dir).fetches()))

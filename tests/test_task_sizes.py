@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from puddlecast.jobs import publishing
-from puddlecast.operators import frames, site_index
+from puddlecast.operators import fetches, frames, site_index
 from puddlecast.operators.readings import corrected_totals, current_readings
 from puddlecast.plans.catalogue import named_queries
 from puddlecast.session import checkpointed
@@ -17,7 +17,7 @@ from puddlecast.sources.service import RecordedService
 from puddlecast.sources.store import Store
 from puddlecast.sources.tables import small_table
 from puddlecast.streaming.totals import CorrectedTotalsStream
-from tests.helpers import at, day, reading, rows, table
+from tests.helpers import answer, at, day, fetch, reading, rows, table
 
 
 @pytest.fixture
@@ -251,3 +251,28 @@ def test_a_site_without_a_register_does_not_gather_its_index_in_one_task(wide_se
     assert named_queries()["render_status_pages"](wide_session, long_history).count() == 500
     [(pages, share)] = shares
     assert pages == 51 and share < 0.5
+
+
+@pytest.fixture(scope="module")
+def bulky_fetches(spark, awkward_dir, tmp_path_factory) -> str:
+    """A data folder whose landed fetches are one file of 64 MB."""
+    folder = tmp_path_factory.mktemp("bulky-fetches")
+    shutil.copytree(awkward_dir, folder, ignore=shutil.ignore_patterns("landed_fetches.*"), dirs_exist_ok=True)
+    landed = table(spark, "landed_fetches", [fetch(1, "a", at("03-02 06:00"), answer((at("03-01 09:00"), 2)))])
+    bulky = spark.range(0, 8_000, 1, 1).select(F.expr("transform(sequence(1, 1000), n -> xxhash64(id, n)) AS filler"))
+    bulky.crossJoin(F.broadcast(landed)).write.parquet(f"{folder}/landed_fetches.parquet")
+    return str(folder)
+
+
+@pytest.mark.parametrize("name", ["daily_update_run", "merge_landed_fetches", "daily_total_versions", "fetch_health"])
+def test_a_large_file_of_fetches_is_parsed_in_small_splits_without_a_shuffle(session, bulky_fetches, monkeypatch, name):
+    scans = []
+
+    def watched(scan):
+        dealt = frames.spread(scan)
+        scans.append((scan.rdd.getNumPartitions(), dealt is scan))
+        return dealt
+
+    monkeypatch.setattr(fetches, "spread", watched)
+    assert named_queries()[name](session, bulky_fetches).where(F.col("station_id") == "a").count() == 1
+    assert scans == [(8, True)]
