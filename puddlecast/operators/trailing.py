Repeat reports after the shuffle in point_in_time_training_set

Symptom: point_in_time_training_set wrote and read 318 MB of shuffle for 0.10 GB of input.
Evidence: Every report time was copied to eight days before the shuffle by station and day. That exchange alone moved 9.6 million rows and 194 MB, and gathering the copies again moved 31 MB.
Fix: Shuffle by station and eight-day period, so a report travels at most twice and is repeated per day inside the task. Days without both readings and reports skip the second sort, which leaves room for the wider key.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1179 -> 965 s, shuffle 3.65 -> 2.07 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.56 GB, longest task 27 -> 15 s, peak JVM execution memory of a task 856 -> 403 MB; at 6 GB of input CPU 5001 -> 4524 s, shuffle 22.24 -> 12.66 GB, spill 0.00 -> 0.00 GB, read 3.34 -> 3.34 GB, longest task 35 -> 21 s, peak JVM execution memory of a task 906 -> 713 MB; with hot keys, at 1 GB of input CPU 1126 -> 1014 s, shuffle 3.38 -> 1.90 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.54 GB, longest task 27 -> 24 s, peak JVM execution memory of a task 872 -> 369 MB.

@@ -40,12 +40,12 @@ def _rain_and_dry_bounds(valid: DataFrame) -> DataFrame:
     )
 
 
-def _up_to_second(amount: Column) -> Column:
-    return F.sum(amount).over(Window.partitionBy(*STATION_DAY).orderBy("second"))
+def _up_to_second(amount: Column, day: Sequence[str] = STATION_DAY) -> Column:
+    return F.sum(amount).over(Window.partitionBy(*day).orderBy("second"))
 
 
-def _after_second(amount: Column) -> Column:
-    backwards = Window.partitionBy(*STATION_DAY).orderBy(F.desc("second"))
+def _after_second(amount: Column, day: Sequence[str] = STATION_DAY) -> Column:
+    backwards = Window.partitionBy(*day).orderBy(F.desc("second"))
     return F.sum(amount).over(backwards.rangeBetween(Window.unboundedPreceding, -1))
 
 
@@ -71,30 +71,58 @@ def trailing_day_peaks(valid: DataFrame) -> DataFrame:
     )
 
 
+def _with_probes(rain: DataFrame, times: DataFrame, days_back: int) -> DataFrame:
+    """``rain`` and a row for each of ``times`` on its own date and the ``days_back`` before, by station and ``period``.
+
+    A period has as many dates as one probe visits. So a probe is shuffled to two periods at most, and only there is it
+    repeated for each date.
+    """
+
+    def period_of(date: Column) -> Column:
+        return F.floor(F.unix_date(date) / (days_back + 1))
+
+    observed, rain_date = F.col("observed_at"), F.col("rain_date")
+    own_date = observed.cast("date")
+    periods = F.sequence(period_of(F.date_sub(own_date, days_back)), period_of(own_date))
+    # Without a number, adaptive execution would merge tasks by their size before the probes are repeated.
+    tasks = int(rain.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (
+        rain.withColumn("period", period_of(rain_date))
+        .unionByName(times.withColumn("period", F.explode(periods)), allowMissingColumns=True)
+        .repartition(tasks, "station_id", "period")
+        .withColumn("back", F.explode_outer(F.when(observed.isNotNull(), F.sequence(F.lit(0), F.lit(days_back)))))
+        .withColumn("rain_date", F.coalesce(rain_date, F.date_sub(own_date, "back")))
+        .withColumn("second", F.coalesce("second", second_of_day(observed)))
+        .where(period_of(rain_date) == F.col("period"))
+        .drop("back")
+    )
+
+
 def rain_before_reports(valid: DataFrame, reports: DataFrame, days: Sequence[int] = WINDOWS) -> DataFrame:
     """Every report with ``rain_<hours>h``: its station's rain in each span that ends at the time of the report.
 
     Each distinct report time is placed as a probe among the readings of its own day and the days before, and takes
     away the rain on either side of it. Reports and readings are never paired.
     """
-    observed = F.col("observed_at")
-    probes = (
-        reports.select("station_id", "observed_at")
-        .distinct()
-        .withColumn("days_back", F.explode(F.sequence(F.lit(0), F.lit(max(days)))))
-        .withColumns({"rain_date": F.date_sub(observed.cast("date"), "days_back"), "second": second_of_day(observed)})
+    rain, observed = F.col("rainfall_mm"), F.col("observed_at")
+    back = F.datediff(observed.cast("date"), "rain_date")
+    day = ["station_id", "period", "rain_date"]
+    whole_day = (
+        Window.partitionBy(*day).orderBy("second").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     )
-    rain, back = F.col("rainfall_mm"), F.col("days_back")
+    # Only days with both readings and probes are worth sorting a second time.
+    has_both = (F.count(rain).over(whole_day) > 0) & (F.count(observed).over(whole_day) > 0)
 
     def span(length: int) -> Column:
         inside = add_known(F.when(back < length, F.col("up_to")), F.when(back.between(1, length), F.col("after")))
         return denoised(F.sum(inside)).alias(f"rain_{24 * length}h")
 
     sums = (
-        _rain_and_dry_bounds(valid)
-        .unionByName(probes, allowMissingColumns=True)
-        .withColumns({"up_to": _up_to_second(rain), "after": _after_second(rain)})
-        .where(back.isNotNull() & F.coalesce("up_to", "after").isNotNull())
+        _with_probes(_rain_and_dry_bounds(valid), reports.select("station_id", "observed_at").distinct(), max(days))
+        .withColumns({"up_to": _up_to_second(rain, day), "has_both": has_both})
+        .where("has_both")
+        .withColumn("after", _after_second(rain, day))
+        .where(observed.isNotNull() & F.coalesce("up_to", "after").isNotNull())
         .groupBy("station_id", "observed_at")
         .agg(*map(span, days))
     )
