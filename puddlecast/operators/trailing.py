@@ -13,21 +13,26 @@ from pyspark.sql import functions as F
 from puddlecast.functions.amounts import add_known, denoised
 from puddlecast.functions.times import second_of_day
 from puddlecast.operators.features import WINDOWS
-from puddlecast.operators.frames import salted_join
+from puddlecast.operators.frames import collapsed, salted_join
 from puddlecast.schemas import STATION_DAY
 
 
-def _rain_by_second(valid: DataFrame) -> DataFrame:
-    time = F.col("reading_at")
-    return valid.groupBy("station_id", time).agg(
-        time.cast("date").alias("rain_date"),
-        second_of_day(time).alias("second"),
-        F.sum("rainfall_mm").alias("rainfall_mm"),
+def _rain_by_second(counted: DataFrame) -> DataFrame:
+    """The rain ``entering`` and ``leaving`` the last 24 hours at each second of a station's day.
+
+    ``reading_at`` is null at a second that has only a reading of the day before.
+    """
+    time, rain = F.col("reading_at"), F.col("rainfall_mm")
+    own_day = time.cast("date") == F.col("rain_date")
+    return counted.groupBy(*STATION_DAY, second_of_day(time).alias("second")).agg(
+        F.max(F.when(own_day, time)).alias("reading_at"),
+        F.sum(F.when(own_day, rain)).alias("entering"),
+        F.sum(F.when(~own_day, rain)).alias("leaving"),
     )
 
 
 def _rain_and_dry_bounds(valid: DataFrame) -> DataFrame:
-    """Like :func:`_rain_by_second`, but of each day's zeros only the first and the last are kept.
+    """Rain by station, date and second, but of each day's zeros only the first and the last are kept.
 
     Most readings are zeros. They add nothing, and those two show whether a part of the day has any reading.
     """
@@ -49,19 +54,13 @@ def _after_second(amount: Column, day: Sequence[str] = STATION_DAY) -> Column:
     return F.sum(amount).over(backwards.rangeBetween(Window.unboundedPreceding, -1))
 
 
-def trailing_day_peaks(valid: DataFrame) -> DataFrame:
-    """Per station and date, the greatest and the last 24-hour sum at the times of its readings."""
-    rain, own_day = F.col("rainfall_mm"), F.col("days_on") == 0
-    # Rain counts on its own day and, until the same second, on the next. Most readings are zero and need no copy.
-    days_on = F.when(rain == 0, F.lit([0])).otherwise(F.lit([0, 1]))
+def _day_peaks(counted: DataFrame) -> DataFrame:
     trailing = add_known(F.col("today"), F.col("yesterday"))
     return (
-        _rain_by_second(valid)
-        .withColumn("days_on", F.explode(days_on))
-        .withColumn("rain_date", F.date_add("rain_date", "days_on"))
-        .withColumn("today", _up_to_second(F.when(own_day, rain)))
-        .withColumn("yesterday", _after_second(F.when(~own_day, rain)))
-        .where(own_day)
+        _rain_by_second(counted)
+        .withColumn("today", _up_to_second(F.col("entering")))
+        .withColumn("yesterday", _after_second(F.col("leaving")))
+        .where(F.col("reading_at").isNotNull())
         .groupBy(*STATION_DAY)
         .agg(
             denoised(F.max(trailing)).alias("peak_24h_mm"),
@@ -71,6 +70,20 @@ def trailing_day_peaks(valid: DataFrame) -> DataFrame:
     )
 
 
+def trailing_day_peaks(valid: DataFrame) -> DataFrame:
+    """Per station and date, the greatest and the last 24-hour sum at the times of its readings.
+
+    Readings are first given the dates on which they count, so that one shuffle by station and date serves every step.
+    """
+    rain = F.col("rainfall_mm")
+    # Rain counts on its own day and, until the same second, on the next. Most readings are zero and need no copy.
+    days_on = F.when(rain == 0, F.lit([0])).otherwise(F.lit([0, 1]))
+    counted = valid.withColumn("days_on", F.explode(days_on)).select(
+        "station_id", F.date_add("rain_date", "days_on").alias("rain_date"), "reading_at", rain
+    )
+    return collapsed(counted, STATION_DAY, _day_peaks)
+
+
 def _with_probes(rain: DataFrame, times: DataFrame, days_back: int) -> DataFrame:
     """``rain`` and a row for each of ``times`` on its own date and the ``days_back`` before, by station and ``period``.
 

@@ -5,14 +5,22 @@ from random import Random
 
 import pytest
 
+from puddlecast.operators import frames
 from puddlecast.operators.readings import valid_readings
-from puddlecast.operators.trailing import rain_before_reports
+from puddlecast.operators.trailing import rain_before_reports, trailing_day_peaks
 from puddlecast.sources.tables import small_table
-from tests.helpers import assert_same_rows, at, reading, rows, table
+from tests.helpers import assert_same_rows, at, day, reading, rows, table
 
 REPORTS = "station_id string, observed_at timestamp_ntz, target int"
 
 
+@pytest.fixture
+def small_tasks(monkeypatch):
+    """A few thousand rows are planned like a large table, and a thousand of one key like a flood."""
+    monkeypatch.setattr(frames, "HELD_ROWS_PER_TASK", 250)
+    monkeypatch.setattr(frames, "ROWS_PER_TASK", 1_000)
+
+
 def shuffled_rows(frame) -> int:
     """Runs ``frame`` and counts the rows that all its shuffles wrote."""
 
@@ -71,3 +79,31 @@ def test_rain_before_reports_takes_an_empty_table_on_either_side(spark):
     one = [("a", at("03-01 09:00"), 1)]
     assert rows(rain_before_reports(typed(spark, []), small_table(spark, one, REPORTS))) == [(*one[0], *[None] * 5)]
     assert rows(rain_before_reports(typed(spark, one), small_table(spark, [], REPORTS))) == []
+
+
+def test_readings_are_shuffled_once_for_their_peaks_and_a_flood_is_combined_first(spark, small_tasks):
+    taken = [("a", at("03-01 00:00") + timedelta(minutes=15 * n), 0 if n % 10 else 1) for n in range(2_000)]
+    flood = [("b", at("03-05 09:00"), 1)] * 5_000
+    assert shuffled_rows(trailing_day_peaks(typed(spark, taken))) < 2_300
+    assert shuffled_rows(trailing_day_peaks(typed(spark, taken + flood))) < 2_300
+
+
+@pytest.mark.parametrize("flooded", [[], ["a", None]], ids=["even", "flooded"])
+def test_peaks_of_odd_readings_equal_sums_taken_one_by_one(spark, small_tasks, flooded):
+    taken = scattered(600, [0.0, 0.0, 0.0, 0.2, 1.25, -1.25, None], 20)
+    taken += [(name, datetime(1970, 1, 3, 6), 0.5) for name in flooded] * 1_500
+    sums = {}
+    for name, time in {(name, time) for name, time, mm in taken if time and mm is not None}:
+        sums.setdefault((name, time.date()), {})[time] = rain_up_to(taken, name, time, 1)
+    expected = [(*key, max(found.values()), found[max(found)], max(found)) for key, found in sums.items()]
+    assert_same_rows(trailing_day_peaks(typed(spark, taken)).collect(), expected)
+
+
+def test_a_peak_can_fall_on_a_dry_reading_after_a_negative_one_has_left_the_span(spark):
+    taken = {"03-01 06:00": -2, "03-01 18:00": 5, "03-02 01:00": 0, "03-02 12:00": 0, "03-02 23:00": 0}
+    peaks = trailing_day_peaks(typed(spark, [("a", at(time), mm) for time, mm in taken.items()]))
+    assert rows(peaks) == [("a", day(1), 3, 3, at("03-01 18:00")), ("a", day(2), 5, 0, at("03-02 23:00"))]
+
+
+def test_no_readings_give_no_peaks(spark):
+    assert rows(trailing_day_peaks(typed(spark, []))) == []
