Find the gaps of history_gaps before they meet the readings

Symptom: history_gaps wrote and read 204 MB of shuffle for 0.11 GB of input.
Evidence: The daily series already lay by station, yet its 4 million rows were shuffled for a full join by date (51 MB) and back by station for the window (79 MB), to find 72,266 gaps.
Fix: Find the gaps where the series lies, and shuffle only them and the dates with readings. The join is gone, and missing dates are still never listed.
Effect: at 1 GB of input CPU 764 -> 755 s, shuffle 2.19 -> 0.92 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.54 GB, longest task 14 -> 47 s, peak JVM execution memory of a task 537 -> 204 MB; at 6 GB of input CPU 3745 -> 3125 s, shuffle 13.72 -> 5.59 GB, spill 0.00 -> 0.00 GB, read 3.27 -> 3.27 GB, longest task 38 -> 30 s, peak JVM execution memory of a task 436 -> 520 MB; with hot keys, at 1 GB of input CPU 821 -> 838 s, shuffle 1.89 -> 1.26 GB, spill 0.00 -> 0.00 GB, read 0.78 -> 0.78 GB, longest task 29 -> 38 s, peak JVM execution memory of a task 537 -> 369 MB.

@@ -11,40 +11,43 @@ from puddlecast.operators.series import in_date_order
 from puddlecast.schemas import STATION_DAY
 
 
+def _missing_ranges(series: DataFrame) -> DataFrame:
+    """A gap is what lies between one known date and the next, or an end of the series."""
+    day, known_date = F.col("rain_date"), F.col("known_date")
+    whole_station = in_date_order().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    earlier = in_date_order().rowsBetween(Window.unboundedPreceding, -1)
+    gap_start = F.coalesce(F.date_add(F.max(known_date).over(earlier), 1), F.min(day).over(whole_station))
+    gap_end = F.coalesce(F.date_sub(known_date, 1), F.when(day == F.max(day).over(whole_station), day))
+    return (
+        series.withColumn("known_date", F.when(F.col("rainfall_mm").isNotNull(), day))
+        .select("station_id", gap_start.alias("gap_start"), gap_end.alias("gap_end"))
+        .where(F.col("gap_start") <= F.col("gap_end"))
+    )
+
+
 def gaps(series: DataFrame, valid: DataFrame) -> DataFrame:
     """Runs of dates without a total inside each station's series, and how many of them have readings to repair from.
 
-    Missing dates are never listed: a gap is what lies between one known date and the next, or an end of the series.
+    Missing dates are never listed. Gaps are found where the series already lies by station, and only they are shuffled
+    to meet the dates with readings. Each of those can lie only in the last gap that has started by then.
     """
-    day, known = F.col("rain_date"), F.col("rainfall_mm").isNotNull()
-    stored_day = F.when(F.col("stored"), day)
-    whole_station = in_date_order().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    earlier = in_date_order().rowsBetween(Window.unboundedPreceding, -1)
-    with_readings = valid.select(*STATION_DAY).distinct().withColumn("has_readings", F.lit(True))
-    gap_start = F.coalesce(F.date_add("known_before", 1), "first_date")
-    gap_end = F.coalesce(F.date_sub("known_after", 1), "last_date")
+    day, gap_start, gap_end = F.col("rain_date"), F.col("gap_start"), F.col("gap_end")
+    with_readings = valid.select(*STATION_DAY).distinct()
     return (
-        series.withColumn("stored", F.lit(True))
-        .join(with_readings, STATION_DAY, "full")
-        .withColumns(
-            {
-                "first_date": F.min(stored_day).over(whole_station),
-                "last_date": F.max(stored_day).over(whole_station),
-                "known_before": F.max(F.when(known, day)).over(earlier),
-            }
+        _missing_ranges(series)
+        .withColumn("rain_date", gap_start)
+        .unionByName(with_readings, allowMissingColumns=True)
+        .select(
+            *STATION_DAY,
+            gap_start.isNull().alias("has_readings"),
+            F.max(gap_start).over(in_date_order()).alias("gap_start"),
+            F.max(gap_end).over(in_date_order()).alias("gap_end"),
         )
-        .where(day.between(F.col("first_date"), F.col("last_date")) & ~(known & (day == gap_start)))
-        .groupBy("station_id", "first_date", "last_date", "known_before")
+        .where(day <= gap_end)
+        .groupBy("station_id", gap_start, gap_end)
         .agg(
-            F.max(F.when(known, day)).alias("known_after"),
-            F.count_if(~known & F.col("has_readings")).cast("int").alias("repairable_days"),
-        )
-        .select(
-            "station_id",
-            gap_start.alias("gap_start"),
-            gap_end.alias("gap_end"),
             (F.datediff(gap_end, gap_start) + 1).alias("gap_days"),
-            "repairable_days",
+            F.count_if("has_readings").cast("int").alias("repairable_days"),
         )
     )
 

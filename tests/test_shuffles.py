@@ -1,12 +1,15 @@
 """How many rows the operators shuffle, and that odd rows survive it. All rows here are made up for the tests."""
 
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
+from itertools import groupby, product
 from random import Random
 
 import pytest
 
 from puddlecast.operators import frames
+from puddlecast.operators.history_quality import gaps
 from puddlecast.operators.readings import valid_readings
+from puddlecast.operators.series import daily_series
 from puddlecast.operators.trailing import rain_before_reports, trailing_day_peaks
 from puddlecast.sources.tables import small_table
 from tests.helpers import assert_same_rows, at, day, reading, rows, table
@@ -40,6 +43,10 @@ def typed(spark, taken):
     return valid_readings(table(spark, "gauge_readings", [reading(*row) for row in taken]))
 
 
+def stored(spark, totals):
+    return daily_series(table(spark, "rainfall_history", [(number, *row) for number, row in enumerate(totals)]))
+
+
 def scattered(count: int, values: list, days: int) -> list[tuple]:
     """Station, time and value around the start of 1970, with null stations, null times and repeats among them."""
     pick, start = Random(count).choice, datetime(1970, 1, 1) - timedelta(days // 2)
@@ -107,3 +114,39 @@ def test_a_peak_can_fall_on_a_dry_reading_after_a_negative_one_has_left_the_span
 
 def test_no_readings_give_no_peaks(spark):
     assert rows(trailing_day_peaks(typed(spark, []))) == []
+
+
+def test_the_history_is_shuffled_once_for_its_gaps(spark, small_tasks):
+    totals = [(name, day(1) + timedelta(n), 1.0) for name in "abcdefghij" for n in range(201) if n != 4]
+    assert shuffled_rows(gaps(stored(spark, totals), typed(spark, [("a", at("03-05 09:00"), 1)]))) < 2_100
+
+
+def test_gaps_of_every_short_series_equal_runs_counted_one_by_one(spark):
+    totals, taken, expected = [], [], []
+    # An ellipsis is a date without a row.
+    for number, (values, read) in enumerate(product(product([1.0, None, ...], repeat=5), [(1, 2, 4, 5), (3, 6, 7)])):
+        name, known = str(number), {n: mm is not None for n, mm in enumerate(values, 2) if mm is not ...}
+        totals += [(name, day(n), values[n - 2]) for n in known]
+        taken += [(name, at(f"03-0{n} 09:00"), 0) for n in read] * 2
+        dates = range(min(known), max(known) + 1) if known else []
+        runs = [list(run) for missing, run in groupby(dates, lambda n: not known.get(n)) if missing]
+        expected += [(name, day(run[0]), day(run[-1]), len(run), len({*run} & {*read})) for run in runs]
+    assert_same_rows(gaps(stored(spark, totals), typed(spark, taken)).collect(), expected)
+
+
+def test_gaps_with_null_keys_rewritten_dates_and_a_stray_year(spark):
+    totals = [(None, day(1), 1.0), (None, day(4), 1.0), ("b", date(1900, 1, 1), 1.0), ("b", day(2), 1.0)]
+    totals += [("a", None, 1.0), ("a", day(1), 1.0), ("a", day(1), float("inf")), ("a", day(2), None)]
+    totals += [("a", day(2), 0.0), ("c", None, None)]
+    taken = [(name, at("03-02 09:00"), 1) for name in (None, "a", "no history")]
+    taken += [("a", at("03-01 09:00"), None), ("a", None, 1), ("b", at("03-01 09:00"), 1)]
+    assert rows(gaps(stored(spark, totals), typed(spark, taken))) == [
+        (None, day(2), day(3), 2, 1),
+        ("a", day(1), day(1), 1, 0),
+        ("b", date(1900, 1, 2), day(1), 45_350, 1),
+    ]
+
+
+def test_gaps_take_an_empty_table_on_either_side(spark):
+    assert rows(gaps(stored(spark, [("a", day(1), None)]), typed(spark, []))) == [("a", day(1), day(1), 1, 0)]
+    assert rows(gaps(stored(spark, []), typed(spark, [("a", at("03-01 09:00"), 1)]))) == []
